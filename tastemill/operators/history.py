@@ -1,0 +1,37 @@
+"""Archived rated logs: which of their lines can be used, and joining them with current ratings."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.events import with_leaves
+from tastemill.functions.rating import MAX_RATING, MIN_RATING
+from tastemill.operators.parsing import rejection_reason
+from tastemill.schema import PAIR
+
+BAD_RATING = "bad_rating"
+
+
+def archive_rejection_reason() -> Column:
+    """Why a parsed line of a rated log cannot be used; null for a valid event with a rating."""
+    in_scale = F.col("base_consumer.rating").between(MIN_RATING, MAX_RATING)
+    return F.coalesce(rejection_reason(), F.when(~in_scale, BAD_RATING))
+
+
+def history_pairs(archived: DataFrame, current: DataFrame) -> DataFrame:
+    """Rating pairs of both tables of rated events, counting each re-appended event once.
+
+    Rows that agree in event id, consumer and product are one observation with their mean rating.
+    Rows without an event id cannot be matched, and are one observation each.
+    """
+    old, new = (with_leaves(rows).select("event_id", *PAIR, "rating") for rows in (archived, current))
+    observations = F.when(F.col("event_id").isNull(), F.count("*")).otherwise(1)
+    return (
+        old.union(new)
+        .groupBy("event_id", *PAIR)
+        .agg(observations.alias("observations"), F.avg("rating").alias("mean"))
+        .groupBy(*PAIR)
+        .agg(
+            F.sum("observations").alias("rating_rows"),
+            F.sum(F.col("observations") * F.col("mean")).alias("rating_sum"),
+        )
+    )

@@ -1,0 +1,118 @@
+"""The linear algebra that runs inside tasks, on one Arrow batch or tile at a time.
+
+This module imports nothing from the package and is sent along with the tasks, so executors need
+only NumPy and PyArrow.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SCORES_AT_ONCE = 2**19
+
+CandidateIndex = dict[tuple, tuple[np.ndarray, np.ndarray]]
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def solve_ridge(gram: pa.Array, moment: pa.Array, ridge: pa.Array) -> pa.Array:
+    """Per row, the x with ``(gram + ridge * I) x = moment``; ``gram`` is the upper triangle."""
+    targets = _matrix(moment)
+    count, rank = targets.shape
+    upper, lower = np.triu_indices(rank)
+    systems = np.empty((count, rank, rank))
+    systems[:, upper, lower] = systems[:, lower, upper] = _matrix(gram)
+    systems[:, range(rank), range(rank)] += ridge.to_numpy()[:, None]
+    solutions = np.linalg.solve(systems, targets[:, :, None])
+    return pa.ListArray.from_arrays(np.arange(count + 1) * rank, solutions.ravel())
+
+
+def index_candidates(candidates: pa.Table, keys: Sequence[str]) -> CandidateIndex:
+    """The ascending ids and the vectors of the candidates, by their keys and ``cell``."""
+    candidates = candidates.sort_by("id")
+    ids = candidates["id"].to_numpy()
+    vectors = _matrix(candidates["features"].combine_chunks())
+    groups = _groups(candidates.select([*keys, "cell"]), np.arange(len(ids)))
+    return {key: (ids[rows], vectors[rows]) for key, rows in groups}
+
+
+def match_queries(
+    queries: pa.RecordBatch, index: CandidateIndex, keys: Sequence[str], k: int, decimals: int | None
+) -> pa.RecordBatch:
+    """Replace each query's ``features``, ``cells`` and ``excluded`` ids with its ``matches``."""
+    vectors = _matrix(queries["features"])
+    asking = queries["cells"].value_parent_indices()
+    probes = {name: queries[name].take(asking) for name in keys}
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for key, rows in _groups(pa.table({**probes, "cell": queries["cells"].flatten()}), asking):
+        if key not in index:
+            continue
+        ids, candidates = index[key]
+        step = max(16, SCORES_AT_ONCE // len(ids))
+        for chunk in np.split(rows, range(step, len(rows), step)):
+            excluded = queries["excluded"].take(chunk)
+            row, *entry = _contenders(vectors[chunk], excluded, ids, candidates, k, decimals)
+            found.append((chunk[row], *entry))
+    row, ids, scores = _best(tuple(map(np.concatenate, zip(*found, strict=True))), k, decimals)
+    matches = pa.ListArray.from_arrays(
+        np.searchsorted(row, np.arange(len(vectors) + 1)),
+        pa.StructArray.from_arrays([ids, scores], ["id", "score"]),
+    )
+    return queries.drop_columns(["features", "cells", "excluded"]).append_column("matches", matches)
+
+
+def _contenders(
+    queries: np.ndarray,
+    excluded: pa.ListArray,
+    ids: np.ndarray,
+    candidates: np.ndarray,
+    k: int,
+    decimals: int | None,
+) -> Entries:
+    """The (query row, id, score) entries that may be among a query's best ``k``."""
+    rough = queries @ candidates.T
+    banned = excluded.flatten().to_numpy()
+    places = np.minimum(np.searchsorted(ids, banned), len(ids) - 1)
+    present = ids[places] == banned
+    rough[excluded.value_parent_indices().to_numpy()[present], places[present]] = -np.inf
+
+    # A matrix product may add up equal vectors in different orders. It only draws up a shortlist,
+    # which is scored again in one fixed order, so that equal vectors tie exactly.
+    last = max(len(ids) - k, 0)
+    slack = 1e-13 * np.abs(queries).sum(axis=1) * np.abs(candidates).max()
+    floor = np.partition(rough, last, axis=1)[:, last] - slack
+    if decimals is not None:
+        floor -= 10.0**-decimals
+    shortlist = np.flatnonzero(rough >= np.maximum(floor, np.finfo(float).min)[:, None])
+    row, column = np.divmod(shortlist, len(ids))
+    scores = np.zeros(len(row))
+    for left, right in zip(queries.T, candidates.T, strict=True):
+        scores += left[row] * right[column]
+    entries = (row, ids[column], scores)
+    return _best(entries, k, decimals) if len(row) > 2 * k * len(queries) else entries
+
+
+def _best(entries: Entries, k: int, decimals: int | None) -> Entries:
+    """Each query row's ``k`` best entries, best first, with ties going to the lower id."""
+    row, ids, scores = entries
+    order = np.lexsort((ids, -(scores if decimals is None else scores.round(decimals)), row))
+    sorted_rows = row[order]
+    kept = order[np.arange(len(row)) - np.searchsorted(sorted_rows, sorted_rows) < k]
+    return row[kept], ids[kept], scores[kept]
+
+
+def _groups(keys: pa.Table, rows: np.ndarray | pa.Array) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each distinct row of ``keys`` with the ``rows`` that stand beside it, in their order."""
+    names = keys.column_names
+    grouped = keys.append_column("_row", pa.array(rows)).group_by(names, use_threads=False)
+    groups = grouped.aggregate([("_row", "list")])
+    labels = zip(*(groups[name].to_pylist() for name in names), strict=True)
+    return zip(labels, (members.values.to_numpy() for members in groups["_row_list"]), strict=True)
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)

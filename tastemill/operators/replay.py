@@ -1,0 +1,60 @@
+"""Reproduce old rating runs, whose running maximum started afresh in every input split.
+
+Such a run read the monthly log as one text file, so a rating depended on the byte at which its
+line started. The log is taken to be the month's files in path order, each line ended by a newline.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.events import with_leaves
+from tastemill.operators.joins import lookup
+from tastemill.operators.ordering import total_before
+from tastemill.operators.parsing import parse_events, rejection_reason
+from tastemill.operators.rating import rate_with_running_maximum
+from tastemill.schema import PAIR
+from tastemill.sources.workspace import checkpoint
+
+# How Hadoop cuts a local text file: the block size, the least number of splits that Spark asks
+# for, and how much longer than the others the last split may be.
+BLOCK_BYTES = 32 * 2**20
+MIN_SPLITS = 2
+LAST_SPLIT_STRETCH = 1.1
+
+_LINE = ("log_month", "file_path", "line_no")
+
+
+def with_input_split(
+    lines: DataFrame, block_bytes: int = BLOCK_BYTES, min_splits: int = MIN_SPLITS
+) -> DataFrame:
+    """Add ``byte_offset`` and ``input_split`` to a month's lines, given their ``line_bytes``.
+
+    A line that starts exactly where a split ends still belongs to that split.
+    """
+    placed = total_before(lines, _LINE[:1], _LINE[1:], F.col("line_bytes"), "byte_offset")
+    log_bytes = F.sum("line_bytes")
+    size = F.greatest(F.lit(1), F.least(F.floor(log_bytes / min_splits), F.lit(block_bytes)))
+    layout = lines.groupBy("log_month").agg(
+        size.alias("_size"), F.ceil(log_bytes / size - LAST_SPLIT_STRETCH).alias("_last")
+    )
+    split = F.expr("greatest(0, least((byte_offset - 1) DIV _size, _last))")
+    return lookup(placed, layout, ["log_month"]).select(*placed.columns, split.alias("input_split"))
+
+
+def replay_ratings(
+    month_lines: DataFrame, block_bytes: int = BLOCK_BYTES, min_splits: int = MIN_SPLITS
+) -> DataFrame:
+    """Every valid event with its ``input_split`` and the ``rating`` that such a run gave it."""
+    lines = with_leaves(parse_events(month_lines)).select(
+        *_LINE,
+        "event_id",
+        *PAIR,
+        "is_deletion",
+        rejection_reason().isNull().alias("is_valid"),
+        (F.octet_length("line_text") + 1).alias("line_bytes"),
+    )
+    valid = with_input_split(checkpoint(lines), block_bytes, min_splits).where("is_valid")
+    rated = rate_with_running_maximum(
+        checkpoint(valid), ["log_month"], order=["byte_offset"], restart=["input_split"]
+    )
+    return rated.select(*_LINE, "input_split", "event_id", *PAIR, "rating")
