@@ -22,7 +22,9 @@ def rebuild(source: StructType, target: StructType, prefix: str, leaf: LeafSql)
         path = prefix + old.name
         if isinstance(new.dataType, StructType):
             members = ", ".join(rebuild(old.dataType, new.dataType, f"{path}.", leaf))
-            value = f"IF({path} IS NULL, NULL, struct({members}))"
+            # The cast keeps the members nullable, as Arrow needs them to be under a null struct.
+            typed = f"CAST(struct({members}) AS {new.dataType.simpleString()})"
+            value = f"IF({path} IS NULL, NULL, {typed})"
         else:
             value = leaf(path, new.dataType)
         fields.append(f"{value} AS {new.name}")

@@ -33,8 +33,8 @@ def solve_ridge(gram: pa.Array, moment: pa.Array, ridge: pa.Array) -> pa.Array:
 
 def index_candidates(candidates: pa.Table, keys: Sequence[str]) -> CandidateIndex:
     """The ascending ids and the vectors of the candidates, by their keys and ``cell``."""
-    candidates = candidates.sort_by("id")
-    ids = candidates["id"].to_numpy()
+    candidates = candidates.sort_by("_id")
+    ids = candidates["_id"].to_numpy()
     vectors = _matrix(candidates["features"].combine_chunks())
     groups = _groups(candidates.select([*keys, "cell"]), np.arange(len(ids)))
     return {key: (ids[rows], vectors[rows]) for key, rows in groups}

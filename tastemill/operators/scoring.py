@@ -58,9 +58,9 @@ def top_matches(
     if not by_cell:
         queries = queries.withColumn("cells", F.array(F.lit(0)))
     cell = "cell" if by_cell else "0 AS cell"
-    candidates = candidates.selectExpr(*keys, cell, f"{candidate_id} AS id", "features")
+    candidates = candidates.selectExpr(*keys, cell, f"{candidate_id} AS _id", "features")
     if excluded is not None:
-        excluded = excluded.withColumnRenamed(candidate_id, "id")
+        excluded = excluded.withColumnRenamed(candidate_id, "_id")
     identity = [name for name in queries.columns if name not in ("features", "cells")]
     search = _Search(identity, list(keys), k, decimals, excluded)
 
@@ -122,7 +122,7 @@ class _Search:
         query_blocks = F.ceil(F.col("_queries") / block_vectors)
         candidate_blocks = F.ceil(F.col("_members") / block_vectors)
         placed = lookup(candidates, sizes, group).withColumn(
-            "_candidate_block", F.pmod(F.xxhash64("id"), candidate_blocks)
+            "_candidate_block", F.pmod(F.xxhash64("_id"), candidate_blocks)
         )
         spread_queries = (
             lookup(probes, sizes, group)
@@ -147,14 +147,15 @@ class _Search:
         # Tiles are few bytes and much work, so tasks are counted by work and not left to coalesce.
         usual = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tasks = max(usual, min(int((work["pairs"] or 0) / block_vectors**2), _MAX_TILE_TASKS))
+        # The sides may stem from one table, and a cogroup needs them to have columns of their own.
         left, right = (
-            side.drop("_queries", "_members").repartition(tasks, *tile).groupBy(*tile)
-            for side in sides
+            side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in sides
         )
         partial = left.cogroup(right).applyInArrow(match, self._schema(queries))
-        rank = F.col("score") if decimals is None else F.round("score", decimals)
-        best = top_k(partial.select(*identity, F.inline("matches")), identity, [-rank, "id"], k)
-        return best.groupBy(*identity).agg(in_list_order(F.struct("id", "score")).alias("matches"))
+        rank = F.col("_match.score") if decimals is None else F.round("_match.score", decimals)
+        entries = partial.select(*identity, F.explode("matches").alias("_match"))
+        best = top_k(entries, identity, [rank.desc(), "_match.id"], k)
+        return best.groupBy(*identity).agg(in_list_order("_match").alias("matches"))
 
     def _with_exclusions(
         self, queries: DataFrame, candidates: DataFrame, block: Sequence[str] = ()
@@ -163,11 +164,11 @@ class _Search:
         nothing = F.array().cast("array<bigint>")
         if self.excluded is None:
             return queries.withColumn("excluded", nothing)
-        candidate = [*self.keys, "id"]
+        candidate = [*self.keys, "_id"]
         per_query = (
             lookup(self.excluded, candidates.select(*candidate, *block), candidate)
             .groupBy(*self.identity, *block)
-            .agg(F.collect_set("id").alias("excluded"))
+            .agg(F.collect_set("_id").alias("excluded"))
         )
         joined = lookup(queries, per_query, [*self.identity, *block], "left")
         return joined.withColumn("excluded", F.coalesce("excluded", nothing))
