@@ -12,8 +12,9 @@ from tastemill.functions.times import timestamp_literal, utc_now
 from tastemill.operators.joins import lookup
 from tastemill.operators.model import FactorModel, ModelSettings
 from tastemill.operators.ordering import greatest_row
+from tastemill.operators.pairs import segment_pairs
 from tastemill.operators.serving import NEWEST
-from tastemill.operators.training import fit, segment_pairs
+from tastemill.operators.training import fit
 from tastemill.schema import LIST_KEY, SEGMENT
 from tastemill.sources.collections import Collections
 from tastemill.sources.files import unique_name

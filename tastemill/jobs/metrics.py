@@ -6,7 +6,6 @@ from dataclasses import asdict, dataclass, field
 from posixpath import join
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tastemill.functions.times import utc_now
 from tastemill.sources import files

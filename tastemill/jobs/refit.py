@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.segments import GENERAL
 from tastemill.operators.joins import lookup
-from tastemill.operators.least_squares import alternate
+from tastemill.operators.least_squares import EQUATIONS
 from tastemill.operators.model import FactorModel, ModelSettings
+from tastemill.operators.pairs import segment_pairs
 from tastemill.operators.personal_lists import fold_in
-from tastemill.operators.training import segment_pairs
+from tastemill.operators.training import TrainingSet
 from tastemill.sources import files
 from tastemill.sources.models import save_model
 from tastemill.sources.tables import write_table
@@ -32,24 +33,24 @@ def add_new_consumers(model: FactorModel, rated: DataFrame, folder: str) -> Data
 
 
 def refit(
-    pairs: DataFrame, products: DataFrame, folder: str, settings: ModelSettings = ModelSettings()
+    pairs: DataFrame, start: DataFrame, folder: str, settings: ModelSettings = ModelSettings()
 ) -> FactorModel:
-    """Fit one model of the rating pairs, starting from ``products``; others start at zero.
+    """Fit one model of the rating pairs from the ``start`` vectors; other products start at zero.
 
     The model is saved as ``<folder>/model``. Every finished iteration is kept in ``folder`` too,
     so calling this again after a stop goes on from there. A new refit needs a new folder.
     """
     spark = pairs.sparkSession
-    pairs = checkpoint(pairs)
-    rated = pairs.select("product_id").distinct()
-    start = lookup(rated, products.select("product_id", "features"), ["product_id"], "left")
+    training = TrainingSet(pairs)
+    known = lookup(training.catalog, start.select("product_id", "features"), ["product_id"], "left")
     zeros = F.array_repeat(F.lit(0.0), settings.rank)
-
-    def keep(iteration: int, fitted: DataFrame) -> DataFrame:
+    products = known.withColumn("features", F.coalesce("features", zeros))
+    for iteration in range(1, settings.iterations):
         path = join(folder, "iterations", str(iteration))
         if files.exists(spark, path):
-            return spark.read.parquet(path)
-        return write_table(fitted.drop("gram", "moment"), path)
-
-    start = start.withColumn("features", F.coalesce("features", zeros))
-    return save_model(alternate(pairs, start, settings, keep=keep), join(folder, "model"))
+            products = spark.read.parquet(path)
+        else:
+            fitted = training.iterate(products, settings).products
+            products = write_table(fitted.drop(*EQUATIONS), path)
+    last = training.iterate(products, settings)
+    return save_model(replace(last, products=last.products.drop(*EQUATIONS)), join(folder, "model"))

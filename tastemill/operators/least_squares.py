@@ -1,27 +1,53 @@
-"""Alternating least squares as joins and sums, from any starting vectors.
+"""The best vectors of one side of the ratings, given those of the other side.
 
-With one side's vectors fixed, an entity of the other side is described by its normal equations:
-a few dozen sums over its ratings. Sums combine before the shuffle, so a product with a third of
-all ratings costs no task more than any other does. Only the final small solve runs in Python.
+An entity is described by its normal equations: a few dozen sums over its ratings. Sums combine
+before the shuffle, so a product with a third of all ratings costs no task more than any other
+does.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.kernels.batches import to_lists, to_matrix
+from tastemill.kernels.equations import add_parts, solve_ridge
 from tastemill.operators.joins import lookup
-from tastemill.operators.kernels import solve_ridge
-from tastemill.operators.model import FactorModel, ModelSettings
-from tastemill.sources.workspace import checkpoint
+from tastemill.operators.model import ModelSettings
 
-KeepIteration = Callable[[int, DataFrame], DataFrame]
+EQUATIONS = ("gram", "moment")
+
+
+def fit_consumers(
+    pairs: DataFrame, products: DataFrame, settings: ModelSettings, keys: Sequence[str] = ()
+) -> DataFrame:
+    """``rating_rows`` and ``features`` of each consumer who rated any of the ``products``."""
+    equations = equations_by_join(pairs, "consumer_id", products, "product_id", settings, keys)
+    equations = with_unrated_pairs(equations, products, settings, keys)
+    return solve(equations, settings).drop(*EQUATIONS)
+
+
+def equations_by_join(
+    pairs: DataFrame,
+    entity_id: str,
+    others: DataFrame,
+    other_id: str,
+    settings: ModelSettings,
+    keys: Sequence[str],
+) -> DataFrame:
+    """The normal equations of one side of the rating pairs, however large either side is."""
+    entity, other = [*keys, entity_id], [*keys, other_id]
+    rows = lookup(pairs, others.select(*other, "features"), other)
+    # A vector is far smaller than its sums, so rows are brought together before they are summed.
+    # Unlike repartitioning, rebalancing lets Spark split a hot entity over several tasks.
+    return normal_equations(rows.hint("rebalance", *entity), entity, settings)
 
 
 def normal_equations(rows: DataFrame, entity: Sequence[str], settings: ModelSettings) -> DataFrame:
-    """Per entity: ``rating_rows``, ``rating_sum``, and the sums ``gram`` and ``moment``.
+    """Per entity: ``rating_rows``, and the sums ``gram`` and ``moment``.
 
     ``rows`` hold ``rating_rows`` and ``rating_sum`` beside the other side's ``features``. This is
     a plain aggregation, so it works on a stream as well.
@@ -29,112 +55,61 @@ def normal_equations(rows: DataFrame, entity: Sequence[str], settings: ModelSett
     weight, target = ("rating_rows", "rating_sum")
     if settings.implicit:
         weight, target = ("rating_sum", "(rating_rows + rating_sum)")
-    moment = ", ".join(f"sum({target} * double(features[{i}]))" for i in range(settings.rank))
     return rows.groupBy(*entity).agg(
         F.sum("rating_rows").alias("rating_rows"),
-        F.sum("rating_sum").alias("rating_sum"),
         _gram(weight, settings.rank).alias("gram"),
-        F.expr(f"array({moment})").alias("moment"),
+        _sums(f"{target} * double(features[{i}])" for i in range(settings.rank)).alias("moment"),
     )
 
 
-def solve(equations: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Add the ``features`` that solve each row's normal equations, regularised per rating."""
-    ridge = F.col("rating_rows") * float(settings.regularisation)
-    solver = F.arrow_udf(solve_ridge, "array<double>")
-    return equations.withColumn("features", solver("gram", "moment", ridge))
-
+def add_equations(parts: DataFrame, entity: Sequence[str]) -> DataFrame:
+    """Each entity's normal equations, from those of several parts of its ratings."""
+    gathered = parts.repartition(*entity).sortWithinPartitions(*entity)
+    return gathered.mapInArrow(partial(add_parts, entity=entity), parts.schema)
 
-def fit_consumers(
-    pairs: DataFrame, products: DataFrame, settings: ModelSettings, keys: Sequence[str] = ()
-) -> DataFrame:
-    """The best vector of each consumer, given the vectors of the products that they rated."""
-    product = [*keys, "product_id"]
-    rows = lookup(pairs, products.select(*product, "features"), product)
-    return _fit_side(rows, products, "consumer_id", settings, keys)
 
-
-def random_products(
-    pairs: DataFrame, settings: ModelSettings, keys: Sequence[str] = ()
+def with_unrated_pairs(
+    equations: DataFrame, others: DataFrame, settings: ModelSettings, keys: Sequence[str]
 ) -> DataFrame:
-    """A starting vector of about unit length for every product, fixed by its id and the seed."""
-    scale = (3 / settings.rank) ** 0.5 / 2**63
-    entries = (f"xxhash64(product_id, {settings.seed}, {i}) * {scale}" for i in range(settings.rank))
-    products = pairs.select(*keys, "product_id").distinct()
-    return products.withColumn("features", F.expr(f"array({', '.join(entries)})"))
+    """Implicit feedback also counts every pair once, which adds one matrix per model."""
+    if not settings.implicit:
+        return equations
+    shared = others.groupBy(*keys).agg(_gram("1", settings.rank).alias("_shared"))
+    if keys:
+        both = lookup(equations, shared, keys)
+    else:
+        both = equations.withColumn("_shared", shared.scalar())
+    total = F.zip_with("gram", "_shared", lambda own, common: own + common)
+    return both.withColumn("gram", total).drop("_shared")
 
 
-def alternate(
-    pairs: DataFrame,
-    products: DataFrame,
-    settings: ModelSettings,
-    keys: Sequence[str] = (),
-    keep: KeepIteration | None = None,
-) -> FactorModel:
-    """Fit all consumers and then all products, ``settings.iterations`` times, in 64-bit floats.
-
-    ``keep(iteration, products)`` stores an iteration's product vectors, which come with their
-    normal equations, and returns them as stored. The default is a checkpoint. Consumer vectors
-    follow from the product vectors before them, so only the last ones are stored.
-    """
-    consumer = [*keys, "consumer_id"]
-    with _clustered(pairs, consumer) as pairs:
-        for iteration in range(1, settings.iterations + 1):
-            consumers = fit_consumers(pairs, products, settings, keys).drop("gram", "moment")
-            if settings.implicit or iteration == settings.iterations:
-                consumers = checkpoint(consumers)
-            vectors = consumers.select(*consumer, "features")
-            rows = pairs.join(vectors.hint("merge"), consumer, "left")
-            fitted = _fit_side(rows, consumers, "product_id", settings, keys)
-            products = keep(iteration, fitted) if keep else checkpoint(fitted.drop("gram", "moment"))
-    return FactorModel(consumers, products.drop("gram", "moment"), tuple(keys), settings)
-
-
-@contextmanager
-def _clustered(pairs: DataFrame, consumer: Sequence[str]) -> Iterator[DataFrame]:
-    """Keep the pairs partitioned and sorted by consumer, so that no iteration shuffles by it.
-
-    Even a consumer with a large part of all events has at most one pair per product.
-    """
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cached = pairs.repartition(partitions, *consumer).sortWithinPartitions(*consumer).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+def solve(equations: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Add the ``features`` that solve each row's normal equations, regularised per rating."""
 
+    @F.arrow_udf("array<double>")
+    def solution(gram: pa.Array, moment: pa.Array, ridge: pa.Array) -> pa.Array:
+        return to_lists(solve_ridge(to_matrix(gram), to_matrix(moment), ridge.to_numpy()))
 
-def _fit_side(
-    rows: DataFrame, fixed: DataFrame, entity_id: str, settings: ModelSettings, keys: Sequence[str]
-) -> DataFrame:
-    equations = normal_equations(rows, [*keys, entity_id], settings)
-    if settings.implicit:
-        equations = _with_unrated_pairs(equations, fixed, settings.rank, keys)
-    return solve(equations, settings)
+    ridge = F.col("rating_rows") * float(settings.regularisation)
+    return equations.withColumn("features", solution("gram", "moment", ridge))
 
 
-def _with_unrated_pairs(
-    equations: DataFrame, fixed: DataFrame, rank: int, keys: Sequence[str]
-) -> DataFrame:
-    """Implicit feedback also counts every pair once, which adds one matrix per model."""
-    shared = fixed.groupBy(*keys).agg(_gram("1", rank).alias("_shared"))
-    if keys:
-        both = lookup(equations, shared, keys)
-    else:
-        both = equations.withColumn("_shared", shared.scalar())
-    return both.withColumn("gram", F.zip_with("gram", "_shared", lambda a, b: a + b)).drop("_shared")
+def gram_trace(rank: int) -> Column:
+    """The trace of ``gram``: the other side's squared vector lengths, summed over the ratings."""
+    diagonal = (place for place, (i, j) in enumerate(_triangle(rank)) if i == j)
+    return F.expr(" + ".join(f"gram[{place}]" for place in diagonal))
 
 
 def _gram(weight: str, rank: int) -> Column:
-    sums = (
-        f"sum({weight} * double(features[{i}]) * double(features[{j}]))"
-        for i, j in combinations_with_replacement(range(rank), 2)
+    return _sums(
+        f"{weight} * double(features[{i}]) * double(features[{j}])" for i, j in _triangle(rank)
     )
-    return F.expr(f"array({', '.join(sums)})")
 
 
-def gram_trace(rank: int) -> Column:
-    """The trace of ``gram``: the other side's squared vector lengths, summed over the ratings."""
-    entries = enumerate(combinations_with_replacement(range(rank), 2))
-    return F.expr(" + ".join(f"gram[{place}]" for place, (i, j) in entries if i == j))
+def _sums(terms: Iterable[str]) -> Column:
+    sums = ", ".join(f"sum({term})" for term in terms)
+    return F.expr(f"array({sums})")
+
+
+def _triangle(rank: int) -> list[tuple[int, int]]:
+    return list(combinations_with_replacement(range(rank), 2))

@@ -44,7 +44,9 @@ def top_menu_products(model: FactorModel, purchases: DataFrame, k: int = LIST_SI
 
 def top_consumers(model: FactorModel, k: int = AUDIENCE_SIZE) -> DataFrame:
     """Each product's audience: the ``k`` consumers who score it highest, one row each."""
-    matched = top_matches(model.products, model.consumers, "consumer_id", k, keys=model.keys)
+    matched = top_matches(
+        model.products, model.consumers, "consumer_id", k, keys=model.keys, few_queries=True
+    )
     return match_rows(matched, "consumer_id")
 
 
@@ -52,5 +54,4 @@ def fold_in(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """Vectors for the consumers whom the model lacks, from their ratings of products it knows."""
     consumer = [*model.keys, "consumer_id"]
     unknown = lookup(pairs, model.consumers, consumer, "left_anti")
-    fitted = fit_consumers(unknown, model.products, model.settings, model.keys)
-    return fitted.select(*consumer, "rating_rows", "features")
+    return fit_consumers(unknown, model.products, model.settings, model.keys)

@@ -1,25 +1,28 @@
 """Exact top-k search by dot product, without ever making a row for a scored pair.
 
-Pairs are scored by matrix products inside tasks, and only each query's best leave a task. Few
-candidates are broadcast, which spares the queries any shuffle. Otherwise both sides are cut into
-blocks, and each task takes one block of either, so no group is too large however it grows.
+Pairs are scored by matrix products inside tasks, and only each query's best leave a task. If one
+side is found to be small, it is broadcast, which spares the other any shuffle. Otherwise both are
+cut into blocks, and each task takes one block of either, so no group is too large however it grows.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
+from tastemill.kernels.batches import index_vectors
+from tastemill.kernels.matching import match_queries
 from tastemill.operators.joins import lookup
-from tastemill.operators.kernels import index_candidates, match_queries
 from tastemill.operators.ordering import in_list_order, top_k
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
 
 _MATCHES = ArrayType(StructType().add("id", LongType()).add("score", DoubleType()))
 _MAX_TILE_TASKS = 200_000
+_BATCHES_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,7 @@ def top_matches(
     by_cell: bool = False,
     excluded: DataFrame | None = None,
     decimals: int | None = None,
+    few_queries: bool = False,
     limits: ScoringLimits = ScoringLimits(),
 ) -> DataFrame:
     """Replace each query's ``features`` with ``matches``: its ``k`` best (``id``, ``score``).
@@ -54,6 +58,7 @@ def top_matches(
         by_cell: a query only meets the candidates whose ``cell`` is among its ``cells``.
         excluded: a query's identifying columns with a ``candidate_id`` that it must not get.
         decimals: rank by the score rounded to this many decimals.
+        few_queries: the queries, and not the candidates, are the side that may be small.
     """
     if not by_cell:
         queries = queries.withColumn("cells", F.array(F.lit(0)))
@@ -64,11 +69,15 @@ def top_matches(
     identity = [name for name in queries.columns if name not in ("features", "cells")]
     search = _Search(identity, list(keys), k, decimals, excluded)
 
-    numbers = candidates.agg(F.sum(F.size("features"))).first()[0] or 0
-    if numbers <= limits.broadcast_numbers:
-        matched = search.against_broadcast(queries, candidates)
-    else:
+    # Exclusions would travel with the queries, and nothing bounds their number.
+    few_queries = few_queries and excluded is None
+    smaller = queries if few_queries else candidates
+    if (smaller.agg(F.sum(F.size("features"))).first()[0] or 0) > limits.broadcast_numbers:
         matched = search.in_tiles(checkpoint(queries), candidates, limits.block_vectors)
+    elif few_queries:
+        matched = search.broadcasting_queries(queries, candidates)
+    else:
+        matched = search.broadcasting_candidates(queries, candidates)
     return matched.where(F.size("matches") > 0)
 
 
@@ -95,12 +104,11 @@ class _Search:
     decimals: int | None
     excluded: DataFrame | None
 
-    def against_broadcast(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    def broadcasting_candidates(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Send all candidates to every executor, and leave the queries where they are."""
         keys, k, decimals = self.keys, self.k, self.decimals
-        table = candidates.toArrow()
         index = queries.sparkSession.sparkContext.broadcast(
-            index_candidates(table, keys) if table.num_rows else {}
+            index_vectors(candidates.toArrow(), [*keys, "cell"], "_id")
         )
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +117,21 @@ class _Search:
 
         return self._with_exclusions(queries, candidates).mapInArrow(match, self._schema(queries))
 
+    def broadcasting_queries(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Send all queries to every executor, and leave the candidates where they are."""
+        keys, k, decimals = self.keys, self.k, self.decimals
+        asking = queries.sparkSession.sparkContext.broadcast(
+            self._with_exclusions(queries, candidates).toArrow()
+        )
+
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in batched(batches, _BATCHES_AT_ONCE):
+                index = index_vectors(pa.Table.from_batches(block), [*keys, "cell"], "_id")
+                for batch in filter(len, asking.value.to_batches()):
+                    yield match_queries(batch, index, keys, k, decimals)
+
+        return self._merge(candidates.mapInArrow(match, self._schema(queries)))
+
     def in_tiles(self, queries: DataFrame, candidates: DataFrame, block_vectors: int) -> DataFrame:
         """Score each block of queries against each block of their candidates, then merge."""
         identity, keys, k, decimals = self.identity, self.keys, self.k, self.decimals
@@ -138,7 +161,7 @@ class _Search:
         def match(asking: pa.Table, members: pa.Table) -> pa.Table:
             if not asking.num_rows or not members.num_rows:
                 return pa.table({})
-            index = index_candidates(members, keys)
+            index = index_vectors(members, group, "_id")
             batches = asking.select([*identity, "features", "cells", "excluded"]).to_batches()
             return pa.Table.from_batches(
                 [match_queries(batch, index, keys, k, decimals) for batch in batches]
@@ -151,7 +174,11 @@ class _Search:
         left, right = (
             side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in sides
         )
-        partial = left.cogroup(right).applyInArrow(match, self._schema(queries))
+        return self._merge(left.cogroup(right).applyInArrow(match, self._schema(queries)))
+
+    def _merge(self, partial: DataFrame) -> DataFrame:
+        """Each query's best matches among those that it found in several sets of candidates."""
+        identity, k, decimals = self.identity, self.k, self.decimals
         rank = F.col("_match.score") if decimals is None else F.round("_match.score", decimals)
         entries = partial.select(*identity, F.explode("matches").alias("_match"))
         best = top_k(entries, identity, [rank.desc(), "_match.id"], k)

@@ -1,64 +1,38 @@
-"""Fit factor models, one per segment, in a single pass of alternating least squares.
+"""Fit factor models, one per segment, in a single run of alternating least squares.
 
 A consumer or product is a separate entity in each segment. Segments then share no entity, so one
 joint fit equals fitting each on its own, and a thousand organizations take no more Spark jobs
 than one does.
 
-MLlib's solver does the work while the ratings suit it. It holds all ratings of an entity in one
-task and numbers entities in 32 bits, so larger inputs go to ``least_squares``, which does neither.
+The objective is that of MLlib's ALS, which does not suit these ratings: it holds all ratings of a
+product in one task, takes repeated ratings only one by one, numbers entities in 32 bits, and
+cannot start from given vectors.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tastemill.functions.events import with_leaves
-from tastemill.functions.segments import SEGMENT_TYPES, SegmentType, in_segments
-from tastemill.operators.joins import lookup
-from tastemill.operators.least_squares import alternate, random_products
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+from tastemill.kernels.batches import index_vectors
+from tastemill.kernels.equations import consumer_vectors, product_equations
+from tastemill.operators.least_squares import (
+    EQUATIONS,
+    add_equations,
+    equations_by_join,
+    fit_consumers,
+    solve,
+    with_unrated_pairs,
+)
 from tastemill.operators.model import FactorModel, ModelSettings
-from tastemill.operators.ordering import with_dense_index
-from tastemill.schema import PAIR, SEGMENT
+from tastemill.schema import PAIR
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
 
-_SMALLEST_USEFUL_BLOCK = 20_000
-
-
-@dataclass(frozen=True)
-class MllibLimits:
-    """The most ratings that MLlib's solver gets: in all, and of one entity or block of entities."""
-
-    ratings: int = 2_000_000_000
-    block_ratings: int = 5_000_000
-
-
-def rating_pairs(ratings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The count, sum and sum of squares of each pair's ratings: all that fits and errors need."""
-    return ratings.groupBy(*keys, *PAIR).agg(
-        F.count("*").alias("rating_rows"),
-        F.sum("rating").alias("rating_sum"),
-        F.expr("sum(rating * rating) AS rating_squares"),
-    )
-
-
-def segment_pairs(rated: DataFrame, types: Sequence[SegmentType] = SEGMENT_TYPES) -> DataFrame:
-    """The ``rating_pairs`` of rated events in every segment of the given types."""
-    return rating_pairs(in_segments(with_leaves(rated), types), SEGMENT)
-
-
-def entity_totals(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The pairs' counts, summed per ``side`` and ``entity_id``."""
-    counts = [name for name in pairs.columns if name not in (*keys, *PAIR)]
-    sides = "stack(2, 'consumer', consumer_id, 'product', product_id) AS (side, entity_id)"
-    return (
-        pairs.selectExpr(*keys, *counts, sides)
-        .groupBy(*keys, "side", "entity_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-    )
+# A million vectors of rank 10 take 80 MB.
+BROADCAST_VECTORS = 1_000_000
+STARTING_SPREAD = 0.3
 
 
 def fit(
@@ -69,69 +43,92 @@ def fit(
 
 
 class TrainingSet:
-    """Rating pairs, measured and indexed once for any number of fits."""
+    """Rating pairs, laid out once for any number of iterations and fits.
+
+    With at most ``broadcast_vectors`` products, the pairs are stored as one history per consumer
+    and never shuffled again: a task fits its consumers against the broadcast product vectors, and
+    passes on only partial sums per product. With more products, both sides are fitted by joins.
+    """
 
     def __init__(
-        self, pairs: DataFrame, keys: Sequence[str] = (), limits: MllibLimits = MllibLimits()
+        self, pairs: DataFrame, keys: Sequence[str] = (), broadcast_vectors: int = BROADCAST_VECTORS
     ) -> None:
-        self._keys = tuple(keys)
-        self._pairs = checkpoint(pairs.select(*keys, *PAIR, "rating_rows", "rating_sum"))
-        entities, found = checkpoint_measured(
-            entity_totals(self._pairs, keys),
-            both_sides=F.sum("rating_rows"),
-            hottest=F.max("rating_rows"),
+        self._keys = list(keys)
+        counts = ("bigint(rating_rows) AS rating_rows", "double(rating_sum) AS rating_sum")
+        self._pairs, found = checkpoint_measured(
+            pairs.selectExpr(*keys, *PAIR, *counts), pairs=F.count("*")
         )
-        ratings = (found["both_sides"] or 0) // 2
-        self.suits_mllib = 0 < ratings <= limits.ratings and found["hottest"] <= limits.block_ratings
-        if self.suits_mllib:
-            entities = checkpoint(with_dense_index(entities, ["side"], [*keys, "entity_id"]))
-        self._entities = entities
-        cores = pairs.sparkSession.sparkContext.defaultParallelism
-        self._blocks = max(
-            ceil(ratings / limits.block_ratings), min(cores, ceil(ratings / _SMALLEST_USEFUL_BLOCK))
+        self.catalog = self._pairs.select(*keys, "product_id").distinct()
+        self.broadcasts = (
+            found["pairs"] <= broadcast_vectors or self.catalog.count() <= broadcast_vectors
         )
+        self._histories = checkpoint(self._gather_histories()) if self.broadcasts else None
 
     def fit(self, settings: ModelSettings = ModelSettings()) -> FactorModel:
-        """Fit the models, with vectors of 32-bit floats."""
-        if self.suits_mllib:
-            consumers, products = self._fit_with_mllib(settings)
+        """Fit the models from a random start, with vectors of 32-bit floats."""
+        products = self.random_start(settings)
+        for _ in range(settings.iterations):
+            products = self.iterate(products, settings).products.drop(*EQUATIONS)
+        narrowed = F.col("features").cast("array<float>")
+        products = checkpoint(products.withColumn("features", narrowed))
+        consumers = self.iterate(products, settings).consumers.withColumn("features", narrowed)
+        return FactorModel(consumers, products, tuple(self._keys), settings)
+
+    def random_start(self, settings: ModelSettings) -> DataFrame:
+        """A starting vector for every product, fixed by its id and the seed.
+
+        All point nearly the same way, so a fit learns each consumer's level before their tastes.
+        """
+        draws = (f"xxhash64(product_id, {settings.seed}, {i})" for i in range(1, settings.rank))
+        entries = ["1D", *(f"{draw} * {STARTING_SPREAD / 2**63}D" for draw in draws)]
+        return self.catalog.withColumn("features", F.expr(f"array({', '.join(entries)})"))
+
+    def iterate(self, products: DataFrame, settings: ModelSettings) -> FactorModel:
+        """Fit all consumers to ``products``, and then all products to them, in 64-bit floats.
+
+        ``products`` must cover the ``catalog``. They are computed now, which cuts their lineage;
+        either side of the result only when it is used. The new products keep their equations.
+        """
+        keys = self._keys
+        products = products.select(*keys, "product_id", "features")
+        if self.broadcasts:
+            consumers, parts = self._against_broadcast(products, settings)
+            equations = add_equations(parts, [*keys, "product_id"])
         else:
-            start = random_products(self._pairs, settings, self._keys)
-            model = alternate(self._pairs, start, settings, self._keys)
-            consumers, products = (
-                side.withColumn("features", F.col("features").cast("array<float>"))
-                for side in (model.consumers, model.products)
+            consumers = checkpoint(fit_consumers(self._pairs, checkpoint(products), settings, keys))
+            equations = equations_by_join(
+                self._pairs, "product_id", consumers, "consumer_id", settings, keys
             )
-        return FactorModel(consumers, products, self._keys, settings)
-
-    def _fit_with_mllib(self, settings: ModelSettings) -> tuple[DataFrame, DataFrame]:
-        indexed = self._pairs
-        for side in ("consumer", "product"):
-            entity = [*self._keys, f"{side}_id"]
-            index = _one_side(self._entities, side).select(*entity, F.col("dense_index").alias(side))
-            indexed = lookup(indexed, index, entity)
-        # MLlib takes no weights. A pair's mean, once per rating, gives the same equations.
-        mean_per_rating = "explode(array_repeat(float(rating_sum / rating_rows), int(rating_rows)))"
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            implicitPrefs=settings.implicit,
-            seed=settings.seed,
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-            userCol="consumer",
-            itemCol="product",
-        ).fit(indexed.selectExpr("consumer", "product", f"{mean_per_rating} AS rating"))
-        consumers, products = (
-            factors.selectExpr(f"'{side}' AS side", "id AS dense_index", "features")
-            for side, factors in (("consumer", fitted.userFactors), ("product", fitted.itemFactors))
+        fitted = solve(with_unrated_pairs(equations, consumers, settings, keys), settings)
+        return FactorModel(consumers, fitted, tuple(keys), settings)
+
+    def _gather_histories(self) -> DataFrame:
+        """One row per consumer. No history is longer than the catalog, whose size is checked."""
+        entry = F.struct("product_id", "rating_rows", "rating_sum")
+        histories = self._pairs.groupBy(*self._keys, "consumer_id").agg(
+            F.sum("rating_rows").alias("rating_rows"), F.collect_list(entry).alias("history")
+        )
+        # The fewer products a batch of neighbours has rated, the fewer sums it passes on.
+        return histories.sortWithinPartitions(*self._keys, F.array_min("history.product_id"))
+
+    def _against_broadcast(
+        self, products: DataFrame, settings: ModelSettings
+    ) -> tuple[DataFrame, DataFrame]:
+        """The consumers' vectors, and each batch of consumers' part of the products' equations."""
+        keys, regularisation, implicit = self._keys, settings.regularisation, settings.implicit
+        index = index_vectors(products.toArrow(), keys, "product_id")
+        catalog = products.sparkSession.sparkContext.broadcast(index)
+
+        def over_histories(kernel: Callable, entity_id: str, arrays: Sequence[str]) -> DataFrame:
+            def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield from kernel(batch, catalog.value, keys, regularisation, implicit)
+
+            fields = [self._pairs.schema[name] for name in (*keys, entity_id, "rating_rows")]
+            fields += [StructField(name, ArrayType(DoubleType())) for name in arrays]
+            return self._histories.mapInArrow(task, StructType(fields))
+
+        return (
+            over_histories(consumer_vectors, "consumer_id", ["features"]),
+            over_histories(product_equations, "product_id", EQUATIONS),
         )
-        joined = self._entities.join(consumers.union(products), ["side", "dense_index"])
-        vectors = checkpoint(joined.drop("dense_index"))
-        return _one_side(vectors, "consumer"), _one_side(vectors, "product")
-
-
-def _one_side(entities: DataFrame, side: str) -> DataFrame:
-    own = entities.where(F.col("side") == side)
-    return own.drop("side").withColumnRenamed("entity_id", f"{side}_id")

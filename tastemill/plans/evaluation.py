@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.events import with_leaves
 from tastemill.operators.model import ModelSettings
-from tastemill.operators.training import rating_pairs
+from tastemill.operators.pairs import rating_pairs
 from tastemill.reports.evaluation import (
     backtest_next_month,
     compare_settings,

@@ -10,9 +10,10 @@ from tastemill.jobs.refit import add_new_consumers, refit
 from tastemill.operators.baseline import fit_baseline
 from tastemill.operators.history import archive_rejection_reason, history_pairs
 from tastemill.operators.model import ModelSettings
+from tastemill.operators.pairs import rating_pairs, segment_pairs
 from tastemill.operators.parsing import parse_events
 from tastemill.operators.personal_lists import top_products
-from tastemill.operators.training import fit, rating_pairs, segment_pairs
+from tastemill.operators.training import fit
 from tastemill.schema import PAIR, SEGMENT
 from tastemill.sources.collections import DATABASE, FolderCollections
 from tastemill.sources.files import unique_name

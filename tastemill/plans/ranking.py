@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.functions.events import purchases, with_leaves
 from tastemill.functions.segments import in_segments
 from tastemill.operators import cooccurrence, personal_lists
+from tastemill.operators.pairs import rating_pairs
 from tastemill.operators.popularity import best_sellers
-from tastemill.operators.training import rating_pairs
 from tastemill.schema import SEGMENT
 from tastemill.sources.models import load_model
 from tastemill.sources.tables import read_table

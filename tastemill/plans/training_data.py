@@ -9,7 +9,7 @@ from tastemill.jobs.metrics import append_report
 from tastemill.operators.components import rating_components
 from tastemill.operators.holdout import with_split
 from tastemill.operators.ordering import with_dense_index
-from tastemill.operators.training import entity_totals, segment_pairs
+from tastemill.operators.pairs import entity_totals, segment_pairs
 from tastemill.reports.segments import collection_counts, profile_segments
 from tastemill.schema import PAIR, SEGMENT
 from tastemill.sources.segment_tables import write_by_segment

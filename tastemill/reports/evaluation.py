@@ -11,11 +11,12 @@ from tastemill.functions.arrays import dot
 from tastemill.functions.segments import in_segments
 from tastemill.operators.holdout import IS_TEST, IS_TRAIN, with_split
 from tastemill.operators.joins import lookup
-from tastemill.operators.least_squares import alternate, gram_trace, random_products
+from tastemill.operators.least_squares import EQUATIONS, gram_trace
 from tastemill.operators.model import FactorModel, ModelSettings
 from tastemill.operators.months import log_months, shifted_month
+from tastemill.operators.pairs import rating_pairs
 from tastemill.operators.popularity import best_sellers
-from tastemill.operators.training import TrainingSet, fit, rating_pairs
+from tastemill.operators.training import TrainingSet, fit
 from tastemill.schema import MONTH, PAIR, SEGMENT
 from tastemill.session import run_concurrently
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
@@ -143,15 +144,14 @@ def loss_by_iteration(pairs: DataFrame, settings: ModelSettings) -> DataFrame:
         "error_saved": explained + penalty * own_lengths,
         "loss_saved": explained - penalty * gram_trace(settings.rank),
     }
-    steps = []
-
-    def keep(iteration: int, products: DataFrame) -> DataFrame:
-        step = products.withColumns({"iteration": F.lit(iteration), **terms})
-        steps.append(checkpoint(step.drop("gram", "moment")))
-        return steps[-1]
-
     explicit = replace(settings, implicit=False)
-    alternate(pairs, random_products(pairs, explicit), explicit, keep=keep)
+    training = TrainingSet(pairs)
+    products, steps = training.random_start(explicit), []
+    for iteration in range(1, settings.iterations + 1):
+        fitted = training.iterate(products, explicit).products
+        step = fitted.withColumns({"iteration": F.lit(iteration), **terms})
+        products = checkpoint(step.drop(*EQUATIONS))
+        steps.append(products)
 
     def left_over(saved: str) -> Column:
         return (F.lit(totals["squares"]) - F.sum(saved)) / F.sum("rating_rows")

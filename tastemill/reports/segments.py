@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.segments import GENERAL, SEGMENT_TYPES, SegmentType
 from tastemill.operators.model import ModelSettings
-from tastemill.operators.training import entity_totals
+from tastemill.operators.pairs import entity_totals
 from tastemill.schema import LIST_SIZE, SEGMENT
 
 

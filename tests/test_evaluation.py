@@ -10,7 +10,7 @@ import pytest
 from tastemill.functions.events import with_leaves
 from tastemill.operators.least_squares import random_products
 from tastemill.operators.model import ModelSettings
-from tastemill.operators.training import rating_pairs
+from tastemill.operators.pairs import rating_pairs
 from tastemill.plans import evaluation
 from tastemill.reports.evaluation import backtest_next_month, loss_by_iteration, predict_holdout
 from tastemill.sources.models import load_settings

@@ -11,7 +11,8 @@ from tastemill.functions.segments import TIME_OF_DAY, segment_slice
 from tastemill.jobs import refit
 from tastemill.operators.least_squares import fit_consumers
 from tastemill.operators.model import ModelSettings
-from tastemill.operators.training import MllibLimits, TrainingSet, fit, rating_pairs, segment_pairs
+from tastemill.operators.pairs import rating_pairs, segment_pairs
+from tastemill.operators.training import MllibLimits, TrainingSet, fit
 from tastemill.plans import models
 from tastemill.schema import SEGMENT
 from tastemill.sources.collections import DATABASE, FolderCollections

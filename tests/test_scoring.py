@@ -11,8 +11,8 @@ from tastemill.functions.events import purchases, with_leaves
 from tastemill.operators.cooccurrence import GroupLimits, bought_together, similar_products
 from tastemill.operators.model import FactorModel
 from tastemill.operators.neighbours import approximate_matches
+from tastemill.operators.pairs import rating_pairs
 from tastemill.operators.scoring import ScoringLimits, top_matches
-from tastemill.operators.training import rating_pairs
 from tastemill.plans import estimates, ranking_sql
 from tastemill.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of

@@ -6,7 +6,12 @@ from collections import Counter
 import pytest
 
 from tastemill.plans import estimates
-from tastemill.reports.sketches import QUANTILES, estimate_segment_sizes, hot_keys, summarise_segments
+from tastemill.reports.sketches import (
+    QUANTILES,
+    estimate_segment_sizes,
+    hot_keys,
+    summarise_segments,
+)
 from tests.support.compare import assert_same_rows, rows_of, table_rows
 from tests.support.plain_models import by_segment, grouped, is_deletion, pair_of
 
