@@ -8,7 +8,7 @@ RAW_LOG_FOLDER = "Logs/v1"
 YEAR_PATTERN = "[0-9]{2}"
 MONTH_PATTERN = "0[1-9]|1[0-2]"
 
-_MONTH_FOLDER = f"^{RAW_LOG_FOLDER}/20({YEAR_PATTERN})/({MONTH_PATTERN})/"
+_CENTURY_FOLDER = f"{RAW_LOG_FOLDER}/20"
 
 
 def is_hidden(path: Column) -> Column:
@@ -16,16 +16,20 @@ def is_hidden(path: Column) -> Column:
     return path.contains("/_") | path.contains("/.")
 
 
+def is_month_file(path: Column) -> Column:
+    """Whether a path leads to a visible file, at any depth, in a month's folder."""
+    return path.rlike(f"^{_CENTURY_FOLDER}{YEAR_PATTERN}/(?:{MONTH_PATTERN})/") & ~is_hidden(path)
+
+
 def log_month_of(path: Column) -> Column:
-    """``YYMM`` for a visible file in a month's folder, and null for any other path."""
-    year, month = (F.regexp_extract(path, _MONTH_FOLDER, group) for group in (1, 2))
-    return F.when(path.rlike(_MONTH_FOLDER) & ~is_hidden(path), F.concat(year, month))
+    """``YYMM`` from the path of a month file."""
+    return F.replace(F.substring(path, len(_CENTURY_FOLDER) + 1, len("YY/MM")), F.lit("/"))
 
 
 def month_lines(lines: DataFrame) -> DataFrame:
     """The lines whose ``file_path`` belongs to a month, with that ``log_month``."""
-    dated = lines.withColumn("log_month", log_month_of(F.col("file_path")))
-    return dated.where("log_month IS NOT NULL")
+    path = F.col("file_path")
+    return lines.where(is_month_file(path)).withColumn("log_month", log_month_of(path))
 
 
 def is_late() -> Column:

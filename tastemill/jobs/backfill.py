@@ -1,24 +1,36 @@
-"""Rate a month again when log files for it arrive after its rated log was written."""
+"""Rate a month again when log files for it arrive after its rated log was written.
 
+A rated log holds every valid event that it covers, and notes the delivery time up to which it
+covers them. So only the files delivered since are parsed, and rated together with its events.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.events import IS_VALID, purchases
+from tastemill.functions.events import IS_VALID, purchases, valid_events
+from tastemill.functions.times import timestamp_literal
+from tastemill.operators.joins import lookup
 from tastemill.operators.parsing import parse_events, readable
-from tastemill.operators.rating import rate_events
+from tastemill.operators.rating import IS_PURCHASED, count_pairs, rate_pairs, with_pair_ratings
 from tastemill.schema import MONTH, PAIR
 from tastemill.sources.logs import LogRoot
 from tastemill.sources.workspace import checkpoint, scratch_table
 
+_KEYS = (*MONTH, *PAIR)
+
 
 def rate_deliveries(root: LogRoot, month_lines: DataFrame) -> None:
     """Write the rated log of each month that has a file newer than its rated log covers.
 
     ``month_lines`` are all lines delivered so far, with ``log_month`` and ``delivered_at``.
     """
-    _rate_months(root, month_lines, _outdated_months(root, month_lines))
+    if outdated := _outdated_months(root, month_lines):
+        with _events_of(root, month_lines, outdated) as events:
+            _replace_logs(root, events, outdated)
 
 
 def backfill(root: LogRoot, month_lines: DataFrame) -> DataFrame:
@@ -27,25 +39,46 @@ def backfill(root: LogRoot, month_lines: DataFrame) -> DataFrame:
     ``old_rating`` is null for a pair that the earlier log did not have as purchased.
     """
     outdated = _outdated_months(root, month_lines)
-
-    def stored_ratings(name: str) -> DataFrame:
-        stored = purchases(root.read_rated_months(outdated))
-        return stored.groupBy(*MONTH, *PAIR).agg(F.max("rating").alias(name))
-
-    before = checkpoint(stored_ratings("old_rating"))
-    _rate_months(root, month_lines, outdated)
-    compared = before.join(stored_ratings("new_rating"), [*MONTH, *PAIR], "right")
-    return compared.where("old_rating IS DISTINCT FROM new_rating")
+    with _events_of(root, month_lines, outdated) as events:
+        stored = purchases(events.where("is_stored"))
+        before = checkpoint(stored.groupBy(*_KEYS).agg(F.max("rating").alias("old_rating")))
+        pairs = _replace_logs(root, events, outdated)
+    return (
+        lookup(pairs.where(IS_PURCHASED), before, _KEYS, "left")
+        .selectExpr(*_KEYS, "old_rating", "rating AS new_rating")
+        .where("old_rating IS DISTINCT FROM new_rating")
+    )
 
 
 def _outdated_months(root: LogRoot, month_lines: DataFrame) -> dict[str, datetime]:
+    """The latest delivery of each month whose rated log does not cover it."""
     latest = month_lines.groupBy(*MONTH).agg(F.max("delivered_at")).collect()
     return {month: moment for month, moment in latest if moment > root.rated_until(month)}
 
 
-def _rate_months(root: LogRoot, month_lines: DataFrame, months: dict[str, datetime]) -> None:
-    if not months:
-        return
-    lines = month_lines.where(F.col("log_month").isin(list(months))).select(*MONTH, "line_text")
-    with scratch_table(readable(parse_events(lines)).where(IS_VALID)) as events:
-        root.write_rated_months(rate_events(events, MONTH), months)
+@contextmanager
+def _events_of(
+    root: LogRoot, month_lines: DataFrame, months: dict[str, datetime]
+) -> Iterator[DataFrame]:
+    """The events in the months' rated logs, marked ``is_stored``, and those that they lack."""
+    is_new = F.lit(False)
+    for month in months:
+        covered = timestamp_literal(root.rated_until(month))
+        is_new |= (F.col("log_month") == month) & (F.col("delivered_at") > covered)
+    new = readable(parse_events(month_lines.where(is_new).select(*MONTH, "line_text")))
+    stored = root.read_rated_months(months).withColumn("is_stored", F.lit(True))
+    both = stored.unionByName(new.where(IS_VALID).withColumn("is_stored", F.lit(False)))
+    with scratch_table(both) as events:
+        yield events
+
+
+def _replace_logs(root: LogRoot, events: DataFrame, months: dict[str, datetime]) -> DataFrame:
+    """Rate the months' events, replace their logs, and return the rated pairs."""
+    # A log that does not say what it covers has had all its lines parsed again.
+    reparsed = [month for month in months if root.rated_until(month) == datetime.min]
+    events = events.where(~(F.col("is_stored") & F.col("log_month").isin(reparsed)))
+    rated = rate_pairs(count_pairs(valid_events(events), MONTH), MONTH)
+    pairs = checkpoint(rated.select(*_KEYS, "pair_rows", "deletions", "rating"))
+    if months:
+        root.write_rated_months(with_pair_ratings(events, pairs, MONTH), months)
+    return pairs

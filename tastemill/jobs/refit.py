@@ -45,12 +45,11 @@ def refit(
     known = lookup(training.catalog, start.select("product_id", "features"), ["product_id"], "left")
     zeros = F.array_repeat(F.lit(0.0), settings.rank)
     products = known.withColumn("features", F.coalesce("features", zeros))
-    for iteration in range(1, settings.iterations):
-        path = join(folder, "iterations", str(iteration))
+    for iteration in range(1, settings.iterations + 1):
+        previous, path = products, join(folder, "iterations", str(iteration))
         if files.exists(spark, path):
             products = spark.read.parquet(path)
         else:
-            fitted = training.iterate(products, settings).products
-            products = write_table(fitted.drop(*EQUATIONS), path)
-    last = training.iterate(products, settings)
-    return save_model(replace(last, products=last.products.drop(*EQUATIONS)), join(folder, "model"))
+            products = write_table(training.iterate(previous, settings).drop(*EQUATIONS), path)
+    model = FactorModel(training.consumers(previous, settings), products, settings=settings)
+    return save_model(model, join(folder, "model"))

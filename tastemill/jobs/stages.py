@@ -4,11 +4,13 @@ Each takes a name and a root folder, leaves its result under that root, and repo
 """
 
 import logging
+from collections.abc import Sequence
 from math import ceil
 from time import monotonic
 
 from pyspark.sql import functions as F
 
+from tastemill.functions.segments import SEGMENT_TYPES, SegmentType
 from tastemill.jobs.lists import store_lists
 from tastemill.jobs.metrics import StageReport
 from tastemill.operators.model import ModelSettings
@@ -37,7 +39,8 @@ def consolidate_month(root: LogRoot, month: str) -> StageReport:
     started = monotonic()
     lines = root.read_raw_month(month)
     # Neighbouring small files become one piece, which takes no shuffle.
-    pieces = max(ceil(size_in_bytes(lines) / PIECE_BYTES), root.spark.sparkContext.defaultParallelism)
+    cores = root.spark.sparkContext.defaultParallelism
+    pieces = max(ceil(size_in_bytes(lines) / PIECE_BYTES), cores)
     lines, counts = measured(lines.coalesce(pieces), lines=F.count("*"))
     root.write_log(month, lines)
     return _finish(started, CONSOLIDATE, month, counts.get["lines"], counts.get["lines"])
@@ -73,21 +76,29 @@ def rate_log(root: LogRoot, name: str, *, strict: bool = False) -> StageReport:
 
 
 def build_collections(
-    root: LogRoot, name: str, *, run_id: str | None = None, settings: ModelSettings = ModelSettings()
+    root: LogRoot,
+    name: str,
+    *,
+    run_id: str | None = None,
+    types: Sequence[SegmentType] = SEGMENT_TYPES,
+    settings: ModelSettings = ModelSettings(),
 ) -> StageReport:
     """Append every consumer's lists from the rated log ``<name>.log`` to the four collections.
 
     The rated events stay available as the temporary view ``events``. Giving the ``run_id`` of a
-    stopped attempt completes that run instead of adding another.
+    stopped attempt completes that run instead of adding another. All collections are built in the
+    same passes and share one elapsed time; ``types`` builds, and so times, only some of them.
     """
     started = monotonic()
     events = root.read_rated_log(name)
     events.createOrReplaceTempView(EVENTS_VIEW)
+    events, read = measured(events, rows=F.count("*"))
     store = configured_store(root.spark, otherwise=root.collections())
-    model = store_lists(events, store, run_id or unique_name(), settings=settings)
-    collections = [row.asDict() for row in collection_counts(model.vectors()).collect()]
-    rows_in = max(counts["rows_used"] for counts in collections)
-    rows_out = sum(counts["documents"] for counts in collections)
+    model = store_lists(events, store, run_id or unique_name(), types, settings)
+    rows_in = read.get["rows"]
+    counts = collection_counts(model.vectors(), types, F.lit(rows_in))
+    collections = [row.asDict() for row in counts.collect()]
+    rows_out = sum(collection["documents"] for collection in collections)
     return _finish(started, RECOMMEND, name, rows_in, rows_out, collections=collections)
 
 

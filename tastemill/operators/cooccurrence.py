@@ -161,7 +161,7 @@ def _add_widest(
         .groupBy("product_id")
         .agg(F.expr(f"array({weights}) AS features"))
     )
-    candidates = checkpoint(without_surplus_copies(vectors, "product_id", k + 1))
+    candidates = without_surplus_copies(vectors, "product_id", k + 1)
     matched = top_matches(vectors, candidates, "product_id", k + 1, decimals=decimals)
     added = (
         match_rows(matched, "partner_id")

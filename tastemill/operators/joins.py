@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.times import HOUR_MILLIS, epoch_millis
-
 SINCE = "_since"
 UNTIL = "_until"
 
@@ -18,16 +16,22 @@ def lookup(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Add the other columns of ``table`` to the ``rows`` that have the same ``keys``.
+    """Add the other columns of ``table`` to the ``rows`` with the same ``keys``; null equals null.
+
+    Spark broadcasts ``table`` if it finds it small enough. For when it does not, the join key is a
+    hash of the ``keys``, and the keys themselves are only compared afterwards. That does two things:
 
-    Spark broadcasts ``table`` if it is small enough, and otherwise splits the oversized partitions
-    of ``rows`` over several tasks. It only splits them when both sides have a shuffle of their own
-    that nothing else depends on, which is not so if ``table`` was just grouped by ``keys`` or the
-    result is about to be. Joining on the keys packed into one struct always makes it so.
+    * Both sides get a shuffle of their own, even if ``table`` was just grouped by ``keys``. Only
+      then does adaptive execution split a hot key's rows over several tasks.
+    * Both sides are sorted by one number, which is several times faster than by text columns.
     """
-    key = F.struct(*keys)
+    own_types, other_types = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [name for name in keys if own_types[name] != other_types[name]]:
+        raise TypeError(f"keys must have the same type on both sides to hash alike: {unlike}")
+    key, other = F.struct(*keys), F.col("_key")
     keyed = table.select(key.alias("_key"), *(name for name in table.columns if name not in keys))
-    matches = key == F.col("_key")
+    # Written as an equality, the comparison would be taken for a second join key.
+    matches = (F.xxhash64(*keys) == F.xxhash64(other)) & key.between(other, other)
     return rows.join(keyed, matches if where is None else matches & where, how).drop("_key")
 
 
@@ -38,39 +42,3 @@ def lookup_span(rows: DataFrame, spans: DataFrame, keys: Sequence[str], at: str)
     """
     covers = F.expr(f"{at} >= {SINCE} AND ({UNTIL} IS NULL OR {at} < {UNTIL})")
     return lookup(rows, spans, keys, "left", covers).drop(SINCE, UNTIL)
-
-
-def lookup_as_of(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], *, at: str, since: str
-) -> DataFrame:
-    """Add the values of the newest version whose ``since`` is not after the row's ``at``.
-
-    Of versions from the same instant, the one with the greatest values wins. A key's history is
-    cut into hours, so that a row meets one version for each earlier hour with a write, and all
-    versions of its own hour only. No task sorts a busy key's whole history.
-    """
-    values = [name for name in versions.columns if name not in (*keys, since)]
-    by_hour = [*keys, "_hour"]
-
-    def next_version(partition: Sequence[str]) -> Column:
-        return F.lead(SINCE).over(Window.partitionBy(*partition).orderBy(SINCE))
-
-    history = (
-        versions.groupBy(*keys, F.col(since).alias(SINCE))
-        .agg(F.max(F.struct(*values)).alias("_version"))
-        .withColumn("_hour", _hour_of(SINCE))
-        .withColumn(UNTIL, next_version(by_hour))
-    )
-    short_lived = history.where(F.col(UNTIL).isNotNull())
-    last_of_hour = history.where(F.col(UNTIL).isNull()).select(
-        *keys, SINCE, next_version(keys).alias(UNTIL), F.col("_version").alias("_carried")
-    )
-    carried = lookup_span(rows, last_of_hour, keys, at).withColumn("_hour", _hour_of(at))
-    version = F.coalesce("_version", "_carried")
-    return lookup_span(carried, short_lived, by_hour, at).select(
-        *rows.columns, *(version[name].alias(name) for name in values)
-    )
-
-
-def _hour_of(timestamp: str) -> Column:
-    return F.floor(epoch_millis(F.col(timestamp)) / HOUR_MILLIS)

@@ -17,6 +17,7 @@ from tastemill.kernels.batches import to_lists, to_matrix
 from tastemill.kernels.equations import add_parts, solve_ridge
 from tastemill.operators.joins import lookup
 from tastemill.operators.model import ModelSettings
+from tastemill.operators.ordering import finest_first
 
 EQUATIONS = ("gram", "moment")
 
@@ -26,7 +27,6 @@ def fit_consumers(
 ) -> DataFrame:
     """``rating_rows`` and ``features`` of each consumer who rated any of the ``products``."""
     equations = equations_by_join(pairs, "consumer_id", products, "product_id", settings, keys)
-    equations = with_unrated_pairs(equations, products, settings, keys)
     return solve(equations, settings).drop(*EQUATIONS)
 
 
@@ -43,7 +43,8 @@ def equations_by_join(
     rows = lookup(pairs, others.select(*other, "features"), other)
     # A vector is far smaller than its sums, so rows are brought together before they are summed.
     # Unlike repartitioning, rebalancing lets Spark split a hot entity over several tasks.
-    return normal_equations(rows.hint("rebalance", *entity), entity, settings)
+    rated = normal_equations(rows.hint("rebalance", *entity), entity, settings)
+    return with_unrated_pairs(rated, others, settings.rank, keys) if settings.implicit else rated
 
 
 def normal_equations(rows: DataFrame, entity: Sequence[str], settings: ModelSettings) -> DataFrame:
@@ -64,23 +65,21 @@ def normal_equations(rows: DataFrame, entity: Sequence[str], settings: ModelSett
 
 def add_equations(parts: DataFrame, entity: Sequence[str]) -> DataFrame:
     """Each entity's normal equations, from those of several parts of its ratings."""
-    gathered = parts.repartition(*entity).sortWithinPartitions(*entity)
+    gathered = parts.repartition(*entity).sortWithinPartitions(*finest_first(entity))
     return gathered.mapInArrow(partial(add_parts, entity=entity), parts.schema)
 
 
 def with_unrated_pairs(
-    equations: DataFrame, others: DataFrame, settings: ModelSettings, keys: Sequence[str]
+    equations: DataFrame, others: DataFrame, rank: int, keys: Sequence[str]
 ) -> DataFrame:
     """Implicit feedback also counts every pair once, which adds one matrix per model."""
-    if not settings.implicit:
-        return equations
-    shared = others.groupBy(*keys).agg(_gram("1", settings.rank).alias("_shared"))
+    shared = others.groupBy(*keys).agg(_gram("1", rank).alias("_shared"))
     if keys:
         both = lookup(equations, shared, keys)
     else:
         both = equations.withColumn("_shared", shared.scalar())
-    total = F.zip_with("gram", "_shared", lambda own, common: own + common)
-    return both.withColumn("gram", total).drop("_shared")
+    total = ", ".join(f"gram[{i}] + _shared[{i}]" for i in range(len(_triangle(rank))))
+    return both.withColumn("gram", F.expr(f"array({total})")).drop("_shared")
 
 
 def solve(equations: DataFrame, settings: ModelSettings) -> DataFrame:

@@ -36,7 +36,7 @@ class FactorModel:
     """Any number of independent models, told apart by the ``keys`` columns.
 
     ``consumers`` and ``products`` hold the keys, an id and ``features``. In a freshly fitted model
-    they also hold the ``rating_rows`` and ``rating_sum`` that each vector was learned from.
+    they also hold the number of ``rating_rows`` that each vector was learned from.
     """
 
     consumers: DataFrame

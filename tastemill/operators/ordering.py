@@ -1,28 +1,35 @@
 """Order-dependent steps that never bring a whole group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup
 from tastemill.sources.workspace import checkpoint
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys that run from coarse to fine, in the order in which Spark sorts by them fastest.
+
+    Windows sort their input, and so do aggregates of text, structs and lists. A sort is quick as
+    long as its first key tells rows apart, which an id does and a month or segment type does not.
+    """
+    return list(reversed(keys))
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``list_position`` from 1.
 
     Spark applies the limit before the shuffle too, so a group's task gets at most ``k`` rows from
     each task upstream.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*finest_first(keys)).orderBy(*order))
     return rows.withColumn("list_position", position).where(F.col("list_position") <= k)
 
 
-def in_list_order(item: Column | str) -> Column:
+def in_list_order(item: str) -> Column:
     """An aggregate that gathers the output of ``top_k`` into one array per group."""
-    entry = F.struct("list_position", (F.col(item) if isinstance(item, str) else item).alias("item"))
-    return F.sort_array(F.collect_list(entry))["item"]
+    return F.sort_array(F.collect_list(F.struct("list_position", item)))[item]
 
 
 def greatest_row(
@@ -32,41 +39,56 @@ def greatest_row(
 
     Rows compare by ``columns`` from left to right, with nulls lowest.
     """
+    greatest = F.max(F.struct(*columns)).alias("_greatest")
     named = (total.alias(name) for name, total in totals.items())
-    grouped = rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_greatest"), *named)
+    grouped = rows.groupBy(*finest_first(keys)).agg(greatest, *named)
     return grouped.select(*keys, "_greatest.*", *totals)
 
 
-def total_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+def aggregate_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregate: Callable[[Column], Column],
+    value: Column,
+    name: str,
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the earlier rows of the group.
+    """Add ``name``: the sum or maximum of ``value`` over the group's earlier rows; null if none.
 
-    The rows are cut into ranges of about equal size. Each range is summed on its own, and only the
-    ranges' totals meet in one place. ``order`` must tell all rows of a group apart.
+    The rows are cut into ranges of about equal size. Only the ranges' totals meet in one place,
+    and each range then starts from the total of those before it. ``order`` must tell all rows of
+    a group apart.
     """
 
-    def preceding_sum(column: Column, partition: Sequence[str], by: Sequence[str]) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*by)
-        earlier = frame.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    def over_earlier(partition: Sequence[str], *by: str) -> Column:
+        frame = Window.partitionBy(*finest_first(partition)).orderBy(*by)
+        return aggregate(F.col("_value")).over(frame.rowsBetween(Window.unboundedPreceding, -1))
 
-    by_range = [*keys, "_range"]
+    by_range = ["_range", *keys]
     # Range bounds come from a sample, so they are pinned before two steps rely on them.
     ranged = checkpoint(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
-    starts = (
+    ).withColumns({"_value": value, "_is_row": F.lit(True)})
+    openings = (
         ranged.groupBy(*by_range)
-        .agg(F.sum(value).alias("_total"))
-        .select(*by_range, preceding_sum(F.col("_total"), keys, ["_range"]).alias("_start"))
+        .agg(aggregate(F.col("_value")).alias("_value"))
+        .withColumns({"_value": over_earlier(keys, "_range"), "_is_row": F.lit(False)})
     )
-    within = ranged.withColumn(name, preceding_sum(value, by_range, order))
-    return lookup(within, starts, by_range).select(
-        *rows.columns, (F.col("_start") + F.col(name)).alias(name)
+    return (
+        ranged.unionByName(openings, allowMissingColumns=True)
+        .withColumn(name, over_earlier(by_range, "_is_row", *order))
+        .where("_is_row")
+        .select(*rows.columns, name)
     )
 
 
+def total_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's earlier rows, which starts at 0."""
+    return aggregate_before(rows, keys, order, F.sum, value, name).fillna({name: 0})
+
+
 def with_dense_index(rows: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> DataFrame:
     """Number each group's distinct ``ids`` from 0 in ascending order, as a 32-bit ``dense_index``.
 

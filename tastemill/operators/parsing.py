@@ -14,6 +14,8 @@ Nearly all lines are settled by one typed parse. Only those that it rejects, or
 have respelled, are read again with more care.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
@@ -52,35 +54,21 @@ def parse_events(lines: DataFrame, text: str = "line_text") -> DataFrame:
     ``fault`` is null for a readable line. Otherwise it is ``blank``, ``not_object`` or
     ``bad_field``, and the event fields mean nothing.
     """
-    line = F.col(text)
-    quick = lines.withColumn("_quick", read_json(line, json_schema().add(CORRUPT, StringType())))
-    texts = ", ".join(f"_quick.{path}" for path in _TEXTS)
-    settled = (
-        opens_object(line)
-        & F.col(f"_quick.{CORRUPT}").isNull()
-        & ~F.expr(rf"concat_ws('\n', '', {texts}, '')").rlike(_RESPELLED)
-    )
-    careful = _read_carefully(quick.withColumn("_doubtful", F.when(~settled, line)))
-    record = careful.select(
-        *lines.columns,
-        "_fault",
-        F.coalesce("_careful", F.col("_quick").dropFields(CORRUPT)).alias("_record"),
-    )
-    # A filter cannot move below a generator, so filtering the result parses nothing again.
-    once = record.select(*lines.columns, F.inline(F.array(F.struct("_fault", "_record"))))
-    kept = (f"`{name}`" for name in lines.columns)
-    return once.selectExpr(*kept, *event_fields_sql("_record."), "_fault AS fault")
+    return _settle(_read_quickly(lines, F.col(text)), lines.columns)
 
 
-def parse_hand_edited_events(lines: DataFrame) -> DataFrame:
+def parse_hand_edited_events(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Like ``parse_events``, but also for lines in the looser syntax of ``hand_edited_json``.
 
     ``is_hand_edited`` says whether a line had to be rewritten before it was parsed.
     """
-    line = F.col("line_text")
-    marked = lines.withColumn("is_hand_edited", ~is_object(line))
-    standard = F.when(F.col("is_hand_edited"), standardise(line)).otherwise(line)
-    return parse_events(marked.withColumn("_standard", standard), "_standard").drop("_standard")
+    line = F.col("_doubtful")
+    standardised = (
+        _read_quickly(lines, F.col(text))
+        .withColumn("is_hand_edited", line.isNotNull() & ~is_object(line))
+        .withColumn("_doubtful", F.when(F.col("is_hand_edited"), standardise(line)).otherwise(line))
+    )
+    return _settle(standardised, [*lines.columns, "is_hand_edited"])
 
 
 def readable(parsed: DataFrame) -> DataFrame:
@@ -97,6 +85,28 @@ def rejection_reason() -> Column:
     )
 
 
+def _read_quickly(lines: DataFrame, line: Column) -> DataFrame:
+    """Add the ``_quick`` record, and as ``_doubtful`` the text of lines where it may be wrong."""
+    texts = ", ".join(f"_quick.{path}" for path in _TEXTS)
+    certain = (
+        opens_object(line)
+        & F.col(f"_quick.{CORRUPT}").isNull()
+        & ~F.expr(rf"concat_ws('\n', '', {texts}, '')").rlike(_RESPELLED)
+    )
+    quick = lines.withColumn("_quick", read_json(line, json_schema().add(CORRUPT, StringType())))
+    return quick.withColumn("_doubtful", F.when(~certain, line))
+
+
+def _settle(quick: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` with the event fields and ``fault``, from a careful reading where in doubt."""
+    record = F.coalesce("_careful", F.col("_quick").dropFields(CORRUPT))
+    read = _read_carefully(quick).select(*columns, "_fault", record.alias("_record"))
+    # A filter cannot move below a generator, so filtering the result parses nothing again.
+    once = read.select(*columns, F.inline(F.array(F.struct("_fault", "_record"))))
+    kept = (f"`{name}`" for name in columns)
+    return once.selectExpr(*kept, *event_fields_sql("_record."), "_fault AS fault")
+
+
 def _read_carefully(lines: DataFrame) -> DataFrame:
     """Add the ``_careful`` record and the ``_fault`` of each ``_doubtful`` text that is not null."""
     line = F.col("_doubtful")

@@ -9,7 +9,6 @@ from tastemill.operators.model import FactorModel
 from tastemill.operators.ordering import top_k
 from tastemill.operators.scoring import match_rows, top_matches
 from tastemill.schema import LIST_SIZE, PAIR
-from tastemill.sources.workspace import checkpoint
 
 AUDIENCE_SIZE = 100
 
@@ -37,7 +36,7 @@ def top_menu_products(model: FactorModel, purchases: DataFrame, k: int = LIST_SI
     usual = top_k(custom, ["consumer_id"], [F.desc("count"), "store_id"], 1)
     regulars = lookup(model.consumers, usual.select("consumer_id", "store_id"), ["consumer_id"])
     sold = purchases.select("store_id", "product_id").distinct()
-    menus = checkpoint(lookup(sold, model.products, ["product_id"]))
+    menus = lookup(sold, model.products, ["product_id"])
     matched = top_matches(regulars, menus, "product_id", k, keys=[*model.keys, "store_id"])
     return match_rows(matched, "product_id")
 

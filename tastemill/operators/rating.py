@@ -19,6 +19,7 @@ from tastemill.functions.rating import (
     relative_preference,
 )
 from tastemill.operators.joins import SINCE, UNTIL, lookup, lookup_span
+from tastemill.operators.ordering import finest_first
 from tastemill.schema import PAIR
 from tastemill.sources.workspace import checkpoint
 
@@ -64,9 +65,14 @@ def rate_pairs(counts: DataFrame, period: Sequence[str] = ()) -> DataFrame:
 
 def rate_events(events: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """The valid events with ``base_consumer.rating`` set, and every other column unchanged."""
+    pairs = rate_pairs(count_pairs(valid_events(events), period), period)
+    return with_pair_ratings(events, pairs, period)
+
+
+def with_pair_ratings(events: DataFrame, pairs: DataFrame, period: Sequence[str] = ()) -> DataFrame:
+    """Like ``rate_events``, given the result of ``rate_pairs`` for the same events."""
     valid = valid_events(events)
     keys = [*period, *PAIR]
-    pairs = rate_pairs(count_pairs(valid, period), period)
     paired = lookup(valid, pairs.select(*keys, F.col("rating").alias("pair_rating")), keys)
     rating = F.when(F.col("is_deletion"), MIN_RATING).otherwise(F.col("pair_rating"))
     return with_nested_rating(paired.withColumn("rating", rating)).select(*events.columns)
@@ -93,11 +99,11 @@ def rate_with_running_maximum(
     preferences = shares.select(*keys, F.col("absolute_preference").cast("float").alias("_own"))
     events = lookup(valid, preferences, keys).withColumn("_position", F.struct(*order))
 
-    strongest_first = Window.partitionBy(*product).orderBy(F.desc("_running"))
+    strongest_first = Window.partitionBy(*finest_first(product)).orderBy(F.desc("_running"))
     stronger = strongest_first.rowsBetween(Window.unboundedPreceding, -1)
     steps = (
         events.where("NOT is_deletion")
-        .groupBy(*product, F.col("_own").alias("_running"))
+        .groupBy(*finest_first(product), F.col("_own").alias("_running"))
         .agg(F.min("_position").alias(SINCE))
         .withColumns(
             {UNTIL: F.min(SINCE).over(stronger), "_final": F.max("_running").over(strongest_first)}

@@ -53,7 +53,7 @@ def top_matches(
 
     Args:
         queries: ``features``, and other columns that together identify a query.
-        candidates: ``features`` and ``candidate_id``. They are scanned more than once.
+        candidates: ``features`` and ``candidate_id``.
         keys: columns of both sides in which a query and its candidates agree.
         by_cell: a query only meets the candidates whose ``cell`` is among its ``cells``.
         excluded: a query's identifying columns with a ``candidate_id`` that it must not get.
@@ -70,14 +70,16 @@ def top_matches(
     search = _Search(identity, list(keys), k, decimals, excluded)
 
     # Exclusions would travel with the queries, and nothing bounds their number.
-    few_queries = few_queries and excluded is None
-    smaller = queries if few_queries else candidates
-    if (smaller.agg(F.sum(F.size("features"))).first()[0] or 0) > limits.broadcast_numbers:
-        matched = search.in_tiles(checkpoint(queries), candidates, limits.block_vectors)
-    elif few_queries:
-        matched = search.broadcasting_queries(queries, candidates)
+    if few_queries and excluded is None:
+        queries, numbers = _pinned(queries)
+        broadcasting = search.broadcasting_queries
+    else:
+        candidates, numbers = _pinned(candidates)
+        broadcasting = search.broadcasting_candidates
+    if numbers <= limits.broadcast_numbers:
+        matched = broadcasting(queries, candidates)
     else:
-        matched = search.broadcasting_candidates(queries, candidates)
+        matched = search.in_tiles(checkpoint(queries), candidates, limits.block_vectors)
     return matched.where(F.size("matches") > 0)
 
 
@@ -204,6 +206,12 @@ class _Search:
         return StructType([queries.schema[name] for name in self.identity]).add("matches", _MATCHES)
 
 
+def _pinned(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """``vectors`` computed once, and how many numbers they hold."""
+    pinned, found = checkpoint_measured(vectors, numbers=F.sum(F.size("features")))
+    return pinned, found["numbers"] or 0
+
+
 def _sizes(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*group).agg(F.count("*").alias(name))
 

@@ -17,7 +17,8 @@ from tastemill.functions.segments import (
     SegmentType,
     in_segments,
 )
-from tastemill.operators.joins import lookup, lookup_as_of
+from tastemill.operators.as_of import lookup_as_of
+from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import greatest_row, in_list_order, top_k
 from tastemill.operators.popularity import best_sellers
 from tastemill.schema import LIST_KEY, LIST_SIZE
@@ -47,7 +48,7 @@ def served_lists(
 
     That is the list then in force in the first of the visit's segments that had one.
     """
-    context = ["consumer_id", "received_at", *(kind.column for kind in fallback if kind.column)]
+    context = [*(kind.column for kind in fallback if kind.column), "consumer_id", "received_at"]
     options = in_segments(visits.select(*context).distinct(), fallback)
     top = F.get("recommendations.product_id", 0).alias("top_product_id")
     last_resort_first = F.lit([kind.name for kind in reversed(fallback)])
@@ -99,7 +100,7 @@ def named_feed(documents: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def cold_start_lists(visits: DataFrame, purchases: DataFrame, documents: DataFrame) -> DataFrame:
-    """An organization's most widely bought ``product_ids``, for its visitors without a list there."""
+    """An organization's most widely bought ``product_ids``, for visitors without a list there."""
     visitor = ["organization_id", "consumer_id"]
     served = _by_organization(documents).select(*visitor).distinct()
     cold = lookup(visits.select(*visitor).distinct(), served, visitor, "left_anti")

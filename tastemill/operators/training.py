@@ -27,6 +27,7 @@ from tastemill.operators.least_squares import (
     with_unrated_pairs,
 )
 from tastemill.operators.model import FactorModel, ModelSettings
+from tastemill.operators.ordering import finest_first
 from tastemill.schema import PAIR
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
 
@@ -55,23 +56,24 @@ class TrainingSet:
     ) -> None:
         self._keys = list(keys)
         counts = ("bigint(rating_rows) AS rating_rows", "double(rating_sum) AS rating_sum")
-        self._pairs, found = checkpoint_measured(
-            pairs.selectExpr(*keys, *PAIR, *counts), pairs=F.count("*")
-        )
-        self.catalog = self._pairs.select(*keys, "product_id").distinct()
-        self.broadcasts = (
-            found["pairs"] <= broadcast_vectors or self.catalog.count() <= broadcast_vectors
+        self._pairs = checkpoint(pairs.selectExpr(*keys, *PAIR, *counts))
+        self.catalog, found = checkpoint_measured(
+            self._pairs.select(*keys, "product_id").distinct(), products=F.count("*")
         )
+        self.broadcasts = found["products"] <= broadcast_vectors
         self._histories = checkpoint(self._gather_histories()) if self.broadcasts else None
 
     def fit(self, settings: ModelSettings = ModelSettings()) -> FactorModel:
         """Fit the models from a random start, with vectors of 32-bit floats."""
+
+        def narrowed(vectors: DataFrame) -> DataFrame:
+            return checkpoint(vectors.withColumn("features", vectors.features.cast("array<float>")))
+
         products = self.random_start(settings)
         for _ in range(settings.iterations):
-            products = self.iterate(products, settings).products.drop(*EQUATIONS)
-        narrowed = F.col("features").cast("array<float>")
-        products = checkpoint(products.withColumn("features", narrowed))
-        consumers = self.iterate(products, settings).consumers.withColumn("features", narrowed)
+            products = self.iterate(products, settings)
+        products = narrowed(products.drop(*EQUATIONS))
+        consumers = narrowed(self.consumers(products, settings))
         return FactorModel(consumers, products, tuple(self._keys), settings)
 
     def random_start(self, settings: ModelSettings) -> DataFrame:
@@ -83,52 +85,66 @@ class TrainingSet:
         entries = ["1D", *(f"{draw} * {STARTING_SPREAD / 2**63}D" for draw in draws)]
         return self.catalog.withColumn("features", F.expr(f"array({', '.join(entries)})"))
 
-    def iterate(self, products: DataFrame, settings: ModelSettings) -> FactorModel:
-        """Fit all consumers to ``products``, and then all products to them, in 64-bit floats.
+    def consumers(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
+        """Every consumer's best vector, in 64-bit floats, given one for each catalog product.
 
-        ``products`` must cover the ``catalog``. They are computed now, which cuts their lineage;
-        either side of the result only when it is used. The new products keep their equations.
+        ``products`` are computed now, which cuts their lineage; the result only when it is used.
         """
-        keys = self._keys
-        products = products.select(*keys, "product_id", "features")
         if self.broadcasts:
-            consumers, parts = self._against_broadcast(products, settings)
-            equations = add_equations(parts, [*keys, "product_id"])
-        else:
-            consumers = checkpoint(fit_consumers(self._pairs, checkpoint(products), settings, keys))
+            return self._map_histories(consumer_vectors, products, settings, "consumer_id", "features")
+        fixed = checkpoint(products.drop(*EQUATIONS))
+        return fit_consumers(self._pairs, fixed, settings, self._keys)
+
+    def iterate(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
+        """The products that best fit the ``consumers`` of the given ones, with their equations."""
+        keys = self._keys
+        if not self.broadcasts:
+            consumers = checkpoint(self.consumers(products, settings))
             equations = equations_by_join(
                 self._pairs, "product_id", consumers, "consumer_id", settings, keys
             )
-        fitted = solve(with_unrated_pairs(equations, consumers, settings, keys), settings)
-        return FactorModel(consumers, fitted, tuple(keys), settings)
+            return solve(equations, settings)
+        if not settings.implicit:
+            return solve(self._product_equations(products, settings), settings)
+        products = checkpoint(products.drop(*EQUATIONS))
+        rated = self._product_equations(products, settings)
+        consumers = self.consumers(products, settings)
+        return solve(with_unrated_pairs(rated, consumers, settings.rank, keys), settings)
 
     def _gather_histories(self) -> DataFrame:
         """One row per consumer. No history is longer than the catalog, whose size is checked."""
+        consumer = [*self._keys, "consumer_id"]
         entry = F.struct("product_id", "rating_rows", "rating_sum")
-        histories = self._pairs.groupBy(*self._keys, "consumer_id").agg(
-            F.sum("rating_rows").alias("rating_rows"), F.collect_list(entry).alias("history")
+        return (
+            self._pairs.groupBy(*finest_first(consumer))
+            .agg(F.sum("rating_rows").alias("rating_rows"), F.collect_list(entry).alias("history"))
+            .select(*consumer, "rating_rows", "history")
+            # The fewer products a batch of neighbours has rated, the fewer sums it passes on.
+            .sortWithinPartitions(*self._keys, F.array_min("history.product_id"))
         )
-        # The fewer products a batch of neighbours has rated, the fewer sums it passes on.
-        return histories.sortWithinPartitions(*self._keys, F.array_min("history.product_id"))
 
-    def _against_broadcast(
-        self, products: DataFrame, settings: ModelSettings
-    ) -> tuple[DataFrame, DataFrame]:
-        """The consumers' vectors, and each batch of consumers' part of the products' equations."""
+    def _product_equations(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
+        parts = self._map_histories(product_equations, products, settings, "product_id", *EQUATIONS)
+        return add_equations(parts, [*self._keys, "product_id"])
+
+    def _map_histories(
+        self,
+        kernel: Callable[..., Iterator[pa.RecordBatch]],
+        products: DataFrame,
+        settings: ModelSettings,
+        entity_id: str,
+        *arrays: str,
+    ) -> DataFrame:
+        """Run ``kernel`` on every batch of histories, with the ``products`` broadcast."""
         keys, regularisation, implicit = self._keys, settings.regularisation, settings.implicit
-        index = index_vectors(products.toArrow(), keys, "product_id")
-        catalog = products.sparkSession.sparkContext.broadcast(index)
-
-        def over_histories(kernel: Callable, entity_id: str, arrays: Sequence[str]) -> DataFrame:
-            def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    yield from kernel(batch, catalog.value, keys, regularisation, implicit)
+        vectors = products.select(*keys, "product_id", "features").toArrow()
+        context = products.sparkSession.sparkContext
+        catalog = context.broadcast(index_vectors(vectors, keys, "product_id"))
 
-            fields = [self._pairs.schema[name] for name in (*keys, entity_id, "rating_rows")]
-            fields += [StructField(name, ArrayType(DoubleType())) for name in arrays]
-            return self._histories.mapInArrow(task, StructType(fields))
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from kernel(batch, catalog.value, keys, regularisation, implicit)
 
-        return (
-            over_histories(consumer_vectors, "consumer_id", ["features"]),
-            over_histories(product_equations, "product_id", EQUATIONS),
-        )
+        fields = [self._pairs.schema[name] for name in (*keys, entity_id, "rating_rows")]
+        fields += [StructField(name, ArrayType(DoubleType())) for name in arrays]
+        return self._histories.mapInArrow(task, StructType(fields))

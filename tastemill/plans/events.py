@@ -11,19 +11,19 @@ from tastemill.operators.parsing import parse_events, parse_hand_edited_events,
 from tastemill.reports.date_blocks import audit_date_blocks
 from tastemill.reports.log_quality import discover_fields, file_report, rejected_lines
 from tastemill.schema import EVENT_FIELDS, PAIR
-from tastemill.sources.tables import read_table, write_table
+from tastemill.sources.tables import read_lines, read_table, write_table
 from tastemill.sources.workspace import output_path
 
 
 def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable log line as a typed event, with the file and line that it came from."""
-    parsed = parse_events(read_table(spark, data_dir, "log_lines"))
+    parsed = parse_events(read_lines(spark, data_dir))
     return readable(parsed).select("file_path", "line_no", *EVENT_FIELDS)
 
 
 def parse_full_lenient_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events from logs that were edited by hand, marking the lines that needed leniency."""
-    parsed = parse_hand_edited_events(read_table(spark, data_dir, "log_lines"))
+    parsed = parse_hand_edited_events(read_lines(spark, data_dir))
     return readable(parsed).select("file_path", "line_no", "is_hand_edited", *EVENT_FIELDS)
 
 
@@ -31,18 +31,18 @@ def quarantine_rejected_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every line that cannot be rated with the reason, so that senders can be told."""
-    rejected = rejected_lines(read_table(spark, data_dir, "log_lines"))
+    rejected = rejected_lines(read_lines(spark, data_dir))
     return write_table(rejected, output_path(spark, output_dir, "rejected_lines"))
 
 
 def log_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivered file holds, whether it was late, and where a strict run would fail."""
-    return file_report(read_table(spark, data_dir, "log_lines"))
+    return file_report(read_lines(spark, data_dir))
 
 
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types in each month's logs, which show when senders change them."""
-    return discover_fields(month_lines(read_table(spark, data_dir, "log_lines")))
+    return discover_fields(month_lines(read_lines(spark, data_dir)))
 
 
 def export_events_json(

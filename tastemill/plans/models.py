@@ -19,7 +19,7 @@ from tastemill.sources.collections import DATABASE, FolderCollections
 from tastemill.sources.files import unique_name
 from tastemill.sources.logs import decode_archived
 from tastemill.sources.models import PRODUCT_TABLE, load_model, save_model
-from tastemill.sources.tables import read_table
+from tastemill.sources.tables import read_lines, read_table
 from tastemill.sources.workspace import output_path
 
 
@@ -73,7 +73,7 @@ def recommend_from_purchase_counts(spark: SparkSession, data_dir: str) -> DataFr
 def recommend_from_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """General top tens from archived and current ratings together, each event counted once."""
     text = decode_archived(F.col("line_bytes")).alias("line_text")
-    parsed = parse_events(read_table(spark, data_dir, "old_rated_lines").select(text))
+    parsed = parse_events(read_lines(spark, data_dir, "old_rated_lines").select(text))
     archived = parsed.where(archive_rejection_reason().isNull())
     model = fit(history_pairs(archived, read_table(spark, data_dir, "rated_events")))
     return model.recommend().selectExpr(

@@ -22,7 +22,7 @@ from tastemill.reports.ratings import (
 )
 from tastemill.schema import MONTH, PAIR, SEGMENT
 from tastemill.sources.logs import LogRoot
-from tastemill.sources.tables import read_table
+from tastemill.sources.tables import read_lines, read_table
 from tastemill.sources.workspace import output_path
 
 
@@ -81,14 +81,14 @@ def rerate_after_late_files(
 ) -> DataFrame:
     """Rate each month from its punctual files, redo those with late files, and list the changes."""
     root = LogRoot(spark, output_path(spark, output_dir, "rated_logs"))
-    lines = month_lines(read_table(spark, data_dir, "log_lines"))
+    lines = month_lines(read_lines(spark, data_dir))
     rate_deliveries(root, lines.where(~is_late()))
     return backfill(root, lines)
 
 
 def replay_split_dependent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of an old run, whose running maximum started afresh in every input split."""
-    return replay_ratings(month_lines(read_table(spark, data_dir, "log_lines")))
+    return replay_ratings(month_lines(read_lines(spark, data_dir)))
 
 
 def _valid_events(spark: SparkSession, data_dir: str) -> DataFrame:

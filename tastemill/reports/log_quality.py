@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.json_text import is_object, read_json, shape_of, type_in_shape
-from tastemill.functions.log_paths import is_late, log_month_of
+from tastemill.functions.log_paths import is_late, is_month_file, log_month_of
 from tastemill.operators.parsing import parse_events, rejection_reason
 from tastemill.schema import field_paths, json_schema
 
@@ -19,7 +19,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: its month, whether it was late, its kinds of lines, and where a strict run fails."""
-    unreadable = F.col("fault").isNotNull()
+    path, unreadable = F.col("file_path"), F.col("fault").isNotNull()
     valid = rejection_reason().isNull()
     counts = {
         "line_count": F.count("*"),
@@ -32,7 +32,7 @@ def file_report(lines: DataFrame) -> DataFrame:
         parse_events(lines)
         .groupBy("file_path", "delivered_at")
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .withColumn("log_month", log_month_of(F.col("file_path")))
+        .withColumn("log_month", F.when(is_month_file(path), log_month_of(path)))
         .select("file_path", "log_month", is_late().alias("is_late"), *counts)
     )
 

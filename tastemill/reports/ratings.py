@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.months import log_months, shifted_month
+from tastemill.operators.ordering import finest_first
 from tastemill.operators.rating import (
     IS_PURCHASED,
     count_pairs,
@@ -21,17 +22,20 @@ def preference_maxima(valid: DataFrame) -> DataFrame:
         (-F.col("absolute_preference")).alias("negated"), "consumer_id", "consumer_rows"
     )
     top = F.min(F.when(F.expr(IS_PURCHASED), contender))
+    figures = {
+        "event_rows": F.sum("pair_rows"),
+        "deletions": F.sum("deletions"),
+        "consumers": F.count("*"),
+        "max_preference": -top["negated"],
+        "top_consumer_id": top["consumer_id"],
+        "top_consumer_rows": top["consumer_rows"],
+    }
+    product = [*MONTH, "product_id"]
     return (
         with_shares(count_pairs(valid, MONTH), MONTH)
-        .groupBy(*MONTH, "product_id")
-        .agg(
-            F.sum("pair_rows").alias("event_rows"),
-            F.sum("deletions").alias("deletions"),
-            F.count("*").alias("consumers"),
-            (-top["negated"]).alias("max_preference"),
-            top["consumer_id"].alias("top_consumer_id"),
-            top["consumer_rows"].alias("top_consumer_rows"),
-        )
+        .groupBy(*finest_first(product))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select(*product, *figures)
     )
 
 

@@ -1,5 +1,7 @@
 """The size and sparsity of the segments, and what a model run over them stores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,31 +35,38 @@ def profile_segments(pairs: DataFrame, rank: int = ModelSettings.rank) -> DataFr
     )
 
 
-def collection_counts(entities: DataFrame, k: int = LIST_SIZE) -> DataFrame:
+def collection_counts(
+    entities: DataFrame,
+    types: Sequence[SegmentType] = SEGMENT_TYPES,
+    all_rows: Column | None = None,
+) -> DataFrame:
     """Per segment type: its models, the rows used and left out, and the documents and entries due.
 
     ``entities`` hold the ``rating_rows`` of every consumer and product in every segment.
+    Unless given, ``all_rows`` are those of the general segment.
     """
     segments = entities.groupBy(*SEGMENT).agg(
         _over_consumers("rating_rows").alias("rows"),
         F.count_if(_is_consumer()).alias("documents"),
-        F.least(F.count_if(~_is_consumer()), F.lit(k)).alias("list_size"),
+        F.least(F.count_if(~_is_consumer()), F.lit(LIST_SIZE)).alias("list_size"),
     )
 
     def total(kind: SegmentType, value: str) -> Column:
         return F.coalesce(F.sum(F.when(kind.matches(), F.expr(value))), F.lit(0))
 
+    all_rows = total(GENERAL, "rows") if all_rows is None else all_rows
+
     def counts(kind: SegmentType) -> Column:
         return F.struct(
             F.lit(kind.name).alias("segment_type"),
             total(kind, "1").alias("segments"),
             total(kind, "rows").alias("rows_used"),
-            (total(GENERAL, "rows") - total(kind, "rows")).alias("rows_left_out"),
+            (all_rows - total(kind, "rows")).alias("rows_left_out"),
             total(kind, "documents").alias("documents"),
             total(kind, "documents * list_size").alias("list_entries"),
         )
 
-    return segments.agg(F.array(*map(counts, SEGMENT_TYPES)).alias("all")).select(F.inline("all"))
+    return segments.agg(F.array(*map(counts, types)).alias("all")).select(F.inline("all"))
 
 
 def _is_consumer() -> Column:

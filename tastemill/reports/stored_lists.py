@@ -7,6 +7,7 @@ from tastemill.functions.arrays import jaccard, same_first
 from tastemill.functions.documents import run_date
 from tastemill.functions.segments import GENERAL, every_segment_type, in_segments
 from tastemill.operators.joins import lookup
+from tastemill.operators.ordering import finest_first
 from tastemill.operators.serving import current_products, list_in_force
 from tastemill.schema import LIST_KEY, SEGMENT
 
@@ -16,7 +17,7 @@ def audit_runs(documents: DataFrame) -> DataFrame:
     products = F.col("recommendations.product_id")
     counts = ["documents", "segments", "distinct_lists", "conflicting_lists"]
     written = (
-        documents.groupBy(run_date().alias("run_date"), *LIST_KEY)
+        documents.groupBy(*finest_first(LIST_KEY), run_date().alias("run_date"))
         .agg(
             F.count("*").alias("copies"),
             (F.min(products) != F.max(products)).alias("conflicts"),
@@ -35,9 +36,10 @@ def audit_runs(documents: DataFrame) -> DataFrame:
             ).alias("figures")
         )
     )
+    by_type = F.map_from_entries(F.collect_list(F.struct("segment_type", "figures")))
     return (
         written.groupBy("run_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("segment_type", "figures"))).alias("by_type"))
+        .agg(by_type.alias("by_type"))
         .select("run_date", "by_type", every_segment_type())
         .selectExpr("run_date", "segment_type", "by_type[segment_type] AS figures")
         .select("run_date", "segment_type", "figures.*")
@@ -66,11 +68,11 @@ def hit_rates(purchases: DataFrame, documents: DataFrame) -> DataFrame:
 
 def changes_between_runs(documents: DataFrame) -> DataFrame:
     """Per segment and run date: how alike lists are to the same consumer's previous ones."""
-    daily = current_products(documents.withColumn("run_date", run_date()), [*LIST_KEY, "run_date"])
+    daily = current_products(documents.withColumn("run_date", run_date()), ["run_date", *LIST_KEY])
     # However many documents a list has, only one per date is left to be ordered.
-    previous = F.lag("products").over(Window.partitionBy(*LIST_KEY).orderBy("run_date"))
+    by_date = Window.partitionBy(*finest_first(LIST_KEY)).orderBy("run_date")
     return (
-        daily.withColumn("previous", previous)
+        daily.withColumn("previous", F.lag("products").over(by_date))
         .where("previous IS NOT NULL")
         .groupBy(*SEGMENT, "run_date")
         .agg(

@@ -70,6 +70,20 @@ DOCUMENT = (
     f"recommendations {RECOMMENDATIONS}, written_at timestamp_ntz"
 )
 
+_EVENT_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in EVENT)
+_SEGMENT_VECTOR = "segment_type string, segment_value string, features array<float>"
+
+# The tables of a data folder. Timestamps carry no zone and mean UTC.
+TABLES = {
+    "log_lines": "file_path string, line_no bigint, delivered_at timestamp_ntz, line_text string",
+    "order_events": f"{_EVENT_COLUMNS}, log_month string, received_at timestamp_ntz",
+    "rated_events": f"{_EVENT_COLUMNS}, log_month string",
+    "old_rated_lines": "file_name string, line_no bigint, line_bytes binary",
+    "stored_recommendations": DOCUMENT,
+    "consumer_factors": f"consumer_id bigint, {_SEGMENT_VECTOR}",
+    "product_factors": f"product_id bigint, {_SEGMENT_VECTOR}",
+}
+
 
 def camel_case(name: str) -> str:
     """The JSON spelling of a column name: ``base_consumer`` becomes ``baseConsumer``."""

@@ -6,14 +6,27 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.schema import TABLES
 from tastemill.sources import files
 
 MAX_BATCH_BYTES = 64 * 2**30
+# Spark makes no split under 4 MiB, so with less than this per core, half the cores stay idle.
+SPREAD_BYTES = 2 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(join(data_dir, f"{name}.parquet"))
+    return spark.read.schema(TABLES[name]).parquet(join(data_dir, f"{name}.parquet"))
+
+
+def read_lines(spark: SparkSession, data_dir: str, name: str = "log_lines") -> DataFrame:
+    """A table of log lines, spread over all cores even if it is too small to be split that often.
+
+    Lines compress tenfold and are slow to parse, so a few megabytes keep a task busy for long.
+    """
+    lines = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores) if size_in_bytes(lines) < cores * SPREAD_BYTES else lines
 
 
 def stream_table(
@@ -22,7 +35,7 @@ def stream_table(
     """The same table as a stream of its files, in batches of a bounded size."""
     # A file stream takes a folder or a pattern, never a single file; this pattern matches both.
     pattern = join(data_dir, f"{{{name}}}.parquet")
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = spark.readStream.schema(TABLES[name])
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
 

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from tastemill.functions.events import with_leaves
-from tastemill.operators.least_squares import random_products
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.pairs import rating_pairs
+from tastemill.operators.training import TrainingSet
 from tastemill.plans import evaluation
 from tastemill.reports.evaluation import backtest_next_month, loss_by_iteration, predict_holdout
 from tastemill.sources.models import load_settings
@@ -134,7 +134,8 @@ def test_the_traced_loss_is_that_of_the_vectors(spark, awkward_dir):
     settings = ModelSettings(rank=3, iterations=2, regularisation=0.1)
     pairs = rating_pairs(with_leaves(read_table(spark, awkward_dir, "rated_events")))
     ratings = ratings_of(table_rows(awkward_dir, "rated_events"))
-    ys = {row.product_id: np.array(row.features) for row in random_products(pairs, settings).collect()}
+    start = TrainingSet(pairs).random_start(settings)
+    ys = {row.product_id: np.array(row.features) for row in start.collect()}
     for step in loss_by_iteration(pairs, settings).orderBy("iteration").collect():
         xs = best_vectors(ratings, ys, 0.1)
         ys = best_vectors([(p, c, rating) for c, p, rating in ratings], xs, 0.1)

@@ -12,7 +12,7 @@ from tastemill.jobs import refit
 from tastemill.operators.least_squares import fit_consumers
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.pairs import rating_pairs, segment_pairs
-from tastemill.operators.training import MllibLimits, TrainingSet, fit
+from tastemill.operators.training import BROADCAST_VECTORS, TrainingSet, fit
 from tastemill.plans import models
 from tastemill.schema import SEGMENT
 from tastemill.sources.collections import DATABASE, FolderCollections
@@ -37,7 +37,7 @@ from tests.support.plain_models import (
 from tests.support.rows import event, frame
 
 GENERAL = ("general", "all")
-SOLVERS = {"mllib": MllibLimits(), "joins": MllibLimits(block_ratings=1)}
+SOLVERS = {"broadcast": BROADCAST_VECTORS, "joins": 0}
 LISTS = {
     "general": (models.recommend_general, None),
     "weekday": (models.recommend_by_weekday, "week_day"),
@@ -87,10 +87,10 @@ def test_saved_segment_models_fit_their_ratings_and_load_again(spark, data_dir,
     assert_same_rows(loaded.vectors().select(*fitted.columns), fitted)
 
 
-def test_ratings_too_hot_for_mllib_are_fitted_just_as_well(spark, data_dir):
+def test_a_catalog_too_large_to_broadcast_is_fitted_just_as_well(spark, data_dir):
     pairs = segment_pairs(read_table(spark, data_dir, "rated_events"))
-    training = TrainingSet(pairs, SEGMENT, MllibLimits(block_ratings=100))
-    assert not training.suits_mllib
+    training = TrainingSet(pairs, SEGMENT, broadcast_vectors=100)
+    assert not training.broadcasts
     assert_fits(rows_of(training.fit().vectors()), segment_ratings(data_dir))
 
 
