@@ -1,4 +1,4 @@
-"""The command line: the three batch jobs, the archive import, and every ready-made query.
+"""The command line: the jobs that work on a folder of logs, and every ready-made query.
 
 Run it as ``python -m tastemill``, or on a cluster as ``spark-submit tastemill/__main__.py``.
 Jobs print one line of JSON for each stage that they finish.
@@ -12,8 +12,10 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
+from tastemill.functions.log_paths import month_lines
 from tastemill.functions.segments import SEGMENT_TYPES
 from tastemill.jobs import chain, stages
+from tastemill.jobs.backfill import backfill
 from tastemill.jobs.metrics import StageReport
 from tastemill.jobs.transfer import import_archive
 from tastemill.operators.model import ModelSettings
@@ -22,6 +24,7 @@ from tastemill.session import build_session
 from tastemill.sources.logs import LogRoot, is_month
 from tastemill.sources.models import load_settings
 from tastemill.sources.tables import write_table
+from tastemill.streaming.intake import LogIntake
 
 _KINDS = {kind.name: kind for kind in SEGMENT_TYPES}
 
@@ -63,6 +66,24 @@ def _run(options: argparse.Namespace) -> None:
     _print(*chain.run_months(_root(options), options.months, options.stage, **details))
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Rate every month that has received raw files since its last backfill."""
+    root = _root(options)
+    changes = backfill(root, month_lines(root.read_raw_lines()))
+    for month, pairs in sorted(changes.groupBy("log_month").count().collect()):
+        print(json.dumps({"log_month": month, "changed_pairs": pairs}))
+
+
+def _intake(options: argparse.Namespace) -> None:
+    """Parse raw files into ROOT/intake as they land."""
+    root = _root(options)
+    job = LogIntake(root.spark, root.intake_path())
+    if options.every:
+        job.start(root.stream_raw_lines(), processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(root.stream_raw_lines())
+
+
 def _import_archive(options: argparse.Namespace) -> None:
     """Turn a folder of ISO-8859-1 rated logs into a typed table."""
     import_archive(_session(), options.archive_dir, options.output_dir)
@@ -107,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("months", nargs="+", type=_month, metavar="month", help="such as 2411")
     run.add_argument("--stage", choices=[*stages.STAGES, chain.ALL], default=chain.ALL)
-    for job in (consolidate, rate, recommend, run):
+    intake = command("intake", _intake)
+    intake.add_argument("--every", help="keep running, and look for files every, say, '5 minutes'")
+    for job in (consolidate, rate, recommend, run, intake, command("backfill", _backfill)):
         job.add_argument("root", help="the folder that holds Logs/ and receives the results")
     for job in (rate, run):
         job.add_argument("--strict", action="store_true", help="fail on an unreadable line")

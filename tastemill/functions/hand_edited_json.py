@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _COMMENT = r"/\*.*?(?:\*/|\z)|//.*|#.*"
 _QUOTED = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.)*+{quote}" for quote in "\"'")
 _BARE = r"""(?!["'])[^\s/\;#={}\[\]:,]++"""
-_TOKEN = rf"(?s)\A﻿|{_COMMENT}|({_QUOTED}|=>|{_BARE}|\S)"
+_TOKEN = rf"(?s)\A\uFEFF|{_COMMENT}|({_QUOTED}|=>|{_BARE}|\S)"
 
 _ANY_STRING = {"allowUnquotedControlChars": "true", "allowBackslashEscapingAnyCharacter": "true"}
 

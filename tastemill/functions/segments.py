@@ -25,6 +25,11 @@ class SegmentType:
         """SQL for an event's segment value, over the columns of ``with_leaves``."""
         return f"CAST({self.column} AS STRING)" if self.column else "'all'"
 
+    @property
+    def segment_sql(self) -> str:
+        """SQL for an event's ``segment_type`` and ``segment_value``, as a struct."""
+        return f"struct('{self.name}' AS segment_type, {self.value_sql} AS segment_value)"
+
     def matches(self) -> Column:
         """Whether a row's segment is of this type."""
         return F.col("segment_type") == self.name
@@ -46,10 +51,7 @@ SEGMENT_TYPES = (GENERAL, WEEKDAY, TIME_OF_DAY, ORGANIZATION)
 
 def in_segments(rows: DataFrame, types: Sequence[SegmentType] = SEGMENT_TYPES) -> DataFrame:
     """Repeat each row once for every segment that it is in. A null value is in no segment."""
-    segments = ", ".join(
-        f"struct('{kind.name}' AS segment_type, {kind.value_sql} AS segment_value)"
-        for kind in types
-    )
+    segments = ", ".join(kind.segment_sql for kind in types)
     return rows.selectExpr("*", f"inline(array({segments}))").where("segment_value IS NOT NULL")
 
 

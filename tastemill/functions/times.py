@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 HOUR_MILLIS = 3_600_000
 DAY_MILLIS = 24 * HOUR_MILLIS
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def timestamp_literal(moment: datetime) -> Column:
     """A naive datetime as a zoneless timestamp."""
@@ -19,9 +21,14 @@ def utc_now() -> Column:
     return timestamp_literal(datetime.now(UTC).replace(tzinfo=None))
 
 
+def as_utc(instant: Column) -> Column:
+    """An instant as the zoneless timestamp that a clock in UTC shows for it."""
+    return timestamp_literal(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def epoch_millis(timestamp: Column) -> Column:
     """Whole milliseconds from 1970 to ``timestamp``."""
-    seconds = (timestamp - timestamp_literal(datetime(1970, 1, 1))).cast("decimal(20, 6)")
+    seconds = (timestamp - timestamp_literal(_EPOCH)).cast("decimal(20, 6)")
     return F.floor(seconds * 1000).cast("bigint")
 
 

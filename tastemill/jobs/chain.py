@@ -57,7 +57,9 @@ def run_month(
     return reports
 
 
-def run_months(root: LogRoot, months: Sequence[str], stage: str = ALL, **options) -> list[StageReport]:
+def run_months(
+    root: LogRoot, months: Sequence[str], stage: str = ALL, **options
+) -> list[StageReport]:
     """``run_month`` for several months side by side."""
     for month in months:
         check_month(month)
@@ -68,7 +70,7 @@ def run_months(root: LogRoot, months: Sequence[str], stage: str = ALL, **options
 
 
 def latest_lists(root: LogRoot, months: Sequence[str]) -> DataFrame:
-    """The lists that the months' latest runs stored under the root, with the ratings behind each."""
+    """The lists that the months' latest runs stored under the root, and the ratings behind them."""
     ledger = RunLedger(root)
     runs = [run_id_of(month, ledger.latest_run(month)[0]) for month in months]
     documents = root.collections().read_runs(runs).select(

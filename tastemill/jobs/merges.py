@@ -72,7 +72,8 @@ def merge_current_lists(documents: DataFrame, path: str) -> DataFrame:
 
 
 def _latest_deliveries(rows: DataFrame) -> DataFrame:
-    rest = [name for name in rows.columns if name not in (*_WINNING_DELIVERY, "event_id", "deliveries")]
+    placed = (*_WINNING_DELIVERY, "event_id", "deliveries")
+    rest = [name for name in rows.columns if name not in placed]
     winners = greatest_row(
         with_leaves(rows.where("event_id IS NOT NULL")),
         ["event_id"],

@@ -66,4 +66,5 @@ def run_id_of(month: str, number: int) -> str:
 def append_report(report: DataFrame, path: str) -> DataFrame:
     """Append a report, with the time, to a table of such reports, and return it as stored."""
     write_id = append_table(report.withColumn("reported_at", utc_now()), path)
-    return report.sparkSession.read.schema(report.schema).parquet(join(path, f"write_id={write_id}"))
+    reader = report.sparkSession.read.schema(report.schema)
+    return reader.parquet(join(path, f"write_id={write_id}"))

@@ -5,12 +5,11 @@ Each takes a name and a root folder, leaves its result under that root, and repo
 
 import logging
 from collections.abc import Sequence
-from math import ceil
 from time import monotonic
 
 from pyspark.sql import functions as F
 
-from tastemill.functions.segments import SEGMENT_TYPES, SegmentType
+from tastemill.functions.segments import GENERAL, SEGMENT_TYPES, SegmentType
 from tastemill.jobs.lists import store_lists
 from tastemill.jobs.metrics import StageReport
 from tastemill.operators.model import ModelSettings
@@ -20,13 +19,12 @@ from tastemill.reports.segments import collection_counts
 from tastemill.sources.collections import configured_store
 from tastemill.sources.files import unique_name
 from tastemill.sources.logs import RATED_SUFFIX, LogRoot
-from tastemill.sources.tables import size_in_bytes, write_table
+from tastemill.sources.tables import write_table
 from tastemill.sources.workspace import measured, scratch_table
 
 logger = logging.getLogger(__name__)
 
 CONSOLIDATE, RATE, RECOMMEND = STAGES = ("consolidate", "rate", "recommend")
-PIECE_BYTES = 256 * 2**20
 EVENTS_VIEW = "events"
 
 
@@ -35,13 +33,12 @@ class UnreadableLogError(ValueError):
 
 
 def consolidate_month(root: LogRoot, month: str) -> StageReport:
-    """Gather every line of a month's raw files, unchanged, into the log ``YYMM.log``."""
+    """Gather every line of a month's raw files, unchanged, into the log ``YYMM.log``.
+
+    The scan packs small files together and splits large ones, so even pieces take no shuffle.
+    """
     started = monotonic()
-    lines = root.read_raw_month(month)
-    # Neighbouring small files become one piece, which takes no shuffle.
-    cores = root.spark.sparkContext.defaultParallelism
-    pieces = max(ceil(size_in_bytes(lines) / PIECE_BYTES), cores)
-    lines, counts = measured(lines.coalesce(pieces), lines=F.count("*"))
+    lines, counts = measured(root.read_raw_month(month), lines=F.count("*"))
     root.write_log(month, lines)
     return _finish(started, CONSOLIDATE, month, counts.get["lines"], counts.get["lines"])
 
@@ -92,13 +89,13 @@ def build_collections(
     started = monotonic()
     events = root.read_rated_log(name)
     events.createOrReplaceTempView(EVENTS_VIEW)
-    events, read = measured(events, rows=F.count("*"))
     store = configured_store(root.spark, otherwise=root.collections())
     model = store_lists(events, store, run_id or unique_name(), types, settings)
-    rows_in = read.get["rows"]
-    counts = collection_counts(model.vectors(), types, F.lit(rows_in))
-    collections = [row.asDict() for row in counts.collect()]
-    rows_out = sum(collection["documents"] for collection in collections)
+    all_rows = None if GENERAL in types else F.lit(events.count())
+    counts = collection_counts(model.vectors(), types, all_rows).collect()
+    rows_in = counts[0].rows_used + counts[0].rows_left_out
+    rows_out = sum(collection.documents for collection in counts)
+    collections = [collection.asDict() for collection in counts]
     return _finish(started, RECOMMEND, name, rows_in, rows_out, collections=collections)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.event_json import event_to_json
-from tastemill.operators.history import archive_rejection_reason
+from tastemill.operators.archive import archive_rejection_reason
 from tastemill.operators.parsing import parse_events
 from tastemill.schema import EVENT_FIELDS
 from tastemill.sources import files

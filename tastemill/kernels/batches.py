@@ -11,7 +11,8 @@ VectorIndex = dict[tuple, tuple[np.ndarray, np.ndarray]]
 
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
     """Lists of equal length as the rows of a matrix of 64-bit floats."""
-    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
+    numbers = vectors.flatten().to_numpy().astype(np.float64, copy=False)
+    return numbers.reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -20,6 +21,13 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(count + 1) * width, matrix.ravel())
 
 
+def with_arrays(rows: pa.Table, **arrays: np.ndarray) -> pa.Table:
+    """Append a column for each array: numbers for a vector, and lists for a matrix."""
+    for name, values in arrays.items():
+        rows = rows.append_column(name, to_lists(values) if values.ndim > 1 else pa.array(values))
+    return rows
+
+
 def row_groups(
     rows: pa.Table | pa.RecordBatch, keys: Sequence[str]
 ) -> Iterable[tuple[tuple, np.ndarray]]:
@@ -33,10 +41,12 @@ def row_groups(
     return zip(labels, (members.values.to_numpy() for members in groups["_row_list"]), strict=True)
 
 
-def run_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """The numbers of the rows whose ``keys`` differ from those of the row before."""
-    ends = (pc.run_end_encode(rows[name]).run_ends.to_numpy()[:-1] for name in keys)
-    return np.unique(np.concatenate([[0], *ends]))
+def run_numbers(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """For each row, how often the ``keys`` have changed from one row to the next up to there."""
+    changes = np.zeros(rows.num_rows, np.int32)
+    for name in keys:
+        changes[pc.run_end_encode(rows[name].combine_chunks()).run_ends.to_numpy()[:-1]] = 1
+    return changes.cumsum(dtype=np.int32)
 
 
 def index_vectors(rows: pa.Table, keys: Sequence[str], id_name: str) -> VectorIndex:

@@ -1,65 +1,72 @@
 """Set up and solve many small least-squares problems at once.
 
 An entity's normal equations are ``(gram + ridge * I) x = moment``, with ``gram`` held as its upper
-triangle. A consumer's history is a list of (``product_id``, ``rating_rows``, ``rating_sum``).
+triangle. For implicit feedback, ``unrated`` holds the ``gram`` of all products of each model.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 
-from tastemill.kernels.batches import VectorIndex, row_groups, run_starts, to_lists, to_matrix
+from tastemill.kernels.batches import run_numbers, to_lists, to_matrix
+from tastemill.kernels.ratings import Ratings
 
 
-def solve_ridge(gram: np.ndarray, moment: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    """The solution of each row's normal equations."""
-    rank = moment.shape[1]
-    upper = np.triu_indices(rank)
-    places = np.empty((rank, rank), np.intp)
-    places[upper] = places.T[upper] = np.arange(gram.shape[1])
-    systems = gram.take(places, axis=1)
-    systems[:, range(rank), range(rank)] += ridge[:, None]
-    return np.linalg.solve(systems, moment[:, :, None])[:, :, 0]
+def triangle(rank: int) -> list[tuple[int, int]]:
+    """The row and column of each entry of a ``gram``."""
+    return list(combinations_with_replacement(range(rank), 2))
 
 
 def consumer_vectors(
-    consumers: pa.RecordBatch,
-    catalog: VectorIndex,
-    keys: Sequence[str],
-    regularisation: float,
-    implicit: bool,
-) -> Iterator[pa.RecordBatch]:
-    """Replace each consumer's ``history`` with the ``features`` that fit it best."""
-    for key, rows in row_groups(consumers, keys):
-        own = consumers.take(rows)
-        vectors = _fit_histories(own["history"], *catalog[key], regularisation, implicit)
-        yield own.drop_columns("history").append_column("features", to_lists(vectors))
+    ratings: Ratings, products: np.ndarray, regularisation: float, unrated: np.ndarray | None
+) -> dict[str, np.ndarray]:
+    """The ``features`` that fit each consumer's ratings best."""
+    implicit = unrated is not None
+    gram, moment = _equations(ratings, ratings.consumer, products, ratings.product, implicit)
+    if implicit:
+        gram += unrated[ratings.model_of_consumer]
+    ridge = regularisation * np.bincount(ratings.consumer, ratings.counts)
+    return {"features": solve_ridge(gram, moment, ridge)}
 
 
 def product_equations(
-    consumers: pa.RecordBatch,
-    catalog: VectorIndex,
-    keys: Sequence[str],
-    regularisation: float,
-    implicit: bool,
-) -> Iterator[pa.RecordBatch]:
-    """Fit the consumers, and give their part of the equations of each product that they rated."""
-    for key, rows in row_groups(consumers, keys):
-        histories = consumers["history"].take(rows)
-        vectors = _fit_histories(histories, *catalog[key], regularisation, implicit)
-        consumer, rated, counts, sums = _pairs(histories)
-        ids, product = np.unique(rated, return_inverse=True)
-        gram, moment = _sum_equations(product, vectors.T[:, consumer], counts, sums, implicit)
-        yield pa.record_batch(
-            {
-                **{name: pa.repeat(consumers[name][rows[0]], len(ids)) for name in keys},
-                "product_id": ids,
-                "rating_rows": np.bincount(product, counts).astype(np.int64),
-                "gram": to_lists(gram),
-                "moment": to_lists(moment),
-            }
-        )
+    ratings: Ratings, products: np.ndarray, regularisation: float, unrated: np.ndarray | None
+) -> dict[str, np.ndarray]:
+    """Fit the consumers, and give their part of each product's ``gram`` and ``moment``."""
+    implicit = unrated is not None
+    consumers = consumer_vectors(ratings, products, regularisation, unrated)["features"]
+    gram, moment = _equations(ratings, ratings.product, consumers, ratings.consumer, implicit)
+    return {"gram": gram, "moment": moment}
+
+
+def sum_grams(group: np.ndarray, columns: np.ndarray, weights: np.ndarray | int = 1) -> np.ndarray:
+    """The weighted ``gram`` of each group of vectors, which are given as ``columns``."""
+    weighted = columns * weights
+    entries = triangle(len(columns))
+    return np.transpose([np.bincount(group, weighted[i] * columns[j]) for i, j in entries])
+
+
+def solve_ridge(gram: np.ndarray, moment: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """The solution of each row's normal equations.
+
+    They are positive definite and need no pivoting, so each step of Gaussian elimination is taken
+    for all rows at once. That is several times faster than ``np.linalg.solve``, which loops.
+    """
+    count, rank = moment.shape
+    systems = np.empty((rank, rank, count))
+    systems[np.triu_indices(rank)] = gram.T
+    systems[np.diag_indices(rank)] += ridge
+    solution = moment.T.copy()
+    for pivot, row in combinations(range(rank), 2):
+        factor = systems[pivot, row] / systems[pivot, pivot]
+        systems[row, row:] -= factor * systems[pivot, row:]
+        solution[row] -= factor * solution[pivot]
+    for row in reversed(range(rank)):
+        solution[row] /= systems[row, row]
+        solution[:row] -= systems[:row, row] * solution[row]
+    return solution.T
 
 
 def add_parts(parts: Iterator[pa.RecordBatch], entity: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +74,7 @@ def add_parts(parts: Iterator[pa.RecordBatch], entity: Sequence[str]) -> Iterato
     unfinished = []
     for batch in parts:
         rows = pa.concat_batches([*unfinished, batch])
-        starts = run_starts(rows, entity)
+        _, starts = np.unique(run_numbers(pa.table(rows), entity), return_index=True)
         columns = {name: rows[name].take(starts) for name in entity}
         columns["rating_rows"] = np.add.reduceat(rows["rating_rows"].to_numpy(), starts)
         for name in ("gram", "moment"):
@@ -79,35 +86,12 @@ def add_parts(parts: Iterator[pa.RecordBatch], entity: Sequence[str]) -> Iterato
     yield from unfinished
 
 
-def _fit_histories(
-    histories: pa.ListArray,
-    ids: np.ndarray,
-    products: np.ndarray,
-    regularisation: float,
-    implicit: bool,
-) -> np.ndarray:
-    consumer, rated, counts, sums = _pairs(histories)
-    others = products[np.searchsorted(ids, rated)].T
-    gram, moment = _sum_equations(consumer, others, counts, sums, implicit)
-    if implicit:
-        gram += (products.T @ products)[np.triu_indices(len(others))]
-    return solve_ridge(gram, moment, regularisation * np.bincount(consumer, counts))
-
-
-def _pairs(histories: pa.ListArray) -> list[np.ndarray]:
-    """For every entry of the histories: the row that it is in, and its three fields."""
-    columns = [histories.value_parent_indices(), *histories.flatten().flatten()]
-    return [column.to_numpy() for column in columns]
-
-
-def _sum_equations(
-    entity: np.ndarray, others: np.ndarray, counts: np.ndarray, sums: np.ndarray, implicit: bool
+def _equations(
+    ratings: Ratings, entity: np.ndarray, others: np.ndarray, other: np.ndarray, implicit: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``gram`` and ``moment`` per entity. ``others`` has the other side's vectors as columns."""
-    weight, target = (sums, counts + sums) if implicit else (counts, sums)
-    entity, others = entity.copy(), np.ascontiguousarray(others)
-    weighted = others * weight
-    upper = zip(*np.triu_indices(len(others)), strict=True)
-    gram = [np.bincount(entity, weighted[i] * others[j]) for i, j in upper]
-    moment = [np.bincount(entity, terms) for terms in others * target]
-    return np.transpose(gram), np.transpose(moment)
+    """``gram`` and ``moment`` of the pairs' ``entity``, given vectors for their ``other`` side."""
+    counts, sums = ratings.counts, ratings.sums
+    weights, targets = (sums, counts + sums) if implicit else (counts, sums)
+    columns = others.T.take(other, axis=1)
+    moment = [np.bincount(entity, terms) for terms in columns * targets]
+    return sum_grams(entity, columns, weights), np.transpose(moment)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from tastemill.kernels.batches import VectorIndex, row_groups, to_matrix
 
 SCORES_AT_ONCE = 2**18
+ROUNDING_ERROR = 1e-13
 
 
 def match_queries(
@@ -28,15 +29,17 @@ def match_queries(
         ids, candidates = index[key]
         step = max(16, SCORES_AT_ONCE // len(ids))
         for chunk in np.split(asking[rows], range(step, len(rows), step)):
-            excluded = queries["excluded"].take(chunk)
-            shortlist = _shortlist(vectors[chunk], excluded, ids, candidates, k, decimals)
-            places, scores = _score_in_order(vectors[chunk], candidates, shortlist)
-            pool_ids = np.hstack([best_ids[chunk], ids[places]])
-            pool = np.hstack([best[chunk], scores])
+            rough = _score_roughly(vectors[chunk], queries["excluded"].take(chunk), ids, candidates)
+            slack = _slack(vectors[chunk], candidates, decimals)
+            shortlist = _shortlist(rough, k, best[chunk, -1], slack)
+            improving = shortlist.any(axis=1)
+            own = chunk[improving]
+            places, scores = _score_in_order(vectors[own], candidates, shortlist[improving])
+            pool_ids, pool = np.hstack([best_ids[own], ids[places]]), np.hstack([best[own], scores])
             merit = pool if decimals is None else pool.round(decimals)
             order = np.lexsort((pool_ids, -merit))[:, :k]
-            best_ids[chunk] = np.take_along_axis(pool_ids, order, axis=1)
-            best[chunk] = np.take_along_axis(pool, order, axis=1)
+            best_ids[own] = np.take_along_axis(pool_ids, order, axis=1)
+            best[own] = np.take_along_axis(pool, order, axis=1)
     found = best > -np.inf
     matches = pa.ListArray.from_arrays(
         np.append(0, found.sum(axis=1).cumsum()),
@@ -45,31 +48,34 @@ def match_queries(
     return queries.drop_columns(["features", "cells", "excluded"]).append_column("matches", matches)
 
 
-def _shortlist(
-    queries: np.ndarray,
-    excluded: pa.ListArray,
-    ids: np.ndarray,
-    candidates: np.ndarray,
-    k: int,
-    decimals: int | None,
+def _score_roughly(
+    queries: np.ndarray, excluded: pa.ListArray, ids: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:
-    """For each query and candidate, whether the candidate may be among the query's best ``k``."""
+    """Every query's score for every candidate, right to within ``_slack``."""
     rough = queries @ candidates.T
-    # All candidates tie for a zero vector, so the lowest ids win.
-    rough[~queries.any(axis=1)] = -np.arange(len(ids))
+    # All candidates tie for a zero vector. Favouring low ids keeps all others off the shortlist.
+    rough[~queries.any(axis=1)] = np.arange(len(ids), 0, -1)
     banned = excluded.flatten().to_numpy()
     places = np.minimum(np.searchsorted(ids, banned), len(ids) - 1)
     present = ids[places] == banned
     rough[excluded.value_parent_indices().to_numpy()[present], places[present]] = -np.inf
+    return rough
+
+
+def _slack(queries: np.ndarray, candidates: np.ndarray, decimals: int | None) -> np.ndarray:
+    """Per query, how far below another a rough score can be and still rank before it."""
+    largest = np.abs(queries).sum(axis=1) * max(candidates.max(), -candidates.min())
+    return ROUNDING_ERROR * largest + (0 if decimals is None else 10.0**-decimals)
 
+
+def _shortlist(rough: np.ndarray, k: int, to_beat: np.ndarray, slack: np.ndarray) -> np.ndarray:
+    """For each query and candidate, whether the candidate may be among the query's best ``k``."""
+    count, width = rough.shape
     # The k-th best of some groups' winners is at most the true k-th best, and far cheaper to find.
-    groups = min(4 * k, len(ids))
-    winners = rough[:, len(ids) % groups :].reshape(len(queries), -1, groups).max(axis=1)
+    groups = min(4 * k, width)
+    winners = rough[:, width % groups :].reshape(count, -1, groups).max(axis=1)
     last = max(groups - k, 0)
-    slack = 1e-13 * np.abs(queries).sum(axis=1) * max(candidates.max(), -candidates.min())
-    floor = np.partition(winners, last, axis=1)[:, last] - slack
-    if decimals is not None:
-        floor -= 10.0**-decimals
+    floor = np.maximum(np.partition(winners, last, axis=1)[:, last], to_beat) - slack
     return rough >= np.maximum(floor, np.finfo(float).min)[:, None]
 
 
@@ -83,7 +89,7 @@ def _score_in_order(
     row, column = np.divmod(np.flatnonzero(shortlist), len(candidates))
     sums = sum(left[row] * right[column] for left, right in zip(queries.T, candidates.T))
     lengths = np.bincount(row, minlength=len(queries))
-    filled = np.arange(lengths.max()) < lengths[:, None]
+    filled = np.arange(lengths.max(initial=0)) < lengths[:, None]
     places, scores = np.zeros(filled.shape, np.intp), np.full(filled.shape, -np.inf)
     places[filled], scores[filled] = column, sums
     return places, scores

@@ -23,7 +23,8 @@ def history_pairs(archived: DataFrame, current: DataFrame) -> DataFrame:
     Rows that agree in event id, consumer and product are one observation with their mean rating.
     Rows without an event id cannot be matched, and are one observation each.
     """
-    old, new = (with_leaves(rows).select("event_id", *PAIR, "rating") for rows in (archived, current))
+    columns = ("event_id", *PAIR, "rating")
+    old, new = (with_leaves(rows).select(*columns) for rows in (archived, current))
     observations = F.when(F.col("event_id").isNull(), F.count("*")).otherwise(1)
     return (
         old.union(new)

@@ -10,6 +10,7 @@ from tastemill.operators.ordering import aggregate_before, finest_first
 from tastemill.sources.workspace import checkpoint_measured
 
 SHORT_HISTORY = 64
+BROADCAST_KEYS = 10_000
 
 
 def lookup_as_of(
@@ -34,6 +35,7 @@ def lookup_as_of(
         lengths.where(F.col("count") > short_history).select(*keys), keys=F.count("*")
     )
     if found["keys"]:
+        busy = F.broadcast(busy) if found["keys"] <= BROADCAST_KEYS else busy
         short, long = (
             [lookup(side, busy, keys, how) for side in (rows, history)]
             for how in ("left_anti", "left_semi")

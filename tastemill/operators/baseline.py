@@ -1,8 +1,13 @@
 """A mean plus one offset per consumer and per product: the yardstick for a factor model."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.kernels.offsets import consumer_offsets, product_sums
+from tastemill.operators.histories import BROADCAST_VECTORS, lay_out
 from tastemill.operators.joins import lookup
 from tastemill.operators.model import stack_sides
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
@@ -11,28 +16,51 @@ PASSES = 10
 DAMPING = 10
 
 
-def fit_baseline(pairs: DataFrame, passes: int = PASSES, damping: float = DAMPING) -> DataFrame:
+def fit_baseline(
+    pairs: DataFrame,
+    passes: int = PASSES,
+    damping: float = DAMPING,
+    broadcast_vectors: int = BROADCAST_VECTORS,
+) -> DataFrame:
     """Per ``side`` and ``entity_id``: its ``rating_rows``, and the mean plus its offset.
 
     Offsets start at 0. Each pass sets every product's offset to its ratings' mean residual, and
     then every consumer's. ``damping`` imaginary ratings without a residual pull each towards 0.
+    A catalog of more than ``broadcast_vectors`` products is fitted by joins.
     """
     pairs, found = checkpoint_measured(pairs, mean=F.sum("rating_sum") / F.sum("rating_rows"))
-    baseline = F.lit(found["mean"]).cast("double") + F.col("offset")
-    residual = F.sum(F.col("rating_sum") - F.col("rating_rows") * baseline)
-    measures = (
-        F.sum("rating_rows").alias("rating_rows"),
-        (residual / (F.sum("rating_rows") + damping)).alias("offset"),
-    )
+    mean = F.lit(found["mean"]).cast("double")
+    baseline = mean + F.col("offset")
+    _, histories = lay_out(pairs, broadcast_vectors=broadcast_vectors)
+
+    def offsets(adjusted: DataFrame, entity_id: str) -> DataFrame:
+        rows = F.sum("rating_rows")
+        offset = (F.sum("rating_sum") - rows * mean) / (rows + damping)
+        return adjusted.groupBy(entity_id).agg(rows.alias("rating_rows"), offset.alias("offset"))
+
+    def pairs_without(fitted: DataFrame, entity_id: str) -> DataFrame:
+        both = lookup(pairs, fitted.select(entity_id, "offset"), [entity_id])
+        return both.withColumn("rating_sum", F.expr("rating_sum - rating_rows * offset"))
+
+    def levels(products: DataFrame) -> np.ndarray:
+        return histories.matrix(products.withColumn("features", F.array(baseline)))
+
+    def consumers_of(products: DataFrame) -> DataFrame:
+        if histories is None:
+            return offsets(pairs_without(checkpoint(products), "product_id"), "consumer_id")
+        kernel = partial(consumer_offsets, damping=damping)
+        return histories.per_consumer(kernel, levels(products), "offset double")
 
-    def beside(offsets: DataFrame, entity_id: str) -> DataFrame:
-        return lookup(pairs, offsets.select(entity_id, "offset"), [entity_id])
+    def without_consumers_of(products: DataFrame) -> DataFrame:
+        if histories is None:
+            return pairs_without(consumers_of(products), "consumer_id")
+        kernel = partial(product_sums, damping=damping)
+        return histories.per_product(kernel, levels(products), "rating_sum double")
 
-    rows = pairs.withColumn("offset", F.lit(0.0))
-    for _ in range(passes):
-        products = checkpoint(rows.groupBy("product_id").agg(*measures))
-        consumers = beside(products, "product_id").groupBy("consumer_id").agg(*measures)
-        rows = beside(consumers, "consumer_id")
-    return stack_sides(consumers, products).select(
+    products = offsets(pairs, "product_id")
+    for _ in range(passes - 1):
+        products = offsets(without_consumers_of(products), "product_id")
+    products = checkpoint(products)
+    return stack_sides(consumers_of(products), products).select(
         "side", "entity_id", "rating_rows", baseline.alias("baseline")
     )

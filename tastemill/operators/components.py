@@ -2,7 +2,7 @@
 
 Consumers are folded into their lowest product first, which leaves a much smaller graph of products.
 That is collapsed by alternating large-star and small-star steps (Kiveris et al., "Connected
-Components in MapReduce and Beyond", 2014), whose number grows with the logarithm of a path's length.
+Components in MapReduce and Beyond", 2014). Long paths shrink geometrically under them.
 """
 
 from collections.abc import Sequence
@@ -46,7 +46,7 @@ def rating_components(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def collapse_to_stars(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Reduce edges from a ``node`` to a ``lower`` one until all point at their component's lowest."""
+    """Move edges from a ``node`` to a ``lower`` one until all point at their component's lowest."""
     node = [*keys, "node"]
     while True:
         ends = edges.selectExpr(*keys, "stack(2, node, lower, lower, node) AS (node, other)")

@@ -37,9 +37,8 @@ def similar_products(
     pairs: DataFrame, k: int = LIST_SIZE, limits: GroupLimits = GroupLimits()
 ) -> DataFrame:
     """Each product's ``k`` nearest by the cosine of their consumers' mean ratings."""
-    means = checkpoint(
-        pairs.selectExpr("consumer_id AS group_id", "product_id", "rating_sum / rating_rows AS mean")
-    )
+    mean = "rating_sum / rating_rows AS mean"
+    means = checkpoint(pairs.selectExpr("consumer_id AS group_id", "product_id", mean))
     lengths = means.groupBy("product_id").agg(F.expr("sqrt(sum(mean * mean)) AS length"))
     entries = lookup(means, lengths, ["product_id"]).selectExpr(
         "group_id", "product_id", "mean / length AS weight"
@@ -135,7 +134,8 @@ def _chunk_tiles(entries: DataFrame, wide: DataFrame, chunk_products: int) -> Da
 
 
 def _sum_tiles(tiles: DataFrame) -> DataFrame:
-    """``strength`` and ``shared`` for each ordered pair; a pair is summed once and then mirrored."""
+    """``strength`` and ``shared`` for each ordered pair. A pair is summed once, then mirrored."""
+    both_ways = "stack(2, low, high, high, low) AS (product_id, partner_id)"
     return (
         tiles.select("member", F.inline("partners"))
         .groupBy(
@@ -143,7 +143,7 @@ def _sum_tiles(tiles: DataFrame) -> DataFrame:
             F.greatest("member.product_id", "product_id").alias("high"),
         )
         .agg(F.expr("sum(member.weight * weight) AS strength"), F.count("*").alias("shared"))
-        .selectExpr("stack(2, low, high, high, low) AS (product_id, partner_id)", "strength", "shared")
+        .selectExpr(both_ways, "strength", "shared")
     )
 
 

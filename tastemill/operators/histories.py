@@ -1,0 +1,91 @@
+"""Rating pairs laid out so that an iterative fit never has to shuffle them again.
+
+Every consumer's ratings are stored as one row. In each iteration the products' values are
+broadcast, a task fits its consumers to them, and only partial sums per product leave the task.
+That takes a catalog of checked size, which also bounds the length of a row.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tastemill.kernels.batches import run_numbers, to_matrix
+from tastemill.kernels.ratings import Kernel, per_consumer, per_product
+from tastemill.operators.joins import lookup
+from tastemill.sources.workspace import checkpoint, checkpoint_measured
+
+# A million vectors of rank 10 take 80 MB.
+BROADCAST_VECTORS = 1_000_000
+
+
+class Histories:
+    """The ``rating_pairs`` of a small ``catalog``, gathered by consumer. See ``lay_out``."""
+
+    def __init__(self, pairs: DataFrame, catalog: DataFrame, keys: Sequence[str]) -> None:
+        spark = pairs.sparkSession
+        self._context = spark.sparkContext
+        self._keys = list(keys)
+        self._key_fields = [pairs.schema[name] for name in keys]
+
+        labels = self._in_catalog_order(catalog)
+        self._labels = self._context.broadcast(labels)
+        self.model_of_product = run_numbers(labels, keys)
+        numbered = pa.Table.from_arrays(
+            [*labels.columns, self.model_of_product, np.arange(len(labels), dtype=np.int32)],
+            [*labels.column_names, "model", "place"],
+        )
+        places = F.broadcast(spark.createDataFrame(numbered))
+        entry = F.struct("place", "rating_rows", "rating_sum")
+        self._rows = checkpoint(
+            lookup(pairs, places, labels.column_names)
+            # Pairs are distinct, so there is nothing to gain from grouping before the shuffle.
+            .repartition("consumer_id", "model")
+            .groupBy("consumer_id", "model")
+            .agg(F.collect_list(entry).alias("history"))
+            # The fewer products a batch of neighbours has rated, the fewer sums it passes on.
+            .sortWithinPartitions(F.array_min("history.place"))
+        )
+
+    def matrix(self, products: DataFrame) -> np.ndarray:
+        """The ``features`` of exactly the catalog's products, as a matrix for the methods below."""
+        return to_matrix(self._in_catalog_order(products, "features")["features"].combine_chunks())
+
+    def per_consumer(self, kernel: Kernel, products: np.ndarray, columns: str) -> DataFrame:
+        """Every consumer with their ``rating_rows``, and the ``columns`` that ``kernel`` gives."""
+        return self._map(per_consumer, kernel, products, "consumer_id", columns)
+
+    def per_product(self, kernel: Kernel, products: np.ndarray, columns: str) -> DataFrame:
+        """Like ``per_consumer``, but one row for each batch of consumers and product they rated."""
+        return self._map(per_product, kernel, products, "product_id", columns)
+
+    def _map(
+        self, side: Callable, kernel: Kernel, products: np.ndarray, entity_id: str, columns: str
+    ) -> DataFrame:
+        labels, values = self._labels, self._context.broadcast(products)
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from side(kernel, batch, labels.value, values.value).to_batches()
+
+        own = StructType.fromDDL(f"{entity_id} bigint, rating_rows bigint, {columns}")
+        return self._rows.mapInArrow(task, StructType([*self._key_fields, *own]))
+
+    def _in_catalog_order(self, products: DataFrame, *columns: str) -> pa.Table:
+        product = [*self._keys, "product_id"]
+        rows = products.select(*product, *columns).toArrow()
+        return rows.sort_by([(name, "ascending") for name in product])
+
+
+def lay_out(
+    pairs: DataFrame, keys: Sequence[str] = (), broadcast_vectors: int = BROADCAST_VECTORS
+) -> tuple[DataFrame, Histories | None]:
+    """The catalog of checkpointed ``pairs``, and their histories if it is small enough for that."""
+    catalog, found = checkpoint_measured(
+        pairs.select(*keys, "product_id").distinct(), products=F.count("*")
+    )
+    fits = found["products"] <= broadcast_vectors
+    return catalog, Histories(pairs, catalog, keys) if fits else None

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SINCE = "_since"
 UNTIL = "_until"
+SALTS = 32
 
 
 def lookup(
@@ -18,8 +19,8 @@ def lookup(
 ) -> DataFrame:
     """Add the other columns of ``table`` to the ``rows`` with the same ``keys``; null equals null.
 
-    Spark broadcasts ``table`` if it finds it small enough. For when it does not, the join key is a
-    hash of the ``keys``, and the keys themselves are only compared afterwards. That does two things:
+    Spark broadcasts ``table`` if it finds it small enough. The join key is a hash of the ``keys``,
+    which themselves are only compared afterwards. For a large ``table``, that does two things:
 
     * Both sides get a shuffle of their own, even if ``table`` was just grouped by ``keys``. Only
       then does adaptive execution split a hot key's rows over several tasks.
@@ -35,6 +36,16 @@ def lookup(
     return rows.join(keyed, matches if where is None else matches & where, how).drop("_key")
 
 
+def lookup_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup`` for streams with state, where Spark does not split hot keys by itself.
+
+    ``table`` is copied ``SALTS`` times, and each input partition of ``rows`` joins one copy.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = table.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+    return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
 def lookup_span(rows: DataFrame, spans: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     """Add the span that covers a row's ``at``: from ``SINCE`` up to ``UNTIL``, null being open.
 

@@ -7,14 +7,13 @@ does.
 
 from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import combinations_with_replacement
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels.batches import to_lists, to_matrix
-from tastemill.kernels.equations import add_parts, solve_ridge
+from tastemill.kernels.equations import add_parts, solve_ridge, triangle
 from tastemill.operators.joins import lookup
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.ordering import finest_first
@@ -78,7 +77,7 @@ def with_unrated_pairs(
         both = lookup(equations, shared, keys)
     else:
         both = equations.withColumn("_shared", shared.scalar())
-    total = ", ".join(f"gram[{i}] + _shared[{i}]" for i in range(len(_triangle(rank))))
+    total = ", ".join(f"gram[{i}] + _shared[{i}]" for i in range(len(triangle(rank))))
     return both.withColumn("gram", F.expr(f"array({total})")).drop("_shared")
 
 
@@ -95,20 +94,16 @@ def solve(equations: DataFrame, settings: ModelSettings) -> DataFrame:
 
 def gram_trace(rank: int) -> Column:
     """The trace of ``gram``: the other side's squared vector lengths, summed over the ratings."""
-    diagonal = (place for place, (i, j) in enumerate(_triangle(rank)) if i == j)
+    diagonal = (place for place, (i, j) in enumerate(triangle(rank)) if i == j)
     return F.expr(" + ".join(f"gram[{place}]" for place in diagonal))
 
 
 def _gram(weight: str, rank: int) -> Column:
     return _sums(
-        f"{weight} * double(features[{i}]) * double(features[{j}])" for i, j in _triangle(rank)
+        f"{weight} * double(features[{i}]) * double(features[{j}])" for i, j in triangle(rank)
     )
 
 
 def _sums(terms: Iterable[str]) -> Column:
     sums = ", ".join(f"sum({term})" for term in terms)
     return F.expr(f"array({sums})")
-
-
-def _triangle(rank: int) -> list[tuple[int, int]]:
-    return list(combinations_with_replacement(range(rank), 2))

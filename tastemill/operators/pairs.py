@@ -19,6 +19,12 @@ def rating_pairs(ratings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def purchase_pairs(purchases: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Pairs for implicit feedback: each has a single rating, which is its number of purchases."""
+    counts = purchases.groupBy(*keys, *PAIR).agg(F.count("*").alias("rating_sum"))
+    return counts.withColumn("rating_rows", F.lit(1))
+
+
 def segment_pairs(rated: DataFrame, types: Sequence[SegmentType] = SEGMENT_TYPES) -> DataFrame:
     """The ``rating_pairs`` of rated events in every segment of the given types."""
     return rating_pairs(in_segments(with_leaves(rated), types), SEGMENT)

@@ -108,7 +108,7 @@ def _settle(quick: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _read_carefully(lines: DataFrame) -> DataFrame:
-    """Add the ``_careful`` record and the ``_fault`` of each ``_doubtful`` text that is not null."""
+    """Add the ``_careful`` record and the ``_fault`` of each line that has a ``_doubtful`` text."""
     line = F.col("_doubtful")
     numbers = ", ".join(f"coalesce(_written.{path}, '0')" for path in _NUMBERS)
     structs_as_text = ", ".join(f"{path} string" for path in _STRUCTS)
@@ -116,7 +116,7 @@ def _read_carefully(lines: DataFrame) -> DataFrame:
         {"_written": read_json(quote_numbers(line), _AS_TEXT), "_shape": shape_of(line)}
     ).withColumns(
         {
-            "_numbers": F.transform(F.expr(f"IF(_written IS NULL, NULL, array({numbers}))"), _whole),
+            "_numbers": F.transform(F.expr(f"nvl2(_written, array({numbers}), NULL)"), _whole),
             "_leaves": read_json(F.col("_shape"), _AS_TEXT),
             "_structs": read_json(F.col("_shape"), structs_as_text),
         }

@@ -88,7 +88,7 @@ def rate_with_running_maximum(
 
     Events follow ``order``, nulls first, and ties see each other. The maximum starts afresh for
     each value of the ``restart`` columns, while shares always cover the whole period. Sets
-    ``rating``, and adds ``final_rating``: the rating against the maximum that is reached in the end.
+    ``rating``, and adds ``final_rating``: the rating against the maximum reached in the end.
 
     No task orders a product's events. A running maximum is a staircase with few steps, so the
     steps are found from the first occurrence of each distinct preference, and joined back.

@@ -46,21 +46,26 @@ def served_lists(
 ) -> DataFrame:
     """Add ``source_type``, ``document_id`` and ``top_product_id`` of the list shown at each visit.
 
-    That is the list then in force in the first of the visit's segments that had one.
+    That is the list then in force in the first of the visit's segments that had one. Which segment
+    that is follows from when each list was first written, so only one history is searched.
     """
-    context = [*(kind.column for kind in fallback if kind.column), "consumer_id", "received_at"]
-    options = in_segments(visits.select(*context).distinct(), fallback)
+    *preferred, last_resort = fallback
+    own_list = ["segment_value", "consumer_id"]
+    rows, choices = visits, []
+    for kind in preferred:
+        opened = f"_{kind.name}_opened"
+        written = documents.where(kind.matches())
+        first_writes = written.groupBy(*own_list).agg(F.min("written_at").alias(opened))
+        asking = rows.withColumn("segment_value", F.expr(kind.value_sql))
+        rows = lookup(asking, first_writes, own_list, "left")
+        choices.append(F.when(F.col(opened) <= F.col("received_at"), F.expr(kind.segment_sql)))
+    segment = F.coalesce(*choices, F.expr(last_resort.segment_sql))
+    routed = rows.withColumn("_segment", segment).select(*visits.columns, "_segment.*")
     top = F.get("recommendations.product_id", 0).alias("top_product_id")
-    last_resort_first = F.lit([kind.name for kind in reversed(fallback)])
-    available = (
-        list_in_force(options, documents, top)
-        .where("document_id IS NOT NULL")
-        .withColumn("_priority", F.array_position(last_resort_first, F.col("segment_type")))
-        .withColumnRenamed("segment_type", "source_type")
+    source = F.when(F.isnull("document_id"), NO_SOURCE).otherwise(F.col("segment_type"))
+    return list_in_force(routed, documents, top).select(
+        *visits.columns, source.alias("source_type"), "document_id", "top_product_id"
     )
-    shown = ["_priority", "source_type", "document_id", "top_product_id"]
-    chosen = greatest_row(available, context, shown).drop("_priority")
-    return lookup(visits, chosen, context, "left").fillna({"source_type": NO_SOURCE})
 
 
 def blended_lists(visits: DataFrame, documents: DataFrame, k: int = LIST_SIZE) -> DataFrame:

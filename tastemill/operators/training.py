@@ -9,15 +9,16 @@ product in one task, takes repeated ratings only one by one, numbers entities in
 cannot start from given vectors.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tastemill.kernels.batches import index_vectors
-from tastemill.kernels.equations import consumer_vectors, product_equations
+from tastemill.kernels.equations import consumer_vectors, product_equations, sum_grams
+from tastemill.kernels.ratings import Kernel
+from tastemill.operators.histories import BROADCAST_VECTORS, lay_out
 from tastemill.operators.least_squares import (
     EQUATIONS,
     add_equations,
@@ -27,12 +28,9 @@ from tastemill.operators.least_squares import (
     with_unrated_pairs,
 )
 from tastemill.operators.model import FactorModel, ModelSettings
-from tastemill.operators.ordering import finest_first
 from tastemill.schema import PAIR
-from tastemill.sources.workspace import checkpoint, checkpoint_measured
+from tastemill.sources.workspace import checkpoint
 
-# A million vectors of rank 10 take 80 MB.
-BROADCAST_VECTORS = 1_000_000
 STARTING_SPREAD = 0.3
 
 
@@ -46,22 +44,21 @@ def fit(
 class TrainingSet:
     """Rating pairs, laid out once for any number of iterations and fits.
 
-    With at most ``broadcast_vectors`` products, the pairs are stored as one history per consumer
-    and never shuffled again: a task fits its consumers against the broadcast product vectors, and
-    passes on only partial sums per product. With more products, both sides are fitted by joins.
+    With at most ``broadcast_vectors`` products in all models together, the pairs are kept as
+    ``Histories`` and never shuffled again. With more, both sides are fitted by joins.
     """
 
     def __init__(
         self, pairs: DataFrame, keys: Sequence[str] = (), broadcast_vectors: int = BROADCAST_VECTORS
     ) -> None:
         self._keys = list(keys)
-        counts = ("bigint(rating_rows) AS rating_rows", "double(rating_sum) AS rating_sum")
-        self._pairs = checkpoint(pairs.selectExpr(*keys, *PAIR, *counts))
-        self.catalog, found = checkpoint_measured(
-            self._pairs.select(*keys, "product_id").distinct(), products=F.count("*")
-        )
-        self.broadcasts = found["products"] <= broadcast_vectors
-        self._histories = checkpoint(self._gather_histories()) if self.broadcasts else None
+        self._pairs = checkpoint(pairs.select(*keys, *PAIR, "rating_rows", "rating_sum"))
+        self.catalog, self._histories = lay_out(self._pairs, keys, broadcast_vectors)
+
+    @property
+    def broadcasts(self) -> bool:
+        """Whether the catalog was small enough to broadcast."""
+        return self._histories is not None
 
     def fit(self, settings: ModelSettings = ModelSettings()) -> FactorModel:
         """Fit the models from a random start, with vectors of 32-bit floats."""
@@ -91,60 +88,38 @@ class TrainingSet:
         ``products`` are computed now, which cuts their lineage; the result only when it is used.
         """
         if self.broadcasts:
-            return self._map_histories(consumer_vectors, products, settings, "consumer_id", "features")
+            return self._fit_histories(self._histories.matrix(products), settings)
         fixed = checkpoint(products.drop(*EQUATIONS))
         return fit_consumers(self._pairs, fixed, settings, self._keys)
 
     def iterate(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
         """The products that best fit the ``consumers`` of the given ones, with their equations."""
-        keys = self._keys
-        if not self.broadcasts:
+        if self.broadcasts:
+            equations = self._sum_histories(self._histories.matrix(products), settings)
+        else:
             consumers = checkpoint(self.consumers(products, settings))
             equations = equations_by_join(
-                self._pairs, "product_id", consumers, "consumer_id", settings, keys
+                self._pairs, "product_id", consumers, "consumer_id", settings, self._keys
             )
-            return solve(equations, settings)
+        return solve(equations, settings)
+
+    def _fit_histories(self, products: np.ndarray, settings: ModelSettings) -> DataFrame:
+        kernel = self._with_settings(consumer_vectors, products, settings)
+        return self._histories.per_consumer(kernel, products, "features array<double>")
+
+    def _sum_histories(self, products: np.ndarray, settings: ModelSettings) -> DataFrame:
+        kernel = self._with_settings(product_equations, products, settings)
+        columns = "gram array<double>, moment array<double>"
+        parts = self._histories.per_product(kernel, products, columns)
+        rated = add_equations(parts, [*self._keys, "product_id"])
         if not settings.implicit:
-            return solve(self._product_equations(products, settings), settings)
-        products = checkpoint(products.drop(*EQUATIONS))
-        rated = self._product_equations(products, settings)
-        consumers = self.consumers(products, settings)
-        return solve(with_unrated_pairs(rated, consumers, settings.rank, keys), settings)
-
-    def _gather_histories(self) -> DataFrame:
-        """One row per consumer. No history is longer than the catalog, whose size is checked."""
-        consumer = [*self._keys, "consumer_id"]
-        entry = F.struct("product_id", "rating_rows", "rating_sum")
-        return (
-            self._pairs.groupBy(*finest_first(consumer))
-            .agg(F.sum("rating_rows").alias("rating_rows"), F.collect_list(entry).alias("history"))
-            .select(*consumer, "rating_rows", "history")
-            # The fewer products a batch of neighbours has rated, the fewer sums it passes on.
-            .sortWithinPartitions(*self._keys, F.array_min("history.product_id"))
-        )
-
-    def _product_equations(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
-        parts = self._map_histories(product_equations, products, settings, "product_id", *EQUATIONS)
-        return add_equations(parts, [*self._keys, "product_id"])
-
-    def _map_histories(
-        self,
-        kernel: Callable[..., Iterator[pa.RecordBatch]],
-        products: DataFrame,
-        settings: ModelSettings,
-        entity_id: str,
-        *arrays: str,
-    ) -> DataFrame:
-        """Run ``kernel`` on every batch of histories, with the ``products`` broadcast."""
-        keys, regularisation, implicit = self._keys, settings.regularisation, settings.implicit
-        vectors = products.select(*keys, "product_id", "features").toArrow()
-        context = products.sparkSession.sparkContext
-        catalog = context.broadcast(index_vectors(vectors, keys, "product_id"))
-
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from kernel(batch, catalog.value, keys, regularisation, implicit)
-
-        fields = [self._pairs.schema[name] for name in (*keys, entity_id, "rating_rows")]
-        fields += [StructField(name, ArrayType(DoubleType())) for name in arrays]
-        return self._histories.mapInArrow(task, StructType(fields))
+            return rated
+        consumers = self._fit_histories(products, settings)
+        return with_unrated_pairs(rated, consumers, settings.rank, self._keys)
+
+    def _with_settings(
+        self, step: Callable, products: np.ndarray, settings: ModelSettings
+    ) -> Kernel:
+        models = self._histories.model_of_product
+        unrated = sum_grams(models, products.T) if settings.implicit else None
+        return partial(step, regularisation=settings.regularisation, unrated=unrated)

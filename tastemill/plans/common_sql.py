@@ -51,7 +51,8 @@ def rated(maximum: str = "max_ap") -> str:
 
 def position(partition: str, order: str) -> str:
     """A row's ``list_position`` in its group."""
-    return f"(row_number() OVER (PARTITION BY {partition} ORDER BY {order}))::INTEGER AS list_position"
+    window = f"PARTITION BY {partition} ORDER BY {order}"
+    return f"(row_number() OVER ({window}))::INTEGER AS list_position"
 
 
 VALID = "base_consumer IS NOT NULL AND product_id != 0"

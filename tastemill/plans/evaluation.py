@@ -34,7 +34,7 @@ def holdout_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_model_settings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare ranks and regularisations by hold-out error, and store the best as a settings file."""
+    """Compare ranks and regularisations by hold-out error, and store the best settings."""
     trials = compare_settings(_ratings(spark, data_dir))
     best = trials.where("is_best").first()
     chosen = ModelSettings(rank=best.model_rank, regularisation=best.regularisation)
@@ -48,7 +48,7 @@ def next_month_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def saved_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, how much of the new ratings the saved models cover and how far off they are."""
+    """How much of each month's new ratings the saved models cover, and how far off they are."""
     return model_drift(load_model(spark, data_dir), _ratings(spark, data_dir))
 
 

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions.documents import with_run_id
 from tastemill.functions.events import purchases, with_leaves
 from tastemill.functions.segments import GENERAL, ORGANIZATION, TIME_OF_DAY, WEEKDAY, SegmentType
 from tastemill.jobs.lists import finish_stopped_run, store_lists
 from tastemill.jobs.refit import add_new_consumers, refit
+from tastemill.operators.archive import archive_rejection_reason, history_pairs
 from tastemill.operators.baseline import fit_baseline
-from tastemill.operators.history import archive_rejection_reason, history_pairs
 from tastemill.operators.model import ModelSettings
-from tastemill.operators.pairs import rating_pairs, segment_pairs
+from tastemill.operators.pairs import purchase_pairs, rating_pairs, segment_pairs
 from tastemill.operators.parsing import parse_events
 from tastemill.operators.personal_lists import top_products
 from tastemill.operators.training import fit
-from tastemill.schema import PAIR, SEGMENT
+from tastemill.schema import SEGMENT
 from tastemill.sources.collections import DATABASE, FolderCollections
 from tastemill.sources.files import unique_name
 from tastemill.sources.logs import decode_archived
@@ -55,18 +56,16 @@ def resume_stopped_model_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the documents that the latest stored run never wrote, and return the whole run."""
-    return finish_stopped_run(
-        read_table(spark, data_dir, "rated_events"),
-        read_table(spark, data_dir, "stored_recommendations"),
-        FolderCollections(spark, output_path(spark, output_dir, DATABASE)),
-    )
+    store = FolderCollections(spark, output_path(spark, output_dir, DATABASE))
+    earlier = with_run_id(read_table(spark, data_dir, "stored_recommendations"))
+    documents = earlier.unionByName(store.read().select(*earlier.columns))
+    return finish_stopped_run(read_table(spark, data_dir, "rated_events"), documents, store)
 
 
 def recommend_from_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top tens learned from how often each product was purchased, with no derived ratings."""
     bought = purchases(read_table(spark, data_dir, "order_events"))
-    counts = bought.groupBy(*PAIR).agg(F.lit(1).alias("rating_rows"), F.count("*").alias("rating_sum"))
-    model = fit(counts, settings=ModelSettings(implicit=True))
+    model = fit(purchase_pairs(bought), settings=ModelSettings(implicit=True))
     return top_products(model).select("consumer_id", "list_position", "product_id", "score")
 
 

@@ -45,7 +45,8 @@ def consumer_product_preferences(spark: SparkSession, data_dir: str) -> DataFram
 def rate_within_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair ratings from the shares inside each segment, so that context shapes the ratings too."""
     counts = count_pairs(in_segments(_valid_events(spark, data_dir)), SEGMENT)
-    return rate_pairs(counts, SEGMENT).select(*SEGMENT, *PAIR, "pair_rows", "consumer_rows", "rating")
+    rated = rate_pairs(counts, SEGMENT)
+    return rated.select(*SEGMENT, *PAIR, "pair_rows", "consumer_rows", "rating")
 
 
 def product_preference_maxima(spark: SparkSession, data_dir: str) -> DataFrame:

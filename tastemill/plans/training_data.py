@@ -31,7 +31,7 @@ def segment_rating_matrix(
             F.max("rating").alias("max_rating"),
         )
     )
-    return write_by_segment(matrix, output_path(spark, output_dir, "rating_matrix"))
+    return write_by_segment(matrix, output_path(spark, output_dir, "rating_matrix"), PAIR)
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ CANDIDATE_SETTINGS = tuple(
 
 
 def predict_holdout(ratings: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
-    """Each test row with the ``prediction`` of a model of the training rows; null if ``is_cold``."""
+    """Each test row with a ``prediction`` from the training rows, which is null if ``is_cold``."""
     split = with_split(ratings)
     model = fit(rating_pairs(split.where(IS_TRAIN)), settings=settings)
     return model.predict(split.where(IS_TEST)).select(
@@ -58,7 +58,7 @@ def segment_errors(ratings: DataFrame, settings: ModelSettings = ModelSettings()
 def compare_settings(
     ratings: DataFrame, candidates: Sequence[ModelSettings] = CANDIDATE_SETTINGS
 ) -> DataFrame:
-    """Training and hold-out error of each candidate, with ``is_best`` on the lowest of the latter."""
+    """Each candidate's training and hold-out error. The lowest hold-out error ``is_best``."""
     pairs = checkpoint(rating_pairs(with_split(ratings), ["split_name"]))
     training = TrainingSet(pairs.where(IS_TRAIN))
     is_scored = f"{IS_TEST} AND prediction IS NOT NULL"
@@ -78,12 +78,13 @@ def compare_settings(
         return checkpoint(errors)
 
     trials = reduce(DataFrame.union, run_concurrently(ratings.sparkSession, measure, candidates))
-    merit = F.struct(F.isnull("test_rmse").alias("none"), "test_rmse", "model_rank", "regularisation")
+    is_unscored = F.isnull("test_rmse").alias("is_unscored")
+    merit = F.struct(is_unscored, "test_rmse", "model_rank", "regularisation")
     return trials.withColumn("is_best", merit == trials.agg(F.min(merit)).scalar())
 
 
 def backtest_next_month(ratings: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
-    """Per month: how many of the next month's purchases its lists, and its best sellers, foresaw."""
+    """Per month: how many of the next month's purchases its lists and its best sellers foresaw."""
     months = log_months(ratings)
     earlier = ratings.where(F.col("log_month").isin(months[:-1]))
     model = fit(rating_pairs(earlier, MONTH), MONTH, settings)
@@ -112,7 +113,7 @@ def backtest_next_month(ratings: DataFrame, settings: ModelSettings = ModelSetti
 
 
 def model_drift(model: FactorModel, ratings: DataFrame) -> DataFrame:
-    """Per segment and month: how many ratings the segment models cover, and how far off they are."""
+    """Per segment and month: how many ratings the models cover, and how far off they are."""
     error = F.col("prediction") - F.col("rating")
     return (
         model.predict(in_segments(ratings))

@@ -18,9 +18,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_report(lines: DataFrame) -> DataFrame:
-    """Per file: its month, whether it was late, its kinds of lines, and where a strict run fails."""
+    """Per file: its month, its lateness, its kinds of lines, and where a strict run would fail."""
     path, unreadable = F.col("file_path"), F.col("fault").isNotNull()
     valid = rejection_reason().isNull()
+    delivered_at = F.max("delivered_at").alias("delivered_at")
     counts = {
         "line_count": F.count("*"),
         "unreadable_lines": F.count_if(unreadable),
@@ -30,8 +31,8 @@ def file_report(lines: DataFrame) -> DataFrame:
     }
     return (
         parse_events(lines)
-        .groupBy("file_path", "delivered_at")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("file_path")
+        .agg(delivered_at, *(count.alias(name) for name, count in counts.items()))
         .withColumn("log_month", F.when(is_month_file(path), log_month_of(path)))
         .select("file_path", "log_month", is_late().alias("is_late"), *counts)
     )
@@ -84,7 +85,8 @@ def _members(text: Column, parent_path: Column) -> Column:
 
     def last_of_each_name(entries: Column) -> Column:
         names = F.reverse(entries["key"])
-        return F.filter(entries, lambda e, i: i + F.array_position(names, e["key"]) == F.size(names))
+        count = F.size(names)
+        return F.filter(entries, lambda entry, i: i + F.array_position(names, entry.key) == count)
 
     parsed_once = F.array(F.map_entries(read_json(text, "map<string, string>")))
     return F.transform(

@@ -37,7 +37,7 @@ def summarise_segments(valid: DataFrame) -> DataFrame:
 
 
 def estimate_segment_sizes(summaries: DataFrame) -> DataFrame:
-    """Estimates for each month, and for the ``span`` of ``all`` months, from the summaries alone."""
+    """Estimates for each month and for the ``span`` of ``all`` months, from the summaries alone."""
     return (
         summaries.withColumn("span", F.explode(F.array("log_month", F.lit("all"))))
         .groupBy(*SEGMENT, "span")
@@ -67,7 +67,7 @@ def share_quantiles(valid: DataFrame) -> DataFrame:
 
 
 def hot_keys(valid: DataFrame, share: float = HOT_SHARE) -> DataFrame:
-    """The consumers, products and stores with about ``share`` of the events or more, in one pass."""
+    """The consumers, products and stores with about ``share`` of the events or more."""
     leaders = ", ".join(
         f"'{kind}', approx_top_k({kind}_id, {ceil(2 / share)}, {HOT_KEY_COUNTERS})"
         for kind in _KEY_TYPES

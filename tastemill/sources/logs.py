@@ -7,6 +7,7 @@
     <root>/YYMMratings.log       the month's valid events as JSON lines, rated
     <root>/quarantine/YYMM       the month's unreadable lines
     <root>/recommendationDB      the four collections
+    <root>/intake                the tables and progress of the streaming intake
     <root>/run_metrics           one report for every finished stage
 
 A log is written as a folder of pieces. A single file of the same name reads just as well.
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.event_json import event_fields_sql, event_to_json
 from tastemill.functions.log_paths import MONTH_PATTERN, RAW_LOG_FOLDER, YEAR_PATTERN, is_hidden
+from tastemill.functions.times import as_utc
 from tastemill.schema import json_schema
 from tastemill.sources import files
 from tastemill.sources.collections import DATABASE, FolderCollections
+from tastemill.sources.tables import file_stream
 
 # How logs are named, and the encoding that archived rated logs were written in.
 LOG_SUFFIX = ".log"
@@ -62,6 +65,10 @@ class LogRoot:
         """Where the unreadable lines of the log called ``name`` are kept."""
         return join(self.path, "quarantine", name)
 
+    def intake_path(self) -> str:
+        """Where the streaming intake keeps its tables and its progress."""
+        return join(self.path, "intake")
+
     def collections(self) -> FolderCollections:
         """The collections kept under this root."""
         return FolderCollections(self.spark, join(self.path, DATABASE))
@@ -86,6 +93,20 @@ class LogRoot:
         visible = lines.where(~is_hidden(_path_below(self.spark, self.path)))
         return visible.select(F.col("value").alias("line_text"))
 
+    def read_raw_lines(self) -> DataFrame:
+        """All raw files in the shape of the ``log_lines`` table; see ``stream_raw_lines``."""
+        folder = join(self.path, RAW_LOG_FOLDER)
+        return self._as_log_lines(self.spark.read.text(folder, recursiveFileLookup=True))
+
+    def stream_raw_lines(self) -> DataFrame:
+        """The lines of raw files as they land.
+
+        A file's modification time is its ``delivered_at``. ``line_no`` is null, because a task
+        that reads the middle of a file cannot know it.
+        """
+        folder = join(self.path, RAW_LOG_FOLDER)
+        return self._as_log_lines(file_stream(self.spark).text(folder, recursiveFileLookup=True))
+
     def read_log(self, name: str) -> DataFrame:
         """Every ``line_text`` of a log."""
         return self.spark.read.text(self.log_path(name)).toDF("line_text")
@@ -112,7 +133,9 @@ class LogRoot:
         month = F.substring(_path_below(self.spark, self.path), 1, len("YYMM"))
         return records.withColumn("log_month", month).selectExpr("log_month", *event_fields_sql())
 
-    def write_rated_months(self, events: DataFrame, delivered_until: Mapping[str, datetime]) -> None:
+    def write_rated_months(
+        self, events: DataFrame, delivered_until: Mapping[str, datetime]
+    ) -> None:
         """Replace several months' rated logs in one pass over events that have a ``log_month``.
 
         Each log notes the time up to which it covers the files delivered for its month.
@@ -132,6 +155,15 @@ class LogRoot:
             return datetime.min
         return datetime.fromisoformat(files.read_text(self.spark, note))
 
+    def _as_log_lines(self, text: DataFrame) -> DataFrame:
+        modified = F.col("_metadata.file_modification_time")
+        return text.select(
+            _decoded(_path_below(self.spark, self.path)).alias("file_path"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            as_utc(modified).alias("delivered_at"),
+            F.col("value").alias("line_text"),
+        )
+
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and decoded ``line_text`` of the archived rated logs in ``folder``."""
@@ -139,7 +171,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder, recursiveFileLookup=True)
     name = F.substring_index(_path_below(spark, folder), "/", 1)
     return lines.select(
-        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _decoded(name).alias("file_name"),
         decode_archived(F.col("value").cast("binary")).alias("line_text"),
     )
 
@@ -149,6 +181,11 @@ def decode_archived(line_bytes: Column) -> Column:
     return F.decode(line_bytes, ARCHIVE_ENCODING)
 
 
+def _decoded(path: Column) -> Column:
+    """A URL-encoded path as plain text. In a path, a plus sign does not stand for a space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _path_below(spark: SparkSession, folder: str) -> Column:
     """The URL-encoded path, from ``folder`` down, of the file that a row was read from."""
     names = re.findall("[^/]+", files.uri(spark, folder))

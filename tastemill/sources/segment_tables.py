@@ -4,6 +4,8 @@ Segment values are arbitrary text and may number in the millions, so they do not
 A folder holds a segment type and a hash bucket of values, and its files are sorted by value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ BUCKETS = 16
 _FOLDERS = ("segment_type", "value_bucket")
 
 
-def write_by_segment(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows``, and return it as stored."""
+def write_by_segment(rows: DataFrame, path: str, spread_by: Sequence[str]) -> DataFrame:
+    """Replace the table at ``path`` with ``rows``, and return it as stored.
+
+    A large segment is cut into ranges of the ``spread_by`` columns, each written by its own task.
+    """
     bucketed = rows.withColumn("value_bucket", _bucket(F.col("segment_value")))
-    # Unlike repartitioning, rebalancing lets Spark split a large folder over many tasks.
-    gathered = bucketed.hint("rebalance", *_FOLDERS)
+    gathered = bucketed.repartitionByRange(*_FOLDERS, "segment_value", *spread_by)
     ordered = gathered.sortWithinPartitions(*_FOLDERS, "segment_value")
     return write_table(ordered, path, _FOLDERS).drop("value_bucket")
 

@@ -5,13 +5,12 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tastemill.schema import TABLES
 from tastemill.sources import files
 
 MAX_BATCH_BYTES = 64 * 2**30
-# Spark makes no split under 4 MiB, so with less than this per core, half the cores stay idle.
-SPREAD_BYTES = 2 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,13 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str = "log_lines") -> DataFrame:
-    """A table of log lines, spread over all cores even if it is too small to be split that often.
+    """A table of log lines, spread over all cores if its scan would leave half of them idle.
 
     Lines compress tenfold and are slow to parse, so a few megabytes keep a task busy for long.
     """
     lines = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return lines.repartition(cores) if size_in_bytes(lines) < cores * SPREAD_BYTES else lines
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() <= cores // 2 else lines
 
 
 def stream_table(
@@ -35,8 +34,12 @@ def stream_table(
     """The same table as a stream of its files, in batches of a bounded size."""
     # A file stream takes a folder or a pattern, never a single file; this pattern matches both.
     pattern = join(data_dir, f"{{{name}}}.parquet")
-    reader = spark.readStream.schema(TABLES[name])
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    return file_stream(spark, max_batch_bytes).schema(TABLES[name]).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader of arriving files. By default, Spark would skip those with a week-old timestamp."""
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -61,9 +64,3 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
         for folder in files.descendants(spark, staged, len(levels)):
             files.publish(spark, join(staged, folder), join(path, folder))
     return write_id
-
-
-def size_in_bytes(scan: DataFrame) -> int:
-    """The size of the files that a plain scan reads, from the listing that Spark already has."""
-    leaves = scan._jdf.queryExecution().analyzed().collectLeaves()
-    return int(leaves.head().computeStats().sizeInBytes())

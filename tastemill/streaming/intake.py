@@ -14,7 +14,7 @@ _LINE = ("file_path", "line_no", "log_month")
 
 
 class LogIntake(StreamJob):
-    """Appends the valid events of month files to a table by month, and quarantines unreadable lines.
+    """Appends month files' valid events to a table by month, and quarantines unreadable lines.
 
     Both are folders of one file sink, so each line is parsed once and they commit together.
     """

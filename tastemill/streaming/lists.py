@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastemill.functions.events import purchases, with_leaves
-from tastemill.operators.joins import lookup
+from tastemill.operators.histories import BROADCAST_VECTORS
+from tastemill.operators.joins import lookup, lookup_salted
 from tastemill.operators.least_squares import normal_equations, solve
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.ordering import greatest_row
@@ -13,6 +14,7 @@ from tastemill.operators.scoring import match_rows, top_matches
 from tastemill.operators.serving import NEWEST, next_offers
 from tastemill.schema import DOCUMENT, LIST_KEY, LIST_SIZE, PAIR
 from tastemill.sources.merge_table import MergeTable
+from tastemill.sources.workspace import checkpoint_measured
 from tastemill.streaming.job import STREAM, StreamJob, latest_batch
 
 # Sums differ in their last bits with the order of arrival; ranks should not.
@@ -77,11 +79,15 @@ class RefreshedLists(StreamJob):
         folder: str,
         products: DataFrame,
         settings: ModelSettings = ModelSettings(),
+        broadcast_vectors: int = BROADCAST_VECTORS,
     ) -> None:
         super().__init__(spark, folder)
-        self._products = products.select("product_id", "features")
+        self._products, found = checkpoint_measured(
+            products.select("product_id", "features"), vectors=F.count("*")
+        )
+        self._broadcasts = found["vectors"] <= broadcast_vectors
         self._settings = settings
-        schema = "consumer_id bigint, batch_id bigint, matches array<struct<id: long, score: double>>"
+        schema = "consumer_id long, batch_id long, matches array<struct<id: long, score: double>>"
         self._lists = MergeTable(spark, self._path("lists"), schema, latest_batch("consumer_id"))
 
     def read(self) -> DataFrame:
@@ -90,11 +96,18 @@ class RefreshedLists(StreamJob):
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         ratings = with_leaves(source).selectExpr(*PAIR, "1 AS rating_rows", "rating AS rating_sum")
-        rows = lookup(ratings, self._products, ["product_id"])
+        if self._broadcasts:
+            rows = lookup(ratings, F.broadcast(self._products), ["product_id"])
+        else:
+            rows = lookup_salted(ratings, self._products, ["product_id"])
         equations = normal_equations(rows, ["consumer_id"], self._settings)
         return equations.writeStream.outputMode("update").foreachBatch(self._refresh)
 
     def _refresh(self, equations: DataFrame, batch_id: int) -> None:
+        if self._lists.contains(STREAM, batch_id):
+            # The lists were stored before a stop, but the state advances only if the batch is read.
+            equations.write.format("noop").save(mode="append")
+            return
         consumers = solve(equations, self._settings).select("consumer_id", "features")
         lists = top_matches(
             consumers, self._products, "product_id", LIST_SIZE, decimals=SCORE_DECIMALS

@@ -35,7 +35,8 @@ class PairRatings(StreamJob):
         return self._ratings.read().drop("batch_id")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return valid_events(source).select(*_KEYS, "is_deletion").writeStream.foreachBatch(self._add)
+        events = valid_events(source).select(*_KEYS, "is_deletion")
+        return events.writeStream.foreachBatch(self._add)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         arrived, found = checkpoint_measured(
@@ -54,5 +55,7 @@ class PairRatings(StreamJob):
             )
         )
         changed = rate_pairs(counts, MONTH).where("has_new_events OR rating != stored_rating")
-        rows = changed.selectExpr(*_KEYS, f"{batch_id} AS batch_id", "pair_rows", "deletions", "rating")
+        rows = changed.select(
+            *_KEYS, F.lit(batch_id).alias("batch_id"), "pair_rows", "deletions", "rating"
+        )
         self._ratings.merge_batch(rows, STREAM, batch_id)

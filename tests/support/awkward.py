@@ -84,7 +84,8 @@ def _hot(rng: random.Random, values: list):
 
 def _moment(rng: random.Random) -> datetime:
     days, minutes = rng.choice([0, 0, 1, 9]), rng.choice([0, 1, 30, 60, 119, 120, 270])
-    return START + timedelta(days=days, minutes=minutes, microseconds=rng.choice([0, 0, 999, 420000]))
+    microseconds = rng.choice([0, 0, 999, 420000])
+    return START + timedelta(days=days, minutes=minutes, microseconds=microseconds)
 
 
 def _date_block(rng: random.Random) -> dict | None:
@@ -163,7 +164,8 @@ def _archived_lines(rng: random.Random) -> list[dict]:
         row = _rated_event(rng) if rng.random() < 0.9 else _any_event(rng)
         row["store_name"] = rng.choice(["Nådor", "Ã©", "\x85\xa0ÿ", None])
         text = json_line(row, ensure_ascii=False)
-        return (rng.choice(DAMAGE)(text) if rng.random() < 0.2 else text).encode("latin-1", "replace")
+        written = rng.choice(DAMAGE)(text) if rng.random() < 0.2 else text
+        return written.encode("latin-1", "replace")
 
     return [
         {"file_name": name, "line_no": number, "line_bytes": line()}

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,13 @@ def sql_rows(sql: str, data_dir: str) -> list[dict]:
         return [dict(zip(relation.columns, row, strict=True)) for row in relation.fetchall()]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action on ``result``, the one that adaptive execution ran."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = sql_rows(sql, data_dir)
     assert expected, "the data should give the query something to return"

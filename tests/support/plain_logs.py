@@ -1,4 +1,4 @@
-"""Log lines read in plain Python, one character class at a time, to check the Spark jobs against."""
+"""Log lines read in plain Python, one token at a time, to check the Spark jobs against."""
 
 import json
 import re
@@ -62,17 +62,20 @@ def is_late(line: dict) -> bool:
 
 
 def month_lines(data_dir: str) -> list[dict]:
-    lines = (row | {"log_month": month_of(row["file_path"])} for row in table_rows(data_dir, "log_lines"))
+    rows = table_rows(data_dir, "log_lines")
+    lines = (row | {"log_month": month_of(row["file_path"])} for row in rows)
     return [line for line in lines if line["log_month"]]
 
 
 def valid_events(lines: list[dict]) -> list[dict]:
-    return [line | read_line(line["line_text"])[1] for line in lines if not reason_of(line["line_text"])]
+    kept = (line for line in lines if not reason_of(line["line_text"]))
+    return [line | read_line(line["line_text"])[1] for line in kept]
 
 
 def archived_events(data_dir: str) -> list[dict]:
     rows = table_rows(data_dir, "old_rated_lines")
-    events = valid_events([row | {"line_text": row["line_bytes"].decode("latin-1")} for row in rows])
+    lines = [row | {"line_text": row["line_bytes"].decode("latin-1")} for row in rows]
+    events = valid_events(lines)
     return [event for event in events if 1 <= event["base_consumer"]["rating"] <= 5]
 
 
@@ -127,6 +130,7 @@ def _typed(value, kind):
     if text is None:
         return 0
     limit = 2**31 if isinstance(kind, IntegerType) else 2**63
-    if not re.fullmatch(_NUMBER, text) or Fraction(text) % 1 or not -limit <= Fraction(text) < limit:
+    is_whole = re.fullmatch(_NUMBER, text) and Fraction(text).is_integer()
+    if not is_whole or not -limit <= Fraction(text) < limit:
         raise Misfit
     return int(Fraction(text))

@@ -5,14 +5,18 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from tastemill.functions.events import with_leaves
 from tastemill.functions.segments import TIME_OF_DAY, segment_slice
 from tastemill.jobs import refit
+from tastemill.operators.baseline import fit_baseline
+from tastemill.operators.histories import BROADCAST_VECTORS
 from tastemill.operators.least_squares import fit_consumers
 from tastemill.operators.model import ModelSettings
+from tastemill.operators.ordering import with_dense_index
 from tastemill.operators.pairs import rating_pairs, segment_pairs
-from tastemill.operators.training import BROADCAST_VECTORS, TrainingSet, fit
+from tastemill.operators.training import TrainingSet, fit
 from tastemill.plans import models
 from tastemill.schema import SEGMENT
 from tastemill.sources.collections import DATABASE, FolderCollections
@@ -98,10 +102,10 @@ def test_a_catalog_too_large_to_broadcast_is_fitted_just_as_well(spark, data_dir
 def test_one_segment_has_no_influence_on_another(spark, solver):
     def first_organization(other_rating):
         events = [
-            event(c, p, 1 + c * p % 5 if organization == 1 else other_rating, organization_id=organization)
-            for organization in (1, 2)
+            event(c, p, rating, organization_id=organization)
             for c in range(6)
             for p in range(1, 6)
+            for organization, rating in ((1, 1 + c * p % 5), (2, other_rating))
         ]
         pairs = rating_pairs(with_leaves(frame(spark, "rated_events", events)), ["organization_id"])
         training = TrainingSet(pairs, ["organization_id"], SOLVERS[solver])
@@ -110,6 +114,27 @@ def test_one_segment_has_no_influence_on_another(spark, solver):
     assert_same_rows(first_organization(1), first_organization(5), tolerance=1e-4)
 
 
+@pytest.mark.parametrize("implicit", [False, True])
+def test_joins_give_the_same_vectors_as_broadcasting(spark, configure, awkward_dir, implicit):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    pairs = segment_pairs(read_table(spark, awkward_dir, "rated_events"))
+    settings = ModelSettings(rank=3, iterations=2, implicit=implicit)
+    fitted = (TrainingSet(pairs, SEGMENT, limit).fit(settings) for limit in SOLVERS.values())
+    assert_same_rows(*(model.vectors() for model in fitted), tolerance=1e-5)
+
+
+def test_the_fit_is_at_least_about_as_close_as_that_of_mllib(spark, sample_dir):
+    ratings = with_leaves(read_table(spark, sample_dir, "rated_events"))
+    narrow = ratings.select("consumer_id", "product_id", "rating")
+    for wide_id, name in (("consumer_id", "user"), ("product_id", "item")):
+        index = with_dense_index(ratings.select(wide_id).distinct(), [], [wide_id])
+        narrow = narrow.join(index.toDF(wide_id, name), wide_id)
+    theirs = ALS(maxIter=5, regParam=0.01, numUserBlocks=1, numItemBlocks=1, seed=0).fit(narrow)
+    predictions = fit(rating_pairs(ratings)).predict(narrow), theirs.transform(narrow)
+    own, other = (rms(r.prediction - r.rating for r in rows.collect()) for rows in predictions)
+    assert own < 1.02 * other
+
+
 def test_a_joint_fit_is_as_close_as_fitting_a_slice_alone(spark, sample_dir):
     rated = read_table(spark, sample_dir, "rated_events")
     evening = segment_slice(with_leaves(rated), TIME_OF_DAY, "evening")
@@ -149,15 +174,18 @@ def test_a_stopped_run_is_finished_once(spark, data_dir, tmp_path):
 
 def test_purchase_counts_put_bought_products_on_most_lists(spark, data_dir):
     events = table_rows(data_dir, "order_events")
-    bought = {pair_of(e) for e in events if e["base_consumer"] and e["product_id"] and not is_deletion(e)}
-    result = rows_of(models.recommend_from_purchase_counts(spark, data_dir).orderBy("list_position"))
+    valid = (e for e in events if e["base_consumer"] and e["product_id"])
+    bought = {pair_of(e) for e in valid if not is_deletion(e)}
+    entries = models.recommend_from_purchase_counts(spark, data_dir)
+    result = rows_of(entries.orderBy("list_position"))
     lists = grouped(result, lambda row: row["consumer_id"])
     assert set(lists) == {consumer for consumer, _ in bought}
     for rows in lists.values():
         assert [row["list_position"] for row in rows] == list(range(1, 11))
         assert len({row["product_id"] for row in rows}) == 10
         assert rows == sorted(rows, key=lambda row: -row["score"])
-    assert fmean(any((c, r["product_id"]) in bought for r in rows) for c, rows in lists.items()) >= 0.8
+    familiar = (any((c, r["product_id"]) in bought for r in rows) for c, rows in lists.items())
+    assert fmean(familiar) >= 0.8
 
 
 @pytest.mark.parametrize("keys", [(), ("model",)])
@@ -180,8 +208,9 @@ def test_implicit_feedback_weighs_every_unbought_product_too(spark, keys):
 
 def test_full_history_counts_each_event_once(spark, data_dir):
     events = plain_logs.archived_events(data_dir) + table_rows(data_dir, "rated_events")
-    copies = grouped(events, lambda e: id(e) if e["event_id"] is None else (e["event_id"], pair_of(e)))
-    observed = [(*pair, mean) for rows in copies.values() for pair, mean in pair_means(ratings_of(rows)).items()]
+    copies = grouped(events, lambda e: id(e) if e["event_id"] is None else e["event_id"])
+    means = (pair_means(ratings_of(rows)) for rows in copies.values())
+    observed = [(*pair, mean) for of_event in means for pair, mean in of_event.items()]
     result = rows_of(models.recommend_from_full_history(spark, data_dir))
     assert_sound_lists(keyed(result, lambda row: (None, row["consumer_id"])), {None: observed})
     counts = Counter(consumer for consumer, _, _ in observed)
@@ -191,7 +220,8 @@ def test_full_history_counts_each_event_once(spark, data_dir):
 def test_new_consumers_are_folded_in_beside_the_saved_ones(spark, data_dir, tmp_path):
     known = saved_vectors(data_dir, "consumer")[GENERAL]
     products = saved_vectors(data_dir, "product")[GENERAL]
-    usable = [r for r in segment_ratings(data_dir)[GENERAL] if r[0] not in known and r[1] in products]
+    ratings = segment_ratings(data_dir)[GENERAL]
+    usable = [r for r in ratings if r[0] not in known and r[1] in products]
     new, counts = best_vectors(usable, products), Counter(consumer for consumer, _, _ in usable)
     result = models.fold_in_new_consumers(spark, data_dir, str(tmp_path))
     assert_same_rows(result, [(*entry, counts[entry[0]]) for entry in by_dimension(new)])
@@ -212,7 +242,8 @@ def refitted_in_numpy(data_dir):
 
 
 def test_a_warm_start_agrees_with_numpy(spark, sample_dir):
-    assert_same_rows(models.warm_start_refit(spark, sample_dir), refitted_in_numpy(sample_dir), 1e-8)
+    refitted = models.warm_start_refit(spark, sample_dir)
+    assert_same_rows(refitted, refitted_in_numpy(sample_dir), 1e-8)
 
 
 def test_a_stopped_refit_goes_on_from_its_last_iteration(spark, awkward_dir, tmp_path, monkeypatch):
@@ -246,6 +277,11 @@ def test_the_baseline_agrees_with_plain_python(spark, data_dir):
     assert_same_rows(models.rating_bias_baseline(spark, data_dir), expected)
 
 
+def test_the_baseline_is_the_same_by_joins(spark, awkward_dir):
+    pairs = rating_pairs(with_leaves(read_table(spark, awkward_dir, "rated_events")))
+    assert_same_rows(*(fit_baseline(pairs, 3, broadcast_vectors=n) for n in SOLVERS.values()))
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         ModelSettings(regularisation=0)

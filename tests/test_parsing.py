@@ -72,9 +72,13 @@ HAND_EDITED = {
     "/* fixed */ {productId = 3; currency => EUR} // by hand": '{"productId":3,"currency":"EUR"}',
     "{currency: TRUE, storeName: Null, price: 1.0} # note": '{"currency":"true","price":1}',
     "{storeName: 'a # b // c /* d */', tags: [,1,,]}": '{"storeName":"a # b // c /* d */"}',
-    '{storeName: "tab\there \\q", currency: O\'Neil}': '{"storeName":"tab\\there q","currency":"O\'Neil"}',
-    "{baseConsumer={consumerId=4}; storeName='[x]'}": '{"baseConsumer":{"consumerId":4},"storeName":"[x]"}',
-    '﻿{"price": 2, "currency": ""}': '{"price":2,"currency":""}',
+    '{storeName: "tab\there \\q", currency: O\'Neil}': (
+        '{"storeName":"tab\\there q","currency":"O\'Neil"}'
+    ),
+    "{baseConsumer={consumerId=4}; storeName='[x]'}": (
+        '{"baseConsumer":{"consumerId":4},"storeName":"[x]"}'
+    ),
+    '\ufeff{"price": 2, "currency": ""}': '{"price":2,"currency":""}',
 }
 
 
@@ -117,8 +121,11 @@ def _objects(values):
     return st.lists(written, max_size=4).map(lambda parts: "{" + ",".join(parts) + "}")
 
 
-_values = st.recursive(_scalars, lambda inner: _objects(inner) | inner.map("[{}]".format), max_leaves=5)
-_lines = st.tuples(_objects(_values), st.sampled_from([None] * 6 + [-1, 9])).map(lambda p: p[0][: p[1]])
+_values = st.recursive(
+    _scalars, lambda inner: _objects(inner) | inner.map("[{}]".format), max_leaves=5
+)
+_cuts = st.sampled_from([None] * 6 + [-1, 9])
+_lines = st.builds(lambda text, end: text[:end], _objects(_values), _cuts)
 
 
 @settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -229,6 +236,7 @@ def test_exported_lines_are_compact_json_without_nulls(spark, data_dir, tmp_path
 
 
 def test_exported_lines_parse_back_to_the_same_events(spark, sample_dir):
-    parsed = parse_events(events.export_events_json(spark, sample_dir).select("json_text"), "json_text")
+    exported = events.export_events_json(spark, sample_dir).select("json_text")
+    parsed = parse_events(exported, "json_text")
     expected = map(fields, table_rows(sample_dir, "order_events"))
     assert_same_rows(parsed.select(*EVENT_FIELDS), expected)

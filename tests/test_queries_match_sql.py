@@ -1,5 +1,7 @@
 """Every query that plain SQL can state gives the same rows as that SQL does in DuckDB."""
 
+import re
+
 import pytest
 
 from tastemill.plans import (
@@ -18,7 +20,7 @@ from tastemill.plans import (
     training_data,
     training_data_sql,
 )
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, plan_of
 
 STATEMENTS = {
     events.merge_redelivered_events: events_sql.LATEST_DELIVERIES,
@@ -66,4 +68,6 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[query], data_dir)
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))

@@ -23,7 +23,10 @@ CASES = {
     "deletions set no maximum": ([deletion(1, 11), event(2, 11), event(2, 12)], [1, 5, 5]),
     "only deletions": ([deletion(1, 11)], [1]),
     "other spellings are purchases": ([event(1, 11, order_element_change_type="deletion")], [5]),
-    "invalid events count nowhere": ([event(1, 11), event(1, 0), event(None, 11), event(0, 11)], [5, 5]),
+    "invalid events count nowhere": (
+        [event(1, 11), event(1, 0), event(None, 11), event(0, 11)],
+        [5, 5],
+    ),
 }
 
 
@@ -42,14 +45,15 @@ def test_ratings_worked_out_by_hand(spark, case):
 def test_the_rating_is_multiplied_out_in_32_bits(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     fifths = spark.createDataFrame([(0.2,), (0.4,), (0.6,), (0.8,), (1.0,)], "relative float")
-    assert [row[0] for row in fifths.select(rating_of(F.col("relative"))).collect()] == [1, 2, 3, 4, 5]
+    rated = fifths.select(rating_of(F.col("relative")))
+    assert [row[0] for row in rated.collect()] == [1, 2, 3, 4, 5]
 
 
 def test_a_running_maximum_sees_earlier_and_tied_events_only(spark):
     def at(milli):
         return {"event_date_block": {"epoch_milli": milli}}
 
-    events = [event(2, 11), event(2, 11, **at(5)), event(1, 11, **at(5)), event(2, 12), event(2, 12)]
+    events = [event(2, 11), event(2, 11, **at(5)), event(1, 11, **at(5)), *[event(2, 12)] * 2]
     rated = rate_with_running_maximum(valid_events(frame(spark, "order_events", events)))
     own = rated.where("consumer_id = 2 AND product_id = 11")
     assert_same_rows(own.select("epoch_milli", "rating", "final_rating"), [(None, 5, 3), (5, 3, 3)])
@@ -75,7 +79,7 @@ def test_late_files_replace_their_months_once(spark, data_dir, tmp_path):
     lines = plain_logs.month_lines(data_dir)
     punctual = [line for line in lines if not plain_logs.is_late(line)]
     old, new = pair_ratings(punctual), pair_ratings(lines)
-    changes = [(*key, old.get(key), rating) for key, rating in new.items() if old.get(key) != rating]
+    changes = [(*key, old.get(key), new[key]) for key in new if old.get(key) != new[key]]
     assert_same_rows(ratings.rerate_after_late_files(spark, data_dir, str(tmp_path)), changes)
 
     late_months = {line["log_month"] for line in lines if plain_logs.is_late(line)}

@@ -61,9 +61,11 @@ def frames(spark, queries=QUERIES, candidates=CANDIDATES):
 
 
 @pytest.mark.parametrize("decimals", [None, 0])
+@pytest.mark.parametrize("few_queries", [False, True])
 @pytest.mark.parametrize("path", LIMITS)
-def test_top_matches_are_exact(spark, path, decimals):
-    found = top_matches(*frames(spark), "id", 10, keys=["shop"], decimals=decimals, limits=LIMITS[path])
+def test_top_matches_are_exact(spark, path, few_queries, decimals):
+    options = {"keys": ["shop"], "limits": LIMITS[path], "few_queries": few_queries}
+    found = top_matches(*frames(spark), "id", 10, decimals=decimals, **options)
     assert_same_rows(found, brute_force(QUERIES, CANDIDATES, 10, decimals=decimals))
 
 
@@ -76,7 +78,8 @@ def test_excluded_candidates_make_room_for_others(spark, path):
         for candidate, _ in [*matches[: number * 3], (12345, 0)]
     }
     banned = spark.createDataFrame([*excluded, *excluded], "shop string, query long, id long")
-    found = top_matches(*frames(spark), "id", 10, keys=["shop"], excluded=banned, limits=LIMITS[path])
+    options = {"keys": ["shop"], "limits": LIMITS[path]}
+    found = top_matches(*frames(spark), "id", 10, excluded=banned, **options)
     assert_same_rows(found, brute_force(QUERIES, CANDIDATES, 10, excluded))
 
 
@@ -91,7 +94,9 @@ def test_lists_agree_with_those_of_mllib(spark, awkward_dir):
     assert_same_rows(model.recommend().drop("list_size"), fitted.recommendForAllUsers(10), 1e-5)
 
 
-@pytest.mark.parametrize("limits", [GroupLimits(3, 0), GroupLimits(3, 2), GroupLimits(1, 100)], ids=str)
+@pytest.mark.parametrize(
+    "limits", [GroupLimits(3, 0), GroupLimits(3, 2), GroupLimits(1, 100)], ids=str
+)
 def test_partners_are_exact_however_groups_are_handled(spark, awkward_dir, limits):
     bought = purchases(read_table(spark, awkward_dir, "order_events"))
     together = bought_together(bought, limits=limits)
@@ -146,6 +151,7 @@ def test_recall_holds_for_queries_outside_the_sample(spark, path):
     )
     scores = np.array([x for _, _, x in queries]) @ np.array([y for _, _, y in candidates]).T
     tenth = dict(zip((query for _, query, _ in queries), np.sort(scores)[:, -10], strict=True))
-    good = [m["score"] >= tenth[row["query"]] - 1e-9 for row in rows_of(found) for m in row["matches"]]
+    rows = rows_of(found)
+    good = [m["score"] >= tenth[row["query"]] - 1e-9 for row in rows for m in row["matches"]]
     assert len(good) == 10 * len(queries)
     assert fmean(good) >= 0.9

@@ -17,7 +17,8 @@ from tests.support.plain_models import by_segment, grouped, is_deletion, pair_of
 
 
 def valid_events(data_dir):
-    return [e for e in table_rows(data_dir, "order_events") if e["base_consumer"] and e["product_id"]]
+    events = table_rows(data_dir, "order_events")
+    return [e for e in events if e["base_consumer"] and e["product_id"]]
 
 
 def many_events(spark):
@@ -77,7 +78,8 @@ def test_hot_keys_include_all_above_one_percent_and_none_below_half(spark, data_
         for key in zip(("consumer", "product", "store"), (*pair_of(e), e["store_id"]), strict=True)
     )
     rows = estimates.approx_hot_keys(spark, data_dir).collect()
-    assert {key for key, n in counts.items() if n >= 0.01 * len(events)} <= {row[:2] for row in rows}
+    hot = {key for key, count in counts.items() if count >= 0.01 * len(events)}
+    assert hot <= {row[:2] for row in rows}
     for row in rows:
         assert row.total_rows == len(events)
         assert counts[row[:2]] >= 0.005 * len(events)
