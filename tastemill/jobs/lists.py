@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.documents import as_documents, with_run_id
 from tastemill.functions.segments import SEGMENT_TYPES, SegmentType
 from tastemill.functions.times import timestamp_literal, utc_now
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.model import FactorModel, ModelSettings
 from tastemill.operators.ordering import greatest_row
 from tastemill.operators.pairs import segment_pairs
@@ -59,8 +59,8 @@ def finish_stopped_run(
     lists = due.where("recommendations IS NOT NULL").withColumn("origin", F.lit("kept"))
 
     if not missing.isEmpty():
-        unfinished = lookup(pairs, missing.select(*SEGMENT).distinct(), SEGMENT, "left_semi")
-        model = fit(unfinished, SEGMENT, settings)
+        unfinished = broadcast_if_small(missing.select(*SEGMENT).distinct())
+        model = fit(lookup(pairs, unfinished, SEGMENT, "left_semi"), SEGMENT, settings)
         waiting = lookup(model.consumers, missing, LIST_KEY, "left_semi")
         added = checkpoint(replace(model, consumers=waiting).recommend().select(*due.columns))
         store.append(as_documents(added, run_id, written_at))

@@ -1,12 +1,14 @@
 """Between Arrow columns and NumPy matrices."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 VectorIndex = dict[tuple, tuple[np.ndarray, np.ndarray]]
+# From some rows and the numbers of those that start a run, to named columns with one value per run.
+Combine = Callable[[pa.RecordBatch, np.ndarray], dict[str, pa.Array]]
 
 
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -49,6 +51,26 @@ def run_numbers(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
     return changes.cumsum(dtype=np.int32)
 
 
+def reduce_runs(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], combine: Combine
+) -> Iterator[pa.RecordBatch]:
+    """One row per run of equal ``keys``: its first, with the columns that ``combine`` gives."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        _, starts = np.unique(run_numbers(pa.table(rows), keys), return_index=True)
+        combined = combine(rows, starts)
+        columns = [
+            combined[name] if name in combined else rows[name].take(starts)
+            for name in rows.column_names
+        ]
+        runs = pa.record_batch(columns, rows.column_names).cast(batch.schema)
+        if len(runs) > 1:
+            yield runs[:-1]
+        unfinished = [runs.take([len(runs) - 1])]
+    yield from unfinished
+
+
 def index_vectors(rows: pa.Table, keys: Sequence[str], id_name: str) -> VectorIndex:
     """For each value of ``keys``: its ids in ascending order, and their ``features``."""
     rows = rows.sort_by(id_name)

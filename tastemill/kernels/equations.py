@@ -4,13 +4,12 @@ An entity's normal equations are ``(gram + ridge * I) x = moment``, with ``gram`
 triangle. For implicit feedback, ``unrated`` holds the ``gram`` of all products of each model.
 """
 
-from collections.abc import Iterator, Sequence
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 
-from tastemill.kernels.batches import run_numbers, to_lists, to_matrix
+from tastemill.kernels.batches import to_lists, to_matrix
 from tastemill.kernels.ratings import Ratings
 
 
@@ -69,21 +68,13 @@ def solve_ridge(gram: np.ndarray, moment: np.ndarray, ridge: np.ndarray) -> np.n
     return solution.T
 
 
-def add_parts(parts: Iterator[pa.RecordBatch], entity: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Add up partial equations that are sorted by ``entity``, holding only one batch at a time."""
-    unfinished = []
-    for batch in parts:
-        rows = pa.concat_batches([*unfinished, batch])
-        _, starts = np.unique(run_numbers(pa.table(rows), entity), return_index=True)
-        columns = {name: rows[name].take(starts) for name in entity}
-        columns["rating_rows"] = np.add.reduceat(rows["rating_rows"].to_numpy(), starts)
-        for name in ("gram", "moment"):
-            columns[name] = to_lists(np.add.reduceat(to_matrix(rows[name]), starts))
-        totals = pa.record_batch(columns).cast(batch.schema)
-        if len(totals) > 1:
-            yield totals[:-1]
-        unfinished = [totals[-1:]]
-    yield from unfinished
+def add_parts(parts: pa.RecordBatch, starts: np.ndarray) -> dict[str, pa.Array]:
+    """The sums of each run of partial equations."""
+    return {
+        "rating_rows": pa.array(np.add.reduceat(parts["rating_rows"].to_numpy(), starts)),
+        "gram": to_lists(np.add.reduceat(to_matrix(parts["gram"]), starts)),
+        "moment": to_lists(np.add.reduceat(to_matrix(parts["moment"]), starts)),
+    }
 
 
 def _equations(

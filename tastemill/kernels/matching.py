@@ -36,18 +36,35 @@ def match_queries(
             own = chunk[improving]
             places, scores = _score_in_order(vectors[own], candidates, shortlist[improving])
             pool_ids, pool = np.hstack([best_ids[own], ids[places]]), np.hstack([best[own], scores])
-            merit = pool if decimals is None else pool.round(decimals)
-            order = np.lexsort((pool_ids, -merit))[:, :k]
+            order = np.lexsort((pool_ids, -_merit(pool, decimals)))[:, :k]
             best_ids[own] = np.take_along_axis(pool_ids, order, axis=1)
             best[own] = np.take_along_axis(pool, order, axis=1)
     found = best > -np.inf
-    matches = pa.ListArray.from_arrays(
-        np.append(0, found.sum(axis=1).cumsum()),
-        pa.StructArray.from_arrays([best_ids[found], best[found]], ["id", "score"]),
-    )
+    matches = _match_lists(found.sum(axis=1), best_ids[found], best[found])
     return queries.drop_columns(["features", "cells", "excluded"]).append_column("matches", matches)
 
 
+def merge_matches(
+    parts: pa.RecordBatch, starts: np.ndarray, k: int, decimals: int | None
+) -> dict[str, pa.Array]:
+    """The ``k`` best ``matches`` in each run of rows that belong to one query."""
+    ids, scores = (field.to_numpy() for field in parts["matches"].flatten().flatten())
+    query = np.searchsorted(starts, parts["matches"].value_parent_indices(), side="right") - 1
+    order = np.lexsort((ids, -_merit(scores, decimals), query))
+    lengths = np.bincount(query, minlength=len(starts))
+    kept = order[np.arange(len(query)) - (lengths.cumsum() - lengths)[query] < k]
+    return {"matches": _match_lists(np.minimum(lengths, k), ids[kept], scores[kept])}
+
+
+def _merit(scores: np.ndarray, decimals: int | None) -> np.ndarray:
+    return scores if decimals is None else scores.round(decimals)
+
+
+def _match_lists(lengths: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.ListArray:
+    entries = pa.StructArray.from_arrays([ids, scores], ["id", "score"])
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), entries)
+
+
 def _score_roughly(
     queries: np.ndarray, excluded: pa.ListArray, ids: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:

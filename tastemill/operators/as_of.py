@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import SINCE, UNTIL, lookup, lookup_span
+from tastemill.operators.joins import SINCE, UNTIL, broadcast_if_small, lookup, lookup_span
 from tastemill.operators.ordering import aggregate_before, finest_first
 from tastemill.sources.workspace import checkpoint_measured
 
 SHORT_HISTORY = 64
-BROADCAST_KEYS = 10_000
 
 
 def lookup_as_of(
@@ -35,7 +34,7 @@ def lookup_as_of(
         lengths.where(F.col("count") > short_history).select(*keys), keys=F.count("*")
     )
     if found["keys"]:
-        busy = F.broadcast(busy) if found["keys"] <= BROADCAST_KEYS else busy
+        busy = broadcast_if_small(busy)
         short, long = (
             [lookup(side, busy, keys, how) for side in (rows, history)]
             for how in ("left_anti", "left_semi")

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.sources.workspace import checkpoint_measured
+
 SINCE = "_since"
 UNTIL = "_until"
 SALTS = 32
+BROADCAST_BYTES = 32 * 2**20
 
 
 def lookup(
@@ -36,6 +39,17 @@ def lookup(
     return rows.join(keyed, matches if where is None else matches & where, how).drop("_key")
 
 
+def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``table`` computed now, and marked for broadcast if it is within the limit even as JSON.
+
+    This is for tables that may have only a few keys, such as one row per segment. Spark would find
+    them small only after it had shuffled the other side of the join into as few partitions.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
+    table, found = checkpoint_measured(table, size=size)
+    return F.broadcast(table) if (found["size"] or 0) <= limit_bytes else table
+
+
 def lookup_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``lookup`` for streams with state, where Spark does not split hot keys by itself.
 

@@ -6,7 +6,6 @@ does.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tastemill.kernels.batches import to_lists, to_matrix
 from tastemill.kernels.equations import add_parts, solve_ridge, triangle
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.model import ModelSettings
-from tastemill.operators.ordering import finest_first
+from tastemill.operators.ordering import reduce_by_key
 
 EQUATIONS = ("gram", "moment")
 
@@ -64,8 +63,7 @@ def normal_equations(rows: DataFrame, entity: Sequence[str], settings: ModelSett
 
 def add_equations(parts: DataFrame, entity: Sequence[str]) -> DataFrame:
     """Each entity's normal equations, from those of several parts of its ratings."""
-    gathered = parts.repartition(*entity).sortWithinPartitions(*finest_first(entity))
-    return gathered.mapInArrow(partial(add_parts, entity=entity), parts.schema)
+    return reduce_by_key(parts, entity, add_parts)
 
 
 def with_unrated_pairs(
@@ -74,7 +72,7 @@ def with_unrated_pairs(
     """Implicit feedback also counts every pair once, which adds one matrix per model."""
     shared = others.groupBy(*keys).agg(_gram("1", rank).alias("_shared"))
     if keys:
-        both = lookup(equations, shared, keys)
+        both = lookup(equations, broadcast_if_small(shared), keys)
     else:
         both = equations.withColumn("_shared", shared.scalar())
     total = ", ".join(f"gram[{i}] + _shared[{i}]" for i in range(len(triangle(rank))))

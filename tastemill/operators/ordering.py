@@ -1,10 +1,12 @@
 """Order-dependent steps that never bring a whole group into one task."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.kernels.batches import Combine, reduce_runs
 from tastemill.sources.workspace import checkpoint
 
 
@@ -45,6 +47,15 @@ def greatest_row(
     return grouped.select(*keys, "_greatest.*", *totals)
 
 
+def reduce_by_key(parts: DataFrame, keys: Sequence[str], combine: Combine) -> DataFrame:
+    """Combine each key's partial results into one row, by a kernel that is associative.
+
+    Parts stream through the kernel in batches, so no task holds all those of a key at once.
+    """
+    gathered = parts.repartition(*keys).sortWithinPartitions(*finest_first(keys))
+    return gathered.mapInArrow(partial(reduce_runs, keys=keys, combine=combine), parts.schema)
+
+
 def aggregate_before(
     rows: DataFrame,
     keys: Sequence[str],

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.events import with_leaves
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.ordering import total_before
 from tastemill.operators.parsing import parse_events, rejection_reason
 from tastemill.operators.rating import rate_with_running_maximum
@@ -38,7 +38,8 @@ def with_input_split(
         size.alias("_size"), F.ceil(log_bytes / size - LAST_SPLIT_STRETCH).alias("_last")
     )
     split = F.expr("greatest(0, least((byte_offset - 1) DIV _size, _last))")
-    return lookup(placed, layout, ["log_month"]).select(*placed.columns, split.alias("input_split"))
+    laid_out = lookup(placed, broadcast_if_small(layout), ["log_month"])
+    return laid_out.select(*placed.columns, split.alias("input_split"))
 
 
 def replay_ratings(

@@ -7,6 +7,7 @@ cut into blocks, and each task takes one block of either, so no group is too lar
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from tastemill.kernels.batches import index_vectors
-from tastemill.kernels.matching import match_queries
-from tastemill.operators.joins import lookup
-from tastemill.operators.ordering import in_list_order, top_k
+from tastemill.kernels.matching import match_queries, merge_matches
+from tastemill.operators.joins import broadcast_if_small, lookup
+from tastemill.operators.ordering import reduce_by_key, top_k
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
 
 _MATCHES = ArrayType(StructType().add("id", LongType()).add("score", DoubleType()))
@@ -52,13 +53,13 @@ def top_matches(
     id. A query without any match gives no row.
 
     Args:
-        queries: ``features``, and other columns that together identify a query.
+        queries: ``features``, columns that together identify a query, and any arrays to pass on.
         candidates: ``features`` and ``candidate_id``.
         keys: columns of both sides in which a query and its candidates agree.
         by_cell: a query only meets the candidates whose ``cell`` is among its ``cells``.
         excluded: a query's identifying columns with a ``candidate_id`` that it must not get.
         decimals: rank by the score rounded to this many decimals.
-        few_queries: the queries, and not the candidates, are the side that may be small.
+        few_queries: try broadcasting the queries before the candidates.
     """
     if not by_cell:
         queries = queries.withColumn("cells", F.array(F.lit(0)))
@@ -69,17 +70,8 @@ def top_matches(
     identity = [name for name in queries.columns if name not in ("features", "cells")]
     search = _Search(identity, list(keys), k, decimals, excluded)
 
-    # Exclusions would travel with the queries, and nothing bounds their number.
-    if few_queries and excluded is None:
-        queries, numbers = _pinned(queries)
-        broadcasting = search.broadcasting_queries
-    else:
-        candidates, numbers = _pinned(candidates)
-        broadcasting = search.broadcasting_candidates
-    if numbers <= limits.broadcast_numbers:
-        matched = broadcasting(queries, candidates)
-    else:
-        matched = search.in_tiles(checkpoint(queries), candidates, limits.block_vectors)
+    # Exclusions would travel with broadcast queries, and nothing bounds their number.
+    matched = search.run(queries, candidates, limits, few_queries and excluded is None)
     return matched.where(F.size("matches") > 0)
 
 
@@ -95,18 +87,35 @@ def without_surplus_copies(
     candidates: DataFrame, candidate_id: str, k: int, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Of candidates with equal vectors, the ``k`` lowest ids: no other can be in a top ``k``."""
-    return top_k(candidates, [*keys, "features"], [candidate_id], k).drop("list_position")
+    hashed = candidates.withColumn("_hash", F.xxhash64("features"))
+    lowest = top_k(hashed, [*keys, "features", "_hash"], [candidate_id], k)
+    return lowest.select(*candidates.columns)
 
 
 @dataclass(frozen=True)
 class _Search:
+    """One call of ``top_matches``, and the three ways to carry it out."""
+
     identity: list[str]
     keys: list[str]
     k: int
     decimals: int | None
     excluded: DataFrame | None
 
-    def broadcasting_candidates(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    def run(
+        self, queries: DataFrame, candidates: DataFrame, limits: ScoringLimits, few_queries: bool
+    ) -> DataFrame:
+        """Search by broadcasting a side that is found to be small, or else in tiles."""
+        if few_queries:
+            queries, numbers = _pinned(queries)
+            if numbers <= limits.broadcast_numbers:
+                return self._broadcasting_queries(queries, candidates)
+        candidates, numbers = _pinned(candidates)
+        if numbers <= limits.broadcast_numbers:
+            return self._broadcasting_candidates(queries, candidates)
+        return self._in_tiles(checkpoint(queries), candidates, limits.block_vectors)
+
+    def _broadcasting_candidates(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Send all candidates to every executor, and leave the queries where they are."""
         keys, k, decimals = self.keys, self.k, self.decimals
         index = queries.sparkSession.sparkContext.broadcast(
@@ -119,7 +128,7 @@ class _Search:
 
         return self._with_exclusions(queries, candidates).mapInArrow(match, self._schema(queries))
 
-    def broadcasting_queries(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    def _broadcasting_queries(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Send all queries to every executor, and leave the candidates where they are."""
         keys, k, decimals = self.keys, self.k, self.decimals
         asking = queries.sparkSession.sparkContext.broadcast(
@@ -134,15 +143,14 @@ class _Search:
 
         return self._merge(candidates.mapInArrow(match, self._schema(queries)))
 
-    def in_tiles(self, queries: DataFrame, candidates: DataFrame, block_vectors: int) -> DataFrame:
+    def _in_tiles(self, queries: DataFrame, candidates: DataFrame, block_vectors: int) -> DataFrame:
         """Score each block of queries against each block of their candidates, then merge."""
         identity, keys, k, decimals = self.identity, self.keys, self.k, self.decimals
         group = [*keys, "cell"]
-        tile = [*group, "_query_block", "_candidate_block"]
+        tile = ["cell", "_query_block", "_candidate_block", *keys]
         probes = queries.select(*identity, "features", F.explode("cells").alias("cell"))
-        sizes, work = checkpoint_measured(
-            lookup(_sizes(probes, group, "_queries"), _sizes(candidates, group, "_members"), group),
-            pairs=F.sum(F.col("_queries").cast("double") * F.col("_members")),
+        sizes = broadcast_if_small(
+            lookup(_sizes(probes, group, "_queries"), _sizes(candidates, group, "_members"), group)
         )
         query_blocks = F.ceil(F.col("_queries") / block_vectors)
         candidate_blocks = F.ceil(F.col("_members") / block_vectors)
@@ -170,21 +178,20 @@ class _Search:
             )
 
         # Tiles are few bytes and much work, so tasks are counted by work and not left to coalesce.
+        pairs = sizes.selectExpr("sum(double(_queries) * _members)").first()[0] or 0
         usual = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(usual, min(int((work["pairs"] or 0) / block_vectors**2), _MAX_TILE_TASKS))
+        tasks = max(usual, min(int(pairs / block_vectors**2), _MAX_TILE_TASKS))
         # The sides may stem from one table, and a cogroup needs them to have columns of their own.
         left, right = (
             side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in sides
         )
         return self._merge(left.cogroup(right).applyInArrow(match, self._schema(queries)))
 
-    def _merge(self, partial: DataFrame) -> DataFrame:
+    def _merge(self, parts: DataFrame) -> DataFrame:
         """Each query's best matches among those that it found in several sets of candidates."""
-        identity, k, decimals = self.identity, self.k, self.decimals
-        rank = F.col("_match.score") if decimals is None else F.round("_match.score", decimals)
-        entries = partial.select(*identity, F.explode("matches").alias("_match"))
-        best = top_k(entries, identity, [rank.desc(), "_match.id"], k)
-        return best.groupBy(*identity).agg(in_list_order("_match").alias("matches"))
+        types = dict(parts.dtypes)
+        query = [name for name in self.identity if not types[name].startswith("array")]
+        return reduce_by_key(parts, query, partial(merge_matches, k=self.k, decimals=self.decimals))
 
     def _with_exclusions(
         self, queries: DataFrame, candidates: DataFrame, block: Sequence[str] = ()

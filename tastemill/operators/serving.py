@@ -18,7 +18,7 @@ from tastemill.functions.segments import (
     in_segments,
 )
 from tastemill.operators.as_of import lookup_as_of
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.ordering import greatest_row, in_list_order, top_k
 from tastemill.operators.popularity import best_sellers
 from tastemill.schema import LIST_KEY, LIST_SIZE
@@ -116,7 +116,7 @@ def cold_start_lists(visits: DataFrame, purchases: DataFrame, documents: DataFra
         .groupBy("organization_id")
         .agg(in_list_order("product_id").alias("product_ids"))
     )
-    return lookup(flagged, sellers, ["organization_id"], "left").select(
+    return lookup(flagged, broadcast_if_small(sellers), ["organization_id"], "left").select(
         *visitor,
         F.col("_known").isNotNull().alias("has_general_list"),
         F.coalesce("product_ids", F.array()).alias("product_ids"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import dot
 from tastemill.functions.segments import in_segments
 from tastemill.operators.holdout import IS_TEST, IS_TRAIN, with_split
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.least_squares import EQUATIONS, gram_trace
 from tastemill.operators.model import FactorModel, ModelSettings
 from tastemill.operators.months import log_months, shifted_month
@@ -41,13 +41,16 @@ def segment_errors(ratings: DataFrame, settings: ModelSettings = ModelSettings()
     """Per segment, the hold-out error of its own model, of the general one and of its mean."""
     pairs = checkpoint(rating_pairs(in_segments(with_split(ratings)), [*SEGMENT, "split_name"]))
     model = fit(pairs.where(IS_TRAIN), SEGMENT, settings)
-    sizes = pairs.groupBy(*SEGMENT).agg(
-        _rows_where(IS_TRAIN).alias("train_rows"),
-        _rows_where(IS_TEST).alias("test_rows"),
-        F.try_divide(_sum_where(IS_TRAIN, "rating_sum"), _rows_where(IS_TRAIN)).alias("mean"),
+    mean = F.try_divide(_sum_where(IS_TRAIN, "rating_sum"), _rows_where(IS_TRAIN))
+    sizes = checkpoint(
+        pairs.groupBy(*SEGMENT).agg(
+            _rows_where(IS_TRAIN).alias("train_rows"),
+            _rows_where(IS_TEST).alias("test_rows"),
+            mean.alias("mean"),
+        )
     )
     scored = model.predict(pairs.where(IS_TEST), "segment").where("segment IS NOT NULL")
-    scored = lookup(model.general().predict(scored, "general"), sizes, SEGMENT)
+    scored = lookup(model.general().predict(scored, "general"), broadcast_if_small(sizes), SEGMENT)
     errors = scored.groupBy(*SEGMENT).agg(
         F.sum("rating_rows").alias("scored_rows"),
         *(_rmse(name).alias(f"{name}_rmse") for name in ("segment", "general", "mean")),

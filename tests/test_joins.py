@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.as_of import lookup_as_of
 from tastemill.operators.components import rating_components
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.ordering import top_k, total_before
 from tastemill.operators.rating import rate_events
 from tastemill.plans import ratings, training_data
@@ -60,6 +60,15 @@ def test_a_pair_with_a_third_of_the_events_is_rated_by_many_tasks(spark, configu
     assert largest_share_of_a_task(rate_events(events)) < 0.1
 
 
+@pytest.mark.parametrize("limit_bytes", [0, 1000])
+def test_rows_that_all_have_one_key_stay_spread_out(spark, configure, limit_bytes):
+    configure(AS_ON_A_CLUSTER)
+    rows = spark.range(0, 50_000, 1, 16).selectExpr("id < 0 AS key", "md5(string(id)) AS text")
+    joined = lookup(rows, broadcast_if_small(rows.groupBy("key").count(), limit_bytes), ["key"])
+    assert ("Broadcast" in plan_of(joined)) == bool(limit_bytes)
+    assert largest_share_of_a_task(joined) < 0.2
+
+
 def test_a_top_k_is_cut_before_the_shuffle(spark):
     best = top_k(spark.range(100).selectExpr("id", "id % 2 AS half"), ["half"], ["id"], 3)
     assert "3, Partial" in plan_of(best)

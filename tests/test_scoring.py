@@ -63,7 +63,8 @@ def frames(spark, queries=QUERIES, candidates=CANDIDATES):
 @pytest.mark.parametrize("decimals", [None, 0])
 @pytest.mark.parametrize("few_queries", [False, True])
 @pytest.mark.parametrize("path", LIMITS)
-def test_top_matches_are_exact(spark, path, few_queries, decimals):
+def test_top_matches_are_exact(spark, configure, path, few_queries, decimals):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "23"})
     options = {"keys": ["shop"], "limits": LIMITS[path], "few_queries": few_queries}
     found = top_matches(*frames(spark), "id", 10, decimals=decimals, **options)
     assert_same_rows(found, brute_force(QUERIES, CANDIDATES, 10, decimals=decimals))
