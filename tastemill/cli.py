@@ -17,7 +17,7 @@ from tastemill.functions.segments import SEGMENT_TYPES
 from tastemill.jobs import chain, stages
 from tastemill.jobs.backfill import backfill
 from tastemill.jobs.metrics import StageReport
-from tastemill.jobs.transfer import import_archive
+from tastemill.jobs.transfer import import_archive, import_documents
 from tastemill.operators.model import ModelSettings
 from tastemill.plans.index import all_queries
 from tastemill.session import build_session
@@ -89,6 +89,11 @@ def _import_archive(options: argparse.Namespace) -> None:
     import_archive(_session(), options.archive_dir, options.output_dir)
 
 
+def _import_documents(options: argparse.Namespace) -> None:
+    """Add a folder of COLLECTION.json exports to the collections under ROOT."""
+    import_documents(_session(), options.export_dir, _root(options).collections())
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables, and show or save its result."""
     query = all_queries()[options.name]
@@ -130,7 +135,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", choices=[*stages.STAGES, chain.ALL], default=chain.ALL)
     intake = command("intake", _intake)
     intake.add_argument("--every", help="keep running, and look for files every, say, '5 minutes'")
-    for job in (consolidate, rate, recommend, run, intake, command("backfill", _backfill)):
+    late = command("backfill", _backfill)
+    documents = command("import-documents", _import_documents)
+    documents.add_argument("export_dir")
+    for job in (consolidate, rate, recommend, run, intake, late, documents):
         job.add_argument("root", help="the folder that holds Logs/ and receives the results")
     for job in (rate, run):
         job.add_argument("--strict", action="store_true", help="fail on an unreadable line")

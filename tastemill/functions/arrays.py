@@ -1,6 +1,6 @@
 """Expressions on short arrays: factor vectors and product lists."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,17 @@ def dot(left: str, right: str, rank: int) -> Column:
     return F.expr(" + ".join(f"double({left}[{i}]) * double({right}[{i}])" for i in range(rank)))
 
 
+def unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:
+    """Scale ``features`` to length 1, so that dot products are cosines. Zero vectors drop out."""
+    unit = ", ".join(f"features[{i}] / _length" for i in range(rank))
+    return (
+        vectors.withColumn("_length", F.sqrt(dot("features", "features", rank)))
+        .where("_length > 0")
+        .withColumn("features", F.expr(f"array({unit})"))
+        .drop("_length")
+    )
+
+
 def jaccard(left: str, right: str) -> Column:
     """Products on both lists divided by products on either."""
     return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.segments import GENERAL
 from tastemill.operators.joins import lookup
-from tastemill.operators.least_squares import EQUATIONS
+from tastemill.operators.least_squares import EQUATIONS, fit_side
 from tastemill.operators.model import FactorModel, ModelSettings
 from tastemill.operators.pairs import segment_pairs
-from tastemill.operators.personal_lists import fold_in
 from tastemill.operators.training import TrainingSet
 from tastemill.sources import files
 from tastemill.sources.models import save_model
@@ -19,16 +18,21 @@ from tastemill.sources.tables import write_table
 from tastemill.sources.workspace import checkpoint
 
 
-def add_new_consumers(model: FactorModel, rated: DataFrame, folder: str) -> DataFrame:
-    """Save segment models to ``folder`` with general vectors for the consumers that they lack.
+def fold_in(model: FactorModel, side: str, rated: DataFrame, folder: str) -> DataFrame:
+    """Save segment models to ``folder`` with the general vectors that one ``side`` lacks.
 
-    Saved vectors stay as they are. Returns the new ones, in 64-bit floats, with ``rating_rows``.
+    Each new ``consumer`` or ``product`` is fitted to the saved vectors of the other side, and all
+    saved vectors stay as they are. Returns the new ones, in 64-bit floats, with ``rating_rows``.
     """
-    new = checkpoint(fold_in(model, segment_pairs(rated, [GENERAL])))
-    stored_type = model.consumers.schema["features"].dataType
-    vectors = new.select(*model.keys, "consumer_id", F.col("features").cast(stored_type))
-    consumers = model.consumers.unionByName(vectors, allowMissingColumns=True)
-    save_model(replace(model, consumers=consumers), folder)
+    sides = model.sides()
+    saved, entity = sides[side], [*model.keys, f"{side}_id"]
+    general = {name: vectors.where(GENERAL.matches()) for name, vectors in sides.items()}
+    unknown = lookup(segment_pairs(rated, [GENERAL]), general.pop(side), entity, "left_anti")
+    (fixed,) = general.values()
+    new = checkpoint(fit_side(unknown, f"{side}_id", fixed, model.settings, model.keys))
+    vectors = new.select(*entity, F.col("features").cast(saved.schema["features"].dataType))
+    sides[side] = saved.unionByName(vectors, allowMissingColumns=True)
+    save_model(replace(model, consumers=sides["consumer"], products=sides["product"]), folder)
     return new
 
 

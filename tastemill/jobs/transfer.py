@@ -1,4 +1,4 @@
-"""Move events between JSON log files and typed tables."""
+"""Move events and documents between JSON files and typed tables."""
 
 from posixpath import join
 
@@ -10,6 +10,7 @@ from tastemill.operators.archive import archive_rejection_reason
 from tastemill.operators.parsing import parse_events
 from tastemill.schema import EVENT_FIELDS
 from tastemill.sources import files
+from tastemill.sources.collections import Collections, read_exported_documents
 from tastemill.sources.logs import read_archive
 from tastemill.sources.tables import write_table
 from tastemill.sources.workspace import scratch_table
@@ -33,6 +34,11 @@ def import_archive(spark: SparkSession, archive_dir: str, output_dir: str) -> Da
         return write_table(kept, join(output_dir, "events"))
 
 
+def import_documents(spark: SparkSession, export_dir: str, store: Collections) -> None:
+    """Add the documents of exported collections to ``store``, keeping their ids and timestamps."""
+    store.append(read_exported_documents(spark, export_dir))
+
+
 def export_events(events: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with the events as JSON lines, one folder per month, leaving out nulls.
 

@@ -16,15 +16,20 @@ from tastemill.kernels.equations import add_parts, solve_ridge, triangle
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.ordering import reduce_by_key
+from tastemill.schema import PAIR
 
 EQUATIONS = ("gram", "moment")
 
 
-def fit_consumers(
-    pairs: DataFrame, products: DataFrame, settings: ModelSettings, keys: Sequence[str] = ()
+def fit_side(
+    pairs: DataFrame,
+    entity_id: str,
+    others: DataFrame,
+    settings: ModelSettings,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """``rating_rows`` and ``features`` of each consumer who rated any of the ``products``."""
-    equations = equations_by_join(pairs, "consumer_id", products, "product_id", settings, keys)
+    """``rating_rows`` and ``features`` of each ``entity_id`` paired with any of the ``others``."""
+    equations = equations_by_join(pairs, entity_id, others, settings, keys)
     return solve(equations, settings).drop(*EQUATIONS)
 
 
@@ -32,11 +37,11 @@ def equations_by_join(
     pairs: DataFrame,
     entity_id: str,
     others: DataFrame,
-    other_id: str,
     settings: ModelSettings,
     keys: Sequence[str],
 ) -> DataFrame:
     """The normal equations of one side of the rating pairs, however large either side is."""
+    (other_id,) = set(PAIR) - {entity_id}
     entity, other = [*keys, entity_id], [*keys, other_id]
     rows = lookup(pairs, others.select(*other, "features"), other)
     # A vector is far smaller than its sums, so rows are brought together before they are summed.

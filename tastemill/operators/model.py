@@ -44,6 +44,10 @@ class FactorModel:
     keys: tuple[str, ...] = ()
     settings: ModelSettings = field(default_factory=ModelSettings)
 
+    def sides(self) -> dict[str, DataFrame]:
+        """The two tables of vectors, under the names ``consumer`` and ``product``."""
+        return {"consumer": self.consumers, "product": self.products}
+
     def general(self) -> "FactorModel":
         """Of models keyed by segment, only the general one."""
         return replace(
@@ -68,7 +72,7 @@ class FactorModel:
 
         The prediction is null unless the model knows both.
         """
-        for side, vectors in (("consumer", self.consumers), ("product", self.products)):
+        for side, vectors in self.sides().items():
             entity = [*self.keys, f"{side}_id"]
             named = vectors.select(*entity, F.col("features").alias(f"_{side}"))
             rows = lookup(rows, named, entity, "left")

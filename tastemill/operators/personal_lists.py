@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup
-from tastemill.operators.least_squares import fit_consumers
 from tastemill.operators.model import FactorModel
 from tastemill.operators.ordering import top_k
 from tastemill.operators.scoring import match_rows, top_matches
@@ -47,10 +46,3 @@ def top_consumers(model: FactorModel, k: int = AUDIENCE_SIZE) -> DataFrame:
         model.products, model.consumers, "consumer_id", k, keys=model.keys, few_queries=True
     )
     return match_rows(matched, "consumer_id")
-
-
-def fold_in(model: FactorModel, pairs: DataFrame) -> DataFrame:
-    """Vectors for the consumers whom the model lacks, from their ratings of products it knows."""
-    consumer = [*model.keys, "consumer_id"]
-    unknown = lookup(pairs, model.consumers, consumer, "left_anti")
-    return fit_consumers(unknown, model.products, model.settings, model.keys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.events import valid_events, with_nested_rating
 from tastemill.functions.rating import (
+    MAX_RATING,
     MIN_RATING,
     absolute_preference,
     rating_of,
@@ -25,6 +26,7 @@ from tastemill.sources.workspace import checkpoint
 
 IS_PURCHASED = "pair_rows > deletions"
 EVENT_ORDER = ("epoch_milli", "event_id")
+REGULAR_ROWS = 10
 
 
 def count_pairs(valid: DataFrame, period: Sequence[str] = ()) -> DataFrame:
@@ -45,21 +47,40 @@ def with_shares(counts: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def buyers_preference() -> Column:
+    """The preference of a pair from ``with_shares``, or null if it has nothing but deletions."""
+    return F.when(F.expr(IS_PURCHASED), F.col("absolute_preference"))
+
+
 def rate_pairs(counts: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """Add the shares, ``relative_preference`` and ``rating`` to pair counts.
 
     Deletions count in the shares. A pair with nothing but deletions does not set its product's
     maximum, has no relative preference and is rated 1.
     """
-    shares = with_shares(counts, period)
-    product = [*period, "product_id"]
-    preference = F.when(F.expr(IS_PURCHASED), F.col("absolute_preference"))
-    maxima = shares.groupBy(*product).agg(F.max(preference).alias("max_preference"))
-    relative = relative_preference(preference, F.col("max_preference"))
+    scaled = _with_maxima(with_shares(counts, period), period, _maximum=F.max(buyers_preference()))
+    relative = relative_preference(buyers_preference(), F.col("_maximum"))
+    rated = scaled.withColumns({"relative_preference": relative, "rating": rating_of(relative)})
+    return rated.drop("_maximum")
+
+
+def rate_pairs_against_regulars(
+    counts: DataFrame, period: Sequence[str] = (), regular_rows: int = REGULAR_ROWS
+) -> DataFrame:
+    """Add the shares, the usual ``rating`` and a ``regular_rating`` to pair counts.
+
+    Someone who orders once has a share of 1, and so pushes all other ratings of that product down.
+    For ``regular_rating``, a product's maximum comes from its buyers with at least ``regular_rows``
+    events, if it has any. A preference above that maximum is rated 5.
+    """
+    preference = buyers_preference()
+    of_regulars = F.max(F.when(F.col("consumer_rows") >= regular_rows, preference))
+    maxima = {"_usual": F.max(preference), "_regular": F.coalesce(of_regulars, F.max(preference))}
+    usual, regular = (rating_of(relative_preference(preference, F.col(name))) for name in maxima)
     return (
-        lookup(shares, maxima, product)
-        .withColumns({"relative_preference": relative, "rating": rating_of(relative)})
-        .drop("max_preference")
+        _with_maxima(with_shares(counts, period), period, **maxima)
+        .withColumns({"rating": usual, "regular_rating": F.least(regular, F.lit(MAX_RATING))})
+        .drop(*maxima)
     )
 
 
@@ -120,3 +141,10 @@ def rate_with_running_maximum(
         .withColumns({"rating": rated_against("_running"), "final_rating": rated_against("_final")})
         .drop("_own", "_position", "_running", "_final")
     )
+
+
+def _with_maxima(shares: DataFrame, period: Sequence[str], **maxima: Column) -> DataFrame:
+    """Add to each pair the named aggregates over all pairs of its product."""
+    product = [*period, "product_id"]
+    named = (maximum.alias(name) for name, maximum in maxima.items())
+    return lookup(shares, shares.groupBy(*product).agg(*named), product)

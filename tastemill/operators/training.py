@@ -23,7 +23,7 @@ from tastemill.operators.least_squares import (
     EQUATIONS,
     add_equations,
     equations_by_join,
-    fit_consumers,
+    fit_side,
     solve,
     with_unrated_pairs,
 )
@@ -90,7 +90,7 @@ class TrainingSet:
         if self.broadcasts:
             return self._fit_histories(self._histories.matrix(products), settings)
         fixed = checkpoint(products.drop(*EQUATIONS))
-        return fit_consumers(self._pairs, fixed, settings, self._keys)
+        return fit_side(self._pairs, "consumer_id", fixed, settings, self._keys)
 
     def iterate(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
         """The products that best fit the ``consumers`` of the given ones, with their equations."""
@@ -99,7 +99,7 @@ class TrainingSet:
         else:
             consumers = checkpoint(self.consumers(products, settings))
             equations = equations_by_join(
-                self._pairs, "product_id", consumers, "consumer_id", settings, self._keys
+                self._pairs, "product_id", consumers, settings, self._keys
             )
         return solve(equations, settings)
 

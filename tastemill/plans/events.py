@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions.date_blocks import with_repaired_date_blocks
 from tastemill.functions.events import with_leaves
 from tastemill.functions.log_paths import month_lines
 from tastemill.jobs.merges import merge_deliveries
@@ -69,3 +70,8 @@ def merge_redelivered_events(
 def date_block_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which organizations send date parts that are missing or contradict each other."""
     return audit_date_blocks(read_table(spark, data_dir, "order_events"))
+
+
+def repair_date_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with date parts that agree with its local time, so it trains the right models."""
+    return with_repaired_date_blocks(read_table(spark, data_dir, "order_events"))

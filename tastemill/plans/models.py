@@ -7,7 +7,7 @@ from tastemill.functions.documents import with_run_id
 from tastemill.functions.events import purchases, with_leaves
 from tastemill.functions.segments import GENERAL, ORGANIZATION, TIME_OF_DAY, WEEKDAY, SegmentType
 from tastemill.jobs.lists import finish_stopped_run, store_lists
-from tastemill.jobs.refit import add_new_consumers, refit
+from tastemill.jobs.refit import fold_in, refit
 from tastemill.operators.archive import archive_rejection_reason, history_pairs
 from tastemill.operators.baseline import fit_baseline
 from tastemill.operators.model import ModelSettings
@@ -93,12 +93,14 @@ def fold_in_new_consumers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give consumers whom the saved general model lacks a vector, leaving the products alone."""
-    new = add_new_consumers(
-        load_model(spark, data_dir),
-        read_table(spark, data_dir, "rated_events"),
-        output_path(spark, output_dir, "extended_models"),
-    )
-    return _by_dimension(new).select("consumer_id", "dimension", "factor", "rating_rows")
+    return _fold_in(spark, data_dir, output_dir, "consumer")
+
+
+def fold_in_new_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give products that the saved general model lacks a vector, so that they can be listed."""
+    return _fold_in(spark, data_dir, output_dir, "product")
 
 
 def warm_start_refit(
@@ -127,6 +129,13 @@ def _recommend(
     )
 
 
+def _fold_in(spark: SparkSession, data_dir: str, output_dir: str | None, side: str) -> DataFrame:
+    rated = read_table(spark, data_dir, "rated_events")
+    folder = output_path(spark, output_dir, "extended_models")
+    new = fold_in(load_model(spark, data_dir), side, rated, folder)
+    return _by_dimension(new).select(f"{side}_id", "dimension", "factor", "rating_rows")
+
+
 def _general_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_pairs(with_leaves(read_table(spark, data_dir, "rated_events")))
 

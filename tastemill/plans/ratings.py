@@ -11,6 +11,7 @@ from tastemill.operators.rating import (
     count_pairs,
     rate_events,
     rate_pairs,
+    rate_pairs_against_regulars,
     rate_with_running_maximum,
 )
 from tastemill.operators.replay import replay_ratings
@@ -49,6 +50,12 @@ def rate_within_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select(*SEGMENT, *PAIR, "pair_rows", "consumer_rows", "rating")
 
 
+def rate_against_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair ratings beside those on a scale that one-time visitors cannot set."""
+    rated = rate_pairs_against_regulars(count_pairs(_valid_events(spark, data_dir)))
+    return rated.select(*PAIR, "consumer_rows", "rating", "regular_rating")
+
+
 def product_preference_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preference that scales each product's ratings in each month, and who sets it."""
     return preference_maxima(_valid_events(spark, data_dir))

@@ -83,3 +83,13 @@ SELECT consumer_id, product_id, pair_rows, count(*) FILTER (is_deletion) AS dele
     min(log_month) AS first_month, max(log_month) AS last_month, max({rated()}) AS rating
 FROM {_ALL_TIME} GROUP BY ALL
 """
+
+RATINGS_AGAINST_REGULARS = f"""
+SELECT consumer_id, product_id, consumer_rows, max({rated()}) AS rating,
+    least(5, max({rated("coalesce(regular_ap, max_ap)")})) AS regular_rating
+FROM (
+    SELECT *, max(ap) FILTER (NOT is_deletion AND consumer_rows >= 10)
+        OVER (PARTITION BY product_id) AS regular_ap
+    FROM {_ALL_TIME})
+GROUP BY consumer_id, product_id, consumer_rows
+"""

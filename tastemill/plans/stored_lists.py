@@ -7,9 +7,10 @@ from tastemill.functions.documents import collection_name, document_json, with_r
 from tastemill.functions.events import purchases, visits
 from tastemill.functions.times import timestamp_text
 from tastemill.jobs.merges import merge_current_lists
-from tastemill.operators import serving
+from tastemill.operators import serving, upkeep
 from tastemill.reports import stored_lists
 from tastemill.sources.collections import DATABASE, FolderCollections, configured_store
+from tastemill.sources.models import load_model
 from tastemill.sources.tables import read_table, write_table
 from tastemill.sources.workspace import output_path
 
@@ -64,6 +65,24 @@ def cold_start_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.cold_start_lists(visits(events), purchases(events), _documents(spark, data_dir))
 
 
+def withdraw_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current lists without the products that have not been sold for 30 days."""
+    bought = purchases(_events(spark, data_dir))
+    return upkeep.without_unsold_products(_documents(spark, data_dir), bought)
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each entry of a general list, the earlier purchase to show as "because you ordered"."""
+    model = load_model(spark, data_dir).general()
+    documents, bought = _documents(spark, data_dir), purchases(_events(spark, data_dir))
+    return upkeep.explained_lists(documents, bought, model.products, model.settings.rank)
+
+
+def lists_due_for_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists, missing ones included, that three or more newer purchases have outdated."""
+    return upkeep.refresh_queue(_documents(spark, data_dir), purchases(_events(spark, data_dir)))
+
+
 def stored_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per run and collection that give away stopped, restarted and repeated writes."""
     return stored_lists.audit_runs(_documents(spark, data_dir))
@@ -84,6 +103,11 @@ def context_versus_general_overlap(spark: SparkSession, data_dir: str) -> DataFr
     return stored_lists.overlap_with_general(_documents(spark, data_dir))
 
 
+def list_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each segment's current lists their consumers have not bought already."""
+    return stored_lists.novelty(purchases(_events(spark, data_dir)), _documents(spark, data_dir))
+
+
 def catalog_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the selling catalog the current lists cover, and how unevenly."""
     return stored_lists.exposure(purchases(_events(spark, data_dir)), _documents(spark, data_dir))

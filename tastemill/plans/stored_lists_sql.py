@@ -149,3 +149,55 @@ SELECT segment_type, segment_value, n AS catalog_products,
     sum((2 * i - n - 1) * x) FILTER (is_sold) / nullif(sum(n * x) FILTER (is_sold), 0) AS gini
 FROM ranked WHERE n > 0 GROUP BY ALL
 """
+
+_ENTRIES = f"""(
+    SELECT segment_type, segment_value, consumer_id, unnest(recommendations) AS entry,
+        unnest(products) AS product_id, generate_subscripts(products, 1)::INTEGER AS list_position
+    FROM {CURRENT_LISTS})"""
+_BOUGHT = f"(SELECT DISTINCT consumer_id, product_id, true AS is_bought FROM {PURCHASES})"
+
+NOVELTY = f"""
+SELECT segment_type, segment_value, count(DISTINCT consumer_id) AS lists,
+    count(is_bought) FILTER (list_position = 1) AS bought_tops,
+    count(*) AS entries, count(is_bought) AS bought_entries,
+    (entries - bought_entries) / entries AS novelty
+FROM {_ENTRIES} LEFT JOIN {_BOUGHT} USING (consumer_id, product_id)
+GROUP BY segment_type, segment_value
+"""
+
+LISTS_OF_SELLING_PRODUCTS = f"""
+WITH selling AS (
+    SELECT DISTINCT product_id, true AS is_selling FROM {PURCHASES}
+    QUALIFY received_at > max(received_at) OVER () - INTERVAL 30 DAY)
+SELECT segment_type, segment_value, consumer_id, count(*) - count(is_selling) AS withdrawn,
+    coalesce(list(entry ORDER BY list_position) FILTER (is_selling), []) AS recommendations
+FROM {_ENTRIES} LEFT JOIN selling USING (product_id)
+GROUP BY segment_type, segment_value, consumer_id
+"""
+
+EXPLAINED_LISTS = f"""
+WITH vectors AS (
+    SELECT product_id, features::DOUBLE[] AS v FROM product_factors
+    WHERE segment_type = 'general' AND list_dot_product(v, v) > 0),
+entries AS (
+    SELECT consumer_id, list_position, product_id FROM {_ENTRIES} WHERE segment_type = 'general'),
+reasons AS (
+    SELECT e.consumer_id, list_position, b.product_id AS because_product_id,
+        list_cosine_similarity(listed.v, bought.v) AS similarity
+    FROM entries e
+    JOIN {_BOUGHT} b ON e.consumer_id = b.consumer_id AND e.product_id != b.product_id
+    JOIN vectors listed ON listed.product_id = e.product_id
+    JOIN vectors bought ON bought.product_id = b.product_id
+    WHERE similarity > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY e.consumer_id, list_position ORDER BY similarity DESC, b.product_id) = 1)
+SELECT * FROM entries LEFT JOIN reasons USING (consumer_id, list_position)
+"""
+
+REFRESH_QUEUE = f"""
+SELECT segment_type, segment_value, consumer_id, written_at,
+    count(*) AS new_purchases, max(received_at) AS last_purchase_at
+FROM {segmented(PURCHASES)}
+LEFT JOIN {CURRENT_LISTS} USING (segment_type, segment_value, consumer_id)
+WHERE coalesce(received_at > written_at, true) GROUP BY ALL HAVING new_purchases >= 3
+"""

@@ -1,44 +1,36 @@
 """Check the senders' ready-made date parts, on which the weekday and time-of-day models depend."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.date_blocks import date_parts, local_time
 from tastemill.functions.events import with_leaves
 from tastemill.functions.times import HOUR_MILLIS, epoch_millis
 
-# The names of the day's four parts of six hours, from midnight on.
-TIMES_OF_DAY = ["night", "morning", "afternoon", "evening"]
 WIDEST_ZONE_OFFSET_MILLIS = 14 * HOUR_MILLIS
 
-_LOCAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
-_CALENDAR_PARTS = {
-    "year": F.year,
-    "quarter": F.quarter,
-    "month": F.month,
-    "week": F.weekofyear,
-    "hour": F.hour,
-}
+_CALENDAR_PARTS = ("year", "quarter", "month", "week", "hour")
 
 
 def audit_date_blocks(events: DataFrame) -> DataFrame:
     """Per organization and month, how many date blocks are missing or at odds with themselves."""
     block, local = F.col("event_date_block"), F.col("_local")
-    text = block["local_date_time"]
-    sent_calendar = F.array(*(F.coalesce(block[part], F.lit(0)) for part in _CALENDAR_PARTS))
-    as_utc = epoch_millis(local)
+    expected, as_utc = date_parts(local), epoch_millis(local)
+    calendar = (F.coalesce(block[part], F.lit(0)) == expected[part] for part in _CALENDAR_PARTS)
     agreements = {
-        "wrong_week_day": F.col("week_day") == F.weekday(local) + 1,
-        "wrong_time_of_day": F.col("time_of_day").eqNullSafe(
-            F.get(F.lit(TIMES_OF_DAY), (F.hour(local) / 6).cast("int"))
-        ),
-        "wrong_calendar": sent_calendar == F.array(*(of(local) for of in _CALENDAR_PARTS.values())),
+        "wrong_week_day": F.col("week_day") == expected["week_day"],
+        "wrong_time_of_day": F.col("time_of_day").eqNullSafe(expected["time_of_day"]),
+        "wrong_calendar": reduce(and_, calendar),
         "wrong_epoch": F.col("epoch_milli").between(
             as_utc - WIDEST_ZONE_OFFSET_MILLIS, as_utc + WIDEST_ZONE_OFFSET_MILLIS
         ),
     }
     return (
         with_leaves(events)
-        .withColumn("_local", F.when(text.rlike(_LOCAL_TIME), text.try_cast("timestamp_ntz")))
+        .withColumn("_local", local_time())
         .groupBy("organization_id", "log_month")
         .agg(
             F.count("*").alias("event_rows"),

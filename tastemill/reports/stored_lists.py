@@ -9,7 +9,7 @@ from tastemill.functions.segments import GENERAL, every_segment_type, in_segment
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import finest_first
 from tastemill.operators.serving import current_products, list_in_force
-from tastemill.schema import LIST_KEY, SEGMENT
+from tastemill.schema import LIST_KEY, PAIR, SEGMENT
 
 
 def audit_runs(documents: DataFrame) -> DataFrame:
@@ -99,6 +99,29 @@ def overlap_with_general(documents: DataFrame) -> DataFrame:
     )
 
 
+def novelty(purchases: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per segment: how much of its current lists is new to their consumers.
+
+    An entry is ``bought`` if its consumer has purchased the product anywhere.
+    """
+    entries = current_products(documents).select(
+        *LIST_KEY, F.posexplode("products").alias("place", "product_id")
+    )
+    bought = purchases.select(*PAIR).distinct().withColumn("is_bought", F.lit(True))
+    is_top = F.col("place") == 0
+    return (
+        lookup(entries, bought, PAIR, "left")
+        .groupBy(*SEGMENT)
+        .agg(
+            F.count_if(is_top).alias("lists"),
+            F.count_if(is_top & F.col("is_bought")).alias("bought_tops"),
+            F.count("*").alias("entries"),
+            F.count("is_bought").alias("bought_entries"),
+            (1 - F.count("is_bought") / F.count("*")).alias("novelty"),
+        )
+    )
+
+
 def exposure(purchases: DataFrame, documents: DataFrame) -> DataFrame:
     """Per segment: how much of what sells is on current lists, and how unevenly (Gini).
 

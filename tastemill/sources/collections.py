@@ -6,6 +6,7 @@ Both stores take rows shaped like ``schema.DOCUMENT`` with a ``run_id``, and sto
 
 from collections.abc import Sequence
 from functools import reduce
+from posixpath import join
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,8 @@ class FolderCollections:
         """The documents of all four collections, with ``collection_name`` and ``run_id``."""
         text = "json_text string, " if self._keep_json else ""
         reader = self._spark.read.schema(f"{DOCUMENT}, {text}collection_name string, run_id string")
-        return reader.parquet(*([self._path] if files.exists(self._spark, self._path) else []))
+        paths = [self._path] if files.exists(self._spark, self._path) else []
+        return reader.parquet(*paths).drop("write_id")
 
     def read_runs(self, run_ids: Sequence[str]) -> DataFrame:
         """The documents of some runs; the folders of other runs are not opened."""
@@ -96,18 +98,38 @@ class MongoCollections:
 
     def read(self) -> DataFrame:
         """The documents of all four collections. Their run date stands in for a ``run_id``."""
-        return with_run_id(reduce(DataFrame.unionByName, map(self._read_one, SEGMENT_TYPES)))
+        return reduce(DataFrame.unionByName, map(self._read_one, SEGMENT_TYPES))
 
     def _read_one(self, kind: SegmentType) -> DataFrame:
-        return (
-            self._spark.read.format("mongodb")
-            .options(**self._options, collection=kind.collection)
-            .load(schema=f"_id string, {members_schema(kind)}")
-            .select(F.col("_id").alias("document_id"), *from_members(kind))
-        )
+        reader = self._spark.read.format("mongodb").schema(_stored_schema(kind))
+        return _typed(reader.load(**self._options, collection=kind.collection), kind)
+
+
+def read_exported_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in a folder of ``<collection>.json`` exports, with one document per line.
+
+    A collection without an export has no documents. A damaged export fails rather than losing any.
+    """
+
+    def read_one(kind: SegmentType) -> DataFrame:
+        path = join(folder, f"{kind.collection}.json")
+        paths = [path] if files.exists(spark, path) else []
+        return _typed(spark.read.json(paths, _stored_schema(kind), mode="FAILFAST"), kind)
+
+    return reduce(DataFrame.unionByName, map(read_one, SEGMENT_TYPES))
 
 
 def configured_store(spark: SparkSession, otherwise: Collections) -> Collections:
     """MongoDB if the session names an address for it, or else ``otherwise``."""
     uri = spark.conf.get(MONGO_URI_SETTING, None)
     return MongoCollections(spark, uri) if uri else otherwise
+
+
+def _stored_schema(kind: SegmentType) -> str:
+    return f"_id string, {members_schema(kind)}"
+
+
+def _typed(stored: DataFrame, kind: SegmentType) -> DataFrame:
+    """Documents as typed rows. An id that MongoDB chose itself comes as ``{"$oid": "..."}``."""
+    name = F.coalesce(F.get_json_object("_id", "$['$oid']"), "_id")
+    return with_run_id(stored.select(name.alias("document_id"), *from_members(kind)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.sources import files
 
 
@@ -39,10 +40,16 @@ class MergeTable:
         if names := files.children(spark, self._manifests):
             self._manifest = json.loads(files.read_text(spark, join(self._manifests, names[-1])))
 
-    def read(self) -> DataFrame:
-        """The table as of its opening or the last merge through this object."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as of its opening or the last merge through this object.
+
+        Given ``among``, with some of the key columns, only the rows that match it are combined.
+        """
         parts = self._manifest["parts"]
-        return self._combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        rows = self._scan(parts)
+        if parts and among is not None:
+            rows = lookup(rows, broadcast_if_small(among), among.columns, "left_semi")
+        return self._combine(rows) if len(parts) > 1 else rows
 
     def contains(self, source: str, batch_id: int = 0) -> bool:
         """Whether that batch of ``source``, or a later one, has been merged."""
@@ -89,7 +96,9 @@ class MergeTable:
 
     def _scan(self, parts: Sequence[dict]) -> DataFrame:
         paths = (join(self._parts, part["name"]) for part in parts)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        # Told that there are no rows, Spark leaves out the joins and unions with them.
+        return rows if parts else rows.where("false")
 
 
 def adding(*keys: str) -> Callable[[DataFrame], DataFrame]:

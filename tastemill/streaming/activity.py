@@ -20,6 +20,7 @@ from tastemill.streaming.job import STREAM, StreamJob, latest_batch
 LATE_AFTER_MILLIS = HOUR_MILLIS
 WINDOW_DAYS = 7
 
+_DAY_OFFSETS = range(0, WINDOW_DAYS * DAY_MILLIS, DAY_MILLIS)
 _WINDOW = ("organization_id", "window_start_milli")
 
 
@@ -91,8 +92,9 @@ class TrendingProducts(StreamJob):
         sales = checkpoint(batch.groupBy(*batch.columns).agg(F.count("*").alias("purchases")))
         self._daily.merge_batch(sales, STREAM, batch_id)
         touched = _in_windows(sales).select(*_WINDOW).distinct()
+        days = _days_of(touched).select("organization_id", "day_start_milli").distinct()
         totals = (
-            lookup(_in_windows(self._daily.read()), touched, _WINDOW, "left_semi")
+            lookup(_in_windows(self._daily.read(among=days)), touched, _WINDOW, "left_semi")
             .groupBy(*_WINDOW, "product_id")
             .agg(F.sum("purchases").alias("purchases"))
         )
@@ -106,5 +108,10 @@ def _start_of(length_millis: int) -> Column:
 
 
 def _in_windows(daily: DataFrame) -> DataFrame:
-    starts = ", ".join(f"day_start_milli - {days * DAY_MILLIS}" for days in range(WINDOW_DAYS))
+    starts = ", ".join(f"day_start_milli - {offset}" for offset in _DAY_OFFSETS)
     return daily.selectExpr("*", f"explode(array({starts})) AS window_start_milli")
+
+
+def _days_of(windows: DataFrame) -> DataFrame:
+    starts = ", ".join(f"try_add(window_start_milli, {offset})" for offset in _DAY_OFFSETS)
+    return windows.selectExpr("*", f"explode(array({starts})) AS day_start_milli")

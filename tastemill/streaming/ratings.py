@@ -5,57 +5,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastemill.functions.events import valid_events
-from tastemill.operators.rating import count_pairs, rate_pairs
+from tastemill.functions.rating import rating_of, relative_preference
+from tastemill.operators.joins import broadcast_if_small, lookup
+from tastemill.operators.rating import buyers_preference, count_pairs, with_shares
 from tastemill.schema import MONTH, PAIR
-from tastemill.sources.merge_table import MergeTable
-from tastemill.sources.workspace import checkpoint_measured
+from tastemill.sources.merge_table import MergeTable, adding
+from tastemill.sources.workspace import checkpoint
 from tastemill.streaming.job import STREAM, StreamJob, latest_batch
 
-_KEYS = (*MONTH, *PAIR)
+_PAIR = (*MONTH, *PAIR)
+_CONSUMER = (*MONTH, "consumer_id")
+_PRODUCT = (*MONTH, "product_id")
+_COUNTS = ("pair_rows", "deletions")
+_FIGURES = (*_PAIR, *_COUNTS, "preference")
 
 
 class PairRatings(StreamJob):
     """Upserts a table of counts and ratings per month, consumer and product.
 
-    One event changes all its consumer's shares, and through the products' maxima can change other
-    consumers' ratings too. So a batch rates its months again from their stored counts, and writes
-    the rows that came out different.
+    One event changes all its consumer's preferences, and other consumers' ratings if that moves a
+    product's maximum. A batch rates only those pairs again. To know a maximum without them, also
+    when it falls, a second table counts each product's buyers per distinct preference.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = (
-            "log_month string, consumer_id bigint, product_id bigint, "
-            "batch_id bigint, pair_rows bigint, deletions bigint, rating int"
+        self._ratings = MergeTable(
+            spark,
+            self._path("ratings"),
+            "log_month string, consumer_id bigint, product_id bigint, batch_id bigint, "
+            "pair_rows bigint, deletions bigint, preference float, rating int",
+            latest_batch(*_PAIR),
+        )
+        self._buyers = MergeTable(
+            spark,
+            self._path("buyers"),
+            "log_month string, product_id bigint, preference float, buyers bigint",
+            adding(*_PRODUCT, "preference"),
         )
-        self._ratings = MergeTable(spark, self._path("ratings"), schema, latest_batch(*_KEYS))
 
     def read(self) -> DataFrame:
         """``pair_rows``, ``deletions`` and ``rating`` of every pair."""
-        return self._ratings.read().drop("batch_id")
+        return self._ratings.read().select(*_PAIR, *_COUNTS, "rating")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        events = valid_events(source).select(*_KEYS, "is_deletion")
+        events = valid_events(source).select(*_PAIR, "is_deletion")
         return events.writeStream.foreachBatch(self._add)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, found = checkpoint_measured(
-            count_pairs(batch, MONTH), months=F.collect_set("log_month")
-        )
-        counts = (
-            self.read()
-            .where(F.col("log_month").isin(found["months"]))
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy(*_KEYS)
-            .agg(
-                F.sum("pair_rows").alias("pair_rows"),
-                F.sum("deletions").alias("deletions"),
-                F.max("rating").alias("stored_rating"),
-                F.bool_or(F.isnull("rating")).alias("has_new_events"),
-            )
-        )
-        changed = rate_pairs(counts, MONTH).where("has_new_events OR rating != stored_rating")
-        rows = changed.select(
-            *_KEYS, F.lit(batch_id).alias("batch_id"), "pair_rows", "deletions", "rating"
+        if self._ratings.contains(STREAM, batch_id):
+            return
+        arrived = checkpoint(count_pairs(batch, MONTH))
+        active = arrived.select(*_CONSUMER).distinct()
+        before = checkpoint(self._ratings.read(among=active))
+        counts = adding(*_PAIR)(before.select(*_PAIR, *_COUNTS).unionByName(arrived))
+        preference = buyers_preference().cast("float").alias("preference")
+        after = checkpoint(with_shares(counts, MONTH).select(*_PAIR, *_COUNTS, preference))
+
+        maxima = self._update_maxima(before, after, batch_id)
+        rescaled = self._ratings.read(among=maxima.where("has_moved").select(*_PRODUCT))
+        bystanders = lookup(rescaled.select(*_FIGURES), active, _CONSUMER, "left_anti")
+        rating = rating_of(relative_preference(F.col("preference"), F.col("maximum")))
+        rated = lookup(after.unionByName(bystanders), broadcast_if_small(maxima), _PRODUCT).select(
+            *_FIGURES, rating.alias("rating"), F.lit(batch_id).alias("batch_id")
         )
-        self._ratings.merge_batch(rows, STREAM, batch_id)
+        self._ratings.merge_batch(rated, STREAM, batch_id)
+
+    def _update_maxima(self, before: DataFrame, after: DataFrame, batch_id: int) -> DataFrame:
+        """Move pairs to their new preferences; give each ``maximum``, and if it ``has_moved``.
+
+        The earlier maximum follows from undoing the move, so a batch that is run again after a stop
+        finds the same.
+        """
+        level = (*_PRODUCT, "preference")
+        moves = before.selectExpr(*level, "-1 AS buyers").union(after.selectExpr(*level, "1"))
+        gains = checkpoint(adding(*level)(moves))
+        self._buyers.merge_batch(gains, STREAM, batch_id)
+        levels = lookup(self._buyers.read(), gains.toDF(*level, "gained"), level, "left")
+        now = "max(IF(buyers > 0, preference, NULL))"
+        earlier = "max(IF(buyers > coalesce(gained, 0), preference, NULL))"
+        figures = (f"{now} AS maximum", f"{now} IS DISTINCT FROM {earlier} AS has_moved")
+        return checkpoint(levels.groupBy(*_PRODUCT).agg(*map(F.expr, figures)))

@@ -12,7 +12,7 @@ from tastemill.functions.segments import TIME_OF_DAY, segment_slice
 from tastemill.jobs import refit
 from tastemill.operators.baseline import fit_baseline
 from tastemill.operators.histories import BROADCAST_VECTORS
-from tastemill.operators.least_squares import fit_consumers
+from tastemill.operators.least_squares import fit_side
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.ordering import with_dense_index
 from tastemill.operators.pairs import rating_pairs, segment_pairs
@@ -202,7 +202,7 @@ def test_implicit_feedback_weighs_every_unbought_product_too(spark, keys):
     )
     weighted = vectors.T * (1 + counts)
     expected = np.linalg.solve(weighted @ vectors + 0.03 * np.eye(3), weighted @ (counts > 0))
-    fitted = fit_consumers(pairs, products, ModelSettings(rank=3, implicit=True), keys)
+    fitted = fit_side(pairs, "consumer_id", products, ModelSettings(rank=3, implicit=True), keys)
     assert fitted.first().features == pytest.approx(expected)
 
 
@@ -217,17 +217,21 @@ def test_full_history_counts_each_event_once(spark, data_dir):
     assert {row["consumer_id"]: row["observations"] for row in result} == counts
 
 
-def test_new_consumers_are_folded_in_beside_the_saved_ones(spark, data_dir, tmp_path):
-    known = saved_vectors(data_dir, "consumer")[GENERAL]
-    products = saved_vectors(data_dir, "product")[GENERAL]
+@pytest.mark.parametrize("side, other", [("consumer", "product"), ("product", "consumer")])
+def test_newcomers_are_folded_in_beside_the_saved_vectors(spark, data_dir, tmp_path, side, other):
+    known, fixed = (saved_vectors(data_dir, name)[GENERAL] for name in (side, other))
     ratings = segment_ratings(data_dir)[GENERAL]
-    usable = [r for r in ratings if r[0] not in known and r[1] in products]
-    new, counts = best_vectors(usable, products), Counter(consumer for consumer, _, _ in usable)
-    result = models.fold_in_new_consumers(spark, data_dir, str(tmp_path))
+    if side == "product":
+        ratings = [(product, consumer, rating) for consumer, product, rating in ratings]
+    usable = [r for r in ratings if r[0] not in known and r[1] in fixed]
+    new, counts = best_vectors(usable, fixed), Counter(entity for entity, _, _ in usable)
+    assert new
+    result = getattr(models, f"fold_in_new_{side}s")(spark, data_dir, str(tmp_path))
     assert_same_rows(result, [(*entry, counts[entry[0]]) for entry in by_dimension(new)])
-    added = [(consumer, *GENERAL, vector.tolist()) for consumer, vector in new.items()]
-    stored = load_model(spark, str(tmp_path / "extended_models")).consumers
-    assert_same_rows(stored, table_rows(data_dir, "consumer_factors") + added, tolerance=1e-6)
+    added = [(entity, *GENERAL, vector.tolist()) for entity, vector in new.items()]
+    stored = load_model(spark, str(tmp_path / "extended_models")).sides()
+    assert_same_rows(stored[side], table_rows(data_dir, f"{side}_factors") + added, tolerance=1e-6)
+    assert_same_rows(stored[other], table_rows(data_dir, f"{other}_factors"))
 
 
 def refitted_in_numpy(data_dir):

@@ -25,6 +25,7 @@ from tests.support.compare import assert_matches_sql, plan_of
 STATEMENTS = {
     events.merge_redelivered_events: events_sql.LATEST_DELIVERIES,
     events.date_block_audit: events_sql.DATE_BLOCK_FAULTS,
+    events.repair_date_blocks: events_sql.REPAIRED_EVENTS,
     ratings.rate_typed_events: ratings_sql.RATED_EVENTS,
     ratings.rate_with_running_max: ratings_sql.RUNNING_RATINGS,
     ratings.consumer_product_preferences: ratings_sql.PAIR_PREFERENCES,
@@ -34,6 +35,7 @@ STATEMENTS = {
     ratings.rate_within_segments: ratings_sql.SEGMENT_PAIR_RATINGS,
     ratings.rating_shift_between_months: ratings_sql.MONTHLY_SHIFTS,
     ratings.audit_stored_ratings: ratings_sql.STORED_RATING_AUDIT,
+    ratings.rate_against_regulars: ratings_sql.RATINGS_AGAINST_REGULARS,
     training_data.segment_rating_matrix: training_data_sql.RATING_MATRIX,
     training_data.segment_profile: training_data_sql.SEGMENT_PROFILES,
     training_data.model_run_report: training_data_sql.COLLECTION_COUNTS,
@@ -57,6 +59,10 @@ STATEMENTS = {
     stored_lists.blend_context_lists: stored_lists_sql.BLENDED_LISTS,
     stored_lists.named_recommendation_feed: stored_lists_sql.NAMED_FEED,
     stored_lists.cold_start_lists: stored_lists_sql.COLD_START_LISTS,
+    stored_lists.withdraw_unsold_products: stored_lists_sql.LISTS_OF_SELLING_PRODUCTS,
+    stored_lists.explain_recommendations: stored_lists_sql.EXPLAINED_LISTS,
+    stored_lists.lists_due_for_refresh: stored_lists_sql.REFRESH_QUEUE,
+    stored_lists.list_novelty: stored_lists_sql.NOVELTY,
     streams.stream_distinct_events: streams_sql.DISTINCT_EVENTS,
     streams.stream_pair_ratings: streams_sql.MONTHLY_PAIR_RATINGS,
     streams.stream_hourly_activity: streams_sql.HOURLY_ACTIVITY,

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from tastemill.cli import main
 from tastemill.functions.segments import SEGMENT_TYPES
 from tastemill.plans import events, events_sql, ratings, ratings_sql, stored_lists, stored_lists_sql
 from tastemill.plans.training_data import segment_rating_matrix
@@ -167,6 +168,22 @@ def test_a_configured_document_store_gets_the_documents(spark, configure, awkwar
         assert json.loads(file.read_text()) == expected
 
 
+def test_exported_documents_are_imported_once(spark, awkward_dir, tmp_path):
+    documents = table_rows(awkward_dir, "stored_recommendations")
+    exported = grouped(documents, lambda document: document["segment_type"])
+    del exported["weekday"]
+    for segment_type, own in exported.items():
+        ids = (d["document_id"] for d in own)
+        names = ({"$oid": name} if segment_type == "general" else name for name in ids)
+        lines = ({"_id": name, **published_members(d)} for name, d in zip(names, own, strict=True))
+        file = tmp_path / f"{COLLECTIONS[segment_type]}.json"
+        file.write_text("\n".join(map(json.dumps, lines)))
+    for _ in range(2):
+        main(["import-documents", str(tmp_path), str(tmp_path / "root")])
+    stored = FolderCollections(spark, str(tmp_path / "root" / DATABASE)).read()
+    assert_same_rows(stored.select(*documents[0]), [d for own in exported.values() for d in own])
+
+
 def test_results_without_a_folder_of_their_own_go_to_the_shared_one(spark):
     shared = spark.conf.get(workspace.CHECKPOINT_SETTING)
     assert workspace.output_path(spark, None, "result").startswith(shared)

@@ -4,8 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tastemill.plans import streams, streams_sql
+from tastemill.schema import PAIR
+from tastemill.sources.files import create_text
 from tastemill.sources.models import load_model
 from tastemill.sources.tables import stream_table
 from tastemill.streaming.intake import LogIntake
@@ -14,7 +17,7 @@ from tests.support import plain_logs
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, table_rows
 from tests.support.plain_models import best_vectors, is_deletion, pair_of, ratings_of, saved_vectors
-from tests.support.rows import write_tables
+from tests.support.rows import event, write_tables
 
 STATED_IN_SQL = {
     streams.stream_distinct_events: ("order_events", streams_sql.DISTINCT_EVENTS),
@@ -68,6 +71,24 @@ def test_a_stopped_stream_ends_with_the_table_that_sql_gives(spark, tmp_path, qu
     assert_matches_sql(result, sql, data_dir)
 
 
+def test_a_falling_maximum_lifts_ratings_without_new_events(spark, tmp_path, monkeypatch):
+    def ratings_after(*events):
+        data_dir = write_tables(tmp_path / "data", order_events=list(events))
+        return streams.stream_pair_ratings(spark, data_dir, str(tmp_path)).select(*PAIR, "rating")
+
+    def stop_between_the_two_tables(session, path, text):
+        if "/ratings/" in path:
+            raise ConnectionError
+        create_text(session, path, text)
+
+    first = ratings_after(event(1, 11), event(2, 11), event(2, 12))
+    assert_same_rows(first, [(1, 11, 5), (2, 11, 3), (2, 12, 5)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("tastemill.sources.files.create_text", stop_between_the_two_tables)
+        ratings_after(event(1, 13), event(1, 13))
+    assert_same_rows(ratings_after(), [(1, 11, 4), (1, 13, 5), (2, 11, 5), (2, 12, 5)])
+
+
 def test_a_stopped_intake_takes_every_line_once(spark, tmp_path):
     result, data_dir = in_three_deliveries(spark, tmp_path, streams.stream_log_intake, "log_lines")
     assert_same_rows(result, taken_in(data_dir))
