@@ -10,6 +10,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tastemill.functions.log_paths import month_lines
@@ -36,6 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except stages.UnreadableLogError as error:
         raise SystemExit(str(error)) from error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"not found: {error.getMessageParameters()['path']}") from error
 
 
 def _consolidate(options: argparse.Namespace) -> None:

@@ -50,10 +50,18 @@ def backfill(root: LogRoot, month_lines: DataFrame) -> DataFrame:
     )
 
 
+def _uncovered(root: LogRoot, month_lines: DataFrame) -> DataFrame:
+    """The lines that no rated log covers. On a folder of files, Spark opens no others."""
+    lines = month_lines
+    for month in root.rated_months():
+        is_later = F.col("delivered_at") > timestamp_literal(root.rated_until(month))
+        lines = lines.where((F.col("log_month") != month) | is_later)
+    return lines
+
+
 def _outdated_months(root: LogRoot, month_lines: DataFrame) -> dict[str, datetime]:
     """The latest delivery of each month whose rated log does not cover it."""
-    latest = month_lines.groupBy(*MONTH).agg(F.max("delivered_at")).collect()
-    return {month: moment for month, moment in latest if moment > root.rated_until(month)}
+    return dict(_uncovered(root, month_lines).groupBy(*MONTH).agg(F.max("delivered_at")).collect())
 
 
 @contextmanager
@@ -61,11 +69,7 @@ def _events_of(
     root: LogRoot, month_lines: DataFrame, months: dict[str, datetime]
 ) -> Iterator[DataFrame]:
     """The events in the months' rated logs, marked ``is_stored``, and those that they lack."""
-    is_new = F.lit(False)
-    for month in months:
-        covered = timestamp_literal(root.rated_until(month))
-        is_new |= (F.col("log_month") == month) & (F.col("delivered_at") > covered)
-    new = readable(parse_events(month_lines.where(is_new).select(*MONTH, "line_text")))
+    new = readable(parse_events(_uncovered(root, month_lines).select(*MONTH, "line_text")))
     stored = root.read_rated_months(months).withColumn("is_stored", F.lit(True))
     both = stored.unionByName(new.where(IS_VALID).withColumn("is_stored", F.lit(False)))
     with scratch_table(both) as events:

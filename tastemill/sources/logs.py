@@ -84,6 +84,12 @@ class LogRoot:
         )
         return [month for month in months if is_month(month)]
 
+    def rated_months(self) -> list[str]:
+        """The months that have a rated log."""
+        suffix = RATED_SUFFIX + LOG_SUFFIX
+        logs = (name for name in files.children(self.spark, self.path) if name.endswith(suffix))
+        return list(filter(is_month, (name.removesuffix(suffix) for name in logs)))
+
     def read_raw_month(self, month: str) -> DataFrame:
         """Every ``line_text`` of the visible files at any depth of a month's folder."""
         check_month(month)
