@@ -58,6 +58,7 @@ def _recommend(options: argparse.Namespace) -> None:
     report = stages.build_collections(
         _root(options),
         options.name,
+        archived=options.archived,
         run_id=options.run_id,
         types=[_KINDS[name] for name in dict.fromkeys(options.only)],
         settings=_settings(options),
@@ -133,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     rate.add_argument("name", help="such as 2411")
     recommend = command("recommend", _recommend)
     recommend.add_argument("name", help="such as 2411ratings")
+    recommend.add_argument("--archived", action="store_true", help="the log is in ISO-8859-1")
     recommend.add_argument("--run-id", help="complete this stopped run instead of adding one")
     recommend.add_argument("--only", nargs="+", choices=list(_KINDS), default=list(_KINDS))
     run = command("run", _run)

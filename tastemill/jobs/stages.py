@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.segments import GENERAL, SEGMENT_TYPES, SegmentType
 from tastemill.jobs.lists import store_lists
 from tastemill.jobs.metrics import StageReport
+from tastemill.operators.archive import archived_events
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.parsing import parse_events, readable, rejection_reason
 from tastemill.operators.rating import rate_events
@@ -76,6 +77,7 @@ def build_collections(
     root: LogRoot,
     name: str,
     *,
+    archived: bool = False,
     run_id: str | None = None,
     types: Sequence[SegmentType] = SEGMENT_TYPES,
     settings: ModelSettings = ModelSettings(),
@@ -85,9 +87,13 @@ def build_collections(
     The rated events stay available as the temporary view ``events``. Giving the ``run_id`` of a
     stopped attempt completes that run instead of adding another. All collections are built in the
     same passes and share one elapsed time; ``types`` builds, and so times, only some of them.
+    An ``archived`` log is read as ISO-8859-1, and its damaged lines are passed over.
     """
     started = monotonic()
-    events = root.read_rated_log(name)
+    if archived:
+        events = archived_events(root.read_archived_log(name))
+    else:
+        events = root.read_rated_log(name)
     events.createOrReplaceTempView(EVENTS_VIEW)
     store = configured_store(root.spark, otherwise=root.collections())
     model = store_lists(events, store, run_id or unique_name(), types, settings)

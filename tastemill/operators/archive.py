@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.events import with_leaves
 from tastemill.functions.rating import MAX_RATING, MIN_RATING
-from tastemill.operators.parsing import rejection_reason
+from tastemill.operators.parsing import parse_events, readable, rejection_reason
 from tastemill.schema import PAIR
 
 BAD_RATING = "bad_rating"
@@ -17,6 +17,11 @@ def archive_rejection_reason() -> Column:
     return F.coalesce(rejection_reason(), F.when(~in_scale, BAD_RATING))
 
 
+def archived_events(lines: DataFrame) -> DataFrame:
+    """The valid, rated events among the decoded lines of archived logs."""
+    return readable(parse_events(lines).where(archive_rejection_reason().isNull()))
+
+
 def history_pairs(archived: DataFrame, current: DataFrame) -> DataFrame:
     """Rating pairs of both tables of rated events, counting each re-appended event once.
 

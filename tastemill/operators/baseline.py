@@ -1,13 +1,14 @@
 """A mean plus one offset per consumer and per product: the yardstick for a factor model."""
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels.offsets import consumer_offsets, product_sums
-from tastemill.operators.histories import BROADCAST_VECTORS, lay_out
+from tastemill.operators.histories import BROADCAST_VECTORS, Histories, lay_out
 from tastemill.operators.joins import lookup
 from tastemill.operators.model import stack_sides
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
@@ -29,38 +30,51 @@ def fit_baseline(
     A catalog of more than ``broadcast_vectors`` products is fitted by joins.
     """
     pairs, found = checkpoint_measured(pairs, mean=F.sum("rating_sum") / F.sum("rating_rows"))
-    mean = F.lit(found["mean"]).cast("double")
-    baseline = mean + F.col("offset")
+    fit = _Fit(pairs, F.lit(found["mean"]).cast("double"), passes, damping)
     _, histories = lay_out(pairs, broadcast_vectors=broadcast_vectors)
+    consumers, products = fit.on_histories(histories) if histories else fit.by_joins()
+    return stack_sides(consumers, products).select(
+        "side", "entity_id", "rating_rows", (fit.mean + F.col("offset")).alias("baseline")
+    )
 
-    def offsets(adjusted: DataFrame, entity_id: str) -> DataFrame:
-        rows = F.sum("rating_rows")
-        offset = (F.sum("rating_sum") - rows * mean) / (rows + damping)
-        return adjusted.groupBy(entity_id).agg(rows.alias("rating_rows"), offset.alias("offset"))
 
-    def pairs_without(fitted: DataFrame, entity_id: str) -> DataFrame:
-        both = lookup(pairs, fitted.select(entity_id, "offset"), [entity_id])
-        return both.withColumn("rating_sum", F.expr("rating_sum - rating_rows * offset"))
+@dataclass(frozen=True)
+class _Fit:
+    """The two ways to fit. Both give the consumers' and the products' ``offset``."""
 
-    def levels(products: DataFrame) -> np.ndarray:
-        return histories.matrix(products.withColumn("features", F.array(baseline)))
+    pairs: DataFrame
+    mean: Column
+    passes: int
+    damping: float
 
-    def consumers_of(products: DataFrame) -> DataFrame:
-        if histories is None:
-            return offsets(pairs_without(checkpoint(products), "product_id"), "consumer_id")
-        kernel = partial(consumer_offsets, damping=damping)
-        return histories.per_consumer(kernel, levels(products), "offset double")
+    def on_histories(self, histories: Histories) -> tuple[DataFrame, DataFrame]:
+        def levels(products: DataFrame) -> np.ndarray:
+            level = F.array(self.mean + F.col("offset"))
+            return histories.matrix(products.withColumn("features", level))
 
-    def without_consumers_of(products: DataFrame) -> DataFrame:
-        if histories is None:
-            return pairs_without(consumers_of(products), "consumer_id")
-        kernel = partial(product_sums, damping=damping)
-        return histories.per_product(kernel, levels(products), "rating_sum double")
+        products = self._offsets(self.pairs, "product_id")
+        for _ in range(self.passes - 1):
+            kernel = partial(product_sums, damping=self.damping)
+            sums = histories.per_product(kernel, levels(products), "rating_sum double")
+            products = self._offsets(sums, "product_id")
+        products = checkpoint(products)
+        kernel = partial(consumer_offsets, damping=self.damping)
+        return histories.per_consumer(kernel, levels(products), "offset double"), products
 
-    products = offsets(pairs, "product_id")
-    for _ in range(passes - 1):
-        products = offsets(without_consumers_of(products), "product_id")
-    products = checkpoint(products)
-    return stack_sides(consumers_of(products), products).select(
-        "side", "entity_id", "rating_rows", baseline.alias("baseline")
-    )
+    def by_joins(self) -> tuple[DataFrame, DataFrame]:
+        sums = self.pairs
+        for _ in range(self.passes):
+            products = checkpoint(self._offsets(sums, "product_id"))
+            consumers = self._offsets(self._pairs_without(products, "product_id"), "consumer_id")
+            sums = self._pairs_without(consumers, "consumer_id")
+        return consumers, products
+
+    def _offsets(self, sums: DataFrame, entity_id: str) -> DataFrame:
+        """One side's offsets, from sums of ratings that have the other side's taken out."""
+        rows = F.sum("rating_rows")
+        offset = (F.sum("rating_sum") - rows * self.mean) / (rows + self.damping)
+        return sums.groupBy(entity_id).agg(rows.alias("rating_rows"), offset.alias("offset"))
+
+    def _pairs_without(self, offsets: DataFrame, entity_id: str) -> DataFrame:
+        both = lookup(self.pairs, offsets.select(entity_id, "offset"), [entity_id])
+        return both.withColumn("rating_sum", F.expr("rating_sum - rating_rows * offset"))

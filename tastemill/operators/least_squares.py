@@ -45,8 +45,9 @@ def equations_by_join(
     entity, other = [*keys, entity_id], [*keys, other_id]
     rows = lookup(pairs, others.select(*other, "features"), other)
     # A vector is far smaller than its sums, so rows are brought together before they are summed.
-    # Unlike repartitioning, rebalancing lets Spark split a hot entity over several tasks.
-    rated = normal_equations(rows.hint("rebalance", *entity), entity, settings)
+    # Rebalancing may split a hot entity, but only by a column that the sum is not grouped by.
+    gathered = rows.withColumn("_hash", F.xxhash64(*entity)).hint("rebalance", "_hash")
+    rated = normal_equations(gathered, entity, settings)
     return with_unrated_pairs(rated, others, settings.rank, keys) if settings.implicit else rated
 
 

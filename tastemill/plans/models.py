@@ -8,11 +8,10 @@ from tastemill.functions.events import purchases, with_leaves
 from tastemill.functions.segments import GENERAL, ORGANIZATION, TIME_OF_DAY, WEEKDAY, SegmentType
 from tastemill.jobs.lists import finish_stopped_run, store_lists
 from tastemill.jobs.refit import fold_in, refit
-from tastemill.operators.archive import archive_rejection_reason, history_pairs
+from tastemill.operators.archive import archived_events, history_pairs
 from tastemill.operators.baseline import fit_baseline
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.pairs import purchase_pairs, rating_pairs, segment_pairs
-from tastemill.operators.parsing import parse_events
 from tastemill.operators.personal_lists import top_products
 from tastemill.operators.training import fit
 from tastemill.schema import SEGMENT
@@ -72,8 +71,7 @@ def recommend_from_purchase_counts(spark: SparkSession, data_dir: str) -> DataFr
 def recommend_from_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """General top tens from archived and current ratings together, each event counted once."""
     text = decode_archived(F.col("line_bytes")).alias("line_text")
-    parsed = parse_events(read_lines(spark, data_dir, "old_rated_lines").select(text))
-    archived = parsed.where(archive_rejection_reason().isNull())
+    archived = archived_events(read_lines(spark, data_dir, "old_rated_lines").select(text))
     model = fit(history_pairs(archived, read_table(spark, data_dir, "rated_events")))
     return model.recommend().selectExpr(
         "consumer_id", "rating_rows AS observations", "list_size", "recommendations"

@@ -27,6 +27,8 @@ CANDIDATE_SETTINGS = tuple(
     for regularisation in (0.01, 0.1, 0.3)
 )
 
+_IS_KNOWN = "knows_consumer AND knows_product"
+
 
 def predict_holdout(ratings: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Each test row with a ``prediction`` from the training rows, which is null if ``is_cold``."""
@@ -49,7 +51,7 @@ def segment_errors(ratings: DataFrame, settings: ModelSettings = ModelSettings()
             mean.alias("mean"),
         )
     )
-    scored = model.predict(pairs.where(IS_TEST), "segment").where("segment IS NOT NULL")
+    scored = model.predict(pairs.where(IS_TEST), "segment").where(_IS_KNOWN)
     scored = lookup(model.general().predict(scored, "general"), broadcast_if_small(sizes), SEGMENT)
     errors = scored.groupBy(*SEGMENT).agg(
         F.sum("rating_rows").alias("scored_rows"),
@@ -64,7 +66,7 @@ def compare_settings(
     """Each candidate's training and hold-out error. The lowest hold-out error ``is_best``."""
     pairs = checkpoint(rating_pairs(with_split(ratings), ["split_name"]))
     training = TrainingSet(pairs.where(IS_TRAIN))
-    is_scored = f"{IS_TEST} AND prediction IS NOT NULL"
+    is_scored = f"{IS_TEST} AND {_IS_KNOWN}"
 
     def measure(settings: ModelSettings) -> DataFrame:
         errors = (

@@ -23,7 +23,7 @@ from tastemill.functions.documents import (
 from tastemill.functions.segments import SEGMENT_TYPES, SegmentType
 from tastemill.schema import DOCUMENT
 from tastemill.sources import files
-from tastemill.sources.tables import append_table
+from tastemill.sources.tables import append_table, empty_table
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
 
 # The database that holds the collections, and the MongoDB connector's setting for its address.
@@ -66,9 +66,10 @@ class FolderCollections:
     def read(self) -> DataFrame:
         """The documents of all four collections, with ``collection_name`` and ``run_id``."""
         text = "json_text string, " if self._keep_json else ""
-        reader = self._spark.read.schema(f"{DOCUMENT}, {text}collection_name string, run_id string")
-        paths = [self._path] if files.exists(self._spark, self._path) else []
-        return reader.parquet(*paths).drop("write_id")
+        schema = f"{DOCUMENT}, {text}collection_name string, run_id string"
+        if not files.children(self._spark, self._path):
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(self._path).drop("write_id")
 
     def read_runs(self, run_ids: Sequence[str]) -> DataFrame:
         """The documents of some runs; the folders of other runs are not opened."""
@@ -112,9 +113,10 @@ def read_exported_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def read_one(kind: SegmentType) -> DataFrame:
-        path = join(folder, f"{kind.collection}.json")
-        paths = [path] if files.exists(spark, path) else []
-        return _typed(spark.read.json(paths, _stored_schema(kind), mode="FAILFAST"), kind)
+        path, schema = join(folder, f"{kind.collection}.json"), _stored_schema(kind)
+        if not files.exists(spark, path):
+            return _typed(empty_table(spark, schema), kind)
+        return _typed(spark.read.json(path, schema, mode="FAILFAST"), kind)
 
     return reduce(DataFrame.unionByName, map(read_one, SEGMENT_TYPES))
 

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from tastemill.functions.event_json import event_fields_sql, event_to_json
 from tastemill.functions.log_paths import MONTH_PATTERN, RAW_LOG_FOLDER, YEAR_PATTERN, is_hidden
 from tastemill.functions.times import as_utc
-from tastemill.schema import json_schema
+from tastemill.schema import TABLES, json_schema
 from tastemill.sources import files
 from tastemill.sources.collections import DATABASE, FolderCollections
-from tastemill.sources.tables import file_stream
+from tastemill.sources.tables import empty_table, file_stream
 
 # How logs are named, and the encoding that archived rated logs were written in.
 LOG_SUFFIX = ".log"
@@ -117,6 +117,11 @@ class LogRoot:
         """Every ``line_text`` of a log."""
         return self.spark.read.text(self.log_path(name)).toDF("line_text")
 
+    def read_archived_log(self, name: str) -> DataFrame:
+        """Every ``line_text`` of a log that was written in the archive's encoding."""
+        line_bytes = F.col("line_text").cast("binary")
+        return self.read_log(name).select(decode_archived(line_bytes).alias("line_text"))
+
     def write_log(self, name: str, lines: DataFrame) -> None:
         """Replace a log with the single text column of ``lines``."""
         with files.replacing(self.spark, self.log_path(name)) as staged:
@@ -135,9 +140,11 @@ class LogRoot:
         """The typed events, with their ``log_month``, of those months that have a rated log."""
         paths = (self.log_path(month + RATED_SUFFIX) for month in months)
         stored = [path for path in paths if files.exists(self.spark, path)]
+        if not stored:
+            return empty_table(self.spark, TABLES["rated_events"])
         records = self.spark.read.json(stored, json_schema(), mode="FAILFAST")
         month = F.substring(_path_below(self.spark, self.path), 1, len("YYMM"))
-        return records.withColumn("log_month", month).selectExpr("log_month", *event_fields_sql())
+        return records.withColumn("log_month", month).selectExpr(*event_fields_sql(), "log_month")
 
     def write_rated_months(
         self, events: DataFrame, delivered_until: Mapping[str, datetime]

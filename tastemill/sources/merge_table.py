@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.sources import files
+from tastemill.sources.tables import empty_table
 
 
 class MergeTable:
@@ -95,10 +96,10 @@ class MergeTable:
         self._manifest = manifest
 
     def _scan(self, parts: Sequence[dict]) -> DataFrame:
+        if not parts:
+            return empty_table(self._spark, self._schema)
         paths = (join(self._parts, part["name"]) for part in parts)
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        # Told that there are no rows, Spark leaves out the joins and unions with them.
-        return rows if parts else rows.where("false")
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
 
 def adding(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -6,6 +6,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tastemill.schema import TABLES
 from tastemill.sources import files
@@ -18,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(join(data_dir, f"{name}.parquet"))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to have no rows, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def read_lines(spark: SparkSession, data_dir: str, name: str = "log_lines") -> DataFrame:
     """A table of log lines, spread over all cores if its scan would leave half of them idle.
 

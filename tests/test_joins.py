@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tastemill.operators.as_of import lookup_as_of
 from tastemill.operators.components import rating_components
 from tastemill.operators.joins import broadcast_if_small, lookup
+from tastemill.operators.least_squares import fit_side
+from tastemill.operators.model import ModelSettings
 from tastemill.operators.ordering import top_k, total_before
 from tastemill.operators.rating import rate_events
 from tastemill.plans import ratings, training_data
@@ -69,6 +71,17 @@ def test_rows_that_all_have_one_key_stay_spread_out(spark, configure, limit_byte
     assert largest_share_of_a_task(joined) < 0.2
 
 
+def test_a_hot_product_is_summed_by_several_tasks_when_fitting_by_joins(spark, configure):
+    configure(AS_ON_A_CLUSTER)
+    ids = spark.range(0, 90_000, 1, 16).toDF("consumer_id")
+    product = "IF(consumer_id % 3 = 0, -1, consumer_id % 500) AS product_id"
+    pairs = ids.selectExpr("*", product, "1 AS rating_rows", "3 AS rating_sum")
+    consumers = ids.selectExpr("*", "array(sin(consumer_id), cos(consumer_id)) AS features")
+    products = fit_side(pairs, "product_id", consumers, ModelSettings(rank=2))
+    assert sum(row.rating_rows for row in products.collect()) == 90_000
+    assert "skewed" in plan_of(products)
+
+
 def test_a_top_k_is_cut_before_the_shuffle(spark):
     best = top_k(spark.range(100).selectExpr("id", "id % 2 AS half"), ["half"], ["id"], 3)
     assert "3, Partial" in plan_of(best)
