@@ -68,12 +68,17 @@ def solve_ridge(gram: np.ndarray, moment: np.ndarray, ridge: np.ndarray) -> np.n
     return solution.T
 
 
-def add_parts(parts: pa.RecordBatch, starts: np.ndarray) -> dict[str, pa.Array]:
-    """The sums of each run of partial equations."""
+def solve_sums(
+    parts: pa.RecordBatch, starts: np.ndarray, regularisation: float
+) -> dict[str, pa.Array]:
+    """The sum of each run of partial equations, and the ``features`` that solve it."""
+    rows = np.add.reduceat(parts["rating_rows"].to_numpy(), starts)
+    gram, moment = (np.add.reduceat(to_matrix(parts[name]), starts) for name in ("gram", "moment"))
     return {
-        "rating_rows": pa.array(np.add.reduceat(parts["rating_rows"].to_numpy(), starts)),
-        "gram": to_lists(np.add.reduceat(to_matrix(parts["gram"]), starts)),
-        "moment": to_lists(np.add.reduceat(to_matrix(parts["moment"]), starts)),
+        "rating_rows": pa.array(rows),
+        "gram": to_lists(gram),
+        "moment": to_lists(moment),
+        "features": to_lists(solve_ridge(gram, moment, regularisation * rows)),
     }
 
 

@@ -6,13 +6,14 @@ does.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels.batches import to_lists, to_matrix
-from tastemill.kernels.equations import add_parts, solve_ridge, triangle
+from tastemill.kernels.equations import solve_ridge, solve_sums, triangle
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.ordering import reduce_by_key
@@ -67,9 +68,17 @@ def normal_equations(rows: DataFrame, entity: Sequence[str], settings: ModelSett
     )
 
 
-def add_equations(parts: DataFrame, entity: Sequence[str]) -> DataFrame:
-    """Each entity's normal equations, from those of several parts of its ratings."""
-    return reduce_by_key(parts, entity, add_parts)
+def solve_parts(parts: DataFrame, entity: Sequence[str], settings: ModelSettings) -> DataFrame:
+    """Like ``solve``, given the normal equations of several parts of each entity's ratings."""
+    unsolved = parts.withColumn("features", F.lit(None).cast("array<double>"))
+    kernel = partial(solve_sums, regularisation=settings.regularisation)
+    return reduce_by_key(unsolved, entity, kernel)
+
+
+def no_equations(entities: DataFrame, rank: int) -> DataFrame:
+    """``entities`` with the normal equations of no ratings at all."""
+    gram, moment = (F.array_repeat(F.lit(0.0), size) for size in (len(triangle(rank)), rank))
+    return entities.withColumns({"rating_rows": F.lit(0), "gram": gram, "moment": moment})
 
 
 def with_unrated_pairs(

@@ -21,10 +21,11 @@ from tastemill.kernels.ratings import Kernel
 from tastemill.operators.histories import BROADCAST_VECTORS, lay_out
 from tastemill.operators.least_squares import (
     EQUATIONS,
-    add_equations,
     equations_by_join,
     fit_side,
+    no_equations,
     solve,
+    solve_parts,
     with_unrated_pairs,
 )
 from tastemill.operators.model import FactorModel, ModelSettings
@@ -88,34 +89,32 @@ class TrainingSet:
         ``products`` are computed now, which cuts their lineage; the result only when it is used.
         """
         if self.broadcasts:
-            return self._fit_histories(self._histories.matrix(products), settings)
+            return self._consumers_from(self._histories.matrix(products), settings)
         fixed = checkpoint(products.drop(*EQUATIONS))
         return fit_side(self._pairs, "consumer_id", fixed, settings, self._keys)
 
     def iterate(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
         """The products that best fit the ``consumers`` of the given ones, with their equations."""
         if self.broadcasts:
-            equations = self._sum_histories(self._histories.matrix(products), settings)
-        else:
-            consumers = checkpoint(self.consumers(products, settings))
-            equations = equations_by_join(
-                self._pairs, "product_id", consumers, settings, self._keys
-            )
+            return self._products_from(self._histories.matrix(products), settings)
+        consumers = checkpoint(self.consumers(products, settings))
+        equations = equations_by_join(self._pairs, "product_id", consumers, settings, self._keys)
         return solve(equations, settings)
 
-    def _fit_histories(self, products: np.ndarray, settings: ModelSettings) -> DataFrame:
+    def _consumers_from(self, products: np.ndarray, settings: ModelSettings) -> DataFrame:
         kernel = self._with_settings(consumer_vectors, products, settings)
         return self._histories.per_consumer(kernel, products, "features array<double>")
 
-    def _sum_histories(self, products: np.ndarray, settings: ModelSettings) -> DataFrame:
+    def _products_from(self, products: np.ndarray, settings: ModelSettings) -> DataFrame:
         kernel = self._with_settings(product_equations, products, settings)
         columns = "gram array<double>, moment array<double>"
         parts = self._histories.per_product(kernel, products, columns)
-        rated = add_equations(parts, [*self._keys, "product_id"])
-        if not settings.implicit:
-            return rated
-        consumers = self._fit_histories(products, settings)
-        return with_unrated_pairs(rated, consumers, settings.rank, self._keys)
+        if settings.implicit:
+            blank = no_equations(self.catalog, settings.rank)
+            consumers = self._consumers_from(products, settings)
+            unrated = with_unrated_pairs(blank, consumers, settings.rank, self._keys)
+            parts = parts.unionByName(unrated)
+        return solve_parts(parts, [*self._keys, "product_id"], settings)
 
     def _with_settings(
         self, step: Callable, products: np.ndarray, settings: ModelSettings
