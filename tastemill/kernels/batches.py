@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-VectorIndex = dict[tuple, tuple[np.ndarray, np.ndarray]]
 # From some rows and the numbers of those that start a run, to named columns with one value per run.
 Combine = Callable[[pa.RecordBatch, np.ndarray], dict[str, pa.Array]]
 
@@ -69,10 +68,3 @@ def reduce_runs(
             yield runs[:-1]
         unfinished = [runs.take([len(runs) - 1])]
     yield from unfinished
-
-
-def index_vectors(rows: pa.Table, keys: Sequence[str], id_name: str) -> VectorIndex:
-    """For each value of ``keys``: its ids in ascending order, and their ``features``."""
-    rows = rows.sort_by(id_name)
-    ids, vectors = rows[id_name].to_numpy(), rows["features"].combine_chunks()
-    return {key: (ids[own], to_matrix(vectors.take(own))) for key, own in row_groups(rows, keys)}

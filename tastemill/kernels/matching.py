@@ -1,47 +1,68 @@
-"""Find the best candidates of a batch of queries by matrix products."""
+"""Find the best candidates of a batch of queries by matrix products.
+
+Candidates are searched in slices, from the longest vectors to the shortest. No score exceeds the
+product of the two lengths, so a query skips the slices that cannot beat what it has found.
+"""
 
 from collections.abc import Sequence
+from itertools import starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tastemill.kernels.batches import VectorIndex, row_groups, to_matrix
+from tastemill.kernels.batches import row_groups, to_matrix
 
+CANDIDATES_AT_ONCE = 1024
 SCORES_AT_ONCE = 2**18
 ROUNDING_ERROR = 1e-13
 
 
+class Slice(NamedTuple):
+    """Some candidates in the order of their ids, and the length of their longest vector."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    longest: float
+
+
+def index_candidates(rows: pa.Table, keys: Sequence[str], id_name: str) -> dict[tuple, list[tuple]]:
+    """The slices of candidates for each value of ``keys``.
+
+    They are plain tuples because a broadcast, unlike a task, does not take its classes along.
+    """
+    rows = rows.sort_by(id_name)
+    ids, vectors = rows[id_name].to_numpy(), to_matrix(rows["features"].combine_chunks())
+    lengths = np.linalg.norm(vectors, axis=1)
+    index = {}
+    for key, own in row_groups(rows, keys):
+        pieces = map(np.sort, _pieces(own[np.argsort(-lengths[own])], CANDIDATES_AT_ONCE))
+        index[key] = [(ids[piece], vectors[piece], lengths[piece].max()) for piece in pieces]
+    return index
+
+
 def match_queries(
-    queries: pa.RecordBatch, index: VectorIndex, keys: Sequence[str], k: int, decimals: int | None
+    queries: pa.RecordBatch,
+    index: dict[tuple, list[tuple]],
+    keys: Sequence[str],
+    k: int,
+    decimals: int | None,
 ) -> pa.RecordBatch:
     """Replace each query's ``features``, ``cells`` and ``excluded`` ids with its ``matches``.
 
     ``index`` holds the candidates by their keys and cell. Ties go to the lower id.
     """
-    vectors = to_matrix(queries["features"])
-    best_ids, best = np.zeros((len(vectors), k), np.int64), np.full((len(vectors), k), -np.inf)
+    best = _BestSoFar(queries, k, decimals)
     asking = queries["cells"].value_parent_indices().to_numpy()
     probes = {name: queries[name].take(asking) for name in keys}
     probes["cell"] = queries["cells"].flatten()
     for key, rows in row_groups(pa.table(probes), list(probes)):
-        if key not in index:
-            continue
-        ids, candidates = index[key]
-        step = max(16, SCORES_AT_ONCE // len(ids))
-        for chunk in np.split(asking[rows], range(step, len(rows), step)):
-            rough = _score_roughly(vectors[chunk], queries["excluded"].take(chunk), ids, candidates)
-            slack = _slack(vectors[chunk], candidates, decimals)
-            shortlist = _shortlist(rough, k, best[chunk, -1], slack)
-            improving = shortlist.any(axis=1)
-            own = chunk[improving]
-            places, scores = _score_in_order(vectors[own], candidates, shortlist[improving])
-            pool_ids, pool = np.hstack([best_ids[own], ids[places]]), np.hstack([best[own], scores])
-            order = np.lexsort((pool_ids, -_merit(pool, decimals)))[:, :k]
-            best_ids[own] = np.take_along_axis(pool_ids, order, axis=1)
-            best[own] = np.take_along_axis(pool, order, axis=1)
-    found = best > -np.inf
-    matches = _match_lists(found.sum(axis=1), best_ids[found], best[found])
-    return queries.drop_columns(["features", "cells", "excluded"]).append_column("matches", matches)
+        for candidates in starmap(Slice, index.get(key, ())):
+            hopeful = best.improvable(asking[rows], candidates)
+            for chunk in _pieces(hopeful, SCORES_AT_ONCE // len(candidates.ids)):
+                best.search(chunk, candidates)
+    identity = queries.drop_columns(["features", "cells", "excluded"])
+    return identity.append_column("matches", best.matches())
 
 
 def merge_matches(
@@ -56,6 +77,50 @@ def merge_matches(
     return {"matches": _match_lists(np.minimum(lengths, k), ids[kept], scores[kept])}
 
 
+class _BestSoFar:
+    """Each query's ``k`` best ids and scores. Places that are still open score minus infinity."""
+
+    def __init__(self, queries: pa.RecordBatch, k: int, decimals: int | None) -> None:
+        self._vectors, self._excluded = to_matrix(queries["features"]), queries["excluded"]
+        self._lengths = np.linalg.norm(self._vectors, axis=1)
+        self._k, self._decimals = k, decimals
+        self._ids = np.zeros((len(queries), k), np.int64)
+        self._scores = np.full((len(queries), k), -np.inf)
+
+    def improvable(self, rows: np.ndarray, candidates: Slice) -> np.ndarray:
+        """Those of the queries for which the slice's vectors are long enough to matter."""
+        reach = self._lengths[rows] * candidates.longest + self._slack(rows, candidates)
+        return rows[reach >= self._scores[rows, -1]]
+
+    def search(self, rows: np.ndarray, candidates: Slice) -> None:
+        """Let the slice's candidates compete for the places of some queries."""
+        rough = _score_roughly(self._vectors[rows], self._excluded.take(rows), candidates)
+        slack = self._slack(rows, candidates)
+        shortlist = _shortlist(rough, self._k, self._scores[rows, -1], slack)
+        improving = shortlist.any(axis=1)
+        rows, shortlist = rows[improving], shortlist[improving]
+        places, found = _score_in_order(self._vectors[rows], candidates.vectors, shortlist)
+        ids = np.hstack([self._ids[rows], candidates.ids[places]])
+        scores = np.hstack([self._scores[rows], found])
+        order = np.lexsort((ids, -_merit(scores, self._decimals)))[:, : self._k]
+        self._ids[rows] = np.take_along_axis(ids, order, axis=1)
+        self._scores[rows] = np.take_along_axis(scores, order, axis=1)
+
+    def matches(self) -> pa.ListArray:
+        """The places that are taken."""
+        taken = self._scores > -np.inf
+        return _match_lists(taken.sum(axis=1), self._ids[taken], self._scores[taken])
+
+    def _slack(self, rows: np.ndarray, candidates: Slice) -> np.ndarray:
+        """How far below another a rough score can be and still rank before it."""
+        rounding = 0 if self._decimals is None else 10.0**-self._decimals
+        return ROUNDING_ERROR * self._lengths[rows] * candidates.longest + rounding
+
+
+def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
 def _merit(scores: np.ndarray, decimals: int | None) -> np.ndarray:
     return scores if decimals is None else scores.round(decimals)
 
@@ -65,11 +130,10 @@ def _match_lists(lengths: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa
     return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), entries)
 
 
-def _score_roughly(
-    queries: np.ndarray, excluded: pa.ListArray, ids: np.ndarray, candidates: np.ndarray
-) -> np.ndarray:
-    """Every query's score for every candidate, right to within ``_slack``."""
-    rough = queries @ candidates.T
+def _score_roughly(queries: np.ndarray, excluded: pa.ListArray, candidates: Slice) -> np.ndarray:
+    """Every query's score for every candidate, right up to rounding errors."""
+    ids = candidates.ids
+    rough = queries @ candidates.vectors.T
     # All candidates tie for a zero vector. Favouring low ids keeps all others off the shortlist.
     rough[~queries.any(axis=1)] = np.arange(len(ids), 0, -1)
     banned = excluded.flatten().to_numpy()
@@ -79,12 +143,6 @@ def _score_roughly(
     return rough
 
 
-def _slack(queries: np.ndarray, candidates: np.ndarray, decimals: int | None) -> np.ndarray:
-    """Per query, how far below another a rough score can be and still rank before it."""
-    largest = np.abs(queries).sum(axis=1) * max(candidates.max(), -candidates.min())
-    return ROUNDING_ERROR * largest + (0 if decimals is None else 10.0**-decimals)
-
-
 def _shortlist(rough: np.ndarray, k: int, to_beat: np.ndarray, slack: np.ndarray) -> np.ndarray:
     """For each query and candidate, whether the candidate may be among the query's best ``k``."""
     count, width = rough.shape

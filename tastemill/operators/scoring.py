@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from tastemill.kernels.batches import index_vectors
-from tastemill.kernels.matching import match_queries, merge_matches
+from tastemill.kernels.matching import index_candidates, match_queries, merge_matches
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.ordering import reduce_by_key, top_k
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
@@ -119,7 +118,7 @@ class _Search:
         """Send all candidates to every executor, and leave the queries where they are."""
         keys, k, decimals = self.keys, self.k, self.decimals
         index = queries.sparkSession.sparkContext.broadcast(
-            index_vectors(candidates.toArrow(), [*keys, "cell"], "_id")
+            index_candidates(candidates.toArrow(), [*keys, "cell"], "_id")
         )
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +136,7 @@ class _Search:
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in batched(batches, _BATCHES_AT_ONCE):
-                index = index_vectors(pa.Table.from_batches(block), [*keys, "cell"], "_id")
+                index = index_candidates(pa.Table.from_batches(block), [*keys, "cell"], "_id")
                 for batch in filter(len, asking.value.to_batches()):
                     yield match_queries(batch, index, keys, k, decimals)
 
@@ -171,7 +170,7 @@ class _Search:
         def match(asking: pa.Table, members: pa.Table) -> pa.Table:
             if not asking.num_rows or not members.num_rows:
                 return pa.table({})
-            index = index_vectors(members, group, "_id")
+            index = index_candidates(members, group, "_id")
             batches = asking.select([*identity, "features", "cells", "excluded"]).to_batches()
             return pa.Table.from_batches(
                 [match_queries(batch, index, keys, k, decimals) for batch in batches]

@@ -1,6 +1,7 @@
 """The Spark session and the data folders of the tests."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -19,7 +20,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # Started elsewhere, Python workers cannot import the library, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

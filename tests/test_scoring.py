@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from tastemill.functions.events import purchases, with_leaves
+from tastemill.kernels.matching import CANDIDATES_AT_ONCE
 from tastemill.operators.cooccurrence import GroupLimits, bought_together, similar_products
 from tastemill.operators.model import FactorModel
 from tastemill.operators.neighbours import approximate_matches
@@ -70,6 +71,15 @@ def test_top_matches_are_exact(spark, configure, path, few_queries, decimals):
     assert_same_rows(found, brute_force(QUERIES, CANDIDATES, 10, decimals=decimals))
 
 
+@pytest.mark.parametrize("decimals", [None, -1])
+@pytest.mark.parametrize("k", [10, 1500])
+def test_skipping_short_vectors_loses_no_match(spark, k, decimals):
+    candidates = vector_rows(5, big=5 * CANDIDATES_AT_ONCE)
+    sides = frames(spark, QUERIES, candidates)
+    found = top_matches(*sides, "id", k, keys=["shop"], decimals=decimals)
+    assert_same_rows(found, brute_force(QUERIES, candidates, k, decimals=decimals))
+
+
 @pytest.mark.parametrize("path", LIMITS)
 def test_excluded_candidates_make_room_for_others(spark, path):
     best = list(brute_force(QUERIES, CANDIDATES, 200))
