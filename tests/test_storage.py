@@ -8,14 +8,24 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from tastemill.cli import main
 from tastemill.functions.segments import SEGMENT_TYPES
 from tastemill.plans import events, events_sql, ratings, ratings_sql, stored_lists, stored_lists_sql
 from tastemill.plans.training_data import segment_rating_matrix
 from tastemill.sources import files, workspace
-from tastemill.sources.collections import DATABASE, MONGO_URI_SETTING, FolderCollections
+from tastemill.sources.collections import (
+    DATABASE,
+    MONGO_URI_SETTING,
+    FolderCollections,
+    MongoCollections,
+)
 from tastemill.sources.merge_table import MergeTable, adding
 from tastemill.sources.segment_tables import read_segment
 from tastemill.sources.tables import write_table
@@ -33,7 +43,7 @@ MERGES = {
 }
 
 
-class FolderPosingAsMongo(DataSource, DataSourceWriter):
+class FolderPosingAsMongo(DataSource, DataSourceReader, DataSourceWriter):
     """A made-up connector that keeps each document as a file, with the options it came with."""
 
     @classmethod
@@ -43,8 +53,19 @@ class FolderPosingAsMongo(DataSource, DataSourceWriter):
     def writer(self, schema, overwrite):
         return self
 
+    def reader(self, schema):
+        self.columns = schema.names
+        return self
+
+    def folder(self):
+        return Path(*map(self.options.get, ("connection.uri", "database", "collection")))
+
+    def read(self, partition):
+        for file in self.folder().iterdir():
+            yield tuple(map(json.loads(file.read_text()).get, self.columns))
+
     def write(self, rows):
-        folder = Path(*map(self.options.get, ("connection.uri", "database", "collection")))
+        folder = self.folder()
         folder.mkdir(parents=True, exist_ok=True)
         for row in rows:
             document = row.asDict(recursive=True) | {"w": self.options["writeConcern.w"]}
@@ -161,11 +182,13 @@ def test_a_configured_document_store_gets_the_documents(spark, configure, awkwar
     spark.dataSource.register(FolderPosingAsMongo)
     configure({MONGO_URI_SETTING: str(tmp_path)})
     stored_lists.publish_recommendation_documents(spark, awkward_dir)
-    for document in table_rows(awkward_dir, "stored_recommendations"):
+    documents = table_rows(awkward_dir, "stored_recommendations")
+    for document in documents:
         name = document["document_id"]
         file = tmp_path / DATABASE / COLLECTIONS[document["segment_type"]] / name.encode().hex()
         expected = {"_id": name, "w": "majority", **published_members(document)}
         assert json.loads(file.read_text()) == expected
+    assert_same_rows(MongoCollections(spark, str(tmp_path)).read().select(*documents[0]), documents)
 
 
 def test_exported_documents_are_imported_once(spark, awkward_dir, tmp_path):
