@@ -1,0 +1,95 @@
+"""Public tokenizer files, opened from their bytes so that executors need not have the files."""
+
+import base64
+import os
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import batched, chain
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+
+from tastemill.llm.kernels.ragged import bounds_of
+
+# How text is cut before merging, for the vocabularies that come as .tiktoken rank files.
+RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORDS_PER_CALL = 4096
+
+EncodeWords = Callable[[Sequence[str]], list[list[int]]]
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A ``tokenizers`` .json file, a SentencePiece .model file or a .tiktoken rank file."""
+
+    suffix: str
+    content: bytes
+
+    @classmethod
+    def read(cls, name: str, folder: str | None = None) -> "Vocabulary":
+        """Read a local file from ``folder``, which defaults to ``$TOKENIZER_DIR``."""
+        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
+        if path.suffix not in (".json", ".model", ".tiktoken"):
+            raise ValueError(f"not a known kind of vocabulary file: {name}")
+        return cls(path.suffix, path.read_bytes())
+
+    def pieces(self) -> list[bytes]:
+        """The bytes that each id stands for; a control token stands for none."""
+        if self.suffix == ".json":
+            raise ValueError("pieces are only read from .model and .tiktoken files")
+        if self.suffix == ".tiktoken":
+            lines = sorted(map(bytes.split, self.content.splitlines()), key=lambda x: int(x[1]))
+            return [base64.b64decode(piece) for piece, _ in lines]
+        model = self._sentencepiece()
+
+        def spelling(token: int) -> bytes:
+            name = model.id_to_piece(token)
+            if model.is_byte(token):
+                return bytes([int(name[1:-1], 16)])
+            is_text = not (model.is_control(token) or model.is_unknown(token))
+            return name.replace("▁", " ").encode() if is_text else b""
+
+        return [spelling(token) for token in range(model.vocab_size())]
+
+    def word_encoder(self) -> Callable[[pa.StringArray], pa.ListArray]:
+        """A function from words to the ids that each has in running text, after a space."""
+        encode = self._open()
+
+        def encode_words(words: pa.StringArray) -> pa.ListArray:
+            ids, counts = [], []
+            for part in batched(words.to_pylist(), WORDS_PER_CALL):
+                encoded = encode(part)
+                ids.extend(chain.from_iterable(encoded))
+                counts.extend(map(len, encoded))
+            return pa.ListArray.from_arrays(bounds_of(counts), np.array(ids, np.uint32))
+
+        return encode_words
+
+    def _open(self) -> EncodeWords:
+        """Each library is imported only for its own kind of file."""
+        if self.suffix == ".model":
+            model = self._sentencepiece()
+            return lambda words: model.encode(list(words), num_threads=1)
+        if self.suffix == ".tiktoken":
+            from tiktoken import Encoding
+
+            ranks = {piece: rank for rank, piece in enumerate(self.pieces())}
+            bpe = Encoding("", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            return lambda words: [bpe.encode_ordinary(f" {word}") for word in words]
+        from tokenizers import Tokenizer
+
+        # A task has one core, and must not start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_buffer(self.content)
+
+        def encode(words: Sequence[str]) -> list[list[int]]:
+            spaced = [f" {word}" for word in words]
+            return [x.ids for x in tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
+
+        return encode
+
+    def _sentencepiece(self):
+        from sentencepiece import SentencePieceProcessor
+
+        return SentencePieceProcessor(model_proto=self.content)
