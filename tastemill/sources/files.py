@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system, as Spark itself writes it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI that names its file system."""
     system, location = _locate(spark, path)

@@ -1,8 +1,5 @@
 """The shared scratch folder, where intermediate results outlive the executor that made them."""
 
-import atexit
-import shutil
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from posixpath import join
@@ -11,24 +8,31 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tastemill.sources.files import staging, unique_name
+from tastemill.sources.files import qualified, staging, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = Lock()
+_local_folder: str | None = None
+
+
+def name_local_folder(path: str) -> None:
+    """Name the shared folder for local sessions that someone else starts and sets none for."""
+    global _local_folder
+    _local_folder = path
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, ready for checkpoints.
+    """The folder named by ``spark.checkpoint.dir``, to which checkpoints go from now on.
 
     Where that is unset, a folder given to ``setCheckpointDir`` serves. Failing both, a local
-    session gets a temporary folder for as long as the process lives, and a cluster an error.
+    session uses the named local folder or a part of its warehouse, and a cluster gets an error.
     """
     context = spark.sparkContext
     with _choosing_folder:
         in_use = context.getCheckpointDir()
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _local_folder(context.master)
-        if not in_use:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _fallback(spark)
+        if not f"{in_use}/".startswith(f"{qualified(spark, folder)}/"):
             context.setCheckpointDir(folder)
     return folder
 
@@ -69,9 +73,8 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(path)
 
 
-def _local_folder(master: str) -> str:
+def _fallback(spark: SparkSession) -> str:
+    master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="tastemill-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return _local_folder or join(spark.conf.get("spark.sql.warehouse.dir"), "tastemill-scratch")

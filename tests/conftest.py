@@ -4,6 +4,7 @@ import os
 from contextlib import chdir
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tastemill.session import build_session
 from tests.support.awkward import write_awkward_tables
@@ -11,6 +12,9 @@ from tests.support.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Other folders of tests import this fixture, and pytest then sets it up once for each.
+    if running := SparkSession.getActiveSession():
+        return running
     settings = {
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
