@@ -55,9 +55,10 @@ def in_segments(rows: DataFrame, types: Sequence[SegmentType] = SEGMENT_TYPES) -
     return rows.selectExpr("*", f"inline(array({segments}))").where("segment_value IS NOT NULL")
 
 
-def segment_slice(rows: DataFrame, kind: SegmentType, value: int | str) -> DataFrame:
-    """The rows of one segment. ``value`` is a literal, so quotes in it are ordinary characters."""
-    return rows.where(F.col(kind.column) == F.lit(value)) if kind.column else rows
+def type_number() -> Column:
+    """The place of a row's ``segment_type`` among the four, from 1; 0 for any other."""
+    names = F.lit([kind.name for kind in SEGMENT_TYPES])
+    return F.zeroifnull(F.array_position(names, F.col("segment_type")))
 
 
 def every_segment_type() -> Column:

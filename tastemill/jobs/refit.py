@@ -1,21 +1,23 @@
 """Bring a saved model up to date with new ratings, without starting from random vectors."""
 
 from dataclasses import replace
+from hashlib import sha256
 from posixpath import join
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.digests import digest_of
 from tastemill.functions.segments import GENERAL
 from tastemill.operators.joins import lookup
-from tastemill.operators.least_squares import EQUATIONS, fit_side
+from tastemill.operators.least_squares import fit_side
 from tastemill.operators.model import FactorModel, ModelSettings
 from tastemill.operators.pairs import segment_pairs
 from tastemill.operators.training import TrainingSet
 from tastemill.sources import files
 from tastemill.sources.models import save_model
 from tastemill.sources.tables import write_table
-from tastemill.sources.workspace import checkpoint
+from tastemill.sources.workspace import checkpoint, checkpoint_measured, measured
 
 
 def fold_in(model: FactorModel, side: str, rated: DataFrame, folder: str) -> DataFrame:
@@ -42,18 +44,25 @@ def refit(
     """Fit one model of the rating pairs from the ``start`` vectors; other products start at zero.
 
     The model is saved as ``<folder>/model``. Every finished iteration is kept in ``folder`` too,
-    so calling this again after a stop goes on from there. A new refit needs a new folder.
+    under a digest of the ratings, the start and the settings. Calling this again with the same
+    ones goes on from there, and with any others starts afresh.
     """
     spark = pairs.sparkSession
+    pairs, of_pairs = measured(pairs, digest=digest_of(pairs.columns))
     training = TrainingSet(pairs)
-    known = lookup(training.catalog, start.select("product_id", "features"), ["product_id"], "left")
+    start = start.select("product_id", "features")
+    start, of_start = checkpoint_measured(start, digest=digest_of(start.columns))
+    inputs = sha256(repr((of_pairs.get, of_start, settings)).encode()).hexdigest()[:16]
+
+    known = lookup(training.catalog, start, ["product_id"], "left")
     zeros = F.array_repeat(F.lit(0.0), settings.rank)
     products = known.withColumn("features", F.coalesce("features", zeros))
     for iteration in range(1, settings.iterations + 1):
-        previous, path = products, join(folder, "iterations", str(iteration))
+        previous, path = products, join(folder, "iterations", inputs, str(iteration))
         if files.exists(spark, path):
             products = spark.read.parquet(path)
         else:
-            products = write_table(training.iterate(previous, settings).drop(*EQUATIONS), path)
+            # A later attempt may have other blocks, so the stored vectors name none.
+            products = write_table(training.iterate(previous, settings).drop("blocks"), path)
     model = FactorModel(training.consumers(previous, settings), products, settings=settings)
     return save_model(model, join(folder, "model"))

@@ -1,15 +1,14 @@
 """Set up and solve many small least-squares problems at once.
 
 An entity's normal equations are ``(gram + ridge * I) x = moment``, with ``gram`` held as its upper
-triangle. For implicit feedback, ``unrated`` holds the ``gram`` of all products of each model.
+triangle. For implicit feedback, a product's vector is followed by the ``gram`` of all the products
+of its model.
 """
 
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 
-from tastemill.kernels.batches import to_lists, to_matrix
 from tastemill.kernels.ratings import Ratings
 
 
@@ -19,67 +18,42 @@ def triangle(rank: int) -> list[tuple[int, int]]:
 
 
 def consumer_vectors(
-    ratings: Ratings, products: np.ndarray, regularisation: float, unrated: np.ndarray | None
-) -> dict[str, np.ndarray]:
-    """The ``features`` that fit each consumer's ratings best."""
-    implicit = unrated is not None
-    gram, moment = _equations(ratings, ratings.consumer, products, ratings.product, implicit)
+    ratings: Ratings, products: np.ndarray, rank: int, regularisation: float, implicit: bool
+) -> np.ndarray:
+    """The vector that fits each consumer's ratings best."""
+    vectors, unrated = np.hsplit(products, [rank])
+    gram, moment = _equations(ratings, ratings.consumer, vectors, ratings.product, implicit)
     if implicit:
-        gram += unrated[ratings.model_of_consumer]
-    ridge = regularisation * np.bincount(ratings.consumer, ratings.counts)
-    return {"features": solve_ridge(gram, moment, ridge)}
+        gram += unrated[ratings.first_products()]
+    return solve_ridge(gram, moment, regularisation * np.bincount(ratings.consumer, ratings.counts))
 
 
 def product_equations(
-    ratings: Ratings, products: np.ndarray, regularisation: float, unrated: np.ndarray | None
-) -> dict[str, np.ndarray]:
-    """Fit the consumers, and give their part of each product's ``gram`` and ``moment``."""
-    implicit = unrated is not None
-    consumers = consumer_vectors(ratings, products, regularisation, unrated)["features"]
-    gram, moment = _equations(ratings, ratings.product, consumers, ratings.consumer, implicit)
-    return {"gram": gram, "moment": moment}
+    ratings: Ratings, products: np.ndarray, rank: int, regularisation: float, implicit: bool
+) -> np.ndarray:
+    """Fit the consumers, and give their part of each product's ``gram``, followed by ``moment``."""
+    consumers = consumer_vectors(ratings, products, rank, regularisation, implicit)
+    return np.hstack(_equations(ratings, ratings.product, consumers, ratings.consumer, implicit))
 
 
-def sum_grams(group: np.ndarray, columns: np.ndarray, weights: np.ndarray | int = 1) -> np.ndarray:
-    """The weighted ``gram`` of each group of vectors, which are given as ``columns``."""
-    weighted = columns * weights
-    entries = triangle(len(columns))
-    return np.transpose([np.bincount(group, weighted[i] * columns[j]) for i, j in entries])
+def solve_sums(
+    rows: np.ndarray, sums: np.ndarray, rank: int, regularisation: float, names: list[str]
+) -> dict[str, np.ndarray]:
+    """Some of the summed ``gram`` and ``moment``, and the ``features`` that solve them."""
+    gram, moment = np.hsplit(sums, [-rank])
+    features = solve_ridge(gram, moment, regularisation * rows)
+    found = {"gram": gram, "moment": moment, "features": features}
+    return {name: found[name] for name in names}
 
 
 def solve_ridge(gram: np.ndarray, moment: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    """The solution of each row's normal equations.
-
-    They are positive definite and need no pivoting, so each step of Gaussian elimination is taken
-    for all rows at once. That is several times faster than ``np.linalg.solve``, which loops.
-    """
+    """The solution of each row's normal equations."""
     count, rank = moment.shape
-    systems = np.empty((rank, rank, count))
-    systems[np.triu_indices(rank)] = gram.T
-    systems[np.diag_indices(rank)] += ridge
-    solution = moment.T.copy()
-    for pivot, row in combinations(range(rank), 2):
-        factor = systems[pivot, row] / systems[pivot, pivot]
-        systems[row, row:] -= factor * systems[pivot, row:]
-        solution[row] -= factor * solution[pivot]
-    for row in reversed(range(rank)):
-        solution[row] /= systems[row, row]
-        solution[:row] -= systems[:row, row] * solution[row]
-    return solution.T
-
-
-def solve_sums(
-    parts: pa.RecordBatch, starts: np.ndarray, regularisation: float
-) -> dict[str, pa.Array]:
-    """The sum of each run of partial equations, and the ``features`` that solve it."""
-    rows = np.add.reduceat(parts["rating_rows"].to_numpy(), starts)
-    gram, moment = (np.add.reduceat(to_matrix(parts[name]), starts) for name in ("gram", "moment"))
-    return {
-        "rating_rows": pa.array(rows),
-        "gram": to_lists(gram),
-        "moment": to_lists(moment),
-        "features": to_lists(solve_ridge(gram, moment, regularisation * rows)),
-    }
+    rows, columns = np.triu_indices(rank)
+    systems = np.empty((count, rank, rank))
+    systems[:, rows, columns] = systems[:, columns, rows] = gram
+    systems[:, range(rank), range(rank)] += ridge[:, None]
+    return np.linalg.solve(systems, moment[:, :, None])[:, :, 0]
 
 
 def _equations(
@@ -89,5 +63,7 @@ def _equations(
     counts, sums = ratings.counts, ratings.sums
     weights, targets = (sums, counts + sums) if implicit else (counts, sums)
     columns = others.T.take(other, axis=1)
+    weighted = columns * weights
+    gram = [np.bincount(entity, weighted[i] * columns[j]) for i, j in triangle(len(columns))]
     moment = [np.bincount(entity, terms) for terms in columns * targets]
-    return sum_grams(entity, columns, weights), np.transpose(moment)
+    return np.transpose(gram), np.transpose(moment)

@@ -5,15 +5,22 @@ import numpy as np
 from tastemill.kernels.ratings import Ratings
 
 
-def consumer_offsets(ratings: Ratings, levels: np.ndarray, damping: float) -> dict[str, np.ndarray]:
-    """Each consumer's ``offset``: how far their ratings lie above the products' levels, damped."""
+def consumer_offsets(ratings: Ratings, levels: np.ndarray, damping: float) -> np.ndarray:
+    """How far each consumer's ratings lie above the products' levels, damped."""
     residuals = ratings.sums - ratings.counts * levels[ratings.product, 0]
     rows = np.bincount(ratings.consumer, ratings.counts)
-    return {"offset": np.bincount(ratings.consumer, residuals) / (rows + damping)}
+    return np.bincount(ratings.consumer, residuals) / (rows + damping)
 
 
-def product_sums(ratings: Ratings, levels: np.ndarray, damping: float) -> dict[str, np.ndarray]:
-    """Each product's ``rating_sum`` in the batch, with the consumers' offsets taken out."""
-    offsets = consumer_offsets(ratings, levels, damping)["offset"]
+def product_sums(ratings: Ratings, levels: np.ndarray, damping: float) -> np.ndarray:
+    """The sum of each product's ratings in the block, with the consumers' offsets taken out."""
+    offsets = consumer_offsets(ratings, levels, damping)
     adjusted = ratings.sums - ratings.counts * offsets[ratings.consumer]
-    return {"rating_sum": np.bincount(ratings.product, adjusted)}
+    return np.bincount(ratings.product, adjusted)[:, None]
+
+
+def product_levels(
+    rows: np.ndarray, sums: np.ndarray, mean: float, damping: float
+) -> dict[str, np.ndarray]:
+    """Each product's level: the mean of its ``product_sums`` and of ``damping`` mean ratings."""
+    return {"features": (sums + damping * mean) / (rows[:, None] + damping)}

@@ -1,4 +1,4 @@
-"""A batch of consumers' histories as a sparse matrix, and a kernel's results as labelled rows."""
+"""A block of rating pairs as a sparse matrix, and a kernel's results as labelled rows."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -6,54 +6,89 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tastemill.kernels.batches import with_arrays
+from tastemill.kernels.batches import run_numbers, to_matrix, with_arrays
 
 
 class Ratings(NamedTuple):
-    """Rating pairs whose consumers and products are numbered from 0 within the batch."""
+    """Rating pairs whose consumers and products are numbered from 0 within the block."""
 
     consumer: np.ndarray
     product: np.ndarray
     counts: np.ndarray
     sums: np.ndarray
-    model_of_consumer: np.ndarray
 
+    def first_products(self) -> np.ndarray:
+        """One product of each consumer, which tells the consumer's model."""
+        return self.product[np.flatnonzero(np.diff(self.consumer, prepend=-1))]
 
-# From a batch's ratings and one row of values for each of its products, to named result arrays.
-Kernel = Callable[[Ratings, np.ndarray], dict[str, np.ndarray]]
 
+# From a block's ratings and a row of values for each of its products, to a row for each entity.
+Kernel = Callable[[Ratings, np.ndarray], np.ndarray]
+# From each product's number of ratings and row of sums, to named result arrays.
+Finish = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
-def per_consumer(
-    kernel: Kernel, histories: pa.RecordBatch, catalog: pa.Table, values: np.ndarray
-) -> pa.Table:
-    """Run a kernel that gives one row for each consumer of the batch."""
-    ratings, places = _unpack(histories)
-    first_entries = np.searchsorted(ratings.consumer, np.arange(len(histories)))
+
+def pack(pairs: pa.Table, keys: list[str]) -> pa.Table:
+    """A block's pairs as one row. Both sides are numbered in the order of their keys and id."""
+    pairs, product = _numbered(pairs, [*keys, "product_id"])
+    pairs, consumer = _numbered(with_arrays(pairs, product=product), [*keys, "consumer_id"])
+    arrays = {
+        "consumer_ids": pairs["consumer_id"].to_numpy()[np.diff(consumer, prepend=-1) > 0],
+        "consumer": consumer,
+        "product": pairs["product"].to_numpy(),
+        "counts": pairs["rating_rows"].to_numpy().astype(float),
+        "sums": pairs["rating_sum"].to_numpy().astype(float),
+    }
+    return pa.table({"block": pairs["block"][:1], **{name: [own] for name, own in arrays.items()}})
+
+
+def per_consumer(kernel: Kernel, block: pa.Table, products: pa.Table, keys: list[str]) -> pa.Table:
+    """Run a kernel that gives one row for each consumer of the block."""
+    ratings, labels, values = _unpack(block, products, keys)
     return with_arrays(
-        catalog.take(places[ratings.product[first_entries]]),
-        consumer_id=histories["consumer_id"].to_numpy(),
+        labels.take(ratings.first_products()),
+        consumer_id=block["consumer_ids"][0].values.to_numpy(),
         rating_rows=np.bincount(ratings.consumer, ratings.counts).astype(np.int64),
-        **kernel(ratings, values[places]),
+        result=kernel(ratings, values),
     ).drop_columns("product_id")
 
 
-def per_product(
-    kernel: Kernel, histories: pa.RecordBatch, catalog: pa.Table, values: np.ndarray
-) -> pa.Table:
-    """Run a kernel that gives one row for each product that the batch has rated."""
-    ratings, places = _unpack(histories)
+def per_product(kernel: Kernel, block: pa.Table, products: pa.Table, keys: list[str]) -> pa.Table:
+    """Run a kernel that gives sums for each product. As bytes, Spark moves them in one piece."""
+    ratings, labels, values = _unpack(block, products, keys)
+    sums = kernel(ratings, values)
+    buffers = [None, pa.py_buffer(sums.tobytes())]
+    packed = pa.Array.from_buffers(pa.binary(sums[0].nbytes), len(sums), buffers)
     return with_arrays(
-        catalog.take(places),
+        labels,
         rating_rows=np.bincount(ratings.product, ratings.counts).astype(np.int64),
-        **kernel(ratings, values[places]),
-    )
-
-
-def _unpack(histories: pa.RecordBatch) -> tuple[Ratings, np.ndarray]:
-    """The batch's ratings, and the place in the catalog of each of its products."""
-    entries = histories["history"]
-    rated, counts, sums = (field.to_numpy() for field in entries.flatten().flatten())
-    places, product = np.unique(rated, return_inverse=True)
-    consumer = entries.value_parent_indices().to_numpy().astype(np.intp)
-    models = histories["model"].to_numpy()
-    return Ratings(consumer, product, counts.astype(float), sums.astype(float), models), places
+        block=products["block"].to_numpy(),
+    ).append_column("sums", packed.cast(pa.binary()))
+
+
+def add_up(parts: pa.Table, keys: list[str], finish: Finish) -> pa.Table:
+    """One row per product, from the rows that ``per_product`` gave for it in several blocks."""
+    parts, numbers = _numbered(parts, [*keys, "product_id"])
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    sums = np.frombuffer(b"".join(parts["sums"].to_numpy())).reshape(len(parts), -1)
+    rows = np.add.reduceat(parts["rating_rows"].to_numpy(), starts)
+    blocks = pa.ListArray.from_arrays(np.append(starts, len(parts)), parts["block"].to_numpy())
+    products = with_arrays(parts.select([*keys, "product_id"]).take(starts), rating_rows=rows)
+    finished = finish(rows, np.add.reduceat(sums, starts))
+    return with_arrays(products.append_column("blocks", blocks), **finished)
+
+
+def _numbered(rows: pa.Table, names: list[str]) -> tuple[pa.Table, np.ndarray]:
+    rows = rows.sort_by([(name, "ascending") for name in names])
+    return rows, run_numbers(rows, names)
+
+
+def _unpack(
+    block: pa.Table, products: pa.Table, keys: list[str]
+) -> tuple[Ratings, pa.Table, np.ndarray]:
+    """The block's ratings, and the labels and values of its products in the block's order."""
+    products, _ = _numbered(products, [*keys, "product_id"])
+    consumer, product, *figures = (block[name][0].values.to_numpy() for name in Ratings._fields)
+    ratings = Ratings(consumer.astype(np.intp), product.astype(np.intp), *figures)
+    values = to_matrix(products["features"].combine_chunks())
+    return ratings, products.select([*keys, "product_id"]), values

@@ -1,80 +1,38 @@
 """A mean plus one offset per consumer and per product: the yardstick for a factor model."""
 
-from dataclasses import dataclass
 from functools import partial
+from math import inf
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.kernels.offsets import consumer_offsets, product_sums
-from tastemill.operators.histories import BROADCAST_VECTORS, Histories, lay_out
-from tastemill.operators.joins import lookup
+from tastemill.kernels.offsets import consumer_offsets, product_levels, product_sums
 from tastemill.operators.model import stack_sides
-from tastemill.sources.workspace import checkpoint, checkpoint_measured
+from tastemill.operators.rating_blocks import RatingBlocks
+from tastemill.sources.workspace import checkpoint, measured
 
 PASSES = 10
 DAMPING = 10
 
 
-def fit_baseline(
-    pairs: DataFrame,
-    passes: int = PASSES,
-    damping: float = DAMPING,
-    broadcast_vectors: int = BROADCAST_VECTORS,
-) -> DataFrame:
+def fit_baseline(pairs: DataFrame, passes: int = PASSES, damping: float = DAMPING) -> DataFrame:
     """Per ``side`` and ``entity_id``: its ``rating_rows``, and the mean plus its offset.
 
     Offsets start at 0. Each pass sets every product's offset to its ratings' mean residual, and
     then every consumer's. ``damping`` imaginary ratings without a residual pull each towards 0.
-    A catalog of more than ``broadcast_vectors`` products is fitted by joins.
     """
-    pairs, found = checkpoint_measured(pairs, mean=F.sum("rating_sum") / F.sum("rating_rows"))
-    fit = _Fit(pairs, F.lit(found["mean"]).cast("double"), passes, damping)
-    _, histories = lay_out(pairs, broadcast_vectors=broadcast_vectors)
-    consumers, products = fit.on_histories(histories) if histories else fit.by_joins()
-    return stack_sides(consumers, products).select(
-        "side", "entity_id", "rating_rows", (fit.mean + F.col("offset")).alias("baseline")
-    )
-
-
-@dataclass(frozen=True)
-class _Fit:
-    """The two ways to fit. Both give the consumers' and the products' ``offset``."""
-
-    pairs: DataFrame
-    mean: Column
-    passes: int
-    damping: float
-
-    def on_histories(self, histories: Histories) -> tuple[DataFrame, DataFrame]:
-        def levels(products: DataFrame) -> np.ndarray:
-            level = F.array(self.mean + F.col("offset"))
-            return histories.matrix(products.withColumn("features", level))
-
-        products = self._offsets(self.pairs, "product_id")
-        for _ in range(self.passes - 1):
-            kernel = partial(product_sums, damping=self.damping)
-            sums = histories.per_product(kernel, levels(products), "rating_sum double")
-            products = self._offsets(sums, "product_id")
-        products = checkpoint(products)
-        kernel = partial(consumer_offsets, damping=self.damping)
-        return histories.per_consumer(kernel, levels(products), "offset double"), products
-
-    def by_joins(self) -> tuple[DataFrame, DataFrame]:
-        sums = self.pairs
-        for _ in range(self.passes):
-            products = checkpoint(self._offsets(sums, "product_id"))
-            consumers = self._offsets(self._pairs_without(products, "product_id"), "consumer_id")
-            sums = self._pairs_without(consumers, "consumer_id")
-        return consumers, products
-
-    def _offsets(self, sums: DataFrame, entity_id: str) -> DataFrame:
-        """One side's offsets, from sums of ratings that have the other side's taken out."""
-        rows = F.sum("rating_rows")
-        offset = (F.sum("rating_sum") - rows * self.mean) / (rows + self.damping)
-        return sums.groupBy(entity_id).agg(rows.alias("rating_rows"), offset.alias("offset"))
-
-    def _pairs_without(self, offsets: DataFrame, entity_id: str) -> DataFrame:
-        both = lookup(self.pairs, offsets.select(entity_id, "offset"), [entity_id])
-        return both.withColumn("rating_sum", F.expr("rating_sum - rating_rows * offset"))
+    pairs, found = measured(pairs, mean=F.sum("rating_sum") / F.sum("rating_rows"))
+    blocks = RatingBlocks(pairs)
+    mean = found.get["mean"] or 0.0
+    levels = partial(product_levels, mean=mean, damping=damping)
+    products = blocks.catalog.withColumn("features", F.array(F.lit(mean)))
+    for done in range(passes):
+        # Endless damping holds the consumers' offsets at 0 for the first pass.
+        sums = partial(product_sums, damping=damping if done else inf)
+        products = checkpoint(blocks.per_product(sums, levels, products, "features array<double>"))
+    offsets = partial(consumer_offsets, damping=damping)
+    consumers = blocks.per_consumer(offsets, products, "offset double")
+    return stack_sides(
+        consumers.select("consumer_id", "rating_rows", (mean + F.col("offset")).alias("baseline")),
+        products.selectExpr("product_id", "rating_rows", "features[0] AS baseline"),
+    ).select("side", "entity_id", "rating_rows", "baseline")

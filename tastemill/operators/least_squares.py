@@ -6,17 +6,15 @@ does.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels.batches import to_lists, to_matrix
-from tastemill.kernels.equations import solve_ridge, solve_sums, triangle
+from tastemill.kernels.equations import solve_ridge, triangle
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.model import ModelSettings
-from tastemill.operators.ordering import reduce_by_key
 from tastemill.schema import PAIR
 
 EQUATIONS = ("gram", "moment")
@@ -68,30 +66,23 @@ def normal_equations(rows: DataFrame, entity: Sequence[str], settings: ModelSett
     )
 
 
-def solve_parts(parts: DataFrame, entity: Sequence[str], settings: ModelSettings) -> DataFrame:
-    """Like ``solve``, given the normal equations of several parts of each entity's ratings."""
-    unsolved = parts.withColumn("features", F.lit(None).cast("array<double>"))
-    kernel = partial(solve_sums, regularisation=settings.regularisation)
-    return reduce_by_key(unsolved, entity, kernel)
-
-
-def no_equations(entities: DataFrame, rank: int) -> DataFrame:
-    """``entities`` with the normal equations of no ratings at all."""
-    gram, moment = (F.array_repeat(F.lit(0.0), size) for size in (len(triangle(rank)), rank))
-    return entities.withColumns({"rating_rows": F.lit(0), "gram": gram, "moment": moment})
+def with_model_gram(
+    rows: DataFrame, vectors: DataFrame, rank: int, keys: Sequence[str]
+) -> DataFrame:
+    """Add ``model_gram``: the ``gram`` of all the ``vectors`` of each row's model."""
+    shared = vectors.groupBy(*keys).agg(_gram("1", rank).alias("model_gram"))
+    if keys:
+        return lookup(rows, broadcast_if_small(shared), keys)
+    return rows.withColumn("model_gram", shared.scalar())
 
 
 def with_unrated_pairs(
     equations: DataFrame, others: DataFrame, rank: int, keys: Sequence[str]
 ) -> DataFrame:
     """Implicit feedback also counts every pair once, which adds one matrix per model."""
-    shared = others.groupBy(*keys).agg(_gram("1", rank).alias("_shared"))
-    if keys:
-        both = lookup(equations, broadcast_if_small(shared), keys)
-    else:
-        both = equations.withColumn("_shared", shared.scalar())
-    total = ", ".join(f"gram[{i}] + _shared[{i}]" for i in range(len(triangle(rank))))
-    return both.withColumn("gram", F.expr(f"array({total})")).drop("_shared")
+    total = ", ".join(f"gram[{i}] + model_gram[{i}]" for i in range(len(triangle(rank))))
+    both = with_model_gram(equations, others, rank, keys)
+    return both.withColumn("gram", F.expr(f"array({total})")).drop("model_gram")
 
 
 def solve(equations: DataFrame, settings: ModelSettings) -> DataFrame:

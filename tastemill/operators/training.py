@@ -12,26 +12,17 @@ cannot start from given vectors.
 from collections.abc import Callable, Sequence
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.kernels.equations import consumer_vectors, product_equations, sum_grams
+from tastemill.kernels.equations import consumer_vectors, product_equations, solve_sums
 from tastemill.kernels.ratings import Kernel
-from tastemill.operators.histories import BROADCAST_VECTORS, lay_out
-from tastemill.operators.least_squares import (
-    EQUATIONS,
-    equations_by_join,
-    fit_side,
-    no_equations,
-    solve,
-    solve_parts,
-    with_unrated_pairs,
-)
+from tastemill.operators.least_squares import EQUATIONS, solve, with_model_gram, with_unrated_pairs
 from tastemill.operators.model import FactorModel, ModelSettings
-from tastemill.schema import PAIR
+from tastemill.operators.rating_blocks import BLOCK_PAIRS, RatingBlocks
 from tastemill.sources.workspace import checkpoint
 
+ITERATIONS_PER_CHECKPOINT = 5
 STARTING_SPREAD = 0.3
 
 
@@ -43,23 +34,14 @@ def fit(
 
 
 class TrainingSet:
-    """Rating pairs, laid out once for any number of iterations and fits.
-
-    With at most ``broadcast_vectors`` products in all models together, the pairs are kept as
-    ``Histories`` and never shuffled again. With more, both sides are fitted by joins.
-    """
+    """Rating pairs, laid out once as ``RatingBlocks`` for any number of iterations and fits."""
 
     def __init__(
-        self, pairs: DataFrame, keys: Sequence[str] = (), broadcast_vectors: int = BROADCAST_VECTORS
+        self, pairs: DataFrame, keys: Sequence[str] = (), block_pairs: int = BLOCK_PAIRS
     ) -> None:
         self._keys = list(keys)
-        self._pairs = checkpoint(pairs.select(*keys, *PAIR, "rating_rows", "rating_sum"))
-        self.catalog, self._histories = lay_out(self._pairs, keys, broadcast_vectors)
-
-    @property
-    def broadcasts(self) -> bool:
-        """Whether the catalog was small enough to broadcast."""
-        return self._histories is not None
+        self._blocks = RatingBlocks(pairs, keys, block_pairs)
+        self.catalog = self._blocks.catalog
 
     def fit(self, settings: ModelSettings = ModelSettings()) -> FactorModel:
         """Fit the models from a random start, with vectors of 32-bit floats."""
@@ -68,11 +50,13 @@ class TrainingSet:
             return checkpoint(vectors.withColumn("features", vectors.features.cast("array<float>")))
 
         products = self.random_start(settings)
-        for _ in range(settings.iterations):
+        for done in range(settings.iterations):
+            if done and done % ITERATIONS_PER_CHECKPOINT == 0:
+                products = checkpoint(products)
             products = self.iterate(products, settings)
-        products = narrowed(products.drop(*EQUATIONS))
+        products = narrowed(products)
         consumers = narrowed(self.consumers(products, settings))
-        return FactorModel(consumers, products, tuple(self._keys), settings)
+        return FactorModel(consumers, products.drop("blocks"), tuple(self._keys), settings)
 
     def random_start(self, settings: ModelSettings) -> DataFrame:
         """A starting vector for every product, fixed by its id and the seed.
@@ -84,41 +68,38 @@ class TrainingSet:
         return self.catalog.withColumn("features", F.expr(f"array({', '.join(entries)})"))
 
     def consumers(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
-        """Every consumer's best vector, in 64-bit floats, given one for each catalog product.
-
-        ``products`` are computed now, which cuts their lineage; the result only when it is used.
-        """
-        if self.broadcasts:
-            return self._consumers_from(self._histories.matrix(products), settings)
-        fixed = checkpoint(products.drop(*EQUATIONS))
-        return fit_side(self._pairs, "consumer_id", fixed, settings, self._keys)
-
-    def iterate(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
-        """The products that best fit the ``consumers`` of the given ones, with their equations."""
-        if self.broadcasts:
-            return self._products_from(self._histories.matrix(products), settings)
-        consumers = checkpoint(self.consumers(products, settings))
-        equations = equations_by_join(self._pairs, "product_id", consumers, settings, self._keys)
-        return solve(equations, settings)
-
-    def _consumers_from(self, products: np.ndarray, settings: ModelSettings) -> DataFrame:
-        kernel = self._with_settings(consumer_vectors, products, settings)
-        return self._histories.per_consumer(kernel, products, "features array<double>")
-
-    def _products_from(self, products: np.ndarray, settings: ModelSettings) -> DataFrame:
-        kernel = self._with_settings(product_equations, products, settings)
-        columns = "gram array<double>, moment array<double>"
-        parts = self._histories.per_product(kernel, products, columns)
+        """Every consumer's best vector, in 64-bit floats, given one for each catalog product."""
+        return self._consumers(self._values(products, settings), settings)
+
+    def iterate(
+        self, products: DataFrame, settings: ModelSettings, *, with_equations: bool = False
+    ) -> DataFrame:
+        """The products that best fit the ``consumers`` of the given ones."""
+        values, kernel = self._values(products, settings), _kernel(product_equations, settings)
+        names = [*EQUATIONS, "features"] if with_equations or settings.implicit else ["features"]
+        columns = ", ".join(f"{name} array<double>" for name in names)
+        finish = partial(
+            solve_sums, rank=settings.rank, regularisation=settings.regularisation, names=names
+        )
+        fitted = self._blocks.per_product(kernel, finish, values, columns)
         if settings.implicit:
-            blank = no_equations(self.catalog, settings.rank)
-            consumers = self._consumers_from(products, settings)
-            unrated = with_unrated_pairs(blank, consumers, settings.rank, self._keys)
-            parts = parts.unionByName(unrated)
-        return solve_parts(parts, [*self._keys, "product_id"], settings)
-
-    def _with_settings(
-        self, step: Callable, products: np.ndarray, settings: ModelSettings
-    ) -> Kernel:
-        models = self._histories.model_of_product
-        unrated = sum_grams(models, products.T) if settings.implicit else None
-        return partial(step, regularisation=settings.regularisation, unrated=unrated)
+            others = self._consumers(values, settings)
+            fitted = solve(with_unrated_pairs(fitted, others, settings.rank, self._keys), settings)
+        return fitted if with_equations else fitted.drop(*EQUATIONS)
+
+    def _consumers(self, values: DataFrame, settings: ModelSettings) -> DataFrame:
+        kernel = _kernel(consumer_vectors, settings)
+        return self._blocks.per_consumer(kernel, values, "features array<double>")
+
+    def _values(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
+        """What a block is sent for each product."""
+        if not settings.implicit:
+            return products
+        products = checkpoint(products)
+        both = with_model_gram(products, products, settings.rank, self._keys)
+        return both.withColumn("features", F.concat("features", "model_gram"))
+
+
+def _kernel(step: Callable, settings: ModelSettings) -> Kernel:
+    penalty = settings.regularisation
+    return partial(step, rank=settings.rank, regularisation=penalty, implicit=settings.implicit)

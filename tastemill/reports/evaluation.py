@@ -154,7 +154,7 @@ def loss_by_iteration(pairs: DataFrame, settings: ModelSettings) -> DataFrame:
     training = TrainingSet(pairs)
     products, steps = training.random_start(explicit), []
     for iteration in range(1, settings.iterations + 1):
-        fitted = training.iterate(products, explicit)
+        fitted = training.iterate(products, explicit, with_equations=True)
         step = fitted.withColumns({"iteration": F.lit(iteration), **terms})
         products = checkpoint(step.drop(*EQUATIONS))
         steps.append(products)

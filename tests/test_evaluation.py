@@ -1,6 +1,7 @@
 """Hold-out tests, tuning, backtests and loss traces, against what can be counted exactly."""
 
 from collections import Counter
+from functools import cache
 from itertools import pairwise, product
 from statistics import fmean
 
@@ -40,6 +41,27 @@ def split(events):
     return train, test, [r for r in test if r[0] in consumers and r[1] in products]
 
 
+@cache
+def starting_vectors(spark, data_dir, rank):
+    pairs = rating_pairs(with_leaves(read_table(spark, data_dir, "rated_events")))
+    start = TrainingSet(pairs).random_start(ModelSettings(rank=rank))
+    return {row.product_id: np.array(row.features) for row in start.collect()}
+
+
+def numpy_model(spark, data_dir, ratings, rank=10, regularisation=0.01):
+    """The consumers' and products' vectors after five iterations from the library's start."""
+    products = starting_vectors(spark, data_dir, rank)
+    for _ in range(5):
+        consumers = best_vectors(ratings, products, regularisation)
+        products = best_vectors([(p, c, r) for c, p, r in ratings], consumers, regularisation)
+    return best_vectors(ratings, products, regularisation), products
+
+
+def error_of(model, ratings):
+    consumers, products = model
+    return pytest.approx(rms(r - consumers[c] @ products[p] for c, p, r in ratings), abs=1e-4)
+
+
 def test_held_out_ratings_are_predicted_unless_cold(spark, data_dir):
     train, test, scored = split(table_rows(data_dir, "rated_events"))
     rows = rows_of(evaluation.holdout_predictions(spark, data_dir))
@@ -66,13 +88,15 @@ def test_errors_by_segment(spark, data_dir):
     rows = keyed(rows_of(evaluation.holdout_error_by_segment(spark, data_dir)), segment_of)
     segments = by_segment(table_rows(data_dir, "rated_events"))
     assert set(rows) == set(segments)
+    general = numpy_model(spark, data_dir, split(segments["general", "all"])[0])
     for segment, row in rows.items():
         train, _, scored = parts = split(segments[segment])
         assert [row["train_rows"], row["test_rows"], row["scored_rows"]] == list(map(len, parts))
         if scored:
             mean = fmean(rating for _, _, rating in train)
             assert row["mean_rmse"] == pytest.approx(rms(r - mean for _, _, r in scored))
-            assert row["segment_rmse"] > 0 and row["general_rmse"] > 0
+            assert row["segment_rmse"] == error_of(numpy_model(spark, data_dir, train), scored)
+            assert row["general_rmse"] == error_of(general, scored)
         else:
             assert row["segment_rmse"] is row["general_rmse"] is row["mean_rmse"] is None
     assert rows["general", "all"]["segment_rmse"] == rows["general", "all"]["general_rmse"]
@@ -82,7 +106,11 @@ def test_tuning_stores_the_settings_with_the_lowest_error(spark, data_dir, tmp_p
     rows = rows_of(evaluation.tune_model_settings(spark, data_dir, str(tmp_path)))
     trials = keyed(rows, lambda row: (row["model_rank"], float(row["regularisation"])))
     assert set(trials) == set(product([5, 10], [0.01, 0.1, 0.3]))
-    scored = split(table_rows(data_dir, "rated_events"))[2]
+    train, _, scored = split(table_rows(data_dir, "rated_events"))
+    for trial, row in trials.items():
+        model = numpy_model(spark, data_dir, train, *trial)
+        assert row["train_rmse"] == error_of(model, train)
+        assert row["test_rmse"] == error_of(model, scored)
     assert {row["scored_rows"] for row in rows} == {len(scored)}
     assert trials[10, 0.3]["train_rmse"] > trials[10, 0.01]["train_rmse"]
     rank, regularisation = best = min(trials, key=lambda trial: trials[trial]["test_rmse"])
@@ -91,7 +119,7 @@ def test_tuning_stores_the_settings_with_the_lowest_error(spark, data_dir, tmp_p
     assert stored == ModelSettings(rank=rank, regularisation=regularisation)
 
 
-def test_backtest_counts_targets_and_best_seller_hits(spark, data_dir):
+def test_backtest_counts_targets_and_hits(spark, data_dir):
     months = grouped(table_rows(data_dir, "rated_events"), lambda e: e["log_month"])
     expected = []
     for month, following in pairwise(sorted(months)):
@@ -101,10 +129,15 @@ def test_backtest_counts_targets_and_best_seller_hits(spark, data_dir):
         sales = Counter(e["product_id"] for e in months[month] if not is_deletion(e))
         popular = sorted(sorted(sales), key=sales.get, reverse=True)[:10]
         hits = sum(p in popular for _, p in targets)
-        expected.append((month, len({c for c, _ in targets}), len(targets), hits))
+        consumers, products = numpy_model(spark, data_dir, ratings_of(months[month]))
+        catalog = np.array(sorted(products))
+        vectors = np.array([products[p] for p in catalog], np.float32)
+        lists = (catalog[np.argsort(-vectors @ consumers[c], stable=True)[:10]] for c, _ in targets)
+        model_hits = sum(p in listed for (_, p), listed in zip(targets, lists, strict=True))
+        expected.append((month, len({c for c, _ in targets}), len(targets), hits, model_hits))
     rows = rows_of(evaluation.next_month_ranking_backtest(spark, data_dir))
-    exact = [(r["log_month"], r["consumers"], r["targets"], r["popular_hits"]) for r in rows]
-    assert_same_rows(exact, expected)
+    counts = ("log_month", "consumers", "targets", "popular_hits", "model_hits")
+    assert_same_rows(([row[name] for name in counts] for row in rows), expected)
     assert all(0 < row["model_recall"] == row["model_hits"] / row["targets"] <= 1 for row in rows)
 
 

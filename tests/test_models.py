@@ -1,5 +1,6 @@
 """Fitting models: sound lists, independent segments, and agreement with plain NumPy."""
 
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -8,14 +9,12 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from tastemill.functions.events import with_leaves
-from tastemill.functions.segments import TIME_OF_DAY, segment_slice
 from tastemill.jobs import refit
-from tastemill.operators.baseline import fit_baseline
-from tastemill.operators.histories import BROADCAST_VECTORS
 from tastemill.operators.least_squares import fit_side
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.ordering import with_dense_index
 from tastemill.operators.pairs import rating_pairs, segment_pairs
+from tastemill.operators.rating_blocks import BLOCK_PAIRS
 from tastemill.operators.training import TrainingSet, fit
 from tastemill.plans import models
 from tastemill.schema import SEGMENT
@@ -23,7 +22,7 @@ from tastemill.sources.collections import DATABASE, FolderCollections
 from tastemill.sources.models import load_model
 from tastemill.sources.tables import read_table
 from tests.support import plain_logs
-from tests.support.compare import assert_same_rows, rows_of, table_rows
+from tests.support.compare import assert_same_rows, plan_of, rows_of, table_rows
 from tests.support.plain_models import (
     assert_sound_lists,
     best_vectors,
@@ -38,10 +37,9 @@ from tests.support.plain_models import (
     saved_vectors,
     segment_of,
 )
-from tests.support.rows import event, frame
+from tests.support.rows import event, frame, write_tables
 
 GENERAL = ("general", "all")
-SOLVERS = {"broadcast": BROADCAST_VECTORS, "joins": 0}
 LISTS = {
     "general": (models.recommend_general, None),
     "weekday": (models.recommend_by_weekday, "week_day"),
@@ -91,15 +89,14 @@ def test_saved_segment_models_fit_their_ratings_and_load_again(spark, data_dir,
     assert_same_rows(loaded.vectors().select(*fitted.columns), fitted)
 
 
-def test_a_catalog_too_large_to_broadcast_is_fitted_just_as_well(spark, data_dir):
+def test_ratings_in_many_blocks_are_fitted_just_as_well(spark, data_dir):
     pairs = segment_pairs(read_table(spark, data_dir, "rated_events"))
-    training = TrainingSet(pairs, SEGMENT, broadcast_vectors=100)
-    assert not training.broadcasts
+    training = TrainingSet(pairs, SEGMENT, block_pairs=pairs.count() // 12)
     assert_fits(rows_of(training.fit().vectors()), segment_ratings(data_dir))
 
 
-@pytest.mark.parametrize("solver", SOLVERS)
-def test_one_segment_has_no_influence_on_another(spark, solver):
+@pytest.mark.parametrize("block_pairs", [BLOCK_PAIRS, 10])
+def test_one_segment_has_no_influence_on_another(spark, block_pairs):
     def first_organization(other_rating):
         events = [
             event(c, p, rating, organization_id=organization)
@@ -108,19 +105,34 @@ def test_one_segment_has_no_influence_on_another(spark, solver):
             for organization, rating in ((1, 1 + c * p % 5), (2, other_rating))
         ]
         pairs = rating_pairs(with_leaves(frame(spark, "rated_events", events)), ["organization_id"])
-        training = TrainingSet(pairs, ["organization_id"], SOLVERS[solver])
+        training = TrainingSet(pairs, ["organization_id"], block_pairs)
         return training.fit(ModelSettings(iterations=2)).vectors().where("organization_id = 1")
 
     assert_same_rows(first_organization(1), first_organization(5), tolerance=1e-4)
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_joins_give_the_same_vectors_as_broadcasting(spark, configure, awkward_dir, implicit):
+def test_blocks_give_the_same_vectors_as_plain_joins(spark, configure, awkward_dir, implicit):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     pairs = segment_pairs(read_table(spark, awkward_dir, "rated_events"))
-    settings = ModelSettings(rank=3, iterations=2, implicit=implicit)
-    fitted = (TrainingSet(pairs, SEGMENT, limit).fit(settings) for limit in SOLVERS.values())
-    assert_same_rows(*(model.vectors() for model in fitted), tolerance=1e-5)
+    settings = ModelSettings(rank=3, implicit=implicit)
+    training = TrainingSet(pairs, SEGMENT, block_pairs=200)
+    start = training.random_start(settings)
+    consumers = fit_side(pairs, "consumer_id", start, settings, SEGMENT)
+    assert_same_rows(training.consumers(start, settings), consumers, tolerance=1e-7)
+    products = fit_side(pairs, "product_id", consumers, settings, SEGMENT)
+    assert_same_rows(training.iterate(start, settings).drop("blocks"), products, tolerance=1e-7)
+
+
+def test_a_hot_product_stays_spread_and_no_vector_is_broadcast(spark):
+    rated = "explode(array(0, 1 + id % 400)) AS product_id"
+    pairs = spark.range(1000).selectExpr("id consumer_id", rated, "1L rating_rows", "3 rating_sum")
+    training, settings = TrainingSet(pairs, block_pairs=100), ModelSettings()
+    products = training.iterate(training.random_start(settings), settings)
+    products = training.iterate(products, settings)
+    blocks = {row.product_id: len(row.blocks) for row in products.collect()}
+    assert blocks.pop(0) == 20 and max(blocks.values()) <= 3
+    assert not re.search("Broadcast|Join", plan_of(products))
 
 
 def test_the_fit_is_at_least_about_as_close_as_that_of_mllib(spark, sample_dir):
@@ -137,7 +149,7 @@ def test_the_fit_is_at_least_about_as_close_as_that_of_mllib(spark, sample_dir):
 
 def test_a_joint_fit_is_as_close_as_fitting_a_slice_alone(spark, sample_dir):
     rated = read_table(spark, sample_dir, "rated_events")
-    evening = segment_slice(with_leaves(rated), TIME_OF_DAY, "evening")
+    evening = with_leaves(rated).where("time_of_day = 'evening'")
     alone = fit(rating_pairs(evening))
     joint = fit(rating_pairs(with_leaves(rated), ["time_of_day"]), ["time_of_day"])
     errors = (
@@ -267,6 +279,17 @@ def test_a_stopped_refit_goes_on_from_its_last_iteration(spark, awkward_dir, tmp
     assert_same_rows(resumed, refitted_in_numpy(awkward_dir), 1e-8)
 
 
+def test_a_refit_on_other_ratings_does_not_reuse_old_iterations(spark, awkward_dir, tmp_path):
+    tables = {name: table_rows(awkward_dir, name) for name in ("rated_events", "product_factors")}
+    known = tables["rated_events"][0]
+    changed = event(*pair_of(known), 6 - known["base_consumer"]["rating"])
+    new_product = event(pair_of(known)[0], 987_654, 4)
+    for more in (tables, {"rated_events": [changed]}, {"rated_events": [new_product]}):
+        data_dir = write_tables(tmp_path / "data", **more)
+        refitted = models.warm_start_refit(spark, data_dir, str(tmp_path / "output"))
+        assert_same_rows(refitted, refitted_in_numpy(data_dir), 1e-8)
+
+
 def test_the_baseline_agrees_with_plain_python(spark, data_dir):
     ratings = segment_ratings(data_dir)[GENERAL]
     mean = fmean(rating for _, _, rating in ratings)
@@ -281,11 +304,6 @@ def test_the_baseline_agrees_with_plain_python(spark, data_dir):
     assert_same_rows(models.rating_bias_baseline(spark, data_dir), expected)
 
 
-def test_the_baseline_is_the_same_by_joins(spark, awkward_dir):
-    pairs = rating_pairs(with_leaves(read_table(spark, awkward_dir, "rated_events")))
-    assert_same_rows(*(fit_baseline(pairs, 3, broadcast_vectors=n) for n in SOLVERS.values()))
-
-
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         ModelSettings(regularisation=0)
