@@ -1,20 +1,27 @@
 """Tables kept current by merging in one month, or one run, at a time.
 
-A delivery that a table has seen is skipped, and the order of deliveries does not matter.
+A delivery is all rows of its month or run. One that a table has merged before is skipped only if
+it still has the same rows, by their count and digest. A month that has changed replaces what it
+contributed before, and a run is applied again. The order of deliveries does not matter.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime, time
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
-from tastemill.functions.documents import with_run_id
+from tastemill.functions.digests import digest_of
+from tastemill.functions.documents import run_date
 from tastemill.functions.events import valid_events, with_leaves
-from tastemill.operators.months import log_months
+from tastemill.functions.segments import type_number
+from tastemill.functions.times import timestamp_literal
+from tastemill.operators.months import month_number
 from tastemill.operators.ordering import greatest_row
 from tastemill.operators.rating import rate_pairs
 from tastemill.operators.serving import NEWEST
 from tastemill.schema import DOCUMENT, EVENT, LIST_KEY, PAIR
-from tastemill.sources.merge_table import MergeTable
+from tastemill.sources.merge_table import WHOLE, MergeTable
 
 _DELIVERED = (
     StructType(list(EVENT))
@@ -23,9 +30,9 @@ _DELIVERED = (
     .add("deliveries", LongType())
 )
 _WINNING_DELIVERY = ("received_at", "discount", "price", "product_id", "consumer_id")
-_PAIR_RATINGS = (
+_PAIR_COUNTS = (
     "consumer_id bigint, product_id bigint, pair_rows bigint, deletions bigint, "
-    "first_month string, last_month string, rating int"
+    "first_month string, last_month string"
 )
 
 
@@ -33,44 +40,59 @@ def merge_deliveries(events: DataFrame, path: str) -> DataFrame:
     """Upsert events into a table with one row per ``event_id``, and return the table.
 
     The latest delivery wins, and ``deliveries`` counts them all. Rows without an id all stay.
+    Each month's winners are a partition, so merging one neither reads nor rewrites the others.
     """
-    table = MergeTable(events.sparkSession, path, _DELIVERED, _latest_deliveries)
+    table = MergeTable(events.sparkSession, path, _DELIVERED, _latest_deliveries, month_number())
     delivered = events.withColumn("deliveries", F.lit(1)).select(*_DELIVERED.fieldNames())
-    for month in log_months(events):
-        table.merge(delivered.where(F.col("log_month") == month), month)
+    for month, digest in _digests(delivered, F.col("log_month")):
+        table.replace(int(month), delivered.where(F.col("log_month") == month), digest)
     return table.read()
 
 
 def merge_pair_ratings(events: DataFrame, path: str) -> DataFrame:
-    """Add events to a table of all-time pair counts and ratings, and return the table.
+    """Add events to a table of pair counts by month, and return the table of all-time ratings.
 
-    Every pair is rated anew from the stored counts, since other pairs' events can change it.
+    After each month every pair is rated anew from the stored counts, since other pairs' events can
+    change it.
     """
-    table = MergeTable(events.sparkSession, path, _PAIR_RATINGS, _rated_totals)
-    counted = valid_events(events).selectExpr(
-        *PAIR,
-        "1 AS pair_rows",
-        "int(is_deletion) AS deletions",
-        "log_month AS first_month",
-        "log_month AS last_month",
-        "int(NULL) AS rating",
-    )
-    for month in log_months(events):
-        table.merge(counted.where(F.col("first_month") == month), month)
-    return table.read()
+    spark, by_month = events.sparkSession, month_number("first_month")
+    counts = MergeTable(spark, f"{path}/counts", _PAIR_COUNTS, _totals, by_month)
+    ratings = MergeTable(spark, f"{path}/ratings", f"{_PAIR_COUNTS}, rating int", _rated)
+    for month, digest in _digests(events, F.col("log_month")):
+        counted = valid_events(events.where(F.col("log_month") == month)).selectExpr(
+            *PAIR,
+            "1 AS pair_rows",
+            "int(is_deletion) AS deletions",
+            "log_month AS first_month",
+            "log_month AS last_month",
+        )
+        counts.replace(int(month), counted, digest)
+        ratings.replace(WHOLE, counts.read().withColumn("rating", F.lit(0)), str(counts.version))
+    return ratings.read()
 
 
 def merge_current_lists(documents: DataFrame, path: str) -> DataFrame:
     """Upsert runs into a serving table with each consumer's newest list, and return the table."""
     columns = [*LIST_KEY, "document_id", "written_at", "first_written_at", "recommendations"]
     schema = f"{DOCUMENT}, first_written_at timestamp_ntz"
-    table = MergeTable(documents.sparkSession, path, schema, _newest_lists)
-    runs = with_run_id(documents).withColumn("first_written_at", F.col("written_at"))
-    for (run_id,) in sorted(runs.select("run_id").distinct().collect()):
-        table.merge(runs.where(F.col("run_id") == run_id).select(*columns), run_id)
+    table = MergeTable(documents.sparkSession, path, schema, _newest_lists, type_number())
+    written_at = F.col("written_at")
+    lists = documents.withColumn("first_written_at", written_at).select(*columns)
+    for day, digest in _digests(lists, run_date()):
+        of_run = written_at.isNull()
+        if day:
+            ends = (datetime.combine(day, moment) for moment in (time.min, time.max))
+            of_run = written_at.between(*map(timestamp_literal, ends))
+        table.merge(lists.where(of_run), str(day), digest)
     return table.read().select(*columns)
 
 
+def _digests(rows: DataFrame, delivery: Column) -> list[tuple]:
+    """Each delivery's name and the digest of its rows, in order."""
+    digests = rows.groupBy(delivery.alias("delivery")).agg(digest_of(rows.columns))
+    return sorted(digests.collect(), key=lambda row: str(row.delivery))
+
+
 def _latest_deliveries(rows: DataFrame) -> DataFrame:
     placed = (*_WINNING_DELIVERY, "event_id", "deliveries")
     rest = [name for name in rows.columns if name not in placed]
@@ -83,14 +105,17 @@ def _latest_deliveries(rows: DataFrame) -> DataFrame:
     return winners.select(*rows.columns).union(rows.where("event_id IS NULL"))
 
 
-def _rated_totals(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy(*PAIR).agg(
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PAIR).agg(
         F.sum("pair_rows").alias("pair_rows"),
         F.sum("deletions").alias("deletions"),
         F.min("first_month").alias("first_month"),
         F.max("last_month").alias("last_month"),
     )
-    return rate_pairs(totals).select(*rows.columns)
+
+
+def _rated(totals: DataFrame) -> DataFrame:
+    return rate_pairs(totals).select(*totals.columns)
 
 
 def _newest_lists(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,11 @@ def log_months(rows: DataFrame) -> list[str]:
     return sorted(row.log_month for row in rows.select("log_month").distinct().collect())
 
 
+def month_number(name: str = "log_month") -> Column:
+    """A month as the number of its partition in a stored table."""
+    return F.col(name).cast("int")
+
+
 def shifted_month(months: Sequence[str], steps: int) -> Column:
     """The month that lies ``steps`` places after a row's ``log_month`` in ``months``, if any."""
     calendar = F.lit(list(months)).cast("array<string>")

@@ -1,28 +1,35 @@
 """Keyed Parquet tables that take changes batch by batch, each batch exactly once.
 
 A table is a folder of immutable parts and numbered manifests. The newest manifest names the parts
-that make up the table and the batches that they contain. A merge writes a new part first and its
-manifest last, so a stop in between leaves the previous table as it was. One writer at a time.
+that make up each partition, and the batches that they contain. A merge writes a new part first and
+its manifest last, so a stop in between leaves the previous table as it was. One writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.sources import files
 from tastemill.sources.tables import empty_table
+from tastemill.sources.workspace import checkpoint_measured, measured
+
+WHOLE = 0
+
+# For each partition its parts, oldest first, each with its name and its number of batches.
+_Parts = Mapping[str, list[dict]]
 
 
 class MergeTable:
     """A table whose rows with equal keys are reduced to one by ``combine``.
 
     ``combine`` maps rows of ``schema`` to such rows. It must give the same result however its
-    input is divided and pre-combined, as sums, minima and maxima do.
+    input is divided and pre-combined, as sums, minima and maxima do. ``partition`` gives each row
+    one of a bounded set of whole numbers. A change reads and writes only the partitions it is in.
     """
 
     def __init__(
@@ -31,75 +38,115 @@ class MergeTable:
         path: str,
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
+        partition: Column | None = None,
     ) -> None:
         self._spark = spark
         self._parts = join(path, "parts")
         self._manifests = join(path, "manifests")
         self._schema = schema
         self._combine = combine
-        self._manifest = {"version": 0, "applied": {}, "parts": []}
+        self._partition = (F.lit(WHOLE) if partition is None else partition).cast("string")
+        self._manifest = {"version": 0, "applied": {}, "partitions": {}}
         if names := files.children(spark, self._manifests):
             self._manifest = json.loads(files.read_text(spark, join(self._manifests, names[-1])))
 
+    @property
+    def version(self) -> int:
+        """How often the table has changed."""
+        return self._manifest["version"]
+
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The table as of its opening or the last merge through this object.
+        """The table as of its opening or the last change through this object.
 
-        Given ``among``, with some of the key columns, only the rows that match it are combined.
+        ``among`` has some of the key columns, those that decide the partition included. Only its
+        partitions are then opened, and only the rows that match it are combined.
         """
-        parts = self._manifest["parts"]
-        rows = self._scan(parts)
-        if parts and among is not None:
-            rows = lookup(rows, broadcast_if_small(among), among.columns, "left_semi")
-        return self._combine(rows) if len(parts) > 1 else rows
-
-    def contains(self, source: str, batch_id: int = 0) -> bool:
+        parts = self._manifest["partitions"]
+        if among is None or not parts:
+            rows = self._scan(parts)
+        else:
+            among, found = measured(among, partitions=F.collect_set(self._partition))
+            among = broadcast_if_small(among)
+            parts = {number: parts.get(number, []) for number in found.get["partitions"]}
+            rows = lookup(self._scan(parts), among, among.columns, "left_semi")
+        names = {part["name"] for own in parts.values() for part in own}
+        return self._combine(rows) if len(names) > 1 else rows
+
+    def contains(self, source: str, batch_id: int) -> bool:
         """Whether that batch of ``source``, or a later one, has been merged."""
         return self._manifest["applied"].get(source, -1) >= batch_id
 
-    def merge(self, changes: DataFrame, source: str) -> None:
-        """Merge one large, named delivery, leaving a single part that reads without a shuffle."""
-        self._commit(changes, source, 0, kept=0)
-
     def merge_batch(self, changes: DataFrame, source: str, batch_id: int) -> None:
-        """Merge the next of many small batches, without rewriting the whole table.
+        """Merge the next of a source's numbered batches, unless the table contains it."""
+        if not self.contains(source, batch_id):
+            self._add(changes, source, batch_id)
 
-        A part is only folded into later ones once they hold as many batches as it does. After n
-        batches there are about log2(n) parts, and no row has been rewritten more often than that.
-        """
-        sizes = [part["batches"] for part in self._manifest["parts"]]
-        folded = 1
-        while sizes and sizes[-1] <= folded:
-            folded += sizes.pop()
-        self._commit(changes, source, batch_id, kept=len(sizes))
+    def merge(self, changes: DataFrame, source: str, digest: str = "") -> None:
+        """Merge a named delivery, unless it was last merged with the same ``digest``."""
+        if self._manifest["applied"].get(source) != digest:
+            self._add(changes, source, digest)
+
+    def replace(self, partition: int, rows: DataFrame, digest: str) -> None:
+        """Make ``rows`` the content of a partition, unless it has that with the same ``digest``."""
+        source = f"partition {partition}"
+        if self._manifest["applied"].get(source) != digest:
+            self._commit(rows, {str(partition): []}, {}, source, digest)
 
     def superseded_parts(self) -> list[str]:
         """Folders that the table no longer reads, for housekeeping to expire."""
-        live = {part["name"] for part in self._manifest["parts"]}
-        stored = files.children(self._spark, self._parts)
-        return [join(self._parts, name) for name in stored if name not in live]
-
-    def _commit(self, changes: DataFrame, source: str, batch_id: int, kept: int) -> None:
-        if self.contains(source, batch_id):
-            return
-        parts = self._manifest["parts"]
-        folded = parts[kept:]
-        new = {"name": files.unique_name(), "batches": 1 + sum(part["batches"] for part in folded)}
+        names = files.descendants(self._spark, self._parts, 2)
+        stored = {join(self._parts, name) for name in names}
+        return sorted(stored - set(self._paths(self._manifest["partitions"])))
+
+    def _add(self, changes: DataFrame, source: str, mark: int | str) -> None:
+        """A part is only folded into later ones once they hold as many batches as it does.
+
+        After n batches a partition has about log2(n) parts, and no row was rewritten more often.
+        """
+        kept, folded = {}, {}
+        if stored := self._manifest["partitions"]:
+            changes, found = checkpoint_measured(
+                self._combine(changes), partitions=F.collect_set(self._partition)
+            )
+            for number in stored.keys() & found["partitions"]:
+                kept[number], batches = list(stored[number]), 1
+                while kept[number] and kept[number][-1]["batches"] <= batches:
+                    batches += kept[number].pop()["batches"]
+                folded[number] = stored[number][len(kept[number]) :]
+        self._commit(changes, kept, folded, source, mark)
+
+    def _commit(
+        self, changes: DataFrame, kept: _Parts, folded: _Parts, source: str, mark: int | str
+    ) -> None:
+        name = files.unique_name()
         rows = self._combine(self._scan(folded).unionByName(changes))
-        rows.write.parquet(join(self._parts, new["name"]))
+        writer = rows.withColumn("partition", self._partition).write.partitionBy("partition")
+        writer.parquet(join(self._parts, name))
+        partitions = {**self._manifest["partitions"], **kept}
+        for folder in files.children(self._spark, join(self._parts, name)):
+            number = folder.removeprefix("partition=")
+            batches = 1 + sum(part["batches"] for part in folded.get(number, []))
+            partitions[number] = [*partitions.get(number, []), {"name": name, "batches": batches}]
         manifest = {
-            "version": self._manifest["version"] + 1,
-            "applied": {**self._manifest["applied"], source: batch_id},
-            "parts": [*parts[:kept], new],
+            "version": self.version + 1,
+            "applied": {**self._manifest["applied"], source: mark},
+            "partitions": partitions,
         }
         path = join(self._manifests, f"{manifest['version']:012d}.json")
         files.create_text(self._spark, path, json.dumps(manifest))
         self._manifest = manifest
 
-    def _scan(self, parts: Sequence[dict]) -> DataFrame:
-        if not parts:
-            return empty_table(self._spark, self._schema)
-        paths = (join(self._parts, part["name"]) for part in parts)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _paths(self, parts: _Parts) -> list[str]:
+        return [
+            join(self._parts, part["name"], f"partition={number}")
+            for number, own in parts.items()
+            for part in own
+        ]
+
+    def _scan(self, parts: _Parts) -> DataFrame:
+        if paths := self._paths(parts):
+            return self._spark.read.schema(self._schema).parquet(*paths)
+        return empty_table(self._spark, self._schema)
 
 
 def adding(*keys: str) -> Callable[[DataFrame], DataFrame]:

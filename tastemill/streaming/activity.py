@@ -1,7 +1,7 @@
 """Counts over event time that stay open to late events.
 
 With no bound on lateness, a state store would hold every window for ever. These jobs keep their
-counts in tables instead, and a batch adds only its own counts to them.
+counts in tables instead, partitioned by time, and a batch touches only the periods of its events.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,8 @@ from tastemill.streaming.job import STREAM, StreamJob, latest_batch
 
 LATE_AFTER_MILLIS = HOUR_MILLIS
 WINDOW_DAYS = 7
+PERIOD_DAYS = 28
+PERIODS = 256
 
 _DAY_OFFSETS = range(0, WINDOW_DAYS * DAY_MILLIS, DAY_MILLIS)
 _WINDOW = ("organization_id", "window_start_milli")
@@ -34,7 +36,8 @@ class HourlyActivity(StreamJob):
             "event_rows bigint, valid_events bigint, deletions bigint, late_rows bigint"
         )
         combine = adding("organization_id", "hour_start_milli")
-        self._counts = MergeTable(spark, self._path("counts"), schema, combine)
+        period = _period_of("hour_start_milli")
+        self._counts = MergeTable(spark, self._path("counts"), schema, combine, period)
 
     def read(self) -> DataFrame:
         """The counts."""
@@ -67,6 +70,7 @@ class TrendingProducts(StreamJob):
             self._path("daily_sales"),
             "organization_id bigint, day_start_milli bigint, product_id bigint, purchases bigint",
             adding("organization_id", "day_start_milli", "product_id"),
+            _period_of("day_start_milli"),
         )
         self._lists = MergeTable(
             spark,
@@ -74,6 +78,7 @@ class TrendingProducts(StreamJob):
             "organization_id bigint, window_start_milli bigint, list_position int, "
             "batch_id bigint, product_id bigint, purchases bigint",
             latest_batch(*_WINDOW, "list_position"),
+            _period_of("window_start_milli"),
         )
 
     def read(self) -> DataFrame:
@@ -103,6 +108,11 @@ class TrendingProducts(StreamJob):
         self._lists.merge_batch(lists.withColumn("batch_id", F.lit(batch_id)), STREAM, batch_id)
 
 
+def _period_of(milli: str) -> Column:
+    """A time's partition. The numbers come round again, so that stray times cannot add many."""
+    return F.expr(f"pmod(coalesce({milli}, 0) div {PERIOD_DAYS * DAY_MILLIS}, {PERIODS})")
+
+
 def _start_of(length_millis: int) -> Column:
     return F.expr(f"epoch_milli - epoch_milli % {length_millis}")
 

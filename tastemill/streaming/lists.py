@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastemill.functions.events import purchases, with_leaves
-from tastemill.operators.histories import BROADCAST_VECTORS
+from tastemill.functions.segments import type_number
 from tastemill.operators.joins import lookup, lookup_salted
 from tastemill.operators.least_squares import normal_equations, solve
 from tastemill.operators.model import ModelSettings
@@ -19,6 +19,8 @@ from tastemill.streaming.job import STREAM, StreamJob, latest_batch
 
 # Sums differ in their last bits with the order of arrival; ranks should not.
 SCORE_DECIMALS = 6
+# A million vectors of rank 10 take 80 MB.
+BROADCAST_VECTORS = 1_000_000
 
 
 class CurrentLists(StreamJob):
@@ -29,7 +31,7 @@ class CurrentLists(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = f"{DOCUMENT}, documents bigint"
-        self._lists = MergeTable(spark, self._path("lists"), schema, self._newest)
+        self._lists = MergeTable(spark, self._path("lists"), schema, self._newest, type_number())
 
     def read(self) -> DataFrame:
         """The current lists, each with the number of ``documents`` seen for it."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tastemill.functions.events import valid_events
 from tastemill.functions.rating import rating_of, relative_preference
 from tastemill.operators.joins import broadcast_if_small, lookup
+from tastemill.operators.months import month_number
 from tastemill.operators.rating import buyers_preference, count_pairs, with_shares
 from tastemill.schema import MONTH, PAIR
 from tastemill.sources.merge_table import MergeTable, adding
@@ -25,7 +26,8 @@ class PairRatings(StreamJob):
 
     One event changes all its consumer's preferences, and other consumers' ratings if that moves a
     product's maximum. A batch rates only those pairs again. To know a maximum without them, also
-    when it falls, a second table counts each product's buyers per distinct preference.
+    when it falls, a second table counts each product's buyers per distinct preference. Both
+    tables are partitioned by month, and a batch opens only its own months.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -36,12 +38,14 @@ class PairRatings(StreamJob):
             "log_month string, consumer_id bigint, product_id bigint, batch_id bigint, "
             "pair_rows bigint, deletions bigint, preference float, rating int",
             latest_batch(*_PAIR),
+            month_number(),
         )
         self._buyers = MergeTable(
             spark,
             self._path("buyers"),
             "log_month string, product_id bigint, preference float, buyers bigint",
             adding(*_PRODUCT, "preference"),
+            month_number(),
         )
 
     def read(self) -> DataFrame:
@@ -81,7 +85,8 @@ class PairRatings(StreamJob):
         moves = before.selectExpr(*level, "-1 AS buyers").union(after.selectExpr(*level, "1"))
         gains = checkpoint(adding(*level)(moves))
         self._buyers.merge_batch(gains, STREAM, batch_id)
-        levels = lookup(self._buyers.read(), gains.toDF(*level, "gained"), level, "left")
+        touched = self._buyers.read(among=gains.select(*_PRODUCT).distinct())
+        levels = lookup(touched, gains.toDF(*level, "gained"), level, "left")
         now = "max(IF(buyers > 0, preference, NULL))"
         earlier = "max(IF(buyers > coalesce(gained, 0), preference, NULL))"
         figures = (f"{now} AS maximum", f"{now} IS DISTINCT FROM {earlier} AS has_moved")

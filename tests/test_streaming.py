@@ -118,3 +118,23 @@ def test_sample_logs_are_taken_in(spark, sample_dir):
 def test_sample_lists_are_refreshed(spark, sample_dir):
     result = streams.stream_refresh_recommendations(spark, sample_dir)
     assert_same_rows(result, refreshed(sample_dir))
+
+
+@pytest.mark.parametrize("query", [streams.stream_pair_ratings, streams.stream_trending_products])
+def test_a_batch_opens_no_file_of_another_month(spark, tmp_path, query):
+    def deliver(month, product):
+        when = {"log_month": f"240{month}", "event_date_block": {"epoch_milli": month * 10**10}}
+        events = [event(1, product, **when), event(2, 7, **when)]
+        data_dir = write_tables(tmp_path / "data", order_events=events)
+        return query(spark, data_dir, str(tmp_path / "output")), data_dir
+
+    deliver(1, 7)
+    stored = {file: file.read_bytes() for file in (tmp_path / "output").rglob("*.parquet")}
+    # The first month's files are made unreadable on purpose while the second month arrives.
+    for file, content in stored.items():
+        file.write_bytes(bytes(len(content)))
+    deliver(2, 7)
+    result, data_dir = deliver(2, 8)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert_matches_sql(result, STATED_IN_SQL[query][1], data_dir)
