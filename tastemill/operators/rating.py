@@ -19,7 +19,8 @@ from tastemill.functions.rating import (
     rating_of,
     relative_preference,
 )
-from tastemill.operators.joins import SINCE, UNTIL, lookup, lookup_span
+from tastemill.operators.as_of import lookup_as_of
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.ordering import finest_first
 from tastemill.schema import PAIR
 from tastemill.sources.workspace import checkpoint
@@ -29,20 +30,21 @@ EVENT_ORDER = ("epoch_milli", "event_id")
 REGULAR_ROWS = 10
 
 
-def count_pairs(valid: DataFrame, period: Sequence[str] = ()) -> DataFrame:
-    """``pair_rows`` and the ``deletions`` among them, per period, consumer and product."""
+def count_pairs(valid: DataFrame, period: Sequence[str] = (), *more: Column) -> DataFrame:
+    """``pair_rows``, the ``deletions`` among them and ``more``, per period and pair."""
     return valid.groupBy(*period, *PAIR).agg(
-        F.count("*").alias("pair_rows"), F.count_if("is_deletion").alias("deletions")
+        F.count("*").alias("pair_rows"), F.count_if("is_deletion").alias("deletions"), *more
     )
 
 
 def with_shares(counts: DataFrame, period: Sequence[str] = ()) -> DataFrame:
-    """Add ``consumer_rows``, ``purchase_share`` and ``absolute_preference`` to pair counts."""
-    counts = checkpoint(counts)
-    consumer = [*period, "consumer_id"]
-    totals = counts.groupBy(*consumer).agg(F.sum("pair_rows").alias("consumer_rows"))
+    """Add ``consumer_rows``, ``purchase_share`` and ``absolute_preference`` to pair counts.
+
+    However many events a consumer has, their pairs are no more than the catalog has products.
+    """
+    consumer = Window.partitionBy(*finest_first([*period, "consumer_id"]))
     share = F.col("pair_rows") / F.col("consumer_rows")
-    return lookup(counts, totals, consumer).withColumns(
+    return counts.withColumn("consumer_rows", F.sum("pair_rows").over(consumer)).withColumns(
         {"purchase_share": share, "absolute_preference": absolute_preference(share)}
     )
 
@@ -111,33 +113,40 @@ def rate_with_running_maximum(
     each value of the ``restart`` columns, while shares always cover the whole period. Sets
     ``rating``, and adds ``final_rating``: the rating against the maximum reached in the end.
 
-    No task orders a product's events. A running maximum is a staircase with few steps, so the
-    steps are found from the first occurrence of each distinct preference, and joined back.
+    No task orders a product's events. A running maximum is a staircase, whose steps are found from
+    the first purchase at each distinct preference. Those are fractions, of which n events can make
+    only about n^(2/3). An as-of join then finds each event's step, however many there are.
     """
-    keys = [*period, *PAIR]
+    keys = [*period, *restart, *PAIR]
     product = [*period, *restart, "product_id"]
-    shares = with_shares(count_pairs(valid, period), period)
-    preferences = shares.select(*keys, F.col("absolute_preference").cast("float").alias("_own"))
-    events = lookup(valid, preferences, keys).withColumn("_position", F.struct(*order))
+    events = valid.withColumn("_position", F.struct(*order))
+    first_purchase = F.min(F.when(~F.col("is_deletion"), F.col("_position"))).alias("_first")
+    counts = count_pairs(events, [*period, *restart], first_purchase)
+    if restart:
+        whole = counts.groupBy(*period, *PAIR).agg(F.sum("pair_rows").alias("pair_rows"))
+        shares = lookup(counts.drop("pair_rows"), with_shares(whole, period), [*period, *PAIR])
+    else:
+        shares = with_shares(counts, period)
+    pairs = checkpoint(shares.selectExpr(*keys, "_first", "float(absolute_preference) AS _own"))
 
     strongest_first = Window.partitionBy(*finest_first(product)).orderBy(F.desc("_running"))
-    stronger = strongest_first.rowsBetween(Window.unboundedPreceding, -1)
-    steps = (
-        events.where("NOT is_deletion")
+    outdone = F.min("_first").over(strongest_first.rowsBetween(Window.unboundedPreceding, -1))
+    steps = checkpoint(
+        pairs.where("_first IS NOT NULL")
         .groupBy(*finest_first(product), F.col("_own").alias("_running"))
-        .agg(F.min("_position").alias(SINCE))
-        .withColumns(
-            {UNTIL: F.min(SINCE).over(stronger), "_final": F.max("_running").over(strongest_first)}
-        )
-        .where(f"{UNTIL} IS NULL OR {SINCE} < {UNTIL}")
+        .agg(F.min("_first").alias("_first"))
+        .withColumns({"_outdone": outdone, "_final": F.max("_running").over(strongest_first)})
+        .where("_outdone IS NULL OR _first < _outdone")
+        .drop("_outdone")
     )
+    events = lookup(events, pairs.drop("_first"), keys)
 
     def rated_against(maximum: str) -> Column:
         preference = F.when(~F.col("is_deletion"), F.col("_own"))
         return rating_of(relative_preference(preference, F.col(maximum)))
 
     return (
-        lookup_span(events, steps, product, "_position")
+        lookup_as_of(events, steps, product, at="_position", since="_first")
         .withColumns({"rating": rated_against("_running"), "final_rating": rated_against("_final")})
         .drop("_own", "_position", "_running", "_final")
     )
@@ -147,4 +156,5 @@ def _with_maxima(shares: DataFrame, period: Sequence[str], **maxima: Column) ->
     """Add to each pair the named aggregates over all pairs of its product."""
     product = [*period, "product_id"]
     named = (maximum.alias(name) for name, maximum in maxima.items())
-    return lookup(shares, shares.groupBy(*product).agg(*named), product)
+    shares = checkpoint(shares)
+    return lookup(shares, broadcast_if_small(shares.groupBy(*product).agg(*named)), product)

@@ -1,6 +1,8 @@
 """Compare results as bags of rows, allowing floats to differ in their last digits."""
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
@@ -35,6 +37,13 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_steps(result: DataFrame) -> Counter:
+    """Run ``result``, and count the kinds of step in the plan that adaptive execution chose."""
+    result.collect()
+    final = plan_of(result).split("== Initial Plan ==")[0]
+    return Counter(re.findall(r"[+:]- (?:\* )?(\w+)", final))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = sql_rows(sql, data_dir)
     assert expected, "the data should give the query something to return"

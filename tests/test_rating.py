@@ -1,17 +1,19 @@
 """The rating formula on cases worked out by hand, and the jobs that rate raw lines."""
 
+from fractions import Fraction
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tastemill.functions.events import valid_events
-from tastemill.functions.log_paths import month_lines
 from tastemill.functions.rating import rating_of
 from tastemill.operators.rating import rate_events, rate_with_running_maximum
-from tastemill.operators.replay import replay_ratings
 from tastemill.plans import ratings
 from tastemill.sources.tables import read_table
+from tastemill.sources.workspace import checkpoint
 from tests.support import plain_logs, plain_models
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, executed_steps
 from tests.support.plain_models import grouped, is_deletion, pair_of
 from tests.support.rows import deletion, event, frame
 
@@ -91,22 +93,33 @@ def test_late_files_replace_their_months_once(spark, data_dir, tmp_path):
     assert set(tmp_path.rglob("*")) == written
 
 
-@pytest.mark.parametrize("min_splits", [2, 13])
-def test_replay_restarts_where_a_text_file_is_really_split(spark, data_dir, tmp_path, min_splits):
+def test_a_replay_restarts_its_maximum_in_every_file(spark, data_dir):
     expected = []
     for month, lines in grouped(plain_logs.month_lines(data_dir), lambda r: r["log_month"]).items():
-        lines.sort(key=lambda line: (line["file_path"], line["line_no"]))
-        log = tmp_path / month
-        log.write_bytes("".join(line["line_text"] + "\n" for line in lines).encode())
-        sizes = spark.sparkContext.textFile(str(log), min_splits).glom().map(len).collect()
-        splits = (split for split, size in enumerate(sizes) for _ in range(size))
-        placed = [line | {"split": split} for line, split in zip(lines, splits, strict=True)]
-        for e in plain_models.rated(plain_logs.valid_events(placed), lambda e: e["split"]):
-            line = (month, e["file_path"], e["line_no"], e["split"])
+        lines.sort(key=lambda line: line["line_no"])
+        for e in plain_models.rated(plain_logs.valid_events(lines), lambda e: e["file_path"]):
+            line = (month, e["file_path"], e["line_no"])
             expected.append((*line, e["event_id"], *pair_of(e), e["base_consumer"]["rating"]))
-    if min_splits == 2:
-        replayed = ratings.replay_split_dependent_ratings(spark, data_dir)
-    else:
-        table = month_lines(read_table(spark, data_dir, "log_lines"))
-        replayed = replay_ratings(table, min_splits=min_splits)
-    assert_same_rows(replayed, expected)
+    assert_same_rows(ratings.replay_split_dependent_ratings(spark, data_dir), expected)
+
+
+def test_a_hot_product_with_thousands_of_rising_preferences(spark):
+    shares = sorted({Fraction(own, total) for total in range(1, 86) for own in range(1, total + 1)})
+    assert len(shares) > 2000
+    timed = sorted(
+        ((consumer + 30 * nth) * 100 + nth, consumer, 7 if nth < share.numerator else 8)
+        for consumer, share in enumerate(shares)
+        for nth in range(share.denominator)
+    )
+    events = [event(*pair, order_element_change_type=None) for _, *pair in timed]
+    expected = [e["base_consumer"]["rating"] for e in plain_models.rated(events, lambda _: 0)]
+    table = pa.table(list(zip(*timed, strict=True)), ["epoch_milli", "consumer_id", "product_id"])
+    valid = spark.createDataFrame(table).withColumn("is_deletion", F.lit(False))
+    rated = rate_with_running_maximum(checkpoint(valid), order=["epoch_milli"])
+    assert rated.toArrow().sort_by("epoch_milli")["rating"].to_pylist() == expected
+
+
+def test_only_the_join_back_to_the_events_is_a_large_one(spark, configure, sample_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps = executed_steps(ratings.rate_typed_events(spark, sample_dir))
+    assert (steps["SortMergeJoin"], steps["Exchange"]) == (1, 2)
