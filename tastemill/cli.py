@@ -13,10 +13,9 @@ from dataclasses import asdict
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tastemill.functions.log_paths import month_lines
 from tastemill.functions.segments import SEGMENT_TYPES
 from tastemill.jobs import chain, stages
-from tastemill.jobs.backfill import backfill
+from tastemill.jobs.backfill import Deliveries, backfill
 from tastemill.jobs.metrics import StageReport
 from tastemill.jobs.transfer import import_archive, import_documents
 from tastemill.operators.model import ModelSettings
@@ -75,7 +74,7 @@ def _run(options: argparse.Namespace) -> None:
 def _backfill(options: argparse.Namespace) -> None:
     """Rate every month that has received raw files since its last backfill."""
     root = _root(options)
-    changes = backfill(root, month_lines(root.read_raw_lines()))
+    changes = backfill(root, Deliveries.under(root))
     for month, pairs in sorted(changes.groupBy("log_month").count().collect()):
         print(json.dumps({"log_month": month, "changed_pairs": pairs}))
 
@@ -106,6 +105,8 @@ def _query(options: argparse.Namespace) -> None:
     stores = "output_dir" in inspect.signature(query).parameters
     if options.output_dir and not stores:
         raise SystemExit(f"{options.name} keeps no tables of its own; use --save for its result")
+    if stores and not options.output_dir:
+        raise SystemExit(f"{options.name} stores tables; name a lasting folder with --output-dir")
     result = query(_session(), options.data_dir, *([options.output_dir] if stores else []))
     if options.save:
         write_table(result, options.save)

@@ -12,9 +12,8 @@ _JSON_LIST = "array<struct<productId: bigint, rating: float>>"
 
 def as_documents(lists: DataFrame, run_id: str, written_at: Column) -> DataFrame:
     """Tag lists for storing. The id follows from the run and the list, so a retry repeats it."""
-    identity = F.to_json(F.struct(F.lit(run_id).alias("run_id"), *LIST_KEY))
     return lists.select(
-        F.md5(identity).alias("document_id"),
+        F.concat(F.lit(id_prefix(run_id)), _list_digest()).alias("document_id"),
         *LIST_KEY,
         "recommendations",
         written_at.alias("written_at"),
@@ -22,6 +21,11 @@ def as_documents(lists: DataFrame, run_id: str, written_at: Column) -> DataFrame
     )
 
 
+def id_prefix(run_id: str) -> str:
+    """How the ids of a run's documents start, so that a store can find them by its index."""
+    return f"{run_id}/"
+
+
 def run_date() -> Column:
     """The date of ``written_at``, which identifies the run of a document that has no run id."""
     return F.col("written_at").cast("date")
@@ -31,7 +35,9 @@ def with_run_id(documents: DataFrame) -> DataFrame:
     """``documents`` with a ``run_id``; those from before there were run ids get their date."""
     if "run_id" in documents.columns:
         return documents
-    return documents.withColumn("run_id", run_date().cast("string"))
+    name = F.col("document_id")
+    in_name = F.when(name.endswith(_list_digest()), F.regexp_substr(name, F.lit(".+(?=/)")))
+    return documents.withColumn("run_id", F.coalesce(in_name, run_date().cast("string")))
 
 
 def collection_name() -> Column:
@@ -76,3 +82,7 @@ def document_json() -> Column:
             for kind in SEGMENT_TYPES
         )
     )
+
+
+def _list_digest() -> Column:
+    return F.md5(F.to_json(F.struct(*LIST_KEY)))

@@ -1,48 +1,90 @@
 """Rate a month again when log files for it arrive after its rated log was written.
 
-A rated log holds every valid event that it covers, and notes the delivery time up to which it
-covers them. So only the files delivered since are parsed, and rated together with its events.
+A rated log holds every valid event of the files that it covers, and a table of those files. So only
+the files that are not in that table are parsed, however old they are, and rated together with its
+events. A month in which a covered file has changed is parsed again as a whole.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import datetime
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.events import IS_VALID, purchases, valid_events
-from tastemill.functions.times import timestamp_literal
-from tastemill.operators.joins import lookup
+from tastemill.functions.log_paths import month_lines
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.parsing import parse_events, readable
 from tastemill.operators.rating import IS_PURCHASED, count_pairs, rate_pairs, with_pair_ratings
 from tastemill.schema import MONTH, PAIR
+from tastemill.sources import files
 from tastemill.sources.logs import LogRoot
-from tastemill.sources.workspace import checkpoint, scratch_table
+from tastemill.sources.tables import empty_table, write_table
+from tastemill.sources.workspace import checkpoint, checkpoint_measured, measured, scratch_table
+
+logger = logging.getLogger(__name__)
 
 _KEYS = (*MONTH, *PAIR)
+_FILE = ("log_month", "file_path", "size", "delivered_at")
+_QUARANTINE = "reason string, line_text string, file_path string"
+_CHANGES = "log_month string, consumer_id bigint, product_id bigint, old_rating int, new_rating int"
 
 
-def rate_deliveries(root: LogRoot, month_lines: DataFrame) -> None:
-    """Write the rated log of each month that has a file newer than its rated log covers.
+@dataclass(frozen=True)
+class Deliveries:
+    """The month files delivered so far, and a way to read the lines of only some of them."""
 
-    ``month_lines`` are all lines delivered so far, with ``log_month`` and ``delivered_at``.
-    """
-    if outdated := _outdated_months(root, month_lines):
-        with _events_of(root, month_lines, outdated) as events:
-            _replace_logs(root, events, outdated)
+    listing: DataFrame
+    lines_of: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def under(cls, root: LogRoot) -> "Deliveries":
+        """The raw files of a root folder."""
+        return cls(month_lines(root.raw_files()), lambda some: month_lines(root.read_raw(some)))
+
+    @classmethod
+    def in_table(cls, lines: DataFrame) -> "Deliveries":
+        """The files that rows of ``month_lines`` stand for."""
+        size = F.sum(F.zeroifnull(F.octet_length("line_text")) + 1).alias("size")
+        listing = lines.groupBy("log_month", "file_path", "delivered_at").agg(size)
+        return cls(listing, lambda some: _by_file(lines, some, "left_semi"))
 
 
-def backfill(root: LogRoot, month_lines: DataFrame) -> DataFrame:
-    """Like ``rate_deliveries``, but also return the purchased pairs whose rating that changed.
+def backfill(root: LogRoot, deliveries: Deliveries) -> DataFrame:
+    """Write the rated log of each month that has a file which its rated log does not cover.
 
-    ``old_rating`` is null for a pair that the earlier log did not have as purchased.
+    Unreadable lines are added to the month's quarantine. Returns the purchased pairs whose rating
+    has changed; ``old_rating`` is null for one that the earlier log did not have as purchased.
     """
-    outdated = _outdated_months(root, month_lines)
-    with _events_of(root, month_lines, outdated) as events:
-        stored = purchases(events.where("is_stored"))
+    covered = root.covered_files()
+    known = covered.select("file_path", F.struct("size", "delivered_at").alias("known"))
+    compared = lookup(deliveries.listing, known, ["file_path"], "left")
+    differs = ~F.col("known").eqNullSafe(F.struct("size", "delivered_at"))
+    compared, found = checkpoint_measured(
+        compared,
+        outdated=F.collect_set(F.when(differs, F.col("log_month"))),
+        changed=F.collect_set(F.when(differs & F.isnotnull("known"), F.col("log_month"))),
+    )
+    if not (months := found["outdated"]):
+        return empty_table(root.spark, _CHANGES)
+    extended = (set(months) - set(found["changed"])) & set(root.covering_months())
+    is_extended = F.col("log_month").isin(sorted(extended))
+    unread = compared.where(F.isnull("known") | ~is_extended).where(F.col("log_month").isin(months))
+    coverage = covered.where(is_extended).select(*_FILE).union(unread.select(*_FILE))
+
+    new = parse_events(deliveries.lines_of(unread).select(*MONTH, "file_path", "line_text"))
+    new = new.withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))
+    both = new.unionByName(root.read_rated_months(months), allowMissingColumns=True)
+    with scratch_table(both) as parsed:
+        is_stored = F.isnull("file_path")
+        for month in months:
+            _quarantine(root, month, parsed, unread if month in extended else None)
+        stored = purchases(parsed.where(is_stored))
         before = checkpoint(stored.groupBy(*_KEYS).agg(F.max("rating").alias("old_rating")))
-        pairs = _replace_logs(root, events, outdated)
+        events = readable(parsed.where(~is_stored | is_extended)).where(IS_VALID)
+        pairs = rate_pairs(count_pairs(valid_events(events), MONTH), MONTH)
+        root.write_rated_months(with_pair_ratings(events, pairs, MONTH), months, coverage)
     return (
         lookup(pairs.where(IS_PURCHASED), before, _KEYS, "left")
         .selectExpr(*_KEYS, "old_rating", "rating AS new_rating")
@@ -50,39 +92,19 @@ def backfill(root: LogRoot, month_lines: DataFrame) -> DataFrame:
     )
 
 
-def _uncovered(root: LogRoot, month_lines: DataFrame) -> DataFrame:
-    """The lines that no rated log covers. On a folder of files, Spark opens no others."""
-    lines = month_lines
-    for month in root.rated_months():
-        is_later = F.col("delivered_at") > timestamp_literal(root.rated_until(month))
-        lines = lines.where((F.col("log_month") != month) | is_later)
-    return lines
-
-
-def _outdated_months(root: LogRoot, month_lines: DataFrame) -> dict[str, datetime]:
-    """The latest delivery of each month whose rated log does not cover it."""
-    return dict(_uncovered(root, month_lines).groupBy(*MONTH).agg(F.max("delivered_at")).collect())
-
-
-@contextmanager
-def _events_of(
-    root: LogRoot, month_lines: DataFrame, months: dict[str, datetime]
-) -> Iterator[DataFrame]:
-    """The events in the months' rated logs, marked ``is_stored``, and those that they lack."""
-    new = readable(parse_events(_uncovered(root, month_lines).select(*MONTH, "line_text")))
-    stored = root.read_rated_months(months).withColumn("is_stored", F.lit(True))
-    both = stored.unionByName(new.where(IS_VALID).withColumn("is_stored", F.lit(False)))
-    with scratch_table(both) as events:
-        yield events
-
-
-def _replace_logs(root: LogRoot, events: DataFrame, months: dict[str, datetime]) -> DataFrame:
-    """Rate the months' events, replace their logs, and return the rated pairs."""
-    # A log that does not say what it covers has had all its lines parsed again.
-    reparsed = [month for month in months if root.rated_until(month) == datetime.min]
-    events = events.where(~(F.col("is_stored") & F.col("log_month").isin(reparsed)))
-    rated = rate_pairs(count_pairs(valid_events(events), MONTH), MONTH)
-    pairs = checkpoint(rated.select(*_KEYS, "pair_rows", "deletions", "rating"))
-    if months:
-        root.write_rated_months(with_pair_ratings(events, pairs, MONTH), months)
-    return pairs
+def _quarantine(root: LogRoot, month: str, parsed: DataFrame, added: DataFrame | None) -> None:
+    """Store a month's unreadable lines. If files were only ``added``, those of others stay."""
+    path = root.quarantine_path(month)
+    unreadable = parsed.where((F.col("log_month") == month) & F.isnotnull("fault"))
+    rejected = unreadable.selectExpr("fault AS reason", "line_text", "file_path")
+    if added is not None and files.exists(root.spark, path):
+        earlier = root.spark.read.schema(_QUARANTINE).parquet(path)
+        rejected = rejected.union(_by_file(earlier, added, "left_anti"))
+    rejected, found = measured(rejected, lines=F.count("*"))
+    write_table(rejected, path)
+    if found.get["lines"]:
+        logger.warning("%s unreadable lines of %s are in %s", found.get["lines"], month, path)
+
+
+def _by_file(rows: DataFrame, listing: DataFrame, how: str) -> DataFrame:
+    return lookup(rows, broadcast_if_small(listing.select("file_path")), ["file_path"], how)

@@ -1,13 +1,11 @@
 """Fit the segment models and store their lists, for a whole run or the rest of a stopped one."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.documents import as_documents, with_run_id
-from tastemill.functions.segments import SEGMENT_TYPES, SegmentType
 from tastemill.functions.times import timestamp_literal, utc_now
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.model import FactorModel, ModelSettings
@@ -22,14 +20,10 @@ from tastemill.sources.workspace import checkpoint
 
 
 def store_lists(
-    rated: DataFrame,
-    store: Collections,
-    run_id: str,
-    types: Sequence[SegmentType] = SEGMENT_TYPES,
-    settings: ModelSettings = ModelSettings(),
+    pairs: DataFrame, store: Collections, run_id: str, settings: ModelSettings = ModelSettings()
 ) -> FactorModel:
-    """Append a document for each consumer in each segment of ``types``; return the models."""
-    model = fit(segment_pairs(rated, types), SEGMENT, settings)
+    """Append a document for each consumer in each segment of the pairs; return the models."""
+    model = fit(pairs, SEGMENT, settings)
     store.append(as_documents(model.recommend(), run_id, utc_now()))
     return model
 

@@ -16,7 +16,7 @@ _REPORT_SCHEMA = (
     "run_id string, stage string, log_name string, rows_in bigint, rows_out bigint, "
     "rows_quarantined bigint, elapsed_ms bigint, collections array<struct<segment_type: string, "
     "segments: bigint, rows_used: bigint, rows_left_out: bigint, documents: bigint, "
-    "list_entries: bigint>>"
+    "list_entries: bigint, elapsed_ms: bigint>>"
 )
 
 

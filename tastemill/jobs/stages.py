@@ -4,20 +4,25 @@ Each takes a name and a root folder, leaves its result under that root, and repo
 """
 
 import logging
+import re
 from collections.abc import Sequence
+from math import ceil
 from time import monotonic
 
 from pyspark.sql import functions as F
 
-from tastemill.functions.segments import GENERAL, SEGMENT_TYPES, SegmentType
+from tastemill.functions.events import with_leaves
+from tastemill.functions.segments import SEGMENT_TYPES, SegmentType, in_segments
 from tastemill.jobs.lists import store_lists
 from tastemill.jobs.metrics import StageReport
-from tastemill.operators.archive import archived_events
+from tastemill.operators.archive import judge_archived
 from tastemill.operators.model import ModelSettings
+from tastemill.operators.pairs import rating_pairs
 from tastemill.operators.parsing import parse_events, readable, rejection_reason
 from tastemill.operators.rating import rate_events
 from tastemill.reports.segments import collection_counts
-from tastemill.sources.collections import configured_store
+from tastemill.schema import EVENT_FIELDS, PAIR, SEGMENT
+from tastemill.session import run_concurrently
 from tastemill.sources.files import unique_name
 from tastemill.sources.logs import RATED_SUFFIX, LogRoot
 from tastemill.sources.tables import write_table
@@ -26,7 +31,6 @@ from tastemill.sources.workspace import measured, scratch_table
 logger = logging.getLogger(__name__)
 
 CONSOLIDATE, RATE, RECOMMEND = STAGES = ("consolidate", "rate", "recommend")
-EVENTS_VIEW = "events"
 
 
 class UnreadableLogError(ValueError):
@@ -84,31 +88,56 @@ def build_collections(
 ) -> StageReport:
     """Append every consumer's lists from the rated log ``<name>.log`` to the four collections.
 
-    The rated events stay available as the temporary view ``events``. Giving the ``run_id`` of a
-    stopped attempt completes that run instead of adding another. All collections are built in the
-    same passes and share one elapsed time; ``types`` builds, and so times, only some of them.
-    An ``archived`` log is read as ISO-8859-1, and its damaged lines are passed over.
+    The log is read once. The collections of ``types`` are then fitted, scored and stored side by
+    side, each under its own timer. The rated events stay available as the view ``events_view``.
+    Giving the ``run_id`` of a stopped attempt completes that run instead of adding another.
+    An ``archived`` log is read as ISO-8859-1, and its unusable lines go to the quarantine table.
     """
     started = monotonic()
+    store, run_id = root.collections(), run_id or unique_name()
     if archived:
-        events = archived_events(root.read_archived_log(name))
+        lines = judge_archived(root.read_archived_log(name))
     else:
-        events = root.read_rated_log(name)
-    events.createOrReplaceTempView(EVENTS_VIEW)
-    store = configured_store(root.spark, otherwise=root.collections())
-    model = store_lists(events, store, run_id or unique_name(), types, settings)
-    all_rows = None if GENERAL in types else F.lit(events.count())
-    counts = collection_counts(model.vectors(), types, all_rows).collect()
-    rows_in = counts[0].rows_used + counts[0].rows_left_out
-    rows_out = sum(collection.documents for collection in counts)
-    collections = [collection.asDict() for collection in counts]
-    return _finish(started, RECOMMEND, name, rows_in, rows_out, collections=collections)
+        lines = root.read_rated_log(name).selectExpr("*", "string(NULL) reason", "reason line_text")
+    lines.where("reason IS NULL").select(*EVENT_FIELDS).createOrReplaceTempView(events_view(name))
+    context = (kind.column for kind in types if kind.column)
+    lines, found = measured(
+        with_leaves(lines).select(*PAIR, "rating", *context, "reason", "line_text"),
+        events=F.count_if(F.isnull("reason")),
+        rejected=F.count("reason"),
+    )
+
+    def build(kind: SegmentType) -> dict:
+        own_start = monotonic()
+        pairs = rating_pairs(in_segments(lines.where("reason IS NULL"), [kind]), SEGMENT)
+        model = store_lists(pairs, store, run_id, settings)
+        elapsed_ms = _elapsed_ms(own_start)
+        counts = collection_counts(model.vectors(), [kind], F.lit(counted["events"])).first()
+        return {**counts.asDict(), "elapsed_ms": elapsed_ms}
+
+    with scratch_table(lines) as lines:
+        counted = found.get
+        if archived:
+            rejected = lines.where("reason IS NOT NULL").select("reason", "line_text")
+            write_table(rejected, root.quarantine_path(name))
+        collections = run_concurrently(root.spark, build, types)
+    rows_out = sum(collection["documents"] for collection in collections)
+    details = {"rows_quarantined": counted["rejected"], "collections": collections}
+    return _finish(started, RECOMMEND, name, counted["events"], rows_out, **details)
+
+
+def events_view(name: str) -> str:
+    """The temporary view of the rated log called ``name``, such as ``events_2411ratings``."""
+    return "events_" + re.sub(r"\W", "_", name, flags=re.ASCII)
+
+
+def _elapsed_ms(started: float) -> int:
+    return ceil(1000 * (monotonic() - started))
 
 
 def _finish(
     started: float, stage: str, name: str, rows_in: int, rows_out: int, **details
 ) -> StageReport:
-    elapsed_ms = int(1000 * (monotonic() - started))
-    report = StageReport(stage, name, rows_in, rows_out, elapsed_ms, **details)
+    report = StageReport(stage, name, rows_in, rows_out, _elapsed_ms(started), **details)
     logger.info("%s", report)
     return report

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.event_json import event_to_json
-from tastemill.operators.archive import archive_rejection_reason
-from tastemill.operators.parsing import parse_events
+from tastemill.operators.archive import judge_archived
 from tastemill.schema import EVENT_FIELDS
 from tastemill.sources import files
 from tastemill.sources.collections import Collections, read_exported_documents
@@ -22,12 +21,7 @@ def import_archive(spark: SparkSession, archive_dir: str, output_dir: str) -> Da
     Lines that are not a valid, rated event go to the table ``quarantine`` beside it.
     """
     rejected = F.col("reason").isNotNull()
-    judged = (
-        parse_events(read_archive(spark, archive_dir))
-        .withColumn("reason", archive_rejection_reason())
-        .withColumn("line_text", F.when(rejected, F.col("line_text")))
-    )
-    with scratch_table(judged) as judged:
+    with scratch_table(judge_archived(read_archive(spark, archive_dir))) as judged:
         quarantine = judged.where(rejected).select("file_name", "reason", "line_text")
         write_table(quarantine, join(output_dir, "quarantine"))
         kept = judged.where(~rejected).select("file_name", *EVENT_FIELDS)

@@ -17,6 +17,12 @@ def archive_rejection_reason() -> Column:
     return F.coalesce(rejection_reason(), F.when(~in_scale, BAD_RATING))
 
 
+def judge_archived(lines: DataFrame) -> DataFrame:
+    """Parse decoded lines. One that cannot be used has a ``reason`` and keeps its ``line_text``."""
+    judged = parse_events(lines).withColumn("reason", archive_rejection_reason())
+    return judged.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+
+
 def archived_events(lines: DataFrame) -> DataFrame:
     """The valid, rated events among the decoded lines of archived logs."""
     return readable(parse_events(lines).where(archive_rejection_reason().isNull()))

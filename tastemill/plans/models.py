@@ -15,7 +15,7 @@ from tastemill.operators.pairs import purchase_pairs, rating_pairs, segment_pair
 from tastemill.operators.personal_lists import top_products
 from tastemill.operators.training import fit
 from tastemill.schema import SEGMENT
-from tastemill.sources.collections import DATABASE, FolderCollections
+from tastemill.sources.collections import DATABASE, open_collections
 from tastemill.sources.files import unique_name
 from tastemill.sources.logs import decode_archived
 from tastemill.sources.models import PRODUCT_TABLE, load_model, save_model
@@ -55,7 +55,7 @@ def resume_stopped_model_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the documents that the latest stored run never wrote, and return the whole run."""
-    store = FolderCollections(spark, output_path(spark, output_dir, DATABASE))
+    store = open_collections(spark, output_path(spark, output_dir, DATABASE))
     earlier = with_run_id(read_table(spark, data_dir, "stored_recommendations"))
     documents = earlier.unionByName(store.read().select(*earlier.columns))
     return finish_stopped_run(read_table(spark, data_dir, "rated_events"), documents, store)
@@ -118,9 +118,9 @@ def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def _recommend(
     spark: SparkSession, data_dir: str, output_dir: str | None, kind: SegmentType
 ) -> DataFrame:
-    store = FolderCollections(spark, output_path(spark, output_dir, DATABASE))
+    store = open_collections(spark, output_path(spark, output_dir, DATABASE))
     run_id = unique_name()
-    store_lists(read_table(spark, data_dir, "rated_events"), store, run_id, [kind])
+    store_lists(segment_pairs(read_table(spark, data_dir, "rated_events"), [kind]), store, run_id)
     tag = [kind.typed_value().alias(kind.column)] if kind.column else []
     return store.read_runs([run_id]).select(
         *tag, "consumer_id", F.size("recommendations").alias("list_size"), "recommendations"

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.functions.events import valid_events
 from tastemill.functions.log_paths import is_late, month_lines
 from tastemill.functions.segments import in_segments
-from tastemill.jobs.backfill import backfill, rate_deliveries
+from tastemill.jobs.backfill import Deliveries, backfill
 from tastemill.jobs.merges import merge_pair_ratings
+from tastemill.operators.parsing import parse_events, readable
 from tastemill.operators.rating import (
     count_pairs,
     rate_events,
@@ -14,7 +15,6 @@ from tastemill.operators.rating import (
     rate_pairs_against_regulars,
     rate_with_running_maximum,
 )
-from tastemill.operators.replay import replay_ratings
 from tastemill.reports.ratings import (
     audit_ratings,
     maximum_rule_differences,
@@ -24,7 +24,7 @@ from tastemill.reports.ratings import (
 from tastemill.schema import MONTH, PAIR, SEGMENT
 from tastemill.sources.logs import LogRoot
 from tastemill.sources.tables import read_lines, read_table
-from tastemill.sources.workspace import output_path
+from tastemill.sources.workspace import checkpoint, output_path
 
 
 def rate_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +90,17 @@ def rerate_after_late_files(
     """Rate each month from its punctual files, redo those with late files, and list the changes."""
     root = LogRoot(spark, output_path(spark, output_dir, "rated_logs"))
     lines = month_lines(read_lines(spark, data_dir))
-    rate_deliveries(root, lines.where(~is_late()))
-    return backfill(root, lines)
+    backfill(root, Deliveries.in_table(lines.where(~is_late())))
+    return backfill(root, Deliveries.in_table(lines))
 
 
 def replay_split_dependent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings of an old run, whose running maximum started afresh in every input split."""
-    return replay_ratings(month_lines(read_lines(spark, data_dir)))
+    """The ratings of an old run, whose running maximum started afresh in every input file."""
+    line = [*MONTH, "file_path", "line_no", "event_id", *PAIR]
+    events = readable(parse_events(month_lines(read_lines(spark, data_dir))))
+    valid = checkpoint(valid_events(events).select(*line, "is_deletion"))
+    rated = rate_with_running_maximum(valid, MONTH, order=["line_no"], restart=["file_path"])
+    return rated.select(*line, "rating")
 
 
 def _valid_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tastemill.functions.times import timestamp_text
 from tastemill.jobs.merges import merge_current_lists
 from tastemill.operators import serving, upkeep
 from tastemill.reports import stored_lists
-from tastemill.sources.collections import DATABASE, FolderCollections, configured_store
+from tastemill.sources.collections import DATABASE, open_collections
 from tastemill.sources.models import load_model
 from tastemill.sources.tables import read_table, write_table
 from tastemill.sources.workspace import output_path
@@ -20,8 +20,8 @@ def publish_recommendation_documents(
 ) -> DataFrame:
     """Append lists as tagged JSON documents to MongoDB, if configured, or else to four folders."""
     documents = with_run_id(_documents(spark, data_dir))
-    folders = FolderCollections(spark, output_path(spark, output_dir, DATABASE), keep_json=True)
-    configured_store(spark, otherwise=folders).append(documents)
+    store = open_collections(spark, output_path(spark, output_dir, DATABASE), keep_json=True)
+    store.append(documents)
     return documents.select(
         "document_id",
         collection_name().alias("collection_name"),

@@ -41,6 +41,13 @@ def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run ``job`` for each item, a few at a time, so that one job's tail leaves no cores idle."""
+
+    def run(item: Item) -> Result:
+        # Spark looks some things up in a thread's active session, which a new thread lacks.
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(session)
+        return job(item)
+
+    session = spark._jsparkSession
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in running]

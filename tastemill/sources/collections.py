@@ -4,12 +4,14 @@ Both stores take rows shaped like ``schema.DOCUMENT`` with a ``run_id``, and sto
 ``document_id`` once however often it is written.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 from posixpath import join
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.documents import (
@@ -17,6 +19,7 @@ from tastemill.functions.documents import (
     document_json,
     document_members,
     from_members,
+    id_prefix,
     members_schema,
     with_run_id,
 )
@@ -38,7 +41,10 @@ class Collections(Protocol):
         """Add the documents that are not stored yet, each to its segment type's collection."""
 
     def read(self) -> DataFrame:
-        """The documents of all four collections."""
+        """The documents of all four collections, with their ``run_id``."""
+
+    def read_runs(self, run_ids: Sequence[str]) -> DataFrame:
+        """The documents of some runs."""
 
 
 class FolderCollections:
@@ -98,12 +104,23 @@ class MongoCollections:
             )
 
     def read(self) -> DataFrame:
-        """The documents of all four collections. Their run date stands in for a ``run_id``."""
-        return reduce(DataFrame.unionByName, map(self._read_one, SEGMENT_TYPES))
+        """The documents of all four collections."""
+        return self._read(F.lit(True))
+
+    def read_runs(self, run_ids: Sequence[str]) -> DataFrame:
+        """The documents of some runs, which the server finds by id or, if they are old, date."""
+        by_id = (F.col("_id").startswith(id_prefix(run_id)) for run_id in run_ids)
+        dates = (run_id for run_id in run_ids if re.fullmatch(r"\d{4}-\d\d-\d\d", run_id))
+        wanted = reduce(or_, [*by_id, *map(F.col("timestamp").startswith, dates)], F.lit(False))
+        return self._read(wanted).where(F.col("run_id").isin(list(run_ids)))
+
+    def _read(self, wanted: Column) -> DataFrame:
+        def read_one(kind: SegmentType) -> DataFrame:
+            reader = self._spark.read.format("mongodb").schema(_stored_schema(kind))
+            stored = reader.load(**self._options, collection=kind.collection)
+            return _typed(stored.where(wanted), kind)
 
-    def _read_one(self, kind: SegmentType) -> DataFrame:
-        reader = self._spark.read.format("mongodb").schema(_stored_schema(kind))
-        return _typed(reader.load(**self._options, collection=kind.collection), kind)
+        return reduce(DataFrame.unionByName, map(read_one, SEGMENT_TYPES))
 
 
 def read_exported_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,10 +138,11 @@ def read_exported_documents(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(read_one, SEGMENT_TYPES))
 
 
-def configured_store(spark: SparkSession, otherwise: Collections) -> Collections:
-    """MongoDB if the session names an address for it, or else ``otherwise``."""
-    uri = spark.conf.get(MONGO_URI_SETTING, None)
-    return MongoCollections(spark, uri) if uri else otherwise
+def open_collections(spark: SparkSession, path: str, *, keep_json: bool = False) -> Collections:
+    """The store that every job uses: MongoDB if the session names its address, else ``path``."""
+    if uri := spark.conf.get(MONGO_URI_SETTING, None):
+        return MongoCollections(spark, uri)
+    return FolderCollections(spark, path, keep_json=keep_json)
 
 
 def _stored_schema(kind: SegmentType) -> str:

@@ -14,27 +14,34 @@ A log is written as a folder of pieces. A single file of the same name reads jus
 """
 
 import re
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+from collections.abc import Iterable
 from posixpath import join
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.event_json import event_fields_sql, event_to_json
-from tastemill.functions.log_paths import MONTH_PATTERN, RAW_LOG_FOLDER, YEAR_PATTERN, is_hidden
+from tastemill.functions.log_paths import (
+    MONTH_PATTERN,
+    RAW_LOG_FOLDER,
+    YEAR_PATTERN,
+    is_hidden,
+    month_lines,
+)
 from tastemill.functions.times import as_utc
 from tastemill.schema import TABLES, json_schema
 from tastemill.sources import files
-from tastemill.sources.collections import DATABASE, FolderCollections
+from tastemill.sources.collections import DATABASE, Collections, open_collections
 from tastemill.sources.tables import empty_table, file_stream
+from tastemill.sources.text_files import READER_OPTIONS, list_files, read_text_files
 
 # How logs are named, and the encoding that archived rated logs were written in.
 LOG_SUFFIX = ".log"
 RATED_SUFFIX = "ratings"
 ARCHIVE_ENCODING = "ISO-8859-1"
 
-_COVERAGE_NOTE = "_delivered_until"
+_COVERAGE = "_covered/files"
+_COVERED_FILE = "file_path string, size bigint, delivered_at timestamp_ntz"
 
 
 def is_month(text: str) -> bool:
@@ -69,9 +76,9 @@ class LogRoot:
         """Where the streaming intake keeps its tables and its progress."""
         return join(self.path, "intake")
 
-    def collections(self) -> FolderCollections:
-        """The collections kept under this root."""
-        return FolderCollections(self.spark, join(self.path, DATABASE))
+    def collections(self) -> Collections:
+        """The collections kept under this root, or in the document store if there is one."""
+        return open_collections(self.spark, join(self.path, DATABASE))
 
     def raw_months(self) -> list[str]:
         """The months that have a folder of raw logs."""
@@ -94,28 +101,39 @@ class LogRoot:
         """Every ``line_text`` of the visible files at any depth of a month's folder."""
         check_month(month)
         folder = join(self.path, RAW_LOG_FOLDER, f"20{month[:2]}", month[2:])
-        lines = self.spark.read.text(folder, recursiveFileLookup=True)
+        lines = read_text_files(self.spark, folder)
         # Spark skips most hidden names by itself, but not those that look like "_name=value".
-        visible = lines.where(~is_hidden(_path_below(self.spark, self.path)))
-        return visible.select(F.col("value").alias("line_text"))
+        return lines.where(~is_hidden(_path_below(self.spark, self.path))).select("line_text")
 
-    def read_raw_lines(self) -> DataFrame:
-        """All raw files in the shape of the ``log_lines`` table; see ``stream_raw_lines``."""
-        folder = join(self.path, RAW_LOG_FOLDER)
-        return self._as_log_lines(self.spark.read.text(folder, recursiveFileLookup=True))
+    def raw_files(self) -> DataFrame:
+        """Each raw file's ``uri``, ``file_path`` and ``size``, and its time as ``delivered_at``."""
+        listed = list_files(self.spark, join(self.path, RAW_LOG_FOLDER))
+        delivered_at = as_utc(F.col("modified")).alias("delivered_at")
+        return listed.select("uri", self._file_path(), "size", delivered_at)
+
+    def read_raw(self, listed: DataFrame) -> DataFrame:
+        """``file_path`` and ``line_text`` of some ``raw_files``. No other file is opened."""
+        uris = listed.select("uri").toArrow()["uri"].to_pylist()
+        lines = read_text_files(self.spark, join(self.path, RAW_LOG_FOLDER), uris)
+        return lines.select(self._file_path(), "line_text")
 
     def stream_raw_lines(self) -> DataFrame:
-        """The lines of raw files as they land.
+        """The lines of raw files as they land, in the shape of the ``log_lines`` table.
 
         A file's modification time is its ``delivered_at``. ``line_no`` is null, because a task
         that reads the middle of a file cannot know it.
         """
-        folder = join(self.path, RAW_LOG_FOLDER)
-        return self._as_log_lines(file_stream(self.spark).text(folder, recursiveFileLookup=True))
+        reader = file_stream(self.spark).options(**READER_OPTIONS)
+        return reader.text(join(self.path, RAW_LOG_FOLDER)).select(
+            self._file_path("_metadata.file_path"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            as_utc(F.col("_metadata.file_modification_time")).alias("delivered_at"),
+            F.col("value").alias("line_text"),
+        )
 
     def read_log(self, name: str) -> DataFrame:
         """Every ``line_text`` of a log."""
-        return self.spark.read.text(self.log_path(name)).toDF("line_text")
+        return read_text_files(self.spark, self.log_path(name)).select("line_text")
 
     def read_archived_log(self, name: str) -> DataFrame:
         """Every ``line_text`` of a log that was written in the archive's encoding."""
@@ -143,49 +161,51 @@ class LogRoot:
         if not stored:
             return empty_table(self.spark, TABLES["rated_events"])
         records = self.spark.read.json(stored, json_schema(), mode="FAILFAST")
-        month = F.substring(_path_below(self.spark, self.path), 1, len("YYMM"))
+        month = _path_below(self.spark, self.path, "_metadata.file_path").substr(1, len("YYMM"))
         return records.withColumn("log_month", month).selectExpr(*event_fields_sql(), "log_month")
 
     def write_rated_months(
-        self, events: DataFrame, delivered_until: Mapping[str, datetime]
+        self, events: DataFrame, months: Iterable[str], covered: DataFrame
     ) -> None:
         """Replace several months' rated logs in one pass over events that have a ``log_month``.
 
-        Each log notes the time up to which it covers the files delivered for its month.
+        Each log holds the table of the files that it has ``covered``, so both appear together.
         """
         lines = events.select("log_month", event_to_json(write_nulls=True))
         with files.staging(self.spark, self.path) as staged:
-            lines.write.partitionBy("log_month").text(staged)
-            for month, moment in delivered_until.items():
-                folder = join(staged, f"log_month={month}")
-                files.create_text(self.spark, join(folder, _COVERAGE_NOTE), moment.isoformat())
-                files.publish(self.spark, folder, self.log_path(month + RATED_SUFFIX))
-
-    def rated_until(self, month: str) -> datetime:
-        """The time that ``write_rated_months`` noted for a month; the dawn of time if none."""
-        note = join(self.log_path(month + RATED_SUFFIX), _COVERAGE_NOTE)
-        if not files.exists(self.spark, note):
-            return datetime.min
-        return datetime.fromisoformat(files.read_text(self.spark, note))
-
-    def _as_log_lines(self, text: DataFrame) -> DataFrame:
-        modified = F.col("_metadata.file_modification_time")
-        return text.select(
-            _decoded(_path_below(self.spark, self.path)).alias("file_path"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            as_utc(modified).alias("delivered_at"),
-            F.col("value").alias("line_text"),
-        )
+            lines.write.partitionBy("log_month").text(join(staged, "logs"))
+            covered.write.partitionBy("log_month").parquet(join(staged, "files"))
+            for month in months:
+                log, own = (join(staged, kind, f"log_month={month}") for kind in ("logs", "files"))
+                files.publish(self.spark, own, join(log, _COVERAGE))
+                files.publish(self.spark, log, self.log_path(month + RATED_SUFFIX))
+
+    def covering_months(self) -> list[str]:
+        """The months whose rated log says which files it covers."""
+        months = self.rated_months()
+        return [month for month in months if files.exists(self.spark, self._coverage(month))]
+
+    def covered_files(self) -> DataFrame:
+        """The files that those logs cover, each with its ``log_month``."""
+        if paths := [self._coverage(month) for month in self.covering_months()]:
+            return month_lines(self.spark.read.schema(_COVERED_FILE).parquet(*paths))
+        return month_lines(empty_table(self.spark, _COVERED_FILE))
+
+    def _coverage(self, month: str) -> str:
+        return join(self.log_path(month + RATED_SUFFIX), _COVERAGE)
+
+    def _file_path(self, uri: str = "uri") -> Column:
+        return _decoded(_path_below(self.spark, self.path, uri)).alias("file_path")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and decoded ``line_text`` of the archived rated logs in ``folder``."""
-    # The text reader passes bytes through unchecked, so they can be decoded afterwards.
-    lines = spark.read.text(folder, recursiveFileLookup=True)
+    # Bytes are passed through unchecked, so they can be decoded afterwards.
+    lines = read_text_files(spark, folder)
     name = F.substring_index(_path_below(spark, folder), "/", 1)
     return lines.select(
         _decoded(name).alias("file_name"),
-        decode_archived(F.col("value").cast("binary")).alias("line_text"),
+        decode_archived(F.col("line_text").cast("binary")).alias("line_text"),
     )
 
 
@@ -199,7 +219,7 @@ def _decoded(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _path_below(spark: SparkSession, folder: str) -> Column:
+def _path_below(spark: SparkSession, folder: str, uri: str = "uri") -> Column:
     """The URL-encoded path, from ``folder`` down, of the file that a row was read from."""
     names = re.findall("[^/]+", files.uri(spark, folder))
-    return F.regexp_replace("_metadata.file_path", f"^(?:[^/]++/++){{{len(names)}}}", "")
+    return F.regexp_replace(uri, f"^(?:[^/]++/++){{{len(names)}}}", "")

@@ -17,7 +17,17 @@ from pyspark.sql.datasource import (
 
 from tastemill.cli import main
 from tastemill.functions.segments import SEGMENT_TYPES
-from tastemill.plans import events, events_sql, ratings, ratings_sql, stored_lists, stored_lists_sql
+from tastemill.jobs import chain
+from tastemill.jobs.merges import merge_current_lists, merge_deliveries
+from tastemill.plans import (
+    events,
+    events_sql,
+    models,
+    ratings,
+    ratings_sql,
+    stored_lists,
+    stored_lists_sql,
+)
 from tastemill.plans.training_data import segment_rating_matrix
 from tastemill.sources import files, workspace
 from tastemill.sources.collections import (
@@ -26,13 +36,14 @@ from tastemill.sources.collections import (
     FolderCollections,
     MongoCollections,
 )
+from tastemill.sources.logs import LogRoot
 from tastemill.sources.merge_table import MergeTable, adding
 from tastemill.sources.segment_tables import read_segment
-from tastemill.sources.tables import write_table
+from tastemill.sources.tables import read_table, write_table
 from tests.support.awkward import TIMES_OF_DAY, awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of, table_rows
 from tests.support.plain_models import grouped, keyed, segment_of
-from tests.support.rows import write_tables
+from tests.support.rows import START, document, event, frame, write_tables
 
 COUNTS = "name string, count bigint"
 COLLECTIONS = {kind.name: kind.collection for kind in SEGMENT_TYPES}
@@ -61,7 +72,7 @@ class FolderPosingAsMongo(DataSource, DataSourceReader, DataSourceWriter):
         return Path(*map(self.options.get, ("connection.uri", "database", "collection")))
 
     def read(self, partition):
-        for file in self.folder().iterdir():
+        for file in self.folder().glob("*"):
             yield tuple(map(json.loads(file.read_text()).get, self.columns))
 
     def write(self, rows):
@@ -109,6 +120,40 @@ def test_deliveries_merge_once_in_any_order(spark, tmp_path, query):
     assert set(tmp_path.rglob("*")) == written
 
 
+@pytest.mark.parametrize("query", MERGES, ids=lambda query: query.__name__)
+def test_a_delivery_that_has_grown_is_merged_again(spark, tmp_path, query):
+    tables = awkward_tables()
+    for half in (0, 1):
+        parts = {name: tables[name][half::2] for name in ("order_events", "stored_recommendations")}
+        data_dir = write_tables(tmp_path / "data", **parts)
+        result = query(spark, data_dir, str(tmp_path / "output"))
+    assert_matches_sql(result, MERGES[query], data_dir)
+
+
+def test_lists_added_to_a_stopped_run_reach_the_serving_table(spark, awkward_dir, tmp_path):
+    documents, serving = read_table(spark, awkward_dir, "stored_recommendations"), tmp_path / "s"
+    merge_current_lists(documents, str(serving))
+    models.resume_stopped_model_run(spark, awkward_dir, str(tmp_path))
+    added = FolderCollections(spark, str(tmp_path / DATABASE)).read().select(*documents.columns)
+    served = merge_current_lists(documents.union(added), str(serving))
+    assert not added.isEmpty() and added.join(served, "document_id", "left_anti").isEmpty()
+
+
+def test_merges_rewrite_only_the_partitions_that_they_touch(spark, tmp_path):
+    def files_after(merge, name, rows):
+        return set(merge(frame(spark, name, rows), str(tmp_path / name)).inputFiles())
+
+    events = [event(1, 2, event_id="a", log_month=month) for month in ("2401", "2402", "2402")]
+    lists = [document(name, 1, [2], segment_type=name) for name in ("general", "weekday")]
+    lists.append(document("later", 1, [3], written_at=START.replace(day=20)))
+    for merge, name, rows, touched in (
+        (merge_deliveries, "order_events", events, "/partition=2402/"),
+        (merge_current_lists, "stored_recommendations", lists, "/partition=1/"),
+    ):
+        before, after = (files_after(merge, name, some) for some in (rows[:2], rows))
+        assert before & after and {touched in file for file in before ^ after} == {True}
+
+
 def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path, monkeypatch):
     one = spark.createDataFrame([("a", 1)], COUNTS)
     counts_table(spark, tmp_path).merge(one, "first")
@@ -177,10 +222,29 @@ def test_documents_are_published_once_as_tagged_json(spark, data_dir, tmp_path):
     assert_same_rows(stored.select(*kept), result.select(*kept))
 
 
-def test_a_configured_document_store_gets_the_documents(spark, configure, awkward_dir, tmp_path):
+@pytest.fixture
+def document_store(spark, configure, tmp_path):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(FolderPosingAsMongo)
     configure({MONGO_URI_SETTING: str(tmp_path)})
+    return MongoCollections(spark, str(tmp_path))
+
+
+def test_every_model_run_uses_the_configured_store(spark, document_store, awkward_dir, tmp_path):
+    output = str(tmp_path / "output")
+    first, second = (models.recommend_by_weekday(spark, awkward_dir, output) for _ in range(2))
+    resumed = models.resume_stopped_model_run(spark, awkward_dir, output).where("origin = 'added'")
+    root = LogRoot(spark, output)
+    root.write_rated_log("2403ratings", read_table(spark, awkward_dir, "rated_events"))
+    (report,) = chain.run_month(root, "2403", "recommend")
+    counts = [run.count() for run in (first, second, resumed, chain.latest_lists(root, ["2403"]))]
+    # The latest run was the second, so the lists that it still owed have become part of it.
+    assert counts[1] == counts[0] + counts[2] == counts[3] == report.rows_out > counts[0] > 0
+    assert document_store.read().count() == counts[0] + counts[1] + counts[3]
+    assert not (tmp_path / "output" / DATABASE).exists()
+
+
+def test_a_configured_store_gets_published_documents(spark, document_store, awkward_dir, tmp_path):
     stored_lists.publish_recommendation_documents(spark, awkward_dir)
     documents = table_rows(awkward_dir, "stored_recommendations")
     for document in documents:
@@ -188,7 +252,7 @@ def test_a_configured_document_store_gets_the_documents(spark, configure, awkwar
         file = tmp_path / DATABASE / COLLECTIONS[document["segment_type"]] / name.encode().hex()
         expected = {"_id": name, "w": "majority", **published_members(document)}
         assert json.loads(file.read_text()) == expected
-    assert_same_rows(MongoCollections(spark, str(tmp_path)).read().select(*documents[0]), documents)
+    assert_same_rows(document_store.read().select(*documents[0]), documents)
 
 
 def test_exported_documents_are_imported_once(spark, awkward_dir, tmp_path):
@@ -211,3 +275,10 @@ def test_results_without_a_folder_of_their_own_go_to_the_shared_one(spark):
     shared = spark.conf.get(workspace.CHECKPOINT_SETTING)
     assert workspace.output_path(spark, None, "result").startswith(shared)
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_checkpoints_go_to_the_shared_folder_whatever_was_in_use(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert workspace.checkpoint(spark.range(3)).count() == 3
+    assert workspace.shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+    assert not list(tmp_path.rglob("part-*"))
