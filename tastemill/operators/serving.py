@@ -48,19 +48,26 @@ def served_lists(
 
     That is the list then in force in the first of the visit's segments that had one. Which segment
     that is follows from when each list was first written, so only one history is searched.
+    The visits are shuffled at most twice: to meet those times, and to meet that history.
     """
     *preferred, last_resort = fallback
-    own_list = ["segment_value", "consumer_id"]
-    rows, choices = visits, []
-    for kind in preferred:
-        opened = f"_{kind.name}_opened"
-        written = documents.where(kind.matches())
-        first_writes = written.groupBy(*own_list).agg(F.min("written_at").alias(opened))
-        asking = rows.withColumn("segment_value", F.expr(kind.value_sql))
-        rows = lookup(asking, first_writes, own_list, "left")
-        choices.append(F.when(F.col(opened) <= F.col("received_at"), F.expr(kind.segment_sql)))
-    segment = F.coalesce(*choices, F.expr(last_resort.segment_sql))
-    routed = rows.withColumn("_segment", segment).select(*visits.columns, "_segment.*")
+    opened = F.struct("segment_value", "opened_at")
+    first_writes = (
+        documents.where(F.col("segment_type").isin([kind.name for kind in preferred]))
+        .groupBy(*LIST_KEY)
+        .agg(F.min("written_at").alias("opened_at"))
+        .groupBy("consumer_id")
+        .agg(F.array(*(_entries_of(kind, opened) for kind in preferred)).alias("_opened"))
+    )
+    choices = (
+        F.expr(f"IF(_opened[{place}][{kind.value_sql}] <= received_at, {kind.segment_sql}, NULL)")
+        for place, kind in enumerate(preferred)
+    )
+    routed = (
+        lookup(visits, first_writes, ["consumer_id"], "left")
+        .withColumn("_segment", F.coalesce(*choices, F.expr(last_resort.segment_sql)))
+        .select(*visits.columns, "_segment.*")
+    )
     top = F.get("recommendations.product_id", 0).alias("top_product_id")
     source = F.when(F.isnull("document_id"), NO_SOURCE).otherwise(F.col("segment_type"))
     return list_in_force(routed, documents, top).select(
@@ -156,6 +163,11 @@ def next_offers(purchases: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def _entries_of(kind: SegmentType, entry: Column) -> Column:
+    """An aggregate: a map with an entry for each segment of one type, of which there are few."""
+    return F.map_from_entries(F.collect_list(F.when(kind.matches(), entry)))
+
+
 def _by_organization(lists: DataFrame) -> DataFrame:
     own = lists.where(ORGANIZATION.matches())
     return own.withColumn("organization_id", ORGANIZATION.typed_value())

@@ -1,6 +1,7 @@
 """Joins and ordered steps: right on odd keys, and spread over tasks when one key is hot."""
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -13,7 +14,7 @@ from tastemill.operators.least_squares import fit_side
 from tastemill.operators.model import ModelSettings
 from tastemill.operators.ordering import top_k, total_before
 from tastemill.operators.rating import rate_events
-from tastemill.plans import ratings, training_data
+from tastemill.plans import ratings, stored_lists, training_data
 from tests.support.compare import assert_same_rows, plan_of, table_rows
 from tests.support.plain_models import by_segment, pair_of
 
@@ -149,3 +150,10 @@ def test_a_long_chain_is_one_component(spark):
     links = [(consumer, products[consumer + step], 1) for consumer in range(200) for step in (0, 1)]
     pairs = spark.createDataFrame(links, "consumer_id long, product_id long, rating_rows long")
     assert_same_rows(rating_components(pairs), [(0, 200, 201, 400)])
+
+
+def test_serving_shuffles_the_events_twice_at_most(spark, configure, sample_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    served = stored_lists.serve_lists_as_of_event(spark, sample_dir)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(served))
+    assert sum("event_id" in columns for columns in shuffled) == 2
