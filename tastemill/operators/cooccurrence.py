@@ -3,22 +3,23 @@
 Two products' strength is the sum, over the groups holding both, of their weights multiplied. The
 result is exact, and no group is capped or sampled. Groups are handled by their width:
 
-* The widest, such as a shared card that has bought the whole catalog, are never expanded into
-  pairs. They become the entries of one short vector per product, and a top-k search on those
-  vectors finds the only partners that they alone could put on a list.
-* All others are cut into chunks of bounded size. A chunk's partial sums are added up inside the
-  task that makes them, so only one row per product pair and task is shuffled.
+* A narrow group's pairs are summed inside the task that holds it, so only one row per product
+  pair and task is shuffled.
+* Wide groups, such as shared cards that have bought the whole catalog, are never expanded into
+  pairs, however many they are. Their matrix is multiplied with itself tile by tile, and only each
+  product's best partners leave a tile.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import dot
-from tastemill.operators.joins import lookup
-from tastemill.operators.ordering import top_k
-from tastemill.operators.scoring import match_rows, top_matches, without_surplus_copies
+from tastemill.operators.joins import broadcast_if_small, lookup
+from tastemill.operators.ordering import top_k, with_dense_index
 from tastemill.schema import LIST_SIZE
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
 
@@ -27,10 +28,10 @@ SIMILARITY_DECIMALS = 9
 
 @dataclass(frozen=True)
 class GroupLimits:
-    """How many products make a chunk, and how many wider groups are turned into vectors."""
+    """How many products a narrow group may have, and how many products or groups span a tile."""
 
-    chunk_products: int = 256
-    vector_groups: int = 32
+    narrow_products: int = 128
+    tile_side: int = 512
 
 
 def similar_products(
@@ -83,102 +84,99 @@ def strongest_partners(
     ``entries`` hold a positive ``weight`` per ``group_id`` and ``product_id``, and are scanned
     several times. Partners rank by strength, rounded to ``decimals`` if given, then by lower id.
     """
-    wide, found = checkpoint_measured(
-        entries.groupBy("group_id")
-        .agg(F.count("*").alias("width"))
-        .where(F.col("width") > limits.chunk_products),
-        groups=F.count("*"),
-    )
-    widest = []
-    if found["groups"]:
-        ranked = wide.orderBy(F.desc("width"), "group_id")
-        widest = [row.group_id for row in ranked.take(limits.vector_groups)]
-    others = entries.where(~F.col("group_id").isin(widest))
-    if found["groups"] > len(widest):
-        scored = _sum_tiles(_chunk_tiles(others, wide, limits.chunk_products))
+    widths = entries.groupBy("group_id").count()
+    wide = broadcast_if_small(widths.where(F.col("count") > limits.narrow_products).drop("count"))
+    if wide.isEmpty():
+        scored = _sum_narrow(entries)
     else:
-        scored = _sum_tiles(_own_tiles(_pack(others, "group_id")))
-    if widest:
-        scored = _add_widest(scored, entries, widest, k, decimals)
+        narrow = checkpoint(_sum_narrow(lookup(entries, wide, ["group_id"], "left_anti")))
+        numbered = lookup(entries, _numbered(wide, "group_id", "group"), ["group_id"])
+        scored = _add_wide(narrow, checkpoint(numbered), k, decimals, limits.tile_side)
     rank = F.col("strength") if decimals is None else F.round("strength", decimals)
     return top_k(scored, ["product_id"], [rank.desc(), "partner_id"], k)
 
 
-def _pack(entries: DataFrame, *chunk: str) -> DataFrame:
-    members = F.sort_array(F.collect_list(F.struct("product_id", "weight")))
-    return entries.groupBy(*chunk).agg(members.alias("members"))
-
-
-def _own_tiles(chunks: DataFrame) -> DataFrame:
-    """Each ``member`` of a chunk with the ``partners`` that follow it there."""
-    return chunks.select("members", F.posexplode("members")).selectExpr(
-        "col AS member", "slice(members, pos + 2, size(members)) AS partners"
-    )
-
-
-def _chunk_tiles(entries: DataFrame, wide: DataFrame, chunk_products: int) -> DataFrame:
-    """``_own_tiles``, and each member of a wide group with every later chunk of that group."""
-    count = F.ceil(F.col("width") / chunk_products)
-    placed = lookup(entries, wide, ["group_id"], "left").withColumn(
-        "chunk", F.pmod(F.xxhash64("product_id"), count)
-    )
-    chunks = checkpoint(_pack(placed, "group_id", "chunk"))
-    # Joining on the chunk number too spreads one group's work over as many tasks as it has chunks.
-    seeking = placed.where(F.col("chunk") + 1 < count).select(
-        "group_id",
-        F.struct("product_id", "weight").alias("member"),
-        F.explode(F.sequence(F.col("chunk") + 1, count - 1)).alias("chunk"),
-    )
-    across = lookup(seeking, chunks.where("chunk IS NOT NULL"), ["group_id", "chunk"])
-    return _own_tiles(chunks).union(across.select("member", "members"))
-
-
-def _sum_tiles(tiles: DataFrame) -> DataFrame:
+def _sum_narrow(entries: DataFrame) -> DataFrame:
     """``strength`` and ``shared`` for each ordered pair. A pair is summed once, then mirrored."""
+    members = F.sort_array(F.collect_list(F.struct("product_id", "weight")))
     both_ways = "stack(2, low, high, high, low) AS (product_id, partner_id)"
     return (
-        tiles.select("member", F.inline("partners"))
-        .groupBy(
-            F.least("member.product_id", "product_id").alias("low"),
-            F.greatest("member.product_id", "product_id").alias("high"),
-        )
+        entries.groupBy("group_id")
+        .agg(members.alias("members"))
+        .select("members", F.posexplode("members"))
+        .selectExpr("col AS member", "inline(slice(members, pos + 2, size(members)))")
+        .groupBy(F.col("member.product_id").alias("low"), F.col("product_id").alias("high"))
         .agg(F.expr("sum(member.weight * weight) AS strength"), F.count("*").alias("shared"))
         .selectExpr(both_ways, "strength", "shared")
     )
 
 
-def _add_widest(
-    scored: DataFrame, entries: DataFrame, widest: list[int], k: int, decimals: int | None
+def _numbered(rows: DataFrame, id_name: str, name: str) -> DataFrame:
+    return with_dense_index(rows.select(id_name).distinct(), [], [id_name]).toDF(id_name, name)
+
+
+def _add_wide(
+    narrow: DataFrame, entries: DataFrame, k: int, decimals: int | None, side: int
 ) -> DataFrame:
-    """Add what the widest groups contribute to the pairs scored from all other groups.
+    """Add the wide groups' ``entries`` to the sums of the ``narrow`` ones.
 
-    A partner that shares nothing else with a product, and is not among its ``k`` strongest in the
-    widest groups alone, is beaten by those ``k`` in the end too. So only they need to be added.
+    A tile has the whole sums of its pairs, so a pair that is not among its best can be left out.
     """
-    weights = ", ".join(f"sum(IF(group_id = {group}, weight, 0))" for group in widest)
-    vectors = checkpoint(
-        entries.where(F.col("group_id").isin(widest))
-        .groupBy("product_id")
-        .agg(F.expr(f"array({weights}) AS features"))
+    rows, found = checkpoint_measured(_numbered(entries, "product_id", "row"), last=F.max("row"))
+    columns = rows.toDF("partner_id", "column")
+    placed = lookup(lookup(narrow, rows, ["product_id"], "left"), columns, ["partner_id"], "left")
+    in_a_tile = F.isnotnull("row") & F.isnotnull("column")
+
+    cell = f"struct(group % {side} AS group, row % {side} AS place, weight)"
+    blocks = (
+        lookup(entries, rows, ["product_id"])
+        .groupBy(F.expr(f"group div {side} AS slab"), F.expr(f"row div {side} AS block"))
+        .agg(F.expr(f"collect_list({cell}) AS cells"))
     )
-    candidates = without_surplus_copies(vectors, "product_id", k + 1)
-    matched = top_matches(vectors, candidates, "product_id", k + 1, decimals=decimals)
-    added = (
-        match_rows(matched, "partner_id")
-        .where("score > 0 AND partner_id != product_id")
-        .selectExpr("product_id", "partner_id", "0D AS strength", "0L AS shared")
+    each_block = f"explode(sequence(0L, {found['last'] // side}))"
+    left = blocks.selectExpr("slab", "block AS i", f"{each_block} AS j", "cells AS own")
+    right = blocks.selectExpr("slab", f"{each_block} AS i", "block AS j", "cells AS other")
+    sums = placed.where(in_a_tile).selectExpr(
+        f"row div {side} AS i",
+        f"column div {side} AS j",
+        f"struct(row % {side}, column % {side}, strength, shared) AS sum",
     )
-    pairs = (
-        scored.unionByName(added)
-        .groupBy("product_id", "partner_id")
-        .agg(F.sum("strength").alias("strength"), F.sum("shared").alias("shared"))
+
+    def dense(cells: pa.ListScalar) -> np.ndarray:
+        groups, places, weights = (field.to_numpy() for field in cells.values.flatten())
+        matrix = np.zeros((groups.max() + 1, side))
+        matrix[groups, places] = weights
+        return matrix
+
+    def best(
+        tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        strength, shared = np.zeros((2, side, side))
+        for batch in batches:
+            *at, more, count = (field.to_numpy() for field in batch["sum"].drop_null().flatten())
+            strength[*at] += more
+            shared[*at] += count
+            for pair in zip(batch["own"].drop_null(), batch["other"].drop_null(), strict=True):
+                own, other = map(dense, pair)
+                own, other = own[: len(other)], other[: len(own)]
+                strength += own.T @ other
+                shared += np.sign(own).T @ np.sign(other)
+        first_row, first_column = (number.as_py() * side for number in tile)
+        if first_row == first_column:
+            np.fill_diagonal(shared, 0)
+        rank = np.where(shared, strength if decimals is None else strength.round(decimals), -1)
+        partners = (-rank).argsort(stable=True)[:, :k]
+        at = np.array([np.arange(side).repeat(partners.shape[1]), partners.ravel()])
+        at = at[:, shared[*at] > 0]
+        found = [at[0] + first_row, at[1] + first_column, strength[*at], shared[*at].astype(int)]
+        yield pa.record_batch(found, ["row", "column", "strength", "shared"])
+
+    leaders = (
+        left.join(right, ["slab", "i", "j"])
+        .unionByName(sums, allowMissingColumns=True)
+        .groupBy("i", "j")
+        .applyInArrow(best, "row long, column long, strength double, shared long")
+        .selectExpr("int(row)", "int(column)", "strength", "shared")
     )
-    pairs = lookup(pairs, vectors.toDF("product_id", "own"), ["product_id"], "left")
-    pairs = lookup(pairs, vectors.toDF("partner_id", "other"), ["partner_id"], "left")
-    in_both = " + ".join(f"IF(own[{i}] > 0 AND other[{i}] > 0, 1, 0)" for i in range(len(widest)))
-    return pairs.withColumns(
-        {
-            "strength": F.col("strength") + F.coalesce(dot("own", "other", len(widest)), F.lit(0)),
-            "shared": F.col("shared") + F.expr(in_both),
-        }
-    ).drop("own", "other")
+    named = lookup(lookup(leaders, rows, ["row"]), columns, ["column"])
+    return placed.where(~in_a_tile).select(*narrow.columns).union(named.select(*narrow.columns))

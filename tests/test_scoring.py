@@ -14,10 +14,11 @@ from tastemill.operators.model import FactorModel
 from tastemill.operators.neighbours import approximate_matches
 from tastemill.operators.pairs import rating_pairs
 from tastemill.operators.scoring import ScoringLimits, top_matches
-from tastemill.plans import estimates, ranking_sql
+from tastemill.plans import estimates, ranking, ranking_sql
 from tastemill.sources.tables import read_table
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.support.plain_models import grouped, saved_vectors, segment_of
+from tests.support.rows import event, write_tables
 
 LIMITS = {
     "broadcast": ScoringLimits(),
@@ -106,7 +107,7 @@ def test_lists_agree_with_those_of_mllib(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "limits", [GroupLimits(3, 0), GroupLimits(3, 2), GroupLimits(1, 100)], ids=str
+    "limits", [GroupLimits(3, 4), GroupLimits(6, 15), GroupLimits(1, 100)], ids=str
 )
 def test_partners_are_exact_however_groups_are_handled(spark, awkward_dir, limits):
     bought = purchases(read_table(spark, awkward_dir, "order_events"))
@@ -117,6 +118,20 @@ def test_partners_are_exact_however_groups_are_handled(spark, awkward_dir, limit
     assert_matches_sql(similar, ranking_sql.SIMILAR_PRODUCTS, awkward_dir)
 
 
+def test_hundreds_of_wide_consumers_are_never_expanded_into_pairs(spark, tmp_path):
+    random = np.random.default_rng(0)
+    widths = [*random.integers(130, 200, 300), *random.integers(1, 5, 500)]
+    events = [
+        event(consumer, int(product) + 1, int(random.integers(1, 6)))
+        for consumer, width in enumerate(widths)
+        for product in random.choice(700 if width < 5 else 600, width, replace=False)
+    ]
+    data_dir = write_tables(tmp_path, rated_events=events)
+    similar = ranking.similar_products(spark, data_dir)
+    assert_matches_sql(similar, ranking_sql.SIMILAR_PRODUCTS, data_dir)
+    assert "FlatMapGroupsInArrow" in plan_of(similar)
+
+
 def good_entries(rows, id_name, score_name, true_scores):
     """Check one list's form, and say of each entry whether it belongs in the true top ten."""
     rows = sorted(rows, key=lambda row: row["list_position"])
