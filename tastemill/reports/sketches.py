@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.segments import in_segments
@@ -17,6 +17,7 @@ QUANTILE_ACCURACY = 1000
 # A frequent-items sketch with this many counters is off by less than 0.1 % of all rows.
 HOT_KEY_COUNTERS = 10_000
 HOT_SHARE = 0.0075
+MERGERS = 1024
 
 _SIZES = ("consumers", "products", "pairs")
 _KEY_TYPES = ("consumer", "product", "store")
@@ -28,11 +29,17 @@ def summarise_segments(valid: DataFrame) -> DataFrame:
     sketches = (F.theta_sketch_agg(values, SKETCH_BITS) for values in ids)
     return (
         in_segments(valid)
-        .groupBy(*SEGMENT, *MONTH)
+        .withColumn("_merger", _merger())
+        .groupBy(*SEGMENT, *MONTH, "_merger")
         .agg(
             F.count("*").alias("event_rows"),
             *(sketch.alias(name) for name, sketch in zip(_SIZES, sketches, strict=True)),
         )
+        .groupBy(*SEGMENT, *MONTH)
+        .agg(
+            F.sum("event_rows").alias("event_rows"),
+            *(F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in _SIZES),
+        )
     )
 
 
@@ -68,13 +75,27 @@ def share_quantiles(valid: DataFrame) -> DataFrame:
 
 def hot_keys(valid: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """The consumers, products and stores with about ``share`` of the events or more."""
-    leaders = ", ".join(
-        f"'{kind}', approx_top_k({kind}_id, {ceil(2 / share)}, {HOT_KEY_COUNTERS})"
+    sketches = (
+        F.expr(f"approx_top_k_accumulate({kind}_id, {HOT_KEY_COUNTERS}) AS {kind}")
         for kind in _KEY_TYPES
     )
+    merged = (f"approx_top_k_combine({kind}, {HOT_KEY_COUNTERS}) AS {kind}" for kind in _KEY_TYPES)
+    leaders = ", ".join(
+        f"'{kind}', approx_top_k_estimate({kind}, {ceil(2 / share)})" for kind in _KEY_TYPES
+    )
     return (
-        valid.selectExpr(f"map({leaders}) AS leaders", "count(*) AS total_rows")
+        valid.withColumn("_merger", _merger())
+        .groupBy("_merger")
+        .agg(F.count("*").alias("total_rows"), *sketches)
+        .groupBy(F.lit(True))
+        .agg(F.sum("total_rows").alias("total_rows"), *map(F.expr, merged))
+        .selectExpr(f"map({leaders}) AS leaders", "total_rows")
         .selectExpr("explode(leaders) AS (key_type, ids)", "total_rows")
         .selectExpr("key_type", "inline(ids) AS (key_id, estimated_rows)", "total_rows")
         .where(F.col("estimated_rows") >= share * F.col("total_rows"))
     )
+
+
+def _merger() -> Column:
+    """The group in which a task's sketch is merged first, so that no task merges those of all."""
+    return F.spark_partition_id() % MERGERS
