@@ -12,7 +12,7 @@ from tastemill.operators.parsing import parse_events, parse_hand_edited_events,
 from tastemill.reports.date_blocks import audit_date_blocks
 from tastemill.reports.log_quality import discover_fields, file_report, rejected_lines
 from tastemill.schema import EVENT_FIELDS, PAIR
-from tastemill.sources.tables import read_lines, read_table, write_table
+from tastemill.sources.tables import has_table, read_lines, read_table, write_table
 from tastemill.sources.workspace import output_path
 
 
@@ -24,7 +24,10 @@ def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_full_lenient_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events from logs that were edited by hand, marking the lines that needed leniency."""
-    parsed = parse_hand_edited_events(read_lines(spark, data_dir))
+    lines = read_lines(spark, data_dir).drop("delivered_at")
+    if has_table(spark, data_dir, "edited_log_lines"):
+        lines = lines.unionByName(read_lines(spark, data_dir, "edited_log_lines"))
+    parsed = parse_hand_edited_events(lines)
     return readable(parsed).select("file_path", "line_no", "is_hand_edited", *EVENT_FIELDS)
 
 

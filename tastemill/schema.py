@@ -76,6 +76,7 @@ _SEGMENT_VECTOR = "segment_type string, segment_value string, features array<flo
 # The tables of a data folder. Timestamps carry no zone and mean UTC.
 TABLES = {
     "log_lines": "file_path string, line_no bigint, delivered_at timestamp_ntz, line_text string",
+    "edited_log_lines": "file_path string, line_no bigint, line_text string",
     "order_events": f"{_EVENT_COLUMNS}, log_month string, received_at timestamp_ntz",
     "rated_events": f"{_EVENT_COLUMNS}, log_month string",
     "old_rated_lines": "file_name string, line_no bigint, line_bytes binary",

@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(join(data_dir, f"{name}.parquet"))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has a table that it may do without."""
+    return files.exists(spark, join(data_dir, f"{name}.parquet"))
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to have no rows, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).where("false")
@@ -53,7 +58,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     spark = rows.sparkSession
     with files.replacing(spark, path) as staged:
         rows.write.partitionBy(*partition_by).parquet(staged)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:

@@ -24,6 +24,7 @@ FIELDS = {
         ("delivered_at", _TIME),
         ("line_text", _TEXT),
     ],
+    "edited_log_lines": [("file_path", _TEXT), ("line_no", _LONG), ("line_text", _TEXT)],
     "order_events": [*_RATED, ("received_at", _TIME)],
     "rated_events": _RATED,
     "old_rated_lines": [("file_name", _TEXT), ("line_no", _LONG), ("line_bytes", pa.binary())],

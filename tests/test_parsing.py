@@ -16,6 +16,8 @@ from tests.support import plain_logs
 from tests.support.compare import assert_same_rows, rows_of, table_rows
 from tests.support.plain_models import grouped
 
+IS_RETYPED = "startswith(file_path, 'Edited/')"
+
 READABLE = [
     ("{}", "product_id", 0),
     ("{}", "base_consumer", None),
@@ -155,10 +157,22 @@ def test_all_readable_lines_become_events(spark, data_dir):
         if (event := plain_logs.read_line(line["line_text"])[1])
     ]
     assert_same_rows(events.parse_event_lines(spark, data_dir), expected)
-    lenient = events.parse_full_lenient_syntax(spark, data_dir)
+    lenient = events.parse_full_lenient_syntax(spark, data_dir).where(f"NOT {IS_RETYPED}")
     assert_same_rows(lenient.where("NOT is_hand_edited").drop("is_hand_edited"), expected)
 
 
+def test_nearly_all_retyped_lines_are_read(spark, sample_dir):
+    lines = table_rows(sample_dir, "edited_log_lines")
+    found = events.parse_full_lenient_syntax(spark, sample_dir).where(IS_RETYPED).collect()
+    plain = {
+        (line["file_path"], line["line_no"], event["event_id"], event["product_id"])
+        for line in lines
+        if (event := plain_logs.read_line(line["line_text"])[1])
+    }
+    assert plain == {(*row[:2], row.event_id, row.product_id) for row in found if not row[2]}
+    assert len(plain) < 0.5 * len(lines) and 0.94 < len(found) / len(lines) < 0.98
+
+
 def test_all_other_lines_are_quarantined_with_their_reason(spark, data_dir):
     expected = [
         (line["file_path"], line["line_no"], reason, line["line_text"])
