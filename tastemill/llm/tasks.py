@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from functools import cached_property
 from posixpath import join, split
 from typing import Any
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -87,10 +88,15 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return listed.selectExpr("_metadata.file_path AS uri", "length")
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a URI from Spark, which leaves letters such as é unescaped."""
+    return FileSystem.from_uri(quote(uri, safe=":/%@"))
+
+
 @contextmanager
 def whole_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears complete or not at all, so that a task can be run again."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = locate(uri)
     folder = split(path)[0]
     system.create_dir(folder)
     draft = join(folder, f"_draft-{uuid4().hex}")

@@ -10,11 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemill.llm.tasks import arrow_schema, list_files
+from tastemill.llm.tasks import arrow_schema, list_files, locate
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
 
 BLOCK_TOKENS = 2**21
@@ -93,7 +92,7 @@ def _scan(blocks: DataFrame, separator: int, id_bytes: int, block_tokens: int) -
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
             left = block["file_tokens"] - block["first"]
-            system, path = FileSystem.from_uri(block["uri"])
+            system, path = locate(block["uri"])
             with system.open_input_file(path) as file:
                 data = file.read_at(min(left, block_tokens) * id_bytes, block["first"] * id_bytes)
             ids = np.frombuffer(data, f"<u{id_bytes}", min(left, block_tokens))

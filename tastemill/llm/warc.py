@@ -13,13 +13,12 @@ from itertools import chain
 from posixpath import join
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm.kernels.warc_records import Chunk, read_chunks, write_chunks
-from tastemill.llm.tasks import arrow_schema, list_files, whole_file
+from tastemill.llm.tasks import arrow_schema, list_files, locate, whole_file
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.sources import files
 from tastemill.sources.workspace import checkpoint
@@ -53,7 +52,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     schema = arrow_schema(CHUNKS)
 
     def rows_of(uri: str) -> Iterator[tuple]:
-        system, path = FileSystem.from_uri(uri)
+        system, path = locate(uri)
         with io.BufferedReader(system.open_input_stream(path, compression=None), 2**20) as stream:
             try:
                 for chunk, length, digest in read_chunks(stream, chunk_bytes):
