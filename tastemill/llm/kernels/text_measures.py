@@ -60,10 +60,7 @@ class FertilityMeter:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._encode = WordCache(vocabulary.word_encoder())
-        # A fallback token holds raw bytes that are not whole characters.
-        self._is_fallback = np.array(
-            [piece.decode(errors="ignore").encode() != piece for piece in vocabulary.pieces()]
-        )
+        self._is_fallback = np.array([_is_fallback(piece) for piece in vocabulary.pieces()])
 
     def measure(self, words: Words, characters: np.ndarray) -> np.ndarray:
         """Rows of characters per token, byte-fallback share and entropy in bits; 0 if no token.
@@ -80,3 +77,9 @@ class FertilityMeter:
         entropy = entropy + (kinds - 1) / (2 * np.log(2) * tokens)
         fallback = sums(self._is_fallback[ids], bounds)
         return np.array([characters / tokens, fallback / tokens, entropy])
+
+
+def _is_fallback(piece: bytes) -> bool:
+    """Whether a token is raw bytes: part of a character, or a control code on its own."""
+    text = piece.decode(errors="ignore")
+    return text.encode() != piece or (len(piece) == 1 and not text.isprintable())

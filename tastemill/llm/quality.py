@@ -41,7 +41,7 @@ class Rules:
     spreads: float = 2.0
     # Even in a uniform group it reaches this far: parts of the median, and a share of the tokens.
     chars_per_token_margin: float = 0.14
-    entropy_margin: float = 0.1
+    entropy_margin: float = 0.09
     fallback_margin: float = 0.1
     # A language with fewer documents that pass the base rule is judged by script instead.
     min_language_documents: int = 10
