@@ -43,6 +43,8 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SENTENCE_ENDS = tuple('.!?…。！？"”')
 MAX_INHERITED = 64
+# What text counts for, in finding the heaviest element, within a part other than the article.
+ASIDE_WEIGHT = 0.1
 
 
 @dataclass(slots=True, eq=False)
@@ -57,6 +59,7 @@ class _Element:
     # The characters outside links in its own blocks and, fading, in those further down.
     weight: float = 0.0
     in_heaviest: bool = False
+    has_title: bool = False
 
 
 @dataclass(slots=True)
@@ -73,35 +76,40 @@ def leaf_blocks(html: str) -> tuple[list[str], list[list[str]]]:
     parser.close()
     for block in parser.blocks:
         element, weight = block.element, len(block.text) * (1 - block.link_share)
-        for share in (0.5, 1.0, 0.5):
+        weight *= ASIDE_WEIGHT if "set_aside" in element.inherited else 1
+        for share in (0.5, 1.0, 0.3):
             element.weight += weight * share
+            element.has_title |= block.element.tag == "h1" and share >= 0.5
             if not (element := element.parent):
                 break
     heaviest = max(parser.elements, key=lambda element: element.weight)
     for element in parser.elements:
         element.in_heaviest = element is heaviest or (element.parent or element).in_heaviest
-    return [block.text for block in parser.blocks], [_features(block) for block in parser.blocks]
+    features = [_features(block, heaviest.part == "article") for block in parser.blocks]
+    return [block.text for block in parser.blocks], features
 
 
-def _features(block: _Block) -> list[str]:
+def _features(block: _Block, article_is_named: bool) -> list[str]:
     element, text = block.element, block.text
+    parent, in_article = element.parent or element, "within=article" in element.inherited
     length, links = min(len(text).bit_length(), 10), round(block.link_share * 3)
     seen = [
         f"length={length}",
         f"links={links}",
         f"sentence={text.endswith(SENTENCE_ENDS)}",
         f"heaviest={element.in_heaviest}",
+        f"titled={parent.has_title or (parent.parent or parent).has_title}",
     ]
     return [
         f"tag={element.tag}",
-        f"parent={(element.parent or element).tag}",
+        f"parent={parent.tag}",
         f"part={element.part}",
-        f"part={element.part}&tag={element.tag}",
+        f"part={element.part}&title={element.tag == 'h1'}&article={in_article}",
         *element.inherited,
         *element.names,
         *seen,
         # Where the markup says nothing, the text has to count for more.
-        *(() if element.part else (f"unnamed&{feature}" for feature in seen)),
+        *(() if element.part else (f"unnamed&{feature}" for feature in (*seen, article_is_named))),
     ]
 
 
@@ -154,6 +162,7 @@ class _BlockParser(HTMLParser):
         parts = {PART_OF.get(word) or PART_OF.get(word.removesuffix("s")) for word in [tag, *words]}
         part = "+".join(sorted(parts - {None})) or parent.part
         own = {f"under={tag}", *(f"within={name}" for name in parts - {None})}
+        own |= {"set_aside"} if parts - {None, "article"} else set()
         inherited = parent.inherited
         if not own <= inherited and len(inherited) < MAX_INHERITED:
             inherited = inherited | own
