@@ -5,4 +5,4 @@ models turn those ratings into top-ten lists: one for each consumer overall, and
 weekday, time of day and organization in which the consumer was seen.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
