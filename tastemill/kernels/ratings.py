@@ -31,6 +31,7 @@ Finish = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
 def pack(pairs: pa.Table, keys: list[str]) -> pa.Table:
     """A block's pairs as one row. Both sides are numbered in the order of their keys and id."""
     pairs, product = _numbered(pairs, [*keys, "product_id"])
+    labels = pairs.select([*keys, "product_id"]).filter(np.diff(product, prepend=-1) > 0)
     pairs, consumer = _numbered(with_arrays(pairs, product=product), [*keys, "consumer_id"])
     arrays = {
         "consumer_ids": pairs["consumer_id"].to_numpy()[np.diff(consumer, prepend=-1) > 0],
@@ -38,8 +39,12 @@ def pack(pairs: pa.Table, keys: list[str]) -> pa.Table:
         "product": pairs["product"].to_numpy(),
         "counts": pairs["rating_rows"].to_numpy().astype(float),
         "sums": pairs["rating_sum"].to_numpy().astype(float),
+        "products": pa.StructArray.from_arrays(
+            [column.combine_chunks() for column in labels.columns], labels.column_names
+        ),
     }
-    return pa.table({"block": pairs["block"][:1], **{name: [own] for name, own in arrays.items()}})
+    lists = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()}
+    return pa.table({"block": pairs["block"][:1], **lists})
 
 
 def per_consumer(kernel: Kernel, block: pa.Table, products: pa.Table, keys: list[str]) -> pa.Table:

@@ -25,7 +25,7 @@ def fit_baseline(pairs: DataFrame, passes: int = PASSES, damping: float = DAMPIN
     blocks = RatingBlocks(pairs)
     mean = found.get["mean"] or 0.0
     levels = partial(product_levels, mean=mean, damping=damping)
-    products = blocks.catalog.withColumn("features", F.array(F.lit(mean)))
+    products = blocks.requests.withColumn("features", F.array(F.lit(mean)))
     for done in range(passes):
         # Endless damping holds the consumers' offsets at 0 for the first pass.
         sums = partial(product_sums, damping=damping if done else inf)

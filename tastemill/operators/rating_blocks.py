@@ -11,7 +11,6 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tastemill.kernels.ratings import Finish, Kernel, add_up, pack, per_consumer, per_product
 from tastemill.operators.joins import lookup
@@ -24,7 +23,7 @@ MAX_REFINEMENT = 10
 
 _PACKED = (
     "block int, consumer_ids array<bigint>, consumer array<int>, product array<int>, "
-    "counts array<double>, sums array<double>"
+    "counts array<double>, sums array<double>, products array<struct<{}>>"
 )
 
 
@@ -32,7 +31,8 @@ class RatingBlocks:
     """The ``rating_pairs`` of one model for each value of ``keys``, about ``block_pairs`` a block.
 
     A consumer's pairs stay together; there are no more of them than the model has products.
-    ``catalog`` has a row for each product, with the ``blocks`` that have rated it.
+    ``catalog`` has a row for each product, with the ``blocks`` that have rated it. ``requests``
+    is the same with a row for each of those blocks, which takes no shuffle.
     """
 
     def __init__(
@@ -45,13 +45,16 @@ class RatingBlocks:
         cores = pairs.sparkSession.sparkContext.defaultParallelism
         self._count = ceil(max(needed, min(needed * MAX_REFINEMENT, cores), 1))
         self._keys = keys = list(keys)
-        self._key_fields = [pairs.schema[name] for name in keys]
+        self._key_columns = [f"{name} {kind}" for name, kind in pairs.dtypes if name in keys]
 
-        placed = self._placed(pairs, "block", "consumer_id")
-        blocks = self._grouped(placed, "block").applyInArrow(lambda own: pack(own, keys), _PACKED)
-        self._blocks = checkpoint(blocks)
-        raters = F.collect_set("block").alias("blocks")
-        self.catalog = placed.groupBy(*keys, "product_id").agg(raters)
+        packed = _PACKED.format(", ".join([*self._key_columns, "product_id bigint"]))
+        placed = self._dealt(pairs, "block", "consumer_id")
+        blocks = checkpoint(placed.applyInArrow(lambda own: pack(own, keys), packed))
+        # The two sides of a cogroup may share no column, so these are made anew.
+        self._blocks = self._grouped(blocks.toDF(*blocks.columns).drop("products"), "block")
+        self.requests = blocks.selectExpr("inline(products)", "array(block) AS blocks")
+        raters = F.expr("collect_list(blocks[0]) AS blocks")
+        self.catalog = self.requests.groupBy(*keys, "product_id").agg(raters)
 
     def per_consumer(self, kernel: Kernel, products: DataFrame, columns: str) -> DataFrame:
         """Every consumer with their ``rating_rows``, and the one column that ``kernel`` gives.
@@ -64,34 +67,34 @@ class RatingBlocks:
         self, kernel: Kernel, finish: Finish, products: DataFrame, columns: str
     ) -> DataFrame:
         """The catalog, with the ``columns`` that ``finish`` makes of the sums of ``kernel``."""
-        keys, result = self._keys, self._result("product_id", f"blocks array<int>, {columns}")
-        part = self._result("product_id", "block int, sums binary")
-        parts = self._placed(self._map(per_product, kernel, products, part), "adder", "product_id")
-        adders = self._grouped(parts, "adder")
-        return adders.applyInArrow(lambda own: add_up(own, keys, finish), result)
+        keys, part = self._keys, self._result("product_id", "block int", "sums binary")
+        adders = self._dealt(self._map(per_product, kernel, products, part), "adder", "product_id")
+        result = self._result("product_id", "blocks array<int>", columns)
+        return adders.applyInArrow(lambda own: add_up(own, keys, finish), ", ".join(result))
 
     def _map(
-        self, side: Callable, kernel: Kernel, products: DataFrame, result: StructType
+        self, side: Callable, kernel: Kernel, products: DataFrame, result: list[str]
     ) -> DataFrame:
-        keys, names, product = self._keys, result.names, [*self._keys, "product_id"]
+        keys, product = self._keys, [*self._keys, "product_id"]
+        names = [column.split()[0] for column in result]
         if "blocks" not in products.columns:
             products = lookup(products, self.catalog, product)
-        sent = products.select(*product, "features", F.explode("blocks").alias("block"))
+        sent = products.selectExpr(*product, "features", "explode(blocks) AS block")
 
         def task(block: pa.Table, values: pa.Table) -> pa.Table:
             return side(kernel, block, values, keys).rename_columns(names)
 
-        both = self._grouped(self._blocks, "block").cogroup(self._grouped(sent, "block"))
-        return both.applyInArrow(task, result)
+        both = self._blocks.cogroup(self._grouped(sent, "block"))
+        return both.applyInArrow(task, ", ".join(result))
 
-    def _placed(self, rows: DataFrame, name: str, entity_id: str) -> DataFrame:
-        number = F.pmod(F.xxhash64(*self._keys, entity_id), F.lit(self._count))
-        return rows.withColumn(name, number.cast("int"))
+    def _dealt(self, rows: DataFrame, name: str, entity_id: str) -> GroupedData:
+        entity = ", ".join([*self._keys, entity_id])
+        number = f"int(pmod(xxhash64({entity}), {self._count})) AS {name}"
+        return self._grouped(rows.selectExpr("*", number), name)
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
-        """A task for each group. The columns are made anew, as a cogroup's sides may share none."""
-        return rows.toDF(*rows.columns).repartitionById(self._count, number).groupBy(number)
+        """Exactly one task for each group, where hashing would give some tasks several."""
+        return rows.repartitionById(self._count, number).groupBy(number)
 
-    def _result(self, entity_id: str, columns: str) -> StructType:
-        own = StructType.fromDDL(f"{entity_id} bigint, rating_rows bigint, {columns}")
-        return StructType([*self._key_fields, *own])
+    def _result(self, entity_id: str, *columns: str) -> list[str]:
+        return [*self._key_columns, f"{entity_id} bigint", "rating_rows bigint", *columns]

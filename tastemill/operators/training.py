@@ -12,7 +12,7 @@ cannot start from given vectors.
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels.equations import consumer_vectors, product_equations, solve_sums
@@ -49,7 +49,7 @@ class TrainingSet:
         def narrowed(vectors: DataFrame) -> DataFrame:
             return checkpoint(vectors.withColumn("features", vectors.features.cast("array<float>")))
 
-        products = self.random_start(settings)
+        products = self._blocks.requests.withColumn("features", _starting_vector(settings))
         for done in range(settings.iterations):
             if done and done % ITERATIONS_PER_CHECKPOINT == 0:
                 products = checkpoint(products)
@@ -59,13 +59,8 @@ class TrainingSet:
         return FactorModel(consumers, products.drop("blocks"), tuple(self._keys), settings)
 
     def random_start(self, settings: ModelSettings) -> DataFrame:
-        """A starting vector for every product, fixed by its id and the seed.
-
-        All point nearly the same way, so a fit learns each consumer's level before their tastes.
-        """
-        draws = (f"xxhash64(product_id, {settings.seed}, {i})" for i in range(1, settings.rank))
-        entries = ["1D", *(f"{draw} * {STARTING_SPREAD / 2**63}D" for draw in draws)]
-        return self.catalog.withColumn("features", F.expr(f"array({', '.join(entries)})"))
+        """The vector from which ``fit`` starts for every product."""
+        return self.catalog.withColumn("features", _starting_vector(settings))
 
     def consumers(self, products: DataFrame, settings: ModelSettings) -> DataFrame:
         """Every consumer's best vector, in 64-bit floats, given one for each catalog product."""
@@ -100,6 +95,16 @@ class TrainingSet:
         return both.withColumn("features", F.concat("features", "model_gram"))
 
 
+def _starting_vector(settings: ModelSettings) -> Column:
+    """A vector that is fixed by a product's id and the seed.
+
+    All point nearly the same way, so a fit learns each consumer's level before their tastes.
+    """
+    draws = (f"xxhash64(product_id, {settings.seed}, {i})" for i in range(1, settings.rank))
+    entries = ["1D", *(f"{draw} * {STARTING_SPREAD / 2**63}D" for draw in draws)]
+    return F.expr(f"array({', '.join(entries)})")
+
+
 def _kernel(step: Callable, settings: ModelSettings) -> Kernel:
     penalty = settings.regularisation
     return partial(step, rank=settings.rank, regularisation=penalty, implicit=settings.implicit)
