@@ -2,21 +2,17 @@
 
 import base64
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from tastemill.llm.kernels.ragged import bounds_of
-
 # How text is cut before merging, for the vocabularies that come as .tiktoken rank files.
 RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-WORDS_PER_CALL = 4096
-
-EncodeWords = Callable[[Sequence[str]], list[list[int]]]
+WORDS_PER_CALL = 256
+IDS = pa.list_(pa.uint32())
 
 
 @dataclass(frozen=True)
@@ -57,35 +53,35 @@ class Vocabulary:
         encode = self._open()
 
         def encode_words(words: pa.StringArray) -> pa.ListArray:
-            ids, counts = [], []
-            for part in batched(words.to_pylist(), WORDS_PER_CALL):
-                encoded = encode(part)
-                ids.extend(chain.from_iterable(encoded))
-                counts.extend(map(len, encoded))
-            return pa.ListArray.from_arrays(bounds_of(counts), np.array(ids, np.uint32))
+            starts = range(0, len(words), WORDS_PER_CALL)
+            parts = [encode(words[at : at + WORDS_PER_CALL].to_pylist()) for at in starts]
+            return pa.chunked_array(parts, IDS).combine_chunks()
 
         return encode_words
 
-    def _open(self) -> EncodeWords:
+    def _open(self) -> Callable[[list[str]], pa.ListArray]:
         """Each library is imported only for its own kind of file."""
         if self.suffix == ".model":
             model = self._sentencepiece()
-            return lambda words: model.encode(list(words), num_threads=1)
+            return lambda words: pa.array(model.encode(words, num_threads=1), IDS)
         if self.suffix == ".tiktoken":
             from tiktoken import Encoding
 
             ranks = {piece: rank for rank, piece in enumerate(self.pieces())}
             bpe = Encoding("", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            return lambda words: [bpe.encode_ordinary(f" {word}") for word in words]
+            return lambda words: pa.array([bpe.encode_ordinary(f" {w}") for w in words], IDS)
         from tokenizers import Tokenizer
 
         # A task has one core, and must not start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self.content)
 
-        def encode(words: Sequence[str]) -> list[list[int]]:
-            spaced = [f" {word}" for word in words]
-            return [x.ids for x in tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
+        def encode(words: list[str]) -> pa.ListArray:
+            """Every text has a fixed cost, so the words go as one and are told apart by offset."""
+            found = tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+            word_ends = np.cumsum([len(word) + 1 for word in words])
+            ends = np.searchsorted([end for _, end in found.offsets], word_ends, "right")
+            return pa.ListArray.from_arrays(np.append(0, ends), pa.array(found.ids, IDS.value_type))
 
         return encode
 

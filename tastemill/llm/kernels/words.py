@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 
 from tastemill.llm.kernels.ragged import bounds_of, run_bounds, sums
 
-BATCH_BYTES = 2 * 2**20
-CACHE_BYTES = 48 * 2**20
+BATCH_BYTES = 3 * 2**20
+CACHE_BYTES = 64 * 2**20
 
 
 def small_batches(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
