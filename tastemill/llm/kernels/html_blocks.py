@@ -7,15 +7,28 @@ end tags that are left out are implied, and stray ones are ignored.
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
-# Kinds of HTML elements: without content, within a line, and with content that is not read.
+# Kinds of HTML elements: without content, on lines of their own, and with content that is not read.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd mark nobr q "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+BLOCK = set(
+    "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
+    "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-UNREAD = set("script style title template noscript iframe svg select textarea button".split())
+UNREAD = {"template", "svg", "select", "button"}
+# Comments, elements whose content is not markup, tags, and declarations. Whatever is left open
+# runs to the end of the page, as in a browser, so no part of a page is searched twice.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
+    r"|<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])"
+    r".*?(?:</(?P=raw)\b[^>]*+>?|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?"
+    r"|<[!?/][^>]*+>?",
+    re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 # The open elements that each start tag closes, besides a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -24,7 +37,6 @@ IMPLIED_ENDS = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
-    "body": {"head"},
 }
 # The tags, and the words in class, id and role attributes, that commonly name a part of a page.
 PARTS = {
@@ -41,6 +53,8 @@ PARTS = {
 PART_OF = {word: part for part, words in PARTS.items() for word in words.split()}
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits, and eight already name no character.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 SENTENCE_ENDS = tuple('.!?…。！？"”')
 MAX_INHERITED = 64
 # What text counts for, in finding the heaviest element, within a part other than the article.
@@ -71,9 +85,7 @@ class _Block:
 
 def leaf_blocks(html: str) -> tuple[list[str], list[list[str]]]:
     """The text of each leaf block in page order, with single spaces, and its features."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
+    parser = _BlockParser(html)
     for block in parser.blocks:
         element, weight = block.element, len(block.text) * (1 - block.link_share)
         weight *= ASIDE_WEIGHT if "set_aside" in element.inherited else 1
@@ -113,9 +125,8 @@ def _features(block: _Block, article_is_named: bool) -> list[str]:
     ]
 
 
-class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
+class _BlockParser:
+    def __init__(self, html: str) -> None:
         self.blocks: list[_Block] = []
         self.elements = [_Element("", None, frozenset(), "", [], False)]
         self._current = self.elements[0]
@@ -123,21 +134,34 @@ class _BlockParser(HTMLParser):
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        values = {name: value or "" for name, value in attrs}
+        position = 0
+        for markup in MARKUP.finditer(html):
+            self._text(html[position : markup.start()])
+            position = markup.end()
+            if markup["end"]:
+                self._end_tag(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start_tag(markup["tag"].lower(), markup["attributes"])
+        self._text(html[position:])
+        while self._current.unread:
+            self._pop()
+        self._end_block()
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
+        values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
         hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", ""))
-        unread = bool(tag in UNREAD or hidden)
+        unread = bool(tag in UNREAD or hidden) and not attributes.endswith("/")
         if tag == "a":
             self._in_link = "href" in values
-        if tag not in INLINE and tag not in UNREAD:
+        if tag in BLOCK:
             self._end_block()
             while tag != "br" and self._current.tag in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self._pop()
-        if tag not in VOID and (tag not in INLINE or unread or self._current.unread):
+        if tag not in VOID and (tag in BLOCK or unread or self._current.unread):
             self._push(tag, values, unread)
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag == "a" or tag not in INLINE:
+    def _end_tag(self, tag: str) -> None:
+        if tag == "a" or tag in BLOCK:
             self._in_link = False
         if self._open[tag]:
             while self._pop() != tag:
@@ -145,14 +169,11 @@ class _BlockParser(HTMLParser):
         elif tag in ("p", "br"):
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.unread:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def _text(self, text: str) -> None:
+        if text and not self._current.unread:
+            text = unescape(LONG_REFERENCE.sub(r"&#\1", text))
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) if self._in_link else 0
 
     def _push(self, tag: str, values: dict[str, str], unread: bool) -> None:
         parent = self._current
@@ -173,13 +194,14 @@ class _BlockParser(HTMLParser):
 
     def _pop(self) -> str:
         element = self._current
-        if not element.unread:
-            self._end_block()
+        self._end_block()
         self._current = element.parent
         self._open[element.tag] -= 1
         return element.tag
 
     def _end_block(self) -> None:
+        if self._current.unread:
+            return
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(_Block(text, min(self._link_chars / len(text), 1), self._current))
         self._pieces, self._link_chars = [], 0

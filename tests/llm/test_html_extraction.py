@@ -5,6 +5,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tastemill.llm import html_extraction
 from tastemill.llm.documents import read_corpus_table
@@ -43,8 +45,11 @@ def model(spark, sample):
         ("<head><title>t</title><body><ul><li>one<li>two</ul></i></div>", ["one", "two"]),
         ('<p title="a>b">x<span hidden>y<span>y</span>y</span>z<button>b</button>', ["xz"]),
         ('<div style="display: none"><p>gone</p></div><TABLE><TR><TD>a<TD>b', ["a", "b"]),
+        ("<p>a <svg><g><text>x</text></g></svg><my-tag>b</my-tag><noscript><p>y", ["a b"]),
+        (f"<![odd]>&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"]),
         ("", []),
     ],
+    ids=range(10),
 )
 def test_leaf_blocks(page, blocks):
     assert leaf_blocks(page)[0] == blocks
@@ -115,3 +120,14 @@ def test_a_model_without_examples_keeps_nothing(spark):
 def test_a_model_is_stored_and_read_back(spark, model, tmp_path):
     html_extraction.save_model(spark, model, str(tmp_path / "model.json"))
     assert html_extraction.load_model(spark, str(tmp_path / "model.json")) == model
+
+
+@given(st.lists(st.sampled_from("< > </ <! <![ <!-- --> & &#x ; \" ' = / p svg title 9".split())))
+def test_no_markup_is_too_broken(bits):
+    texts, features = leaf_blocks("".join(bits))
+    assert all(texts) and len(texts) == len(features)
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<p a='", "</", "<script ", "<p>"])
+def test_markup_that_is_never_closed_takes_linear_time(opening):
+    assert leaf_blocks("kept" + opening * 200_000)[0] == ["kept"]
