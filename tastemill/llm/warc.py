@@ -96,8 +96,8 @@ def archive_pages(
     """Write a record for each ``page_id``, ``url`` and ``html``. Returns the record count.
 
     A payload of at least ``min_revisit_bytes`` is stored once: the page with the largest id is the
-    response, and the others are revisits of it. A null id is the smallest, and a tie goes to the
-    larger record id. Rows equal in all three columns are equal records, with one record id.
+    response, and the others are revisits of it. A null id is the smallest, and rows that tie on the
+    largest are all responses. Rows equal in all three columns are equal records, with one id.
 
     Null html is an empty payload, and a null url is ``about:blank``. White space in a url is
     escaped. Other columns are ignored, and no rows give a folder without archives.
@@ -118,7 +118,8 @@ def archive_pages(
         .agg(last_page.alias("original"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    original = F.when(F.col("original.record_id") != F.col("record_id"), F.col("original"))
+    is_original = F.expr("original.page_id = page_id OR original.record_id = record_id")
+    original = F.when(is_original, None).otherwise(F.col("original"))
     stored_bytes = F.when(F.col("original").isNull(), F.col("length")).otherwise(0)
     described = (
         lookup(records, broadcast_if_small(originals), ["sha1"], "left")

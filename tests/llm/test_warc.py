@@ -20,6 +20,7 @@ LONG = text_of(Random(1), 30_000, "fr")
 PAGES = [
     (1, "http://a.example/1", "<p>shared</p>"),
     (7, "http://a.example/7", "<p>shared</p>"),
+    (7, "http://b.example/7", "<p>shared</p>"),
     (3, None, "<p>shared</p>"),
     (None, "http://a.example/none", "<p>shared</p>"),
     # Made up to look like the format's own headers.
