@@ -40,7 +40,8 @@ class Rules:
     # A band reaches this many interquartile ranges from the median.
     spreads: float = 2.0
     # Even in a uniform group it reaches this far: parts of the median, and a share of the tokens.
-    chars_per_token_margin: float = 0.14
+    short_token_margin: float = 0.14
+    long_token_margin: float = 0.35
     entropy_margin: float = 0.09
     fallback_margin: float = 0.1
     # A language with fewer documents that pass the base rule is judged by script instead.
@@ -94,8 +95,8 @@ def fit_bands(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
         return median + side * F.greatest(spread * rules.spreads, median * of_median + at_least)
 
     band = F.struct(
-        edge("chars_per_token", -1, rules.chars_per_token_margin).alias("min_chars_per_token"),
-        edge("chars_per_token", +1, rules.chars_per_token_margin).alias("max_chars_per_token"),
+        edge("chars_per_token", -1, rules.short_token_margin).alias("min_chars_per_token"),
+        edge("chars_per_token", +1, rules.long_token_margin).alias("max_chars_per_token"),
         edge("fallback_share", +1, at_least=rules.fallback_margin).alias("max_fallback_share"),
         edge("token_entropy", -1, rules.entropy_margin).alias("min_token_entropy"),
     )
