@@ -4,7 +4,7 @@ All languages share one public vocabulary, and each has its own probabilities fo
 text's likelihood in a language is the sum over every way to cut it into pieces, which the forward
 algorithm finds. No piece spans two words, so that sum is a product over words, and each distinct
 word is worked out once. The probabilities are learned by expectation-maximisation, with Spark
-adding up the expected piece counts of each round.
+adding up the expected piece counts of each iteration.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ from tastemill.sources.workspace import scratch_table
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 DOCUMENTS_PER_LANGUAGE = 5000
-ROUNDS = 3
+ITERATIONS = 3
 # The share of each language's probability that is spread evenly over all pieces.
 SMOOTHING = 0.001
 
@@ -45,7 +45,7 @@ def train(
     docs: DataFrame,
     vocabulary: Vocabulary,
     documents_per_language: int | None = DOCUMENTS_PER_LANGUAGE,
-    rounds: int = ROUNDS,
+    iterations: int = ITERATIONS,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents that have a label and a letter.
 
@@ -74,7 +74,7 @@ def train(
         .agg(F.sum("count").alias("count"))
     )
     with scratch_table(counts) as counts:
-        for _ in range(rounds):
+        for _ in range(iterations):
             model = _improved(model, counts)
     return model
 
@@ -117,7 +117,7 @@ def _count_words(batch: pa.RecordBatch) -> dict:
 
 
 def _improved(model: LanguageModel, counts: DataFrame) -> LanguageModel:
-    """One round: each language's pieces get the share that it expects them to have in its words."""
+    """Give each language's pieces the share that it expects them to have in its words."""
     shared = PerWorker(counts.sparkSession, lambda: model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,12 +69,12 @@ def test_odd_documents(spark, vocabulary):
     assert language_id.predict(unseen.limit(0), model).collect() == []
 
 
-def test_each_round_makes_the_training_words_likelier(spark, vocabulary):
+def test_each_iteration_makes_the_training_words_likelier(spark, vocabulary):
     counts = Counter(text_of(Random(1), 500).split())
     docs = documents(spark, [(1, " ".join(counts.elements()), "en")], ", lang string")
     likelihoods = []
-    for rounds in range(3):
-        model = language_id.train(docs, vocabulary, None, rounds)
+    for iterations in range(3):
+        model = language_id.train(docs, vocabulary, None, iterations)
         ((_, lattice),) = word_lattices(model.trie, pa.array(list(counts)))
         per_word = lattice.log_likelihoods(model.log_probabilities)[:, 0]
         likelihoods.append(per_word @ list(counts.values()))
@@ -83,7 +83,7 @@ def test_each_round_makes_the_training_words_likelier(spark, vocabulary):
 
 def test_a_tie_goes_to_the_first_language_and_no_labels_to_none(spark, vocabulary):
     docs = documents(spark, [(1, "same words", "b"), (2, "same words", "a")], ", lang string")
-    tied = language_id.predict(docs, language_id.train(docs, vocabulary, rounds=1)).first()
+    tied = language_id.predict(docs, language_id.train(docs, vocabulary, iterations=1)).first()
     assert tied.lang_pred == "a" and math.isclose(tied.score, 0.5)
     blank = language_id.predict(docs, language_id.train(docs.limit(0), vocabulary)).first()
     assert (blank.lang_pred, blank.score) == ("und", 0)
