@@ -4,16 +4,21 @@ import base64
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
+from tastemill.llm.kernels.words import WordCache, Words
+
 # How text is cut before merging, for the vocabularies that come as .tiktoken rank files.
 RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORDS_PER_CALL = 256
 IDS = pa.list_(pa.uint32())
 
+Encoder = Callable[[pa.StringArray], pa.ListArray]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -48,9 +53,31 @@ class Vocabulary:
 
         return [spelling(token) for token in range(model.vocab_size())]
 
-    def word_encoder(self) -> Callable[[pa.StringArray], pa.ListArray]:
-        """A function from words to the ids that each has in running text, after a space."""
+    def text_encoder(self) -> Encoder:
+        """A function from whole texts to their ids, without added special tokens.
+
+        A vocabulary that drops white space encodes each distinct word only once.
+        """
         encode = self._open()
+        spaced, one, two = encode(["one \n\ttwo", "one", "two"])
+        if spaced != one + two:
+            return lambda texts: pa.array(encode(texts.to_pylist()), IDS)
+        cache = WordCache(self.word_encoder())
+
+        def by_words(texts: pa.StringArray) -> pa.ListArray:
+            words = Words(texts)
+            ids, bounds = words.expand(cache(words.distinct))
+            return pa.ListArray.from_arrays(bounds, ids)
+
+        return by_words
+
+    def word_encoder(self) -> Encoder:
+        """A function from words to the ids that each has in running text, after a space."""
+        if self.suffix == ".json":
+            encode = partial(_encode_together, self._tokenizer())
+        else:
+            # SentencePiece puts a space before a text by itself.
+            encode = partial(_encode_apart, self._open(), "" if self.suffix == ".model" else " ")
 
         def encode_words(words: pa.StringArray) -> pa.ListArray:
             starts = range(0, len(words), WORDS_PER_CALL)
@@ -59,33 +86,39 @@ class Vocabulary:
 
         return encode_words
 
-    def _open(self) -> Callable[[list[str]], pa.ListArray]:
+    def _open(self) -> Callable[[list[str]], list[list[int]]]:
         """Each library is imported only for its own kind of file."""
         if self.suffix == ".model":
-            model = self._sentencepiece()
-            return lambda words: pa.array(model.encode(words, num_threads=1), IDS)
-        if self.suffix == ".tiktoken":
-            from tiktoken import Encoding
+            return partial(self._sentencepiece().encode, num_threads=1)
+        if self.suffix == ".json":
+            encode = partial(self._tokenizer().encode_batch_fast, add_special_tokens=False)
+            return lambda texts: [found.ids for found in encode(texts)]
+        from tiktoken import Encoding
+
+        ranks = {piece: rank for rank, piece in enumerate(self.pieces())}
+        bpe = Encoding("", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return lambda texts: [bpe.encode_ordinary(text) for text in texts]
 
-            ranks = {piece: rank for rank, piece in enumerate(self.pieces())}
-            bpe = Encoding("", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            return lambda words: pa.array([bpe.encode_ordinary(f" {w}") for w in words], IDS)
+    def _tokenizer(self):
         from tokenizers import Tokenizer
 
         # A task has one core, and must not start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(self.content)
-
-        def encode(words: list[str]) -> pa.ListArray:
-            """Every text has a fixed cost, so the words go as one and are told apart by offset."""
-            found = tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
-            word_ends = np.cumsum([len(word) + 1 for word in words])
-            ends = np.searchsorted([end for _, end in found.offsets], word_ends, "right")
-            return pa.ListArray.from_arrays(np.append(0, ends), pa.array(found.ids, IDS.value_type))
-
-        return encode
+        return Tokenizer.from_buffer(self.content)
 
     def _sentencepiece(self):
         from sentencepiece import SentencePieceProcessor
 
         return SentencePieceProcessor(model_proto=self.content)
+
+
+def _encode_apart(encode: Callable, space: str, words: list[str]) -> pa.ListArray:
+    return pa.array(encode([space + word for word in words]), IDS)
+
+
+def _encode_together(tokenizer, words: list[str]) -> pa.ListArray:
+    """Every text has a fixed cost, so the words go as one and are told apart by offset."""
+    found = tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+    word_ends = np.cumsum([len(word) + 1 for word in words])
+    ends = np.searchsorted([end for _, end in found.offsets], word_ends, "right")
+    return pa.ListArray.from_arrays(np.append(0, ends), pa.array(found.ids, IDS.value_type))

@@ -14,7 +14,6 @@ from tastemill.llm.documents import keyed_texts
 from tastemill.llm.kernels.best_two_fit import Plan
 from tastemill.llm.kernels.ragged import as_binary, bounds_of, owners, ranges
 from tastemill.llm.kernels.vocabularies import Vocabulary
-from tastemill.llm.kernels.words import WordCache, Words
 from tastemill.llm.tasks import PerWorker, map_texts
 from tastemill.sources.workspace import checkpoint
 
@@ -31,17 +30,13 @@ def token_pieces(
     and ``ids``, as little-endian unsigned 32-bit numbers. Other input columns are ignored.
 
     A null or empty text is the end id alone. Every row is a document, also with a null or repeated
-    id. Each distinct word is encoded once per worker, so the vocabulary must be one that drops
-    white space; another is refused.
+    id. Texts are encoded whole, and no rows give no rows.
     """
-    probes = vocabulary.word_encoder()(pa.array(["one \n\ttwo", "one", "two"])).to_pylist()
-    if probes[0] != probes[1] + probes[2]:
-        raise ValueError("the vocabulary has tokens for white space")
-    encoder = PerWorker(docs.sparkSession, lambda: WordCache(vocabulary.word_encoder()))
+    encoder = PerWorker(docs.sparkSession, vocabulary.text_encoder)
 
     def cut(batch: pa.RecordBatch) -> dict:
-        words = Words(batch["text"])
-        ids, bounds = words.expand(encoder.get()(words.distinct))
+        encoded = encoder.get()(batch["text"])
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         totals = np.diff(bounds) + 1
         counts = -(-totals // capacity)
         rows, numbers = owners(bounds_of(counts)), ranges(0, counts)

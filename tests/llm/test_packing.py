@@ -102,8 +102,17 @@ def test_sequences_hold_exactly_the_ids_of_odd_documents(spark):
         for nth, end in enumerate(accumulate(row.lengths))
     ]
     assert in_order(unpacked) == in_order((piece[0], piece[-1]) for piece in wanted)
-    with pytest.raises(ValueError, match="white space"):
-        packing.token_pieces(docs, Vocabulary.read("byte_bpe_50k.json"), 1)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def test_a_vocabulary_with_white_space_gives_the_texts_back(spark, name):
+    spellings = [*Vocabulary.read("byte_bpe_50k.tiktoken").pieces(), b"<|endoftext|>", b""]
+    docs = documents(spark, enumerate(ODD_TEXTS))
+    pieces = packing.token_pieces(docs, Vocabulary.read(name), len(spellings) - 1, 64)
+    texts = [b""] * len(ODD_TEXTS)
+    for piece in sorted(pieces.collect()):
+        texts[piece.doc_id] += b"".join(spellings[n] for n in np.frombuffer(piece.ids, "<u4"))
+    assert texts == [(text or "").encode() for text in ODD_TEXTS]
 
 
 def test_the_sample_is_packed_close_to_the_lower_bound(spark, sample_dir):
