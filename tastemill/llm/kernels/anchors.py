@@ -11,9 +11,7 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from tastemill.llm.kernels.ragged import run_bounds, windows
-from tastemill.llm.kernels.words import Words
-
-ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+from tastemill.llm.kernels.words import ODD_MULTIPLIER, Words
 
 
 class Runs(NamedTuple):

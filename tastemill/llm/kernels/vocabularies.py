@@ -2,13 +2,16 @@
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastemill.llm.kernels.words import WordCache, Words
 
@@ -56,15 +59,19 @@ class Vocabulary:
     def text_encoder(self) -> Encoder:
         """A function from whole texts to their ids, without added special tokens.
 
-        A vocabulary that drops white space encodes each distinct word only once.
+        A vocabulary that drops white space encodes each distinct word only once. Punctuation that
+        it parts from a word anyway is parted beforehand, which leaves fewer distinct words.
         """
         encode = self._open()
         spaced, one, two = encode(["one \n\ttwo", "one", "two"])
         if spaced != one + two:
             return lambda texts: pa.array(encode(texts.to_pylist()), IDS)
         cache = WordCache(self.word_encoder())
+        marks = _separate_marks(self._tokenizer()) if self.suffix == ".json" else ""
 
         def by_words(texts: pa.StringArray) -> pa.ListArray:
+            if marks:
+                texts = pc.replace_substring_regex(texts, rf"([a-zà-ö])([{marks}])", r"\1 \2")
             words = Words(texts)
             ids, bounds = words.expand(cache(words.distinct))
             return pa.ListArray.from_arrays(bounds, ids)
@@ -80,9 +87,8 @@ class Vocabulary:
             encode = partial(_encode_apart, self._open(), "" if self.suffix == ".model" else " ")
 
         def encode_words(words: pa.StringArray) -> pa.ListArray:
-            starts = range(0, len(words), WORDS_PER_CALL)
-            parts = [encode(words[at : at + WORDS_PER_CALL].to_pylist()) for at in starts]
-            return pa.chunked_array(parts, IDS).combine_chunks()
+            parts = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+            return pa.chunked_array(map(encode, parts), IDS).combine_chunks()
 
         return encode_words
 
@@ -112,11 +118,23 @@ class Vocabulary:
         return SentencePieceProcessor(model_proto=self.content)
 
 
-def _encode_apart(encode: Callable, space: str, words: list[str]) -> pa.ListArray:
+def _separate_marks(tokenizer) -> str:
+    """The ASCII punctuation, escaped, before which a word always ends."""
+    special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    cutter = tokenizer.pre_tokenizer
+    return "".join(
+        f"\\{mark}"
+        for mark in punctuation
+        if cutter is not None and mark not in special
+        if all(cutter.pre_tokenize_str(f"a{mark}{rest}")[0][0] == "a" for rest in ("", "s", "1"))
+    )
+
+
+def _encode_apart(encode: Callable, space: str, words: Sequence[str]) -> pa.ListArray:
     return pa.array(encode([space + word for word in words]), IDS)
 
 
-def _encode_together(tokenizer, words: list[str]) -> pa.ListArray:
+def _encode_together(tokenizer, words: Sequence[str]) -> pa.ListArray:
     """Every text has a fixed cost, so the words go as one and are told apart by offset."""
     found = tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
     word_ends = np.cumsum([len(word) + 1 for word in words])

@@ -10,6 +10,8 @@ from tastemill.llm.kernels.ragged import bounds_of, run_bounds, sums
 
 BATCH_BYTES = 3 * 2**20
 CACHE_BYTES = 64 * 2**20
+SLOT_BITS = 23
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def small_batches(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -55,27 +57,42 @@ class Words:
 
 
 class WordCache:
-    """A function of distinct words that remembers its answers, within ``CACHE_BYTES``."""
+    """A function of distinct words that remembers its answers, within ``CACHE_BYTES``.
+
+    A word's slot names the row of the last word that was stored for it. The two are compared, so a
+    shared slot costs time but never gives a wrong answer.
+    """
 
     def __init__(self, compute: Callable[[pa.StringArray], pa.Array]) -> None:
         self._compute = compute
-        self._words = pa.array([], pa.string())
+        self._rows = np.zeros(2**SLOT_BITS, np.int32)
+        self._words = pa.array(["a"])
         self._values = compute(self._words)
 
     def __call__(self, words: pa.StringArray) -> pa.Array:
         words = words.cast(pa.string())
-        places = pc.index_in(self._words, words)
-        rows = np.full(len(words), -1)
-        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        is_new = rows < 0
+        slots = _slots(words)
+        rows = np.minimum(self._rows[slots], len(self._words) - 1)
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
         new = words.filter(is_new)
-        rows[is_new] = len(self._words) + np.arange(len(new))
+        self._rows[slots[is_new]] = rows[is_new] = len(self._words) + np.arange(len(new))
         self._values = pa.concat_arrays([self._values, self._compute(new)])
         self._words = pa.concat_arrays([self._words, new])
         values = self._values.take(rows)
         size = self._words.nbytes + self._values.nbytes
         if size > CACHE_BYTES:
             # Frequent words tend to be met early, so the oldest answers are the ones to keep.
-            kept = len(self._words) * CACHE_BYTES * 3 // (size * 4)
+            kept = len(self._words) * CACHE_BYTES * 3 // (size * 4) + 1
             self._words, self._values = self._words[:kept], self._values[:kept]
         return values
+
+
+def _slots(words: pa.StringArray) -> np.ndarray:
+    """A hash of each word's length and of eight bytes from its start, middle and end."""
+    padded = pc.binary_join_element_wise(words.cast(pa.binary()), b"", bytes(8))
+    bounds = bounds_of(pc.binary_length(padded).to_numpy())
+    eights = np.ndarray(max(bounds[-1] - 7, 0), np.uint64, padded.buffers()[2], strides=1)
+    hashes, last = np.diff(bounds).astype(np.uint64), np.maximum(np.diff(bounds) - 16, 0)
+    for offset in (0, last // 2, last):
+        hashes = (hashes ^ hashes >> 29 ^ eights[bounds[:-1] + offset]) * ODD_MULTIPLIER
+    return (hashes >> (64 - SLOT_BITS)).astype(np.intp)

@@ -1,6 +1,7 @@
 """Splitting batches into words, the word cache, and the way back to rows."""
 
 from random import Random
+from string import punctuation
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,6 +57,15 @@ def test_words_encoded_together_get_the_ids_that_they_have_alone(name):
     assert vocabulary.word_encoder()(pa.array(words)).to_pylist() == alone
 
 
+def test_texts_encoded_by_words_get_the_ids_of_the_whole_texts():
+    random, vocabulary = Random(1), Vocabulary.read("word_bpe_49k.json")
+    bits = [*punctuation, *"aéstZ1 \n\u0338\u0301", "'ll", "<|endoftext|>", "<|startoftext|>"]
+    bits += ["a"] * 20
+    texts = ["".join(random.choices(bits, k=count % 30)) for count in range(10_000)]
+    whole = Tokenizer.from_buffer(vocabulary.content).encode_batch(texts, add_special_tokens=False)
+    assert vocabulary.text_encoder()(pa.array(texts)).to_pylist() == [one.ids for one in whole]
+
+
 def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark):
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
     assert keyed_texts(docs).first().text == "a\ufffdb"
