@@ -15,6 +15,7 @@ is then parsed once more, window by window, against what the other parts found n
 decide where text is sent; every factor is compared word for word, so the result is exact.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched, groupby
 from operator import itemgetter
@@ -48,8 +49,9 @@ ROWS_PER_BATCH = 10_000
 
 POSTING = np.dtype([("anchor", "<u8"), ("home", "<u4"), ("count", "<u2")])
 ROUTE = np.dtype([("anchor", "<u8"), ("home", "<u4"), ("part_bits", "u1")])
-PASSAGES = f"block long, is_part boolean, {KEY_COLUMNS}, first_word int, words binary"
-PARSED = f"{KEY_COLUMNS}, first_word int, n_words int, source_doc_id long, words binary"
+# The ``places`` are the word numbers at which a document has the same words.
+PASSAGES = f"block long, is_part boolean, {KEY_COLUMNS}, places array<int>, words binary"
+PARSED = f"{KEY_COLUMNS}, places array<int>, n_words int, source_doc_id long, words binary"
 
 
 def duplicate_spans(
@@ -73,7 +75,8 @@ def duplicate_spans(
     undecided = parsed.where("words IS NOT NULL").withColumns(
         {"block": F.xxhash64("words"), "is_part": F.lit(False)}
     )
-    return parsed.union(_parse(undecided, min_words)).where("words IS NULL").drop("words")
+    factors = parsed.union(_parse(undecided, min_words)).where("words IS NULL")
+    return factors.select(*KEY, F.explode("places").alias("first_word"), "n_words", "source_doc_id")
 
 
 def remove_duplicate_spans(
@@ -160,7 +163,8 @@ def _passages(texts: DataFrame, routes: DataFrame, min_words: int) -> DataFrame:
         first, last = bounds[:-1], bounds[1:] - 1
         starts, ends = runs.firsts[shared[first]], runs.lasts[shared[last]] + min_words
         keys = shard.select(KEY).take(rows[first]).columns
-        text = [starts - words.bounds[rows[first]], list(words.phrases(starts, ends))]
+        places = pa.ListArray.from_arrays(range(len(bounds)), starts - words.bounds[rows[first]])
+        text = [places, list(words.phrases(starts, ends))]
         return pa.table([blocks[first], parts[first] > 1, *keys, *text], schema=schema)
 
     return texts.groupBy("shard").cogroup(routes.groupBy("shard")).applyInArrow(cut, PASSAGES)
@@ -177,7 +181,7 @@ def _parse(passages: DataFrame, min_words: int) -> DataFrame:
         for some in batched(rows, ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
 
-    ordered = passages.repartition("block").sortWithinPartitions("block", *KEY, "first_word")
+    ordered = passages.repartition("block").sortWithinPartitions("block", *KEY, "places")
     return ordered.mapInArrow(parse, PARSED)
 
 
@@ -187,17 +191,19 @@ def _parse_block(passages: Iterator[dict], min_words: int) -> Iterator[tuple]:
         # Only now does the previous document join the reference, so that none matches itself.
         for words, source in new:
             reference.add(words, source)
-        new = []
+        new, undecided = [], defaultdict(list)
         for passage in own:
-            words, offset = passage["words"].split(b" "), passage["first_word"]
-            factors = list(reference.parse(words))
+            words, places = passage["words"].split(b" "), passage["places"]
+            content, factors = passage["content"], list(reference.parse(words))
             for start, length, source in factors:
-                yield doc_id, passage["content"], offset + start, length, source, None
+                yield doc_id, content, [place + start for place in places], length, source, None
             for start, end in reference.novel(len(words), factors):
                 new.append((words[start:end], doc_id))
                 for at in range(start, end - min_words + 1) if passage["is_part"] else ():
                     window = b" ".join(words[at : at + min_words])
-                    yield doc_id, passage["content"], offset + at, min_words, None, window
+                    undecided[content, window] += [place + at for place in places]
+        for (content, window), places in undecided.items():
+            yield doc_id, content, places, min_words, None, window
 
 
 def _row_hashes(rows: pa.Table) -> np.ndarray:
