@@ -90,8 +90,9 @@ def link_fingerprints(
     first = pages.selectExpr("page AS first", "table", "ranks", "members")
     second = pages.selectExpr("page AS second", "ranks AS more_ranks", "members AS more_members")
     pairs = lookup(_page_pairs(pages, max_distance), first, ["first"])
-    work = first.unionByName(lookup(pairs, second, ["second"]), allowMissingColumns=True)
-    links = work.repartition("first", "second").mapInArrow(search, "node long, lower long")
+    pairs = lookup(pairs, second, ["second"]).repartition("first", "second")
+    work = first.unionByName(pairs, allowMissingColumns=True)
+    links = work.mapInArrow(search, "node long, lower long")
     stars = collapse_to_stars(checkpoint(links.distinct()))
     return stars.selectExpr("node AS fingerprint", "lower AS root")
 
