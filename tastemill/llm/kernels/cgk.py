@@ -53,23 +53,23 @@ class Walks:
         self._samples = random.integers(horizons.astype(int)[:, None], size=shape)
         self._weights = random.integers(2**64, size=shape, dtype=np.uint64) | 1
 
-    def embed(self, windows: np.ndarray, walk: int) -> np.ndarray:
-        """The scrambled symbol that each step writes: a row per step, a column per window."""
+    def embeddings(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each walk, the scrambled symbols written: a row per step, a column per window."""
         padded = np.column_stack([windows, np.full(len(windows), PADDING)]).astype(np.uint64)
         symbols = pd.util.hash_array(padded.ravel())
-        places = np.arange(len(windows)) * (self.width + 1)
-        ends = places + self.width
-        written = np.empty((self._coins.shape[1], len(windows)), np.uint64)
-        for step, coin in enumerate(self._coins[walk]):
-            written[step] = symbols[places]
-            places = np.minimum(places + (written[step] * coin >= HALF), ends)
-        return written
+        starts = np.arange(len(windows)) * (self.width + 1)
+        ends = starts + self.width
+        for coins in self._coins[: self.count]:
+            places, written = starts, np.empty((len(coins), len(windows)), np.uint64)
+            for step, coin in enumerate(coins):
+                written[step] = symbols.take(places)
+                places = np.minimum(places + (written[step] * coin >= HALF), ends)
+            yield written
 
     def keys(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         """For each walk, the hashes of its samples: a row per sample, a column per window."""
-        for walk in range(self.count):
-            sampled = self.embed(windows, walk)[self._samples[walk]]
-            yield np.einsum("ksw,ks->kw", sampled, self._weights[walk])
+        for walk, written in enumerate(self.embeddings(windows)):
+            yield np.einsum("ksw,ks->kw", written[self._samples[walk]], self._weights[walk])
 
 
 class _SizeClass:

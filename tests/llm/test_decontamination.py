@@ -35,8 +35,7 @@ def test_the_bit_parallel_distance_equals_the_table(item, region):
 
 def test_a_shift_by_one_word_becomes_a_small_hamming_distance():
     window = np.arange(3, 203)
-    walks = Walks(200, 50, seed=0)
-    embedded = [walks.embed(np.array([window, window + 1, window[::-1]]), n) for n in range(50)]
+    embedded = Walks(200, 50, seed=0).embeddings(np.array([window, window + 1, window[::-1]]))
     near, far = np.median([(one[:, 1:] != one[:, :1]).mean(axis=0) for one in embedded], axis=0)
     assert near < 0.05 and far > 0.95
 
