@@ -14,6 +14,7 @@ from tastemill.operators.pairs import segment_pairs
 from tastemill.operators.serving import NEWEST
 from tastemill.operators.training import fit
 from tastemill.schema import LIST_KEY, SEGMENT
+from tastemill.session import releasing_broadcasts
 from tastemill.sources.collections import Collections
 from tastemill.sources.files import unique_name
 from tastemill.sources.workspace import checkpoint
@@ -24,7 +25,8 @@ def store_lists(
 ) -> FactorModel:
     """Append a document for each consumer in each segment of the pairs; return the models."""
     model = fit(pairs, SEGMENT, settings)
-    store.append(as_documents(model.recommend(), run_id, utc_now()))
+    with releasing_broadcasts():
+        store.append(as_documents(model.recommend(), run_id, utc_now()))
     return model
 
 
@@ -56,7 +58,8 @@ def finish_stopped_run(
         unfinished = broadcast_if_small(missing.select(*SEGMENT).distinct())
         model = fit(lookup(pairs, unfinished, SEGMENT, "left_semi"), SEGMENT, settings)
         waiting = lookup(model.consumers, missing, LIST_KEY, "left_semi")
-        added = checkpoint(replace(model, consumers=waiting).recommend().select(*due.columns))
+        with releasing_broadcasts():
+            added = checkpoint(replace(model, consumers=waiting).recommend().select(*due.columns))
         store.append(as_documents(added, run_id, written_at))
         lists = lists.unionByName(added.withColumn("origin", F.lit("added")))
     return lists.select(

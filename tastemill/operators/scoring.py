@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 from tastemill.kernels.matching import index_candidates, match_queries, merge_matches
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.ordering import reduce_by_key, top_k
+from tastemill.session import broadcast
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
 
 _MATCHES = ArrayType(StructType().add("id", LongType()).add("score", DoubleType()))
@@ -117,8 +118,8 @@ class _Search:
     def _broadcasting_candidates(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Send all candidates to every executor, and leave the queries where they are."""
         keys, k, decimals = self.keys, self.k, self.decimals
-        index = queries.sparkSession.sparkContext.broadcast(
-            index_candidates(candidates.toArrow(), [*keys, "cell"], "_id")
+        index = broadcast(
+            queries.sparkSession, index_candidates(candidates.toArrow(), [*keys, "cell"], "_id")
         )
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +131,8 @@ class _Search:
     def _broadcasting_queries(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Send all queries to every executor, and leave the candidates where they are."""
         keys, k, decimals = self.keys, self.k, self.decimals
-        asking = queries.sparkSession.sparkContext.broadcast(
-            self._with_exclusions(queries, candidates).toArrow()
+        asking = broadcast(
+            queries.sparkSession, self._with_exclusions(queries, candidates).toArrow()
         )
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

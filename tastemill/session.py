@@ -1,10 +1,12 @@
-"""Session set-up for the command line, and running independent Spark jobs side by side."""
+"""Session set-up, running independent Spark jobs side by side, and the life of broadcasts."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -26,6 +28,8 @@ RECOMMENDED_SETTINGS = {
 
 CONCURRENT_JOBS = 6
 
+_to_release: ContextVar[list[Broadcast]] = ContextVar("to_release")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,3 +55,22 @@ def run_concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in running]
+
+
+def broadcast(spark: SparkSession, value: Item) -> Broadcast[Item]:
+    """Broadcast a value until ``releasing_broadcasts`` ends, or until Spark finds it unused."""
+    sent = spark.sparkContext.broadcast(value)
+    _to_release.get([]).append(sent)
+    return sent
+
+
+@contextmanager
+def releasing_broadcasts() -> Iterator[None]:
+    """A block that finishes with every DataFrame that it makes, so that their broadcasts can go."""
+    token = _to_release.set([])
+    try:
+        yield
+    finally:
+        for sent in _to_release.get():
+            sent.destroy()
+        _to_release.reset(token)

@@ -13,6 +13,7 @@ from tastemill.operators.ordering import greatest_row
 from tastemill.operators.scoring import match_rows, top_matches
 from tastemill.operators.serving import NEWEST, next_offers
 from tastemill.schema import DOCUMENT, LIST_KEY, LIST_SIZE, PAIR
+from tastemill.session import releasing_broadcasts
 from tastemill.sources.merge_table import MergeTable
 from tastemill.sources.workspace import checkpoint_measured
 from tastemill.streaming.job import STREAM, StreamJob, latest_batch
@@ -111,7 +112,8 @@ class RefreshedLists(StreamJob):
             equations.write.format("noop").save(mode="append")
             return
         consumers = solve(equations, self._settings).select("consumer_id", "features")
-        lists = top_matches(
-            consumers, self._products, "product_id", LIST_SIZE, decimals=SCORE_DECIMALS
-        )
-        self._lists.merge_batch(lists.withColumn("batch_id", F.lit(batch_id)), STREAM, batch_id)
+        with releasing_broadcasts():
+            lists = top_matches(
+                consumers, self._products, "product_id", LIST_SIZE, decimals=SCORE_DECIMALS
+            )
+            self._lists.merge_batch(lists.withColumn("batch_id", F.lit(batch_id)), STREAM, batch_id)

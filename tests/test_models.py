@@ -135,6 +135,13 @@ def test_a_hot_product_stays_spread_and_no_vector_is_broadcast(spark):
     assert not re.search("Broadcast|Join", plan_of(products))
 
 
+def test_a_model_run_leaves_no_broadcast_behind(spark, awkward_dir, monkeypatch):
+    made, send = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda x: made.append(send(x)) or made[-1])
+    assert not models.recommend_general(spark, awkward_dir).isEmpty()
+    assert [sent._jbroadcast.isValid() for sent in made] == [False]
+
+
 def test_the_fit_is_at_least_about_as_close_as_that_of_mllib(spark, sample_dir):
     ratings = with_leaves(read_table(spark, sample_dir, "rated_events"))
     narrow = ratings.select("consumer_id", "product_id", "rating")
