@@ -5,8 +5,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tastemill.llm.kernels.ragged import owners, sums, windows
-from tastemill.llm.kernels.vocabularies import Vocabulary
 from tastemill.llm.kernels.words import WordCache, Words
+from tastemill.llm.vocabularies import Vocabulary
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WORDS = 3

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.documents import KEY, keyed_texts
 from tastemill.llm.kernels.lattice import PieceTrie, word_lattices
-from tastemill.llm.kernels.vocabularies import Vocabulary
 from tastemill.llm.kernels.words import WordCache, Words
 from tastemill.llm.tasks import PerWorker, map_texts
+from tastemill.llm.vocabularies import Vocabulary
 from tastemill.sources.workspace import scratch_table
 
 UNDETERMINED = "und"

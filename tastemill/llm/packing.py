@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tastemill.llm.documents import keyed_texts
 from tastemill.llm.kernels.best_two_fit import Plan
 from tastemill.llm.kernels.ragged import as_binary, bounds_of, owners, ranges
-from tastemill.llm.kernels.vocabularies import Vocabulary
 from tastemill.llm.tasks import PerWorker, map_texts
+from tastemill.llm.vocabularies import Vocabulary
 from tastemill.sources.workspace import checkpoint
 
 CAPACITY = 4096

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.documents import KEY_COLUMNS, WORD, keyed_texts, without
 from tastemill.llm.kernels.text_measures import FertilityMeter, base_counts, main_scripts
-from tastemill.llm.kernels.vocabularies import Vocabulary
 from tastemill.llm.kernels.words import Words
 from tastemill.llm.tasks import PerWorker, map_texts
+from tastemill.llm.vocabularies import Vocabulary
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.sources.workspace import checkpoint
 

@@ -18,7 +18,7 @@ from tastemill.llm import (
     warc,
 )
 from tastemill.llm.documents import WORD, read_corpus_table, whole_text
-from tastemill.llm.kernels.vocabularies import Vocabulary
+from tastemill.llm.vocabularies import Vocabulary
 from tastemill.sources.workspace import output_path
 
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"

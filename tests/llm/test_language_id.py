@@ -12,7 +12,7 @@ import pytest
 from tastemill.llm import language_id, queries
 from tastemill.llm.documents import read_corpus_table
 from tastemill.llm.kernels.lattice import PieceTrie, word_lattices
-from tastemill.llm.kernels.vocabularies import Vocabulary
+from tastemill.llm.vocabularies import Vocabulary
 from tests.llm.corpus import SYLLABLES, documents, in_order, text_of, with_clashing_columns
 
 PIECES = [*(bytes([byte]) for byte in range(256)), b""]

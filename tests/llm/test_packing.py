@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tastemill.llm import packing, queries
 from tastemill.llm.documents import read_corpus_table
 from tastemill.llm.kernels.best_two_fit import bin_patterns
-from tastemill.llm.kernels.vocabularies import Vocabulary
+from tastemill.llm.vocabularies import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, text_of, with_clashing_columns
 
 

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from tastemill.llm.documents import keyed_texts, without_repeats
 from tastemill.llm.kernels import words as words_module
-from tastemill.llm.kernels.vocabularies import Vocabulary
 from tastemill.llm.kernels.words import WordCache, Words, small_batches
+from tastemill.llm.vocabularies import Vocabulary
 from tests.llm.corpus import documents, in_order, words_of
 
 
