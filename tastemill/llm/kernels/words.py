@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 
 from tastemill.llm.kernels.ragged import bounds_of, run_bounds, sums
 
-BATCH_BYTES = 3 * 2**20
-CACHE_BYTES = 64 * 2**20
-SLOT_BITS = 23
+BATCH_BYTES = 2 * 2**20
+CACHE_BYTES = 32 * 2**20
+SLOT_BITS = 22
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemill.llm.kernels.words import small_batches
+from tastemill.llm.kernels.words import BATCH_BYTES, small_batches
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # From a batch of rows to the columns of the result, by name.
 Kernel = Callable[[pa.RecordBatch], Mapping[str, Any]]
@@ -31,7 +33,12 @@ def map_texts(rows: DataFrame, kernel: Kernel, columns: str, text: str = "text")
     """Run ``kernel`` on a few megabytes of ``text`` at a time.
 
     Those of the result's ``columns`` that the kernel does not give are copied from ``rows``.
+    Unless the session has its own limit on Arrow batches, it is given that size too. Spark's
+    default of 64 MB would be held several times over by each task, outside the heap.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,6 +47,7 @@ def map_texts(rows: DataFrame, kernel: Kernel, columns: str, text: str = "text")
                 made = kernel(part)
                 arrays = [made[name] if name in made else part[name] for name in schema.names]
                 yield pa.record_batch(arrays, schema=schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, columns)
 
