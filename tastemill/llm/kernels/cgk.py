@@ -24,6 +24,9 @@ MAX_WALKS = 128
 SHORTEST_HORIZON = 32
 TRIALS = 1000
 WINDOWS_AT_ONCE = 2048
+# By this many symbols, walks that edits have put out of step hardly ever agree any more. A longer
+# item is embedded this far, and verified as a whole.
+MAX_WIDTH = 256
 # Items share a window size if they are at most this much longer than the shortest of them.
 SIZE_RATIO = 1.125
 HALF = np.uint64(2**63)
@@ -79,7 +82,8 @@ class _SizeClass:
         self, items: dict[int, np.ndarray], ratio: float, recall: float, seed: int
     ) -> None:
         lengths = [len(item) for item in items.values()]
-        self.width, self.longest = min(lengths), max(lengths)
+        self.width, self.longest = min(*lengths, MAX_WIDTH), max(lengths)
+        self.pairs = np.unique(np.concatenate([_pairs(item) for item in items.values()]))
         # An edit breaks two pairs of neighbours at most (the q-gram lemma).
         self.min_known_pairs = min(n - 1 - 2 * allowed_edits(n, ratio) for n in lengths)
         windows = np.array([item[: self.width] for item in items.values()])
@@ -90,8 +94,24 @@ class _SizeClass:
         self._keys, self._bounds = pd.Index(distinct), bounds_of(counts)
         self._items = np.array(list(items), np.int32)[np.argsort(keys) % len(items)]
 
+    def possible_starts(self, known: np.ndarray, count: int) -> np.ndarray:
+        """Where in ``count`` symbols an item could start, given where the items' ``pairs`` are."""
+        before = bounds_of(np.bincount(known, minlength=count + self.longest))
+        ahead = before[self.longest - 1 :][:count] - before[:count]
+        return np.flatnonzero(ahead >= self.min_known_pairs)
+
     def candidates(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a window's and an item's number that have a key in common."""
+        """The distinct pairs of a window's and an item's number that have a key in common.
+
+        Repetitive text has few different windows, and each of those is embedded once.
+        """
+        _, firsts, copies = np.unique(_row_bytes(windows), return_index=True, return_inverse=True)
+        numbers, items = self._collide(windows[firsts])
+        counts = np.bincount(numbers, minlength=len(firsts))
+        own = ranges(bounds_of(counts)[copies], counts[copies])
+        return np.arange(len(windows)).repeat(counts[copies]), items[own]
+
+    def _collide(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pairs = []
         for keys in self._walks.keys(windows):
             buckets = self._keys.get_indexer(keys.ravel())
@@ -108,13 +128,14 @@ class ItemIndex:
 
     def __init__(self, items: Sequence[np.ndarray], ratio: float, recall: float, seed: int) -> None:
         self._items, self._ratio = [item.tolist() for item in items], ratio
-        self._pairs = pd.Index(np.unique(np.concatenate([_pairs(item) for item in items])))
         sizes, shortest = defaultdict(dict), 0
         for number in sorted(range(len(items)), key=lambda number: len(items[number])):
             if len(items[number]) > shortest * SIZE_RATIO:
                 shortest = len(items[number])
             sizes[shortest][number] = items[number]
         self._classes = [_SizeClass(own, ratio, recall, seed) for own in sizes.values()]
+        self._pairs = pd.Index(np.unique(np.concatenate([size.pairs for size in self._classes])))
+        self._in_class = [self._pairs.isin(size.pairs) for size in self._classes]
 
     def search(self, symbols: np.ndarray, bounds: np.ndarray) -> list[Match]:
         """For each text and item found in it, the closest stretch; of equally close, the first."""
@@ -150,13 +171,11 @@ class ItemIndex:
 
     def _collisions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         """Embed the windows at all starts, but for those that provably are near no item."""
-        is_known = np.zeros(len(symbols) + self._classes[-1].longest, bool)
         both = np.flatnonzero((symbols[:-1] != UNKNOWN) & (symbols[1:] != UNKNOWN))
-        is_known[both] = self._pairs.get_indexer(_pairs(symbols)[both]) >= 0
-        known_before = bounds_of(is_known).astype(np.int32)
-        for size in self._classes:
-            known = known_before[size.longest - 1 :][: len(symbols)] - known_before[: len(symbols)]
-            possible = np.flatnonzero(known >= size.min_known_pairs)
+        pairs = self._pairs.get_indexer(_pairs(symbols)[both])
+        both, pairs = both[pairs >= 0], pairs[pairs >= 0]
+        for size, in_class in zip(self._classes, self._in_class, strict=True):
+            possible = size.possible_starts(both[in_class[pairs]], len(symbols))
             for at in range(0, len(possible), WINDOWS_AT_ONCE):
                 starts = possible[at : at + WINDOWS_AT_ONCE]
                 texts = np.searchsorted(bounds, starts, "right") - 1
@@ -195,6 +214,10 @@ def closest_end(item: list[int], region: list[int]) -> tuple[int, int]:
     return best
 
 
+def _row_bytes(rows: np.ndarray) -> np.ndarray:
+    return rows.view(f"V{rows[0].nbytes}")[:, 0]
+
+
 def _pairs(symbols: np.ndarray) -> np.ndarray:
     return symbols[:-1].astype(np.int64) << 32 | symbols[1:]
 

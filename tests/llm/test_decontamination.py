@@ -93,6 +93,16 @@ def test_odd_documents_and_items(spark):
     assert decontamination.flag_contaminated(docs.limit(0), benchmark).collect() == []
 
 
+def test_a_very_long_item_and_a_text_that_repeats_one_endlessly(spark):
+    random = Random(7)
+    long, short = prose(random, 4000), prose(random, 30)
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], ITEMS)
+    texts = [prose(random, 99) + edited(random, long, 200), long[:2000], short * 10_000]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = decontamination.find_leaks(docs, benchmark).select("doc_id", "item_id", "edits")
+    assert sorted(leaks.collect()) == [(0, 1, distances_by_end(long, texts[0]).min()), (2, 2, 0)]
+
+
 def test_the_sample_documents(spark, sample_dir):
     def terms(name):
         rows = read_corpus_table(spark, sample_dir, name).collect()
