@@ -1,5 +1,6 @@
 """Splitting batches into words, the word cache, and the way back to rows."""
 
+from functools import partial
 from random import Random
 from string import punctuation
 
@@ -10,11 +11,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tastemill.llm.documents import keyed_texts, without_repeats
+from tastemill.llm.documents import KEY, keyed_texts, with_findings, without, without_repeats
 from tastemill.llm.kernels import words as words_module
 from tastemill.llm.kernels.words import WordCache, Words, small_batches
 from tastemill.llm.vocabularies import Vocabulary
+from tastemill.operators.joins import broadcast_if_small
 from tests.llm.corpus import documents, in_order, words_of
+from tests.support.compare import plan_of
 
 
 @given(st.lists(st.text(" \t\n\v\f\r\x1c\x85\xa0aé😀")))
@@ -75,3 +78,16 @@ def test_one_row_stays_of_those_with_equal_id_and_text(spark):
     rows = [(1, "a", "y"), (1, "a", "x"), (1, "b", "z"), (None, None, "n"), (None, None, "n")]
     kept = without_repeats(documents(spark, rows, ", row string")).collect()
     assert in_order(kept) == in_order([(1, "a", "x"), (1, "b", "z"), (None, None, "n")])
+
+
+def test_findings_too_large_to_broadcast_reach_the_same_rows(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    never = partial(broadcast_if_small, limit_bytes=0)
+    monkeypatch.setattr("tastemill.llm.documents.broadcast_if_small", never)
+    docs = documents(spark, [(1, "a"), (1, "b"), (None, "a"), (None, "a"), (None, None)])
+    findings = keyed_texts(docs).where("text = 'a'").groupBy(*KEY).count()
+    counted = with_findings(docs, findings, lambda found: {"copies": found["count"]})
+    wanted = [(1, "a", 1), (1, "b", None), (None, "a", 2), (None, "a", 2), (None, None, None)]
+    assert in_order(counted.collect()) == in_order(wanted)
+    assert "Broadcast" not in plan_of(counted)
+    assert in_order(without(docs, findings).collect()) == in_order([(1, "b"), (None, None)])
