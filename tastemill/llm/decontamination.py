@@ -44,8 +44,8 @@ class Search:
 
     # A passage may differ from an item by this many edits per term of the item.
     max_edit_ratio: float = 0.2
-    # The share to be found of the passages that have that many edits. Closer ones are found more
-    # often, and verbatim ones always.
+    # The share to be found of the passages that have that many edits, at random places. Closer
+    # ones are found more often, and verbatim ones always.
     target_recall: float = 0.99
     # Shorter items, such as "none of the above", occur everywhere and are no sign of a leak.
     min_item_terms: int = 5

@@ -9,6 +9,8 @@ Zhang, "EmbedJoin", 2017).
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +26,9 @@ MAX_WALKS = 128
 SHORTEST_HORIZON = 32
 TRIALS = 1000
 WINDOWS_AT_ONCE = 2048
-# By this many symbols, walks that edits have put out of step hardly ever agree any more. A longer
-# item is embedded this far, and verified as a whole.
-MAX_WIDTH = 256
+# Walks that edits have put out of step seldom agree beyond this many symbols, so a longer item is
+# embedded in equal parts. One of them has no more than its share of the edits, wherever they fall.
+MAX_WIDTH = 128
 # Items share a window size if they are at most this much longer than the shortest of them.
 SIZE_RATIO = 1.125
 HALF = np.uint64(2**63)
@@ -76,13 +78,13 @@ class Walks:
 
 
 class _SizeClass:
-    """The hash tables of the items that share a window size."""
+    """The hash tables of the items, and parts of long items, that share a window size."""
 
     def __init__(
         self, items: dict[int, np.ndarray], ratio: float, recall: float, seed: int
     ) -> None:
         lengths = [len(item) for item in items.values()]
-        self.width, self.longest = min(*lengths, MAX_WIDTH), max(lengths)
+        self.width, self.longest = min(lengths), max(lengths)
         self.pairs = np.unique(np.concatenate([_pairs(item) for item in items.values()]))
         # An edit breaks two pairs of neighbours at most (the q-gram lemma).
         self.min_known_pairs = min(n - 1 - 2 * allowed_edits(n, ratio) for n in lengths)
@@ -128,11 +130,15 @@ class ItemIndex:
 
     def __init__(self, items: Sequence[np.ndarray], ratio: float, recall: float, seed: int) -> None:
         self._items, self._ratio = [item.tolist() for item in items], ratio
+        cuts = [(number, *cut) for number, item in enumerate(items) for cut in _cuts(len(item))]
+        parts = [items[number][start:end] for number, start, end in cuts]
+        self._part_items, self._part_starts, _ = np.array(cuts).T
+        self._lead = allowed_edits(max(map(len, parts)), ratio)
         sizes, shortest = defaultdict(dict), 0
-        for number in sorted(range(len(items)), key=lambda number: len(items[number])):
-            if len(items[number]) > shortest * SIZE_RATIO:
-                shortest = len(items[number])
-            sizes[shortest][number] = items[number]
+        for number in sorted(range(len(parts)), key=lambda number: len(parts[number])):
+            if len(parts[number]) > shortest * SIZE_RATIO:
+                shortest = len(parts[number])
+            sizes[shortest][number] = parts[number]
         self._classes = [_SizeClass(own, ratio, recall, seed) for own in sizes.values()]
         self._pairs = pd.Index(np.unique(np.concatenate([size.pairs for size in self._classes])))
         self._in_class = [self._pairs.isin(size.pairs) for size in self._classes]
@@ -159,7 +165,7 @@ class ItemIndex:
         for text, number, start in sorted(self._collisions(symbols, bounds)):
             reach = len(self._items[number])
             low = max(start - reach // 2, int(bounds[text]))
-            high = min(start + 2 * reach, int(bounds[text + 1]))
+            high = max(min(start + 2 * reach, int(bounds[text + 1])), low)
             if region and region[:2] == [text, number] and low <= region[3]:
                 region[3] = high
                 continue
@@ -170,7 +176,13 @@ class ItemIndex:
             yield region
 
     def _collisions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
-        """Embed the windows at all starts, but for those that provably are near no item."""
+        """The text, the item and about where it would start, for each window that meets one.
+
+        All windows are embedded, but for those that provably are near no item. They also start a
+        little before each text, so that one lines up with an item whose first words were cut off.
+        """
+        symbols = np.insert(symbols, bounds[:-1].repeat(self._lead), UNKNOWN)
+        bounds = bounds + self._lead * np.arange(len(bounds))
         both = np.flatnonzero((symbols[:-1] != UNKNOWN) & (symbols[1:] != UNKNOWN))
         pairs = self._pairs.get_indexer(_pairs(symbols)[both])
         both, pairs = both[pairs >= 0], pairs[pairs >= 0]
@@ -182,8 +194,9 @@ class ItemIndex:
                 places = starts[:, None] + np.arange(size.width)
                 inside = places < bounds[texts + 1, None]
                 windows = np.where(inside, symbols.take(places, mode="clip"), PADDING)
-                rows, items = size.candidates(windows)
-                yield from np.column_stack([texts[rows], items, starts[rows]]).tolist()
+                rows, parts = size.candidates(windows)
+                starts = (starts - self._lead * (texts + 1))[rows] - self._part_starts[parts]
+                yield from np.column_stack([texts[rows], self._part_items[parts], starts]).tolist()
 
 
 def allowed_edits(length: int, ratio: float) -> int:
@@ -214,6 +227,12 @@ def closest_end(item: list[int], region: list[int]) -> tuple[int, int]:
     return best
 
 
+def _cuts(length: int) -> Iterator[tuple[int, int]]:
+    """The start and end of each of the fewest equal parts that are within ``MAX_WIDTH``."""
+    count = ceil(length / MAX_WIDTH)
+    return pairwise(length * number // count for number in range(count + 1))
+
+
 def _row_bytes(rows: np.ndarray) -> np.ndarray:
     return rows.view(f"V{rows[0].nbytes}")[:, 0]
 

@@ -68,6 +68,32 @@ def test_edited_items_are_found_and_nothing_else(spark, search):
         assert distances_by_end(items[leak.item_id], passage)[-1] == leak.edits
 
 
+# Ways to spend ``n`` edits in one place.
+BUNCHED_EDITS = {
+    "start cut off": lambda item, n: item[n:],
+    "end cut off": lambda item, n: item[:-n],
+    "both cut off": lambda item, n: item[n // 2 : -(n // 2)],
+    "start replaced": lambda item, n: ["other"] * n + item[n:],
+    "early insertion": lambda item, n: item[:2] + ["other"] * n + item[2:],
+    "early deletion": lambda item, n: item[:2] + item[2 + n :],
+}
+
+
+@pytest.mark.parametrize("change", BUNCHED_EDITS.values(), ids=BUNCHED_EDITS)
+def test_texts_that_are_an_item_with_all_its_edits_in_one_place(spark, change):
+    random = Random(8)
+    items = [prose(random, count) for count in (10, 20, 40, 60, 120, 130, 400) * 3]
+    texts = [change(item, len(item) // 5) for item in items]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    leaks = sorted(decontamination.find_leaks(docs, benchmark).collect())
+    assert [(leak.doc_id, leak.item_id) for leak in leaks] == [(n, n) for n in range(len(items))]
+    for leak, item, words in zip(leaks, items, texts, strict=True):
+        passage = words[leak.first_term :][: leak.n_terms]
+        assert distances_by_end(item, words).min() == leak.edits
+        assert distances_by_end(item, passage)[-1] == leak.edits
+
+
 def test_odd_documents_and_items(spark):
     random = Random(6)
     item, long = prose(random, 20), text_of(random, 100_000)
@@ -103,6 +129,15 @@ def test_a_very_long_item_and_a_text_that_repeats_one_endlessly(spark):
     assert sorted(leaks.collect()) == [(0, 1, distances_by_end(long, texts[0]).min()), (2, 2, 0)]
 
 
+def test_a_long_item_is_found_by_any_of_its_parts(spark):
+    random = Random(9)
+    item = prose(random, 3000)
+    texts = [["other"] * 600 + item[600:], item[600:], ["other"] * 601 + item[601:]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = decontamination.find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], ITEMS))
+    assert sorted(leaks.select("doc_id", "edits").collect()) == [(0, 600), (1, 600)]
+
+
 def test_the_sample_documents(spark, sample_dir):
     def terms(name):
         rows = read_corpus_table(spark, sample_dir, name).collect()
