@@ -11,7 +11,11 @@ from tastemill.functions.events import purchases, with_leaves
 from tastemill.kernels.matching import CANDIDATES_AT_ONCE
 from tastemill.operators.cooccurrence import GroupLimits, bought_together, similar_products
 from tastemill.operators.model import FactorModel
-from tastemill.operators.neighbours import approximate_matches
+from tastemill.operators.neighbours import (
+    approximate_matches,
+    approximate_top_products,
+    shortlisted_products,
+)
 from tastemill.operators.pairs import rating_pairs
 from tastemill.operators.scoring import ScoringLimits, top_matches
 from tastemill.plans import estimates, ranking, ranking_sql
@@ -156,6 +160,28 @@ def test_approximate_top_products_are_nearly_all_right(spark, data_dir):
     assert min(map(fmean, good.values())) >= 0.9
 
 
+def test_a_sample_that_is_too_small_grows_until_the_shortlist_serves_all(spark):
+    rng = np.random.default_rng(5)
+    consumers, products = (
+        [("big", number, x) for number, x in enumerate(rng.normal(size=(4000, 4)).tolist())]
+        + vector_rows(6, small=count)
+        for count in (30, 7)
+    )
+    asking, offered = frames(spark, consumers, products)
+    model = FactorModel(
+        asking.withColumnRenamed("query", "consumer_id"),
+        offered.withColumnRenamed("id", "product_id"),
+        ("shop",),
+    )
+    assert shortlisted_products(model, sampled=40).count() < len(products) / 5
+    rows = rows_of(approximate_top_products(model, sampled=40))
+    lists = grouped(rows, lambda row: row["shop"])
+    assert (len(lists["big"]), len(lists["small"])) == (4000 * 10, 30 * 7)
+    x, y = (np.array([vector for _, _, vector in side[:4000]]) for side in (consumers, products))
+    tenth = np.sort(x @ y.T)[:, -10]
+    assert fmean(row["score"] >= tenth[row["consumer_id"]] - 1e-5 for row in lists["big"]) >= 0.95
+
+
 def test_approximate_neighbours_are_nearly_all_right(spark, data_dir):
     vectors = saved_vectors(data_dir, "consumer")["general", "all"]
     units = {consumer: x / np.linalg.norm(x) for consumer, x in vectors.items() if x.any()}
