@@ -5,12 +5,16 @@ triangle. For implicit feedback, a product's vector is followed by the ``gram``
 of its model.
 """
 
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 
 from tastemill.kernels.ratings import Ratings
 
+# Equations and their terms are many times the size of the ratings, so they are made in pieces.
+CONSUMERS_AT_ONCE = 2048
+PAIRS_AT_ONCE = 8192
+
 
 def triangle(rank: int) -> list[tuple[int, int]]:
     """The row and column of each entry of a ``gram``."""
@@ -22,10 +26,16 @@ def consumer_vectors(
 ) -> np.ndarray:
     """The vector that fits each consumer's ratings best."""
     vectors, unrated = np.hsplit(products, [rank])
-    gram, moment = _equations(ratings, ratings.consumer, vectors, ratings.product, implicit)
-    if implicit:
-        gram += unrated[ratings.first_products()]
-    return solve_ridge(gram, moment, regularisation * np.bincount(ratings.consumer, ratings.counts))
+    solved = np.empty((ratings.consumer[-1] + 1, rank))
+    for some in _spans(len(solved), CONSUMERS_AT_ONCE):
+        own = ratings.of_consumers(some)
+        sums = _equations(own, own.consumer, vectors, own.product, implicit)
+        gram, moment = np.hsplit(sums, [-rank])
+        if implicit:
+            gram += unrated[own.first_products()]
+        ridge = regularisation * np.bincount(own.consumer, own.counts)
+        solved[some] = solve_ridge(gram, moment, ridge)
+    return solved
 
 
 def product_equations(
@@ -33,7 +43,7 @@ def product_equations(
 ) -> np.ndarray:
     """Fit the consumers, and give their part of each product's ``gram``, followed by ``moment``."""
     consumers = consumer_vectors(ratings, products, rank, regularisation, implicit)
-    return np.hstack(_equations(ratings, ratings.product, consumers, ratings.consumer, implicit))
+    return _equations(ratings, ratings.product, consumers, ratings.consumer, implicit)
 
 
 def solve_sums(
@@ -58,12 +68,21 @@ def solve_ridge(gram: np.ndarray, moment: np.ndarray, ridge: np.ndarray) -> np.n
 
 def _equations(
     ratings: Ratings, entity: np.ndarray, others: np.ndarray, other: np.ndarray, implicit: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """``gram`` and ``moment`` of the pairs' ``entity``, given vectors for their ``other`` side."""
+) -> np.ndarray:
+    """A row of ``gram`` and ``moment`` per ``entity``, given vectors for the ``other`` side."""
     counts, sums = ratings.counts, ratings.sums
     weights, targets = (sums, counts + sums) if implicit else (counts, sums)
-    columns = others.T.take(other, axis=1)
-    weighted = columns * weights
-    gram = [np.bincount(entity, weighted[i] * columns[j]) for i, j in triangle(len(columns))]
-    moment = [np.bincount(entity, terms) for terms in columns * targets]
-    return np.transpose(gram), np.transpose(moment)
+    rank = others.shape[1]
+    entries = triangle(rank)
+    totals = np.zeros((entity.max() + 1, len(entries) + rank))
+    for some in _spans(len(entity), PAIRS_AT_ONCE):
+        columns = np.ascontiguousarray(others[other[some]].T)
+        weighted = columns * weights[some]
+        gram = (weighted[i] * columns[j] for i, j in entries)
+        for total, terms in zip(totals.T, chain(gram, columns * targets[some]), strict=True):
+            np.add.at(total, entity[some], terms)
+    return totals
+
+
+def _spans(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]

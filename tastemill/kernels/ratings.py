@@ -1,12 +1,12 @@
 """A block of rating pairs as a sparse matrix, and a kernel's results as labelled rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tastemill.kernels.batches import run_numbers, to_matrix, with_arrays
+from tastemill.kernels.batches import reduce_runs, run_numbers, to_matrix, with_arrays
 
 
 class Ratings(NamedTuple):
@@ -21,6 +21,12 @@ class Ratings(NamedTuple):
         """One product of each consumer, which tells the consumer's model."""
         return self.product[np.flatnonzero(np.diff(self.consumer, prepend=-1))]
 
+    def of_consumers(self, some: slice) -> "Ratings":
+        """The pairs of a range of consumers, who are numbered from 0 again."""
+        own = slice(*np.searchsorted(self.consumer, [some.start, some.stop]))
+        consumer, *others = (column[own] for column in self)
+        return Ratings(consumer - some.start, *others)
+
 
 # From a block's ratings and a row of values for each of its products, to a row for each entity.
 Kernel = Callable[[Ratings, np.ndarray], np.ndarray]
@@ -61,26 +67,38 @@ def per_consumer(kernel: Kernel, block: pa.Table, products: pa.Table, keys: list
 def per_product(kernel: Kernel, block: pa.Table, products: pa.Table, keys: list[str]) -> pa.Table:
     """Run a kernel that gives sums for each product. As bytes, Spark moves them in one piece."""
     ratings, labels, values = _unpack(block, products, keys)
-    sums = kernel(ratings, values)
-    buffers = [None, pa.py_buffer(sums.tobytes())]
-    packed = pa.Array.from_buffers(pa.binary(sums[0].nbytes), len(sums), buffers)
     return with_arrays(
         labels,
         rating_rows=np.bincount(ratings.product, ratings.counts).astype(np.int64),
         block=products["block"].to_numpy(),
-    ).append_column("sums", packed.cast(pa.binary()))
-
-
-def add_up(parts: pa.Table, keys: list[str], finish: Finish) -> pa.Table:
-    """One row per product, from the rows that ``per_product`` gave for it in several blocks."""
-    parts, numbers = _numbered(parts, [*keys, "product_id"])
-    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    sums = np.frombuffer(b"".join(parts["sums"].to_numpy())).reshape(len(parts), -1)
-    rows = np.add.reduceat(parts["rating_rows"].to_numpy(), starts)
-    blocks = pa.ListArray.from_arrays(np.append(starts, len(parts)), parts["block"].to_numpy())
-    products = with_arrays(parts.select([*keys, "product_id"]).take(starts), rating_rows=rows)
-    finished = finish(rows, np.add.reduceat(sums, starts))
-    return with_arrays(products.append_column("blocks", blocks), **finished)
+    ).append_column("sums", _to_bytes(kernel(ratings, values)))
+
+
+def add_up(
+    parts: Iterator[pa.RecordBatch], keys: list[str], finish: Finish
+) -> Iterator[pa.RecordBatch]:
+    """One row per product, from the adjacent rows that hold its sums in several ``blocks``."""
+    for totals in reduce_runs(parts, [*keys, "product_id"], _added):
+        finished = finish(totals["rating_rows"].to_numpy(), _from_bytes(totals["sums"]))
+        yield with_arrays(totals.drop_columns("sums"), **finished)
+
+
+def _added(parts: pa.RecordBatch, starts: np.ndarray) -> dict[str, pa.Array]:
+    blocks, bounds = parts["blocks"], np.append(starts, len(parts))
+    return {
+        "rating_rows": pa.array(np.add.reduceat(parts["rating_rows"].to_numpy(), starts)),
+        "blocks": pa.ListArray.from_arrays(blocks.offsets.take(bounds), blocks.values),
+        "sums": _to_bytes(np.add.reduceat(_from_bytes(parts["sums"]), starts)),
+    }
+
+
+def _to_bytes(sums: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(sums))]
+    return pa.Array.from_buffers(pa.binary(sums[0].nbytes), len(sums), buffers).cast(pa.binary())
+
+
+def _from_bytes(sums: pa.BinaryArray) -> np.ndarray:
+    return np.frombuffer(b"".join(sums.to_numpy(zero_copy_only=False))).reshape(len(sums), -1)
 
 
 def _numbered(rows: pa.Table, names: list[str]) -> tuple[pa.Table, np.ndarray]:

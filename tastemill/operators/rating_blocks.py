@@ -6,14 +6,16 @@ all ratings stays spread over all blocks, and nothing is collected or broadcast.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.kernels.ratings import Finish, Kernel, add_up, pack, per_consumer, per_product
 from tastemill.operators.joins import lookup
+from tastemill.operators.ordering import finest_first
 from tastemill.schema import PAIR
 from tastemill.sources.workspace import checkpoint, checkpoint_measured
 
@@ -48,7 +50,7 @@ class RatingBlocks:
         self._key_columns = [f"{name} {kind}" for name, kind in pairs.dtypes if name in keys]
 
         packed = _PACKED.format(", ".join([*self._key_columns, "product_id bigint"]))
-        placed = self._dealt(pairs, "block", "consumer_id")
+        placed = self._grouped(pairs.withColumn("block", self._place("consumer_id")), "block")
         blocks = checkpoint(placed.applyInArrow(lambda own: pack(own, keys), packed))
         # The two sides of a cogroup may share no column, so these are made anew.
         self._blocks = self._grouped(blocks.toDF(*blocks.columns).drop("products"), "block")
@@ -66,11 +68,19 @@ class RatingBlocks:
     def per_product(
         self, kernel: Kernel, finish: Finish, products: DataFrame, columns: str
     ) -> DataFrame:
-        """The catalog, with the ``columns`` that ``finish`` makes of the sums of ``kernel``."""
+        """The catalog, with the ``columns`` that ``finish`` makes of the sums of ``kernel``.
+
+        Spark sorts the blocks' partial sums by product, so they are added up one batch at a time.
+        """
         keys, part = self._keys, self._result("product_id", "block int", "sums binary")
-        adders = self._dealt(self._map(per_product, kernel, products, part), "adder", "product_id")
+        parts = (
+            self._map(per_product, kernel, products, part)
+            .repartitionById(self._count, self._place("product_id"))
+            .sortWithinPartitions(*finest_first([*keys, "product_id"]))
+            .selectExpr(*keys, "product_id", "rating_rows", "array(block) AS blocks", "sums")
+        )
         result = self._result("product_id", "blocks array<int>", columns)
-        return adders.applyInArrow(lambda own: add_up(own, keys, finish), ", ".join(result))
+        return parts.mapInArrow(partial(add_up, keys=keys, finish=finish), ", ".join(result))
 
     def _map(
         self, side: Callable, kernel: Kernel, products: DataFrame, result: list[str]
@@ -87,10 +97,9 @@ class RatingBlocks:
         both = self._blocks.cogroup(self._grouped(sent, "block"))
         return both.applyInArrow(task, ", ".join(result))
 
-    def _dealt(self, rows: DataFrame, name: str, entity_id: str) -> GroupedData:
+    def _place(self, entity_id: str) -> Column:
         entity = ", ".join([*self._keys, entity_id])
-        number = f"int(pmod(xxhash64({entity}), {self._count})) AS {name}"
-        return self._grouped(rows.selectExpr("*", number), name)
+        return F.expr(f"int(pmod(xxhash64({entity}), {self._count}))")
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
         """Exactly one task for each group, where hashing would give some tasks several."""
