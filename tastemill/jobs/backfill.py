Backfill late files without re-reading parsed events

Symptom: rerate_after_late_files read 3,006,432 rows to rate a table of 286,136 log lines.
Evidence: The late pass parsed 191 MB of JSON that the punctual pass had just written, scanned those events again for counts and for old ratings, and both passes scanned their parsed lines once per month for the quarantine.
Fix: backfill takes deliveries in turns and goes on from the last turn's events and pair counts, which carry the old ratings; it keeps only lines that it rates or quarantines, and finds all months' unreadable ones in one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 887 -> 754 s, shuffle 1.22 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.13 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 394 -> 394 MB; at 6 GB of input CPU 2458 -> 1930 s, shuffle 7.32 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 6.71 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 809 -> 686 s, shuffle 1.22 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.13 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 394 -> 394 MB.

@@ -6,10 +6,12 @@ events. A month in which a covered file has changed is parsed again as a whole.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.events import IS_VALID, purchases, valid_events
@@ -17,7 +19,7 @@ from tastemill.functions.log_paths import month_lines
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.parsing import parse_events, readable
 from tastemill.operators.rating import IS_PURCHASED, count_pairs, rate_pairs, with_pair_ratings
-from tastemill.schema import MONTH, PAIR
+from tastemill.schema import MONTH, PAIR, TABLES
 from tastemill.sources import files
 from tastemill.sources.logs import LogRoot
 from tastemill.sources.tables import empty_table, write_table
@@ -28,7 +30,10 @@ logger = logging.getLogger(__name__)
 _KEYS = (*MONTH, *PAIR)
 _FILE = ("log_month", "file_path", "size", "delivered_at")
 _QUARANTINE = "reason string, line_text string, file_path string"
-_CHANGES = "log_month string, consumer_id bigint, product_id bigint, old_rating int, new_rating int"
+_PAIRS = (
+    "log_month string, consumer_id bigint, product_id bigint, "
+    "pair_rows bigint, deletions bigint, old_rating int, rating int"
+)
 
 
 @dataclass(frozen=True)
@@ -51,12 +56,43 @@ class Deliveries:
         return cls(listing, lambda some: _by_file(lines, some, "left_semi"))
 
 
-def backfill(root: LogRoot, deliveries: Deliveries) -> DataFrame:
+@dataclass(frozen=True)
+class _Rated:
+    """The months whose rated logs were just written, with the events and pairs behind them."""
+
+    months: Collection[str]
+    events: DataFrame
+    pairs: DataFrame
+
+    @classmethod
+    def nothing(cls, spark: SparkSession) -> "_Rated":
+        return cls((), empty_table(spark, TABLES["rated_events"]), empty_table(spark, _PAIRS))
+
+
+def backfill(root: LogRoot, deliveries: Deliveries, *later: Deliveries) -> DataFrame:
     """Write the rated log of each month that has a file which its rated log does not cover.
 
     Unreadable lines are added to the month's quarantine. Returns the purchased pairs whose rating
     has changed; ``old_rating`` is null for one that the earlier log did not have as purchased.
+
+    Any ``later`` deliveries are backfilled in turn, and the changes are those of the last turn.
+    A turn goes on from the events and counts of the one before, instead of reading its logs back.
     """
+    rated = _Rated.nothing(root.spark)
+    with ExitStack() as scratch:
+        for delivered in (deliveries, *later):
+            rated = _rate_outdated(root, delivered, rated, scratch)
+    return (
+        rated.pairs.where(IS_PURCHASED)
+        .selectExpr(*_KEYS, "old_rating", "rating AS new_rating")
+        .where("old_rating IS DISTINCT FROM new_rating")
+    )
+
+
+def _rate_outdated(
+    root: LogRoot, deliveries: Deliveries, last: _Rated, scratch: ExitStack
+) -> _Rated:
+    """One turn of ``backfill``. The events that it returns last until ``scratch`` is closed."""
     covered = root.covered_files()
     known = covered.select("file_path", F.struct("size", "delivered_at").alias("known"))
     compared = lookup(deliveries.listing, known, ["file_path"], "left")
@@ -67,43 +103,78 @@ def backfill(root: LogRoot, deliveries: Deliveries) -> DataFrame:
         changed=F.collect_set(F.when(differs & F.isnotnull("known"), F.col("log_month"))),
     )
     if not (months := found["outdated"]):
-        return empty_table(root.spark, _CHANGES)
+        return _Rated.nothing(root.spark)
     extended = (set(months) - set(found["changed"])) & set(root.covering_months())
     is_extended = F.col("log_month").isin(sorted(extended))
     unread = compared.where(F.isnull("known") | ~is_extended).where(F.col("log_month").isin(months))
     coverage = covered.where(is_extended).select(*_FILE).union(unread.select(*_FILE))
 
     new = parse_events(deliveries.lines_of(unread).select(*MONTH, "file_path", "line_text"))
+    new = new.where(f"fault IS NOT NULL OR ({IS_VALID})")
     new = new.withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))
-    both = new.unionByName(root.read_rated_months(months), allowMissingColumns=True)
-    with scratch_table(both) as parsed:
-        is_stored = F.isnull("file_path")
-        for month in months:
-            _quarantine(root, month, parsed, unread if month in extended else None)
-        stored = purchases(parsed.where(is_stored))
-        before = checkpoint(stored.groupBy(*_KEYS).agg(F.max("rating").alias("old_rating")))
-        events = readable(parsed.where(~is_stored | is_extended)).where(IS_VALID)
-        pairs = rate_pairs(count_pairs(valid_events(events), MONTH), MONTH)
-        root.write_rated_months(with_pair_ratings(events, pairs, MONTH), months, coverage)
+    at_hand = extended & set(last.months)
+    stored = root.read_rated_months(month for month in months if month not in at_hand)
+    parsed = scratch.enter_context(scratch_table(new.unionByName(stored, allowMissingColumns=True)))
+    _quarantine(root, parsed, months, extended, unread)
+
+    is_stored = F.isnull("file_path")
+    events = readable(parsed.where(~is_stored | is_extended))
+    old_rating = F.max(F.when(is_stored & ~F.col("is_deletion"), F.col("rating")))
+    counts = count_pairs(valid_events(events), MONTH, old_rating.alias("old_rating"))
+    replaced = (set(months) - extended) & set(root.rated_months())
+    if at_hand or replaced:
+        superseded = parsed.where(is_stored & F.col("log_month").isin(sorted(replaced)))
+        counts = _with_earlier(counts, last.pairs.where(is_extended), superseded)
+    pairs = rate_pairs(counts, MONTH)
+    events = events.drop("file_path").unionByName(last.events.where(is_extended))
+    root.write_rated_months(with_pair_ratings(events, pairs, MONTH), months, coverage)
+    return _Rated(months, events, pairs)
+
+
+def _with_earlier(counts: DataFrame, pairs: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Add earlier rated ``pairs`` to ``counts``. ``superseded`` events give only old ratings."""
+    carried = pairs.selectExpr(
+        *_KEYS, "pair_rows", "deletions", f"IF({IS_PURCHASED}, rating, NULL) AS old_rating"
+    )
+    ratings = purchases(superseded).selectExpr(*_KEYS, "rating AS old_rating")
     return (
-        lookup(pairs.where(IS_PURCHASED), before, _KEYS, "left")
-        .selectExpr(*_KEYS, "old_rating", "rating AS new_rating")
-        .where("old_rating IS DISTINCT FROM new_rating")
+        counts.unionByName(carried)
+        .unionByName(ratings, allowMissingColumns=True)
+        .groupBy(*_KEYS)
+        .agg(
+            F.sum("pair_rows").alias("pair_rows"),
+            F.sum("deletions").alias("deletions"),
+            F.max("old_rating").alias("old_rating"),
+        )
+        .where("pair_rows > 0")
     )
 
 
-def _quarantine(root: LogRoot, month: str, parsed: DataFrame, added: DataFrame | None) -> None:
-    """Store a month's unreadable lines. If files were only ``added``, those of others stay."""
-    path = root.quarantine_path(month)
-    unreadable = parsed.where((F.col("log_month") == month) & F.isnotnull("fault"))
-    rejected = unreadable.selectExpr("fault AS reason", "line_text", "file_path")
-    if added is not None and files.exists(root.spark, path):
-        earlier = root.spark.read.schema(_QUARANTINE).parquet(path)
-        rejected = rejected.union(_by_file(earlier, added, "left_anti"))
-    rejected, found = measured(rejected, lines=F.count("*"))
-    write_table(rejected, path)
-    if found.get["lines"]:
-        logger.warning("%s unreadable lines of %s are in %s", found.get["lines"], month, path)
+def _quarantine(
+    root: LogRoot,
+    parsed: DataFrame,
+    months: Collection[str],
+    extended: Collection[str],
+    added: DataFrame,
+) -> None:
+    """Store the months' unreadable lines. ``extended`` months keep those of files not ``added``."""
+    unreadable = parsed.where(F.isnotnull("fault"))
+    rejected = unreadable.selectExpr("fault AS reason", "line_text", "file_path", *MONTH)
+    earlier = [
+        root.spark.read.schema(_QUARANTINE).parquet(path).withColumn("log_month", F.lit(month))
+        for month in sorted(extended)
+        if files.exists(root.spark, path := root.quarantine_path(month))
+    ]
+    if earlier:
+        rejected = rejected.union(_by_file(reduce(DataFrame.union, earlier), added, "left_anti"))
+    rejected = checkpoint(rejected)
+    for month in months:
+        path = root.quarantine_path(month)
+        own = rejected.where(F.col("log_month") == month).drop(*MONTH)
+        own, found = measured(own, lines=F.count("*"))
+        write_table(own, path)
+        if found.get["lines"]:
+            logger.warning("%s unreadable lines of %s are in %s", found.get["lines"], month, path)
 
 
 def _by_file(rows: DataFrame, listing: DataFrame, how: str) -> DataFrame:

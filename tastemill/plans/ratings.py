@@ -90,8 +90,7 @@ def rerate_after_late_files(
     """Rate each month from its punctual files, redo those with late files, and list the changes."""
     root = LogRoot(spark, output_path(spark, output_dir, "rated_logs"))
     lines = month_lines(read_lines(spark, data_dir))
-    backfill(root, Deliveries.in_table(lines.where(~is_late())))
-    return backfill(root, Deliveries.in_table(lines))
+    return backfill(root, Deliveries.in_table(lines.where(~is_late())), Deliveries.in_table(lines))
 
 
 def replay_split_dependent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
