@@ -55,15 +55,16 @@ def rate_log(root: LogRoot, name: str, *, strict: bool = False) -> StageReport:
     ``UnreadableLogError`` instead, before anything is replaced.
     """
     started = monotonic()
-    unreadable = F.col("fault").isNotNull()
+    unreadable, valid = F.col("fault").isNotNull(), rejection_reason().isNull()
     parsed, observation = measured(
         parse_events(root.read_log(name)),
         lines=F.count("*"),
         unreadable=F.count("fault"),
-        valid=F.count_if(rejection_reason().isNull()),
+        valid=F.count_if(valid),
     )
     kept_text = F.when(unreadable, F.col("line_text"))
-    with scratch_table(parsed.withColumn("line_text", kept_text)) as parsed:
+    needed = parsed.where(unreadable | valid).withColumn("line_text", kept_text)
+    with scratch_table(needed) as parsed:
         counts = observation.get
         rejected = parsed.where(unreadable).selectExpr("fault AS reason", "line_text")
         if strict and counts["unreadable"]:
