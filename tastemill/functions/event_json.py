@@ -44,3 +44,15 @@ def event_to_json(*, write_nulls: bool) -> Column:
     """The event columns of a row as one line of JSON in the logs' spelling."""
     members = ", ".join(rebuild(EVENT, json_schema(), "", lambda path, _: path))
     return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": not write_nulls})
+
+
+def written_event_id(line: Column) -> Column:
+    """The event id in a line that ``event_to_json`` wrote.
+
+    The id is the first member, so unless it is missing or holds an escape, it is the text between
+    the third and fourth quotation marks. Only the other lines need a JSON parser.
+    """
+    start = F.substring_index(line, '"', 4)
+    is_plain = start.startswith('{"eventId":"') & ~start.contains("\\")
+    parsed = F.from_json(line, "eventId string")["eventId"]
+    return F.when(is_plain, F.substring_index(start, '"', -1)).otherwise(parsed)

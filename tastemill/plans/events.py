@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.date_blocks import with_repaired_date_blocks
+from tastemill.functions.event_json import written_event_id
 from tastemill.functions.events import with_leaves
 from tastemill.functions.log_paths import month_lines
 from tastemill.jobs.merges import merge_deliveries
@@ -55,7 +56,7 @@ def export_events_json(
     """Write typed events back out in the logs' own format, and return the written lines."""
     events = read_table(spark, data_dir, "order_events")
     written = export_events(events, output_path(spark, output_dir, "exported_events"))
-    event_id = F.from_json("json_text", "eventId string")["eventId"]
+    event_id = written_event_id(F.col("json_text"))
     return written.select("log_month", event_id.alias("event_id"), "json_text")
 
 

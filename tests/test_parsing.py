@@ -13,8 +13,10 @@ from tastemill.plans import events
 from tastemill.reports.log_quality import discover_fields
 from tastemill.schema import EVENT_FIELDS, camel_case, field_paths, json_schema
 from tests.support import plain_logs
-from tests.support.compare import assert_same_rows, rows_of, table_rows
+from tests.support.compare import assert_same_rows, plan_of, rows_of, table_rows
 from tests.support.plain_models import grouped
+from tests.support.rows import event as order_event
+from tests.support.rows import write_tables
 
 IS_RETYPED = "startswith(file_path, 'Edited/')"
 
@@ -254,3 +256,18 @@ def test_exported_lines_parse_back_to_the_same_events(spark, sample_dir):
     parsed = parse_events(exported, "json_text")
     expected = map(fields, table_rows(sample_dir, "order_events"))
     assert_same_rows(parsed.select(*EVENT_FIELDS), expected)
+
+
+def test_exported_lines_keep_any_event_id(spark, tmp_path):
+    ids = [None, "", "a", "a", " a,", "12", "null", '"', "\\", 'a\\","b', "\n\x00", "é😀 "]
+    kinds = (None, '{"eventId":"other"}')
+    stored = [order_event(1, 2, event_id=name, event_type=kind) for name in ids for kind in kinds]
+    data_dir = write_tables(tmp_path, order_events=stored)
+    exported = rows_of(events.export_events_json(spark, data_dir))
+    assert Counter(row["event_id"] for row in exported) == Counter(ids * len(kinds))
+    assert all(row["event_id"] == json.loads(row["json_text"]).get("eventId") for row in exported)
+
+
+def test_exported_lines_are_parsed_only_if_their_id_is_not_plain(spark, awkward_dir):
+    plan = plan_of(events.export_events_json(spark, awkward_dir))
+    assert plan.count("from_json") == plan.count("ELSE from_json") == 1
